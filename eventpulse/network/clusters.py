@@ -1,0 +1,145 @@
+"""Connected components and communities, both by repeatedly contracting the graph.
+
+At each level every node may join a larger neighbor, and the groups so formed become the nodes of
+the next level. The graph shrinks by a constant factor each time, so a chain of any length needs
+only logarithmically many levels. The two jobs differ in which neighbor a node prefers.
+"""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventpulse.network.graph import Graph, Network
+from eventpulse.operators.lineage import materialize_and_measure
+from eventpulse.operators.ranking import most, top_per_group
+from eventpulse.operators.skew import Counted, HotKeys, materialize_with_hot_keys, salted_join
+
+log = logging.getLogger(__name__)
+
+
+class Communities(NamedTuple):
+    members: DataFrame
+    modularity: float
+
+
+class _Level(NamedTuple):
+    """The `cluster` that each `node` of a level went into, and that cluster's `volume`."""
+
+    merges: DataFrame
+    large_clusters: HotKeys
+    gain: float
+
+
+def connected_components(network: Network) -> DataFrame:
+    """Each repo with its component, which is named after its first repo, and that one's size."""
+
+    def standing(end: str) -> Column:
+        # The hash keeps a chain of equal nodes from all pointing the same way.
+        return F.struct(
+            F.col(f"{end}_volume").alias("volume"),
+            F.xxhash64(end).alias("draw"),
+            F.col(end).alias("node"),
+        )
+
+    graph, levels = network.graph, []
+    while graph.size:
+        levels.append(_merge(graph, [standing("dst").desc()], standing("dst") > standing("src")))
+        graph = _contract(graph, levels[-1])
+
+    members = _members(network, levels)
+    is_repo = F.col("node_kind") == "repo"
+    components = members.rows.groupBy("cluster").agg(
+        F.min(F.when(is_repo, F.col("node_name"))).alias("component"),
+        F.count_if(is_repo).alias("component_repos"),
+        F.count_if(~is_repo).alias("component_actors"),
+    )
+    repos = members.rows.where(is_repo).select("cluster", F.col("node_name").alias("repo_name"))
+    return salted_join(repos, components, ["cluster"], members.hot).drop("cluster")
+
+
+def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
+    """Communities by greedy modularity, each named after its best connected member.
+
+    A group joins the neighbor with which it has the most links beyond what chance would give.
+    The search ends with the first level that adds less than `min_gain` to the modularity.
+    """
+    total_volume = max(network.graph.size, 1)
+    by_chance = F.col("src_volume") / total_volume * F.col("dst_volume")
+    gain = 2 * (F.col("weight") - by_chance) / total_volume
+    is_larger = F.array("dst_volume", "dst") > F.array("src_volume", "src")
+
+    graph, levels = network.graph, []
+    while graph.size and (not levels or levels[-1].gain > min_gain):
+        levels.append(_merge(graph, [gain.desc(), F.desc("dst")], is_larger & (gain > 0), gain))
+        graph = _contract(graph, levels[-1])
+
+    members = _members(network, levels)
+    labeled = members.rows.withColumn("label", F.concat_ws(":", "node_kind", "node_name"))
+    names = labeled.groupBy("cluster").agg(most("label", "degree").alias("community"))
+    named = salted_join(members.rows, names, ["cluster"], members.hot).drop("cluster")
+    modularity = _modularity(members.rows, graph, total_volume) if members.size else 0.0
+    log.info("reached modularity %.4f after %d levels", modularity, len(levels))
+    return Communities(named, modularity)
+
+
+def _merge(
+    graph: Graph, preference: list[Column], joins: Column, gain: Column | None = None
+) -> _Level:
+    """Let each node follow its preferred arc if `joins` holds for it, and then its neighbor's."""
+    choices = top_per_group(graph.arcs, ["src"], preference, 1).select(
+        F.col("src").alias("node"),
+        F.when(joins, F.col("dst")).otherwise(F.col("src")).alias("chosen"),
+        F.col("src_volume").alias("own_volume"),
+        F.when(joins, 0.0 if gain is None else gain).alias("gain"),
+    )
+    choices, measured = materialize_and_measure(choices, gain=F.sum("gain"))
+    onward = choices.select(F.col("node").alias("chosen"), F.col("chosen").alias("cluster"))
+    placed = salted_join(choices.drop("gain"), onward, ["chosen"], graph.hubs)
+    placed = materialize_with_hot_keys(placed.drop("chosen"), ["cluster"])
+    return _Level(placed.rows, placed.hot, measured["gain"] or 0.0)
+
+
+def _contract(graph: Graph, level: _Level) -> Graph:
+    """The graph between the clusters of `level`. Arcs inside a cluster disappear."""
+    edges = graph.arcs.where(F.col("src") < F.col("dst")).select("src", "dst", "weight")
+    volumes = level.merges.groupBy("cluster").agg(F.sum("own_volume").alias("volume"))
+    clusters = salted_join(
+        level.merges.select("node", "cluster"), volumes, ["cluster"], level.large_clusters
+    ).select("node", F.struct("cluster", "volume"))
+    for end in ("src", "dst"):
+        edges = salted_join(edges, clusters.toDF(end, f"{end}_in"), [end], graph.hubs).drop(end)
+    low, high = F.least("src_in", "dst_in"), F.greatest("src_in", "dst_in")
+    return Graph.from_edges(
+        edges.where(F.col("src_in.cluster") != F.col("dst_in.cluster"))
+        .groupBy(
+            low["cluster"].alias("src"),
+            high["cluster"].alias("dst"),
+            low["volume"].alias("src_volume"),
+            high["volume"].alias("dst_volume"),
+        )
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _members(network: Network, levels: list[_Level]) -> Counted:
+    """The network's nodes with their final `cluster`, resolved from the smallest level down."""
+    final = network.nodes.select("node", F.col("node").alias("final")).limit(0)
+    for level in reversed(levels):
+        final = salted_join(
+            level.merges.select("node", "cluster"),
+            final.withColumnRenamed("node", "cluster"),
+            ["cluster"],
+            level.large_clusters,
+            "left",
+        ).select("node", F.coalesce("final", "cluster").alias("final"))
+    members = network.nodes.join(final.withColumnRenamed("final", "cluster"), "node").drop("node")
+    return materialize_with_hot_keys(members, ["cluster"])
+
+
+def _modularity(members: DataFrame, between: Graph, total_volume: int) -> float:
+    """One, less the share of links that cross communities, less the share expected inside them."""
+    crossing = between.arcs.select((F.col("weight") / total_volume).alias("share"))
+    expected = members.groupBy("cluster").agg(((F.sum("degree") / total_volume) ** 2).alias("share"))
+    return 1 - crossing.union(expected.select("share")).agg(F.sum("share")).first()[0]
