@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, period_index, period_start
 from eventpulse.operators.events import timed
-from eventpulse.operators.lineage import materialize
-from eventpulse.operators.running import MAX, with_preceding
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 30, 60, 120)
 
@@ -38,19 +36,20 @@ def loss_by_delay(
     """How many events a stream would have dropped as late, for each candidate allowed lateness.
 
     Events arrive in batches of one `trigger`. One is dropped if its minute has ended by the time
-    of the latest event of all earlier batches (the front), less the delay. The events are first
-    reduced to a count per batch and minute, whose number depends on the calendar alone.
+    of the latest event of all earlier batches (the front), less the delay. The running front is
+    taken over one row per batch, a number that depends on the calendar and not on the volume.
     """
-    cells = materialize(
-        timed(events)
-        .groupBy(
-            period_index("received_at", trigger).alias("batch"),
-            period_index("event_time", MINUTE).alias("minute"),
-        )
-        .agg(F.count("*").alias("events"))
+    arrivals = timed(events).select(
+        period_index("received_at", trigger).alias("batch"),
+        period_index("event_time", MINUTE).alias("minute"),
+    )
+    earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    fronts = (
+        arrivals.groupBy("batch")
+        .agg(F.max("minute").alias("latest"))
+        .select("batch", F.max("latest").over(earlier_batches).alias("front"))
     )
-    batches = cells.groupBy("batch").agg(F.max("minute").alias("latest"))
-    fronts = with_preceding(batches, "front", MAX, "latest", keys=[], order=["batch"])
+    cells = arrivals.groupBy("batch", "minute").agg(F.count("*").alias("events"))
 
     def events_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))

@@ -37,7 +37,7 @@ def profiles(events: DataFrame, categories: DataFrame) -> DataFrame:
     )
     volumes = minutes.groupBy("repo_name").agg(
         F.sum("events").alias("total_events"),
-        F.count_distinct(utc_date("minute")).alias("active_days"),
+        F.size(F.collect_set(utc_date("minute"))).cast("bigint").alias("active_days"),
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
         *(F.sum(name).alias(name) for name in mix),

@@ -31,6 +31,7 @@ _WHOLE_SITE_WEIGHT = 0.3
 
 _RANKS_PER_ROW = 10_000
 _LINK = ["actor_login", "repo_name"]
+_SLOT = ["shelf", "rank"]
 
 
 class Recommendations(NamedTuple):
@@ -50,59 +51,66 @@ def recommend(
     that could have been suggested, the share that touch a suggested one.
     """
     is_history = F.col("event_time") < utc(history_until)
-    history = materialize(links(events.where(is_history)))
-    candidates = materialize(_candidates(history, limit))
-
-    def best_by(column: str) -> DataFrame:
-        best = top_per_group(candidates, ["actor_login"], [F.desc(column), "repo_name"], limit)
-        return best.select("actor_login", "place", "repo_name")
-
-    suggestions = save(best_by("score"), output_dir)
-    discoveries = _discoveries(history, links(events.where(~is_history)))
-    rates = _hit_rates(discoveries, model=suggestions, baseline=best_by("audience"))
+    history = materialize_with_hot_keys(links(events.where(is_history)), ["actor_login"])
+    shelves = _ranked_shelves(history.rows)
+    suggestions = save(_suggest(history.rows, _all_shelves(), shelves, limit), output_dir)
+
+    discoveries = _discoveries(history.rows, links(events.where(~is_history)))
+    discoverers = discoveries.select("actor_login").distinct()
+    their_history = salted_join(history.rows, discoverers, ["actor_login"], history.hot, "semi")
+    most_popular = _suggest(materialize(their_history), F.lit(_WHOLE_SITE), shelves, limit)
+    rates = _hit_rates(discoveries, model=suggestions, baseline=most_popular)
     log.info("hit rate %s; baseline hit rate %s", *rates)
     return Recommendations(suggestions, *rates)
 
 
-def _candidates(history: DataFrame, limit: int) -> DataFrame:
-    """Untouched repos per login with `score` and `audience`; the best by either are among them.
+def _all_shelves() -> Column:
+    return F.explode(F.array_compact(F.array(F.lit(_WHOLE_SITE), repo_owner())))
 
-    A login that touched n repos of a shelf finds its best untouched ones within the shelf's first
-    n + `limit`, so reading that far is exact.
-    """
+
+def _ranked_shelves(history: DataFrame) -> DataFrame:
+    """Each repo on each of its shelves, with its `rank` and its `share` of the shelf's audience."""
     audiences = history.groupBy("repo_name").agg(F.count("*").alias("audience"))
-    stocked = materialize_with_hot_keys(audiences.withColumn("shelf", _shelves()), ["shelf"])
-    ranked = with_position(
-        stocked.rows, "rank", keys=["shelf"], order=[F.desc("audience"), "repo_name"], hot=stocked.hot
+    stock = materialize_with_hot_keys(audiences.withColumn("shelf", _all_shelves()), ["shelf"])
+    order = [F.desc("audience"), "repo_name"]
+    ranked = with_position(stock.rows, "rank", keys=["shelf"], order=order, hot=stock.hot)
+    totals = stock.rows.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
+    share = (F.col("audience") / F.col("shelf_audience")).alias("share")
+    return materialize(
+        salted_join(ranked, totals, ["shelf"], stock.hot).select(*_SLOT, "repo_name", share)
     )
-    totals = stocked.rows.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
-    shelves = salted_join(ranked, totals, ["shelf"], stocked.hot)
 
-    # A bot may need millions of ranks, so long ranges are cut up and spread before they unfold.
+
+def _suggest(history: DataFrame, shelf: Column, shelves: DataFrame, limit: int) -> DataFrame:
+    """Each login's best untouched repos from the shelves that `shelf` gives for its links.
+
+    A login that touched n repos of a shelf finds its best untouched ones within the shelf's first
+    n + `limit`, so reading that far is exact. For a bot that may be millions of ranks, so long
+    ranges are cut up and spread before they unfold.
+    """
     last_rank = F.col("touched") + limit
     last_in_row = F.least(F.col("first_rank") + (_RANKS_PER_ROW - 1), last_rank)
     ranges = materialize(
-        history.select("actor_login", _shelves().alias("shelf"))
+        history.select("actor_login", shelf.alias("shelf"))
         .groupBy("actor_login", "shelf")
         .agg(F.count("*").alias("touched"))
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
         .repartition("actor_login", "shelf", "first_rank")
     )
     wanted = ranges.withColumn("rank", F.explode(F.sequence("first_rank", last_in_row)))
-
-    slot = ["shelf", "rank"]
     weight = F.when(F.col("shelf") == _WHOLE_SITE, _WHOLE_SITE_WEIGHT).otherwise(1.0)
-    score = weight * F.col("touched") * F.col("audience") / F.col("shelf_audience")
-    return (
-        salted_join(wanted, shelves, slot, HotKeys.find(wanted, slot))
+    offers = salted_join(wanted, shelves, _SLOT, HotKeys.find(wanted, _SLOT)).select(
+        *_LINK, (weight * F.col("touched") * F.col("share")).alias("score")
+    )
+    # The links join in without a score, so one shuffle both merges offers and drops touched repos.
+    untouched = (
+        offers.unionByName(history, allowMissingColumns=True)
         .groupBy(*_LINK)
-        .agg(F.max(score).alias("score"), F.max("audience").alias("audience"))
-        .join(history, _LINK, "anti")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_untouched"))
+        .where("is_untouched")
     )
-
-
-def _shelves() -> Column:
-    return F.explode(F.array_compact(F.array(F.lit(_WHOLE_SITE), repo_owner())))
+    best = top_per_group(untouched, ["actor_login"], [F.desc("score"), "repo_name"], limit)
+    return best.select("actor_login", "place", "repo_name")
 
 
 def _discoveries(history: DataFrame, later: DataFrame) -> DataFrame:
@@ -113,13 +121,15 @@ def _discoveries(history: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _hit_rates(discoveries: DataFrame, model: DataFrame, baseline: DataFrame) -> tuple:
-    """Both hit rates, over the discovering logins that were given suggestions."""
-    lists = {"model": model, "baseline": baseline}
-    for name, suggestions in lists.items():
-        discoveries = discoveries.join(suggestions.withColumnRenamed("place", name), _LINK, "left")
-    hits = (
-        discoveries.groupBy("actor_login")
-        .agg(*(F.sign(F.count(name)).alias(name) for name in lists))
-        .join(model.where(F.col("place") == 1), "actor_login", "semi")
+    """Both hit rates. The baseline has a list for exactly the logins that they are taken over."""
+    suggested = model.withColumn("by_model", F.lit(True)).union(
+        baseline.withColumn("by_model", F.lit(False))
+    )
+    judged = suggested.join(discoveries.withColumn("hit", F.lit(True)), _LINK, "left")
+    by_model, hit = F.col("by_model"), F.col("hit")
+    logins = judged.groupBy("actor_login").agg(
+        F.sign(F.count_if(hit & by_model)).alias("model"),
+        F.sign(F.count_if(hit & ~by_model)).alias("baseline"),
+        F.bool_or(~by_model).alias("counts"),
     )
-    return tuple(hits.agg(*map(F.avg, lists)).first())
+    return tuple(logins.where("counts").agg(F.avg("model"), F.avg("baseline")).first())

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.network.graph import Network
+from eventpulse.network.graph import Graph, Network
 from eventpulse.operators.lineage import materialize
 from eventpulse.operators.skew import salted_join
 
 # Iterations between written copies of the scores: the most that a lost executor can cost.
 _ITERATIONS_PER_COPY = 5
+_NEIGHBORS_PER_ROW = 1_000
 
 
 def page_rank(network: Network, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -16,18 +17,26 @@ def page_rank(network: Network, iterations: int = 10, damping: float = 0.85) ->
 
     Links run both ways, so every node passes its score on and every node receives some.
     """
-    graph = network.graph
     even_share = 1 / max(network.node_count, 1)
-    arcs = graph.arcs.select("src", "dst", "src_volume")
-    received = F.sum(F.col("score") / F.col("src_volume"))
-
+    neighbors = _neighbor_lists(network.graph)
     scores = network.nodes.select("node", F.lit(even_share).alias("score"))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_COPY == 0:
             scores = materialize(scores)
         scores = (
-            salted_join(arcs, scores.withColumnRenamed("node", "src"), ["src"], graph.hubs)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
+            salted_join(neighbors, scores, ["node"], network.graph.hubs)
+            .select(F.explode("neighbors").alias("node"), F.expr("score / degree").alias("passed"))
+            .groupBy("node")
+            .agg(((1 - damping) * even_share + damping * F.sum("passed")).alias("score"))
         )
     return network.nodes.join(scores, "node").select("node_kind", "node_name", "degree", "score")
+
+
+def _neighbor_lists(graph: Graph) -> DataFrame:
+    """Arcs packed into lists of bounded length, so that an iteration joins far fewer rows."""
+    row = F.pmod(F.xxhash64("dst"), F.ceil(F.col("src_volume") / _NEIGHBORS_PER_ROW))
+    return materialize(
+        graph.arcs.groupBy(F.col("src").alias("node"), F.col("src_volume").alias("degree"), row)
+        .agg(F.collect_list("dst").alias("neighbors"))
+        .select("node", "degree", "neighbors")
+    )

@@ -1,0 +1,24 @@
+"""Following nodes through the levels of a graph that was contracted again and again."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventpulse.operators.skew import Counted, salted_join
+
+
+def final_clusters(levels: Sequence[Counted]) -> DataFrame:
+    """Each `node` of the first level with the `cluster` it ends up in.
+
+    Every level maps its nodes to clusters, and those that still have links are the nodes of the
+    next. Working from the smallest level down joins each level only once.
+    """
+    *larger, smallest = levels
+    final = smallest.rows.select("node", "cluster")
+    for level in reversed(larger):
+        onward = final.toDF("cluster", "final")
+        final = salted_join(
+            level.rows.select("node", "cluster"), onward, ["cluster"], level.hot, "left"
+        ).select("node", F.coalesce("final", "cluster").alias("cluster"))
+    return final

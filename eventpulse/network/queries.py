@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpulse.network import clusters, core, influence
+from eventpulse.network import communities, components, core, influence
 from eventpulse.network.graph import build_network
 from eventpulse.sources.dataset import Dataset
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of repos that are connected through shared contributors, however long the chain."""
-    return clusters.connected_components(build_network(Dataset(spark, data_dir).events))
+    return components.connected_components(Dataset(spark, data_dir).events)
 
 
 def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of repos and contributors that mostly work with each other."""
-    return clusters.find_communities(build_network(Dataset(spark, data_dir).events)).members
+    return communities.find_communities(build_network(Dataset(spark, data_dir).events)).members
 
 
 def repo_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:

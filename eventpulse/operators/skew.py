@@ -56,16 +56,19 @@ class HotKeys:
 
 
 class Counted(NamedTuple):
+    """Written rows with what was learned while writing them."""
+
     rows: DataFrame
     size: int
     hot: HotKeys
+    measures: dict
 
 
-def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Counted:
-    """Materialize `rows`, counting them and finding their hot keys in the same pass."""
-    stored, measured = materialize_and_measure(rows, census=HotKeys.census(keys))
-    census = measured["census"]
-    return Counted(stored, census["rows"], HotKeys.from_census(rows.sparkSession, census))
+def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Counted:
+    """Materialize `rows`, finding their hot keys and any further aggregates in the same pass."""
+    stored, measured = materialize_and_measure(rows, census=HotKeys.census(keys), **measures)
+    census = measured.pop("census")
+    return Counted(stored, census["rows"], HotKeys.from_census(rows.sparkSession, census), measured)
 
 
 def salted_join(

@@ -17,6 +17,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a disk or NFS is."""
+        system, _ = self._resolve()
+        return system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

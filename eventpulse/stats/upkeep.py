@@ -2,19 +2,18 @@
 
 import logging
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment
-from eventpulse.operators.lineage import cached, materialize
+from eventpulse.operators.lineage import materialize
 from eventpulse.session import concurrently
 from eventpulse.settings import DEFAULT_WINDOW
 from eventpulse.sources.table import PERIODS, Table, WriteCounts
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import KEY_COLUMNS, KINDS, STAT_KEY, window_bounds, window_counts
+from eventpulse.stats.windows import KINDS, STAT_KEY, window_bounds, window_counts
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +57,7 @@ def compare_recount(stored: DataFrame, recount: DataFrame) -> DataFrame:
 
 def merge_recount(store: StatsStore, events: DataFrame, window: str = DEFAULT_WINDOW) -> Repair:
     """Count `events` afresh and upsert the counts that the store lacks or has wrong."""
-    with cached(events.select("event_time", *KEY_COLUMNS.values())) as narrow:
-        recount = reduce(DataFrame.union, (window_counts(narrow, [kind], window) for kind in KINDS))
-        outcomes = materialize(compare_recount(store.read_all(), recount))
+    outcomes = materialize(compare_recount(store.read_all(), window_counts(events, KINDS, window)))
     is_change = F.col("outcome") == "changed"
     written = store.write(
         outcomes.where(is_change | (F.col("outcome") == "inserted")),

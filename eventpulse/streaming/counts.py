@@ -88,18 +88,17 @@ def start_numbered_run(
     return _start_counting(grouped, table, progress_dir, settings, report)
 
 
-def start_sliding_repo_totals(
+def start_repo_counts(
     queue: Queue,
     table: Table,
     progress_dir: str,
     settings: StreamSettings = StreamSettings(),
     *,
-    length: str = "30 minutes",
-    slide: str = "5 minutes",
+    slide: str | None = None,
     report: Reporter = log_report,
 ) -> StreamingQuery:
-    """Keep each repo's total for a whole lookback ready, for one that starts every `slide`."""
-    windows = F.window("event_time", length, slide)
+    """Keep the counts per window and repo. With `slide`, windows start that often and overlap."""
+    windows = F.window("event_time", settings.window, slide)
     grouped = event_stream(queue, settings).groupBy(windows, "repo_name")
     return _start_counting(grouped, table, progress_dir, settings, report)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventpulse.ingest.messages import timed_events
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.queue import Queue
-from eventpulse.streaming.runner import start_appends
+from eventpulse.streaming.runner import NO_IDLE_BATCHES, start_appends
 
 _SCHEMA = (
     "event_id string, event_type string, actor_login string, repo_name string, event_time timestamp"
@@ -31,7 +31,7 @@ def start_dedupe(
         .withWatermark("event_time", settings.lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    return start_appends(unique, path, progress_dir, settings)
+    return start_appends(unique, path, progress_dir, settings, NO_IDLE_BATCHES)
 
 
 def read_unique_events(spark: SparkSession, path: str) -> DataFrame:

@@ -9,11 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, period_index
+from eventpulse.functions.clock import period_index
 from eventpulse.ingest.messages import decode
 from eventpulse.ingest.pages import EVENT_FIELDS
 from eventpulse.operators.lineage import new_work_folder
-from eventpulse.settings import BACKLOG, StreamSettings, utc
+from eventpulse.settings import BACKLOG, DEFAULT_LOOKBACK_MINUTES, StreamSettings, utc
 from eventpulse.sources import schemas
 from eventpulse.sources.dataset import Dataset
 from eventpulse.sources.queue import FolderQueue, stream_parquet
@@ -35,13 +35,11 @@ LAST_TRIGGER_AT = utc("2025-03-20 12:05:30")
 
 
 def stream_ingest_polls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Publish new events as polls land, with each poller's mark carried from batch to batch."""
     output_dir = output_dir or new_work_folder(spark, "ingest")
-    polls = Dataset(spark, data_dir).polls
-    halfway = polls.agg(F.percentile_approx("poll_seq", 0.5)).scalar()
-    replay = Replay(polls, (F.col("poll_seq") > halfway).cast("int"))
+    replay = Replay.in_equal_parts(Dataset(spark, data_dir).polls, "poll_seq", batches)
     queue = FolderQueue(spark, f"{output_dir}/queue")
     landed = stream_parquet(spark, replay.path, schemas.POLLS)
     replay.feed(start_ingest(landed, queue, f"{output_dir}/progress", AT_ONCE))
@@ -132,11 +130,11 @@ def stream_late_cutoff(
     batch_length: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Count per repo over many batches, dropping the events whose window has closed."""
-    store, progress_dir = _store_and_progress(spark, output_dir)
+    path, progress_dir = _table_and_progress(spark, output_dir, "repo_counts")
     replay = Replay(Dataset(spark, data_dir).messages, period_index("enqueued_at", batch_length))
-    queue = FolderQueue(spark, replay.path)
-    replay.feed(counts.start_stats(queue, store, progress_dir, AT_ONCE, kinds=[REPO]))
-    return store.read(REPO).drop("window_end")
+    table, queue = counts.count_table(spark, path, "repo_name"), FolderQueue(spark, replay.path)
+    replay.feed(counts.start_repo_counts(queue, table, progress_dir, AT_ONCE))
+    return table.read().drop("window_end")
 
 
 def stream_dedupe_events(
@@ -154,7 +152,8 @@ def stream_sliding_repo_totals(
     """Keep each repo's total for a 30-minute lookback ready, moving on every five minutes."""
     path, progress_dir = _table_and_progress(spark, output_dir, "totals")
     table, queue = counts.count_table(spark, path, "repo_name"), _queue(spark, data_dir)
-    await_all(counts.start_sliding_repo_totals(queue, table, progress_dir, BACKLOG))
+    settings = replace(BACKLOG, window=f"{DEFAULT_LOOKBACK_MINUTES} minutes")
+    await_all(counts.start_repo_counts(queue, table, progress_dir, settings, slide="5 minutes"))
     return table.read()
 
 
@@ -170,14 +169,11 @@ def stream_category_stats(
 
 
 def stream_trending_repos(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batch_length: timedelta = HOUR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a live trending table, refreshed after every batch as the queue's clock moves on."""
     job = LiveTrending(spark, *_table_and_progress(spark, output_dir, "trending"))
-    replay = Replay(Dataset(spark, data_dir).messages, period_index("enqueued_at", batch_length))
+    replay = Replay.in_equal_parts(Dataset(spark, data_dir).messages, "enqueued_at", batches)
     replay.feed(job.start(FolderQueue(spark, replay.path), AT_ONCE))
     return job.read()
 

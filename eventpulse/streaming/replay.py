@@ -4,6 +4,7 @@ This shows how a job, or a choice of lateness, would have behaved on the day of
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventpulse.operators.lineage import new_work_folder
@@ -14,6 +15,9 @@ from eventpulse.streaming.runner import stopping
 # A stream under replay starts its next batch as soon as there is one.
 AT_ONCE = StreamSettings(trigger="0 seconds")
 
+# Parsing costs far more than reading, so files are kept easy to split among tasks.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Replay:
     """The rows, cut by the integer `batch_number`, waiting to be delivered to `path`.
@@ -25,8 +29,16 @@ class Replay:
         root = Folder(rows.sparkSession, new_work_folder(rows.sparkSession, "replay"))
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self._delivered.create()
-        numbered = rows.withColumn("batch", batch_number)
-        numbered.write.partitionBy("batch").parquet(self._waiting.path)
+        writer = rows.withColumn("batch", batch_number).write.partitionBy("batch")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
+
+    @classmethod
+    def in_equal_parts(cls, rows: DataFrame, order: str, parts: int) -> "Replay":
+        """The rows by ascending `order`, cut into `parts` batches of about the same size."""
+        shares = [part / parts for part in range(1, parts)]
+        cuts = rows.agg(F.percentile_approx(F.col(order).cast("bigint"), shares)).first()[0] or []
+        beyond = ((F.col(order).cast("bigint") > cut).cast("int") for cut in cuts)
+        return cls(rows, sum(beyond, F.lit(0)))
 
     @property
     def path(self) -> str:

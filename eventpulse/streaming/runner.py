@@ -5,23 +5,31 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import temporary_steps
 from eventpulse.session import configured
 from eventpulse.settings import StreamSettings
+from eventpulse.sources.files import Folder
 from eventpulse.sources.queue import Queue
 
 log = logging.getLogger(__name__)
 
-_UPDATE_OPTIONS = {
-    # These streams have one stateful step. Saying so makes a window close as soon as the
-    # watermark has passed it, and not one batch later.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # Without input no row can change, and closed windows can wait to be evicted.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+# Where no row can come out without input, old state can wait for the next batch to be evicted.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# The updating streams have one stateful step. Saying so makes a window close as soon as the
+# watermark has passed it, and not one batch later.
+_UPDATE_OPTIONS = {**NO_IDLE_BATCHES, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+# On a mounted folder, Spark's default way of renaming a checkpoint file starts several processes.
+_MOUNTED_CHECKPOINT_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -59,8 +67,7 @@ def start_updates(
             write_batch(batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_and_clean_up)
-    with configured(rows.sparkSession, _UPDATE_OPTIONS):
-        return _start(writer, progress_dir, settings)
+    return _start(rows.sparkSession, writer, progress_dir, settings, _UPDATE_OPTIONS)
 
 
 def start_appends(
@@ -71,8 +78,8 @@ def start_appends(
     options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append final rows to a Parquet table, exactly once."""
-    with configured(rows.sparkSession, options or {}):
-        return _start(rows.writeStream.format("parquet").option("path", path), progress_dir, settings)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, progress_dir, settings, options or {})
 
 
 def checkpoint_path(progress_dir: str) -> str:
@@ -108,9 +115,19 @@ def late_rows(query: StreamingQuery) -> int:
     )
 
 
-def _start(writer: DataStreamWriter, progress_dir: str, settings: StreamSettings) -> StreamingQuery:
+def _start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    progress_dir: str,
+    settings: StreamSettings,
+    options: Mapping[str, str],
+) -> StreamingQuery:
+    """A stream copies the session's options as it starts, so they are set only for that moment."""
     if settings.trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.trigger)
-    return writer.option("checkpointLocation", checkpoint_path(progress_dir)).start()
+    if Folder(spark, progress_dir).is_mounted():
+        options = {**options, **_MOUNTED_CHECKPOINT_OPTIONS}
+    with configured(spark, options):
+        return writer.option("checkpointLocation", checkpoint_path(progress_dir)).start()
