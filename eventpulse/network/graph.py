@@ -38,7 +38,8 @@ class Graph:
             for start, end in (("src", "dst"), ("dst", "src"))
         ]
         arcs = edges.select(F.inline(F.array(*directions)), "weight")
-        return cls(*materialize_with_hot_keys(arcs, ["src"]))
+        stored = materialize_with_hot_keys(arcs, ["src"])
+        return cls(stored.rows, stored.size, stored.hot)
 
 
 @dataclass(frozen=True)
