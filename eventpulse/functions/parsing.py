@@ -1,6 +1,6 @@
 """Strict JSON parsing that yields null for bad input instead of failing the job."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -11,21 +11,14 @@ _STRICT = {
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """`text` as a value of type `schema`, or null unless it is exactly one such JSON value.
+    """`text` as a value of type `schema`, or null unless it is exactly one such JSON value."""
+    return F.transform(F.array(_envelope(text, schema)), _content)[0]
 
-    `from_json` stops after the first value and ignores what follows. Placing the text in an
-    envelope makes it read to the end, so trailing garbage is noticed in the same single parse.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{schema}>, closed boolean, corrupt string",
-        _STRICT,
-    )
-
-    def is_intact(parsed: Column) -> Column:
-        return parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
 
-    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["items"], 0)
+def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `parse_json` as column `name`, parsed once per row and within whole-stage codegen."""
+    parsed = rows.withColumn(name, computed_once(_envelope(text, schema)))
+    return parsed.withColumn(name, _content(F.col(name)))
 
 
 def computed_once(value: Column) -> Column:
@@ -35,3 +28,20 @@ def computed_once(value: Column) -> Column:
     same JSON several times. It does not push filters through a generator.
     """
     return F.explode(F.array(value))
+
+
+def _envelope(text: Column, schema: str) -> Column:
+    """`from_json` stops after the first value and ignores what follows. Placing the text in an
+    envelope makes it read to the end, so trailing garbage is noticed in the same single parse.
+    """
+    return F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
+        f"items array<{schema}>, closed boolean, corrupt string",
+        _STRICT,
+    )
+
+
+def _content(envelope: Column) -> Column:
+    items = envelope["items"]
+    is_intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(items) == 1)
+    return F.when(is_intact, F.get(items, 0))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import format_iso, parse_iso
-from eventpulse.functions.parsing import computed_once, parse_json
+from eventpulse.functions.parsing import computed_once, with_json
 from eventpulse.sources.schemas import MESSAGE_VALUE
 
 # The fields of a message's value, in order, and the columns that hold them.
@@ -46,7 +46,7 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     value = F.col("_value")
     return (
-        messages.withColumn("_value", computed_once(parse_json(text, MESSAGE_VALUE)))
+        with_json(messages, "_value", text, MESSAGE_VALUE)
         .withColumns({column: value[field] for field, column in _FIELD_COLUMNS.items()})
         .withColumn("event_time", computed_once(parse_iso(F.col("created_at"))))
         .withColumn("is_object", value.isNotNull())

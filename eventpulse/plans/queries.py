@@ -12,7 +12,7 @@ from eventpulse.sources.dataset import RECORDED_LOOKBACK, Dataset
 from eventpulse.sources.queue import FolderQueue, open_queue, stream_parquet
 from eventpulse.stats.store import StatsStore
 from eventpulse.streaming.replay import AT_ONCE
-from eventpulse.streaming.runner import stopping
+from eventpulse.streaming.runner import catch_up, stopping
 
 log = logging.getLogger(__name__)
 
@@ -52,5 +52,5 @@ def stream_live_broker(
     streams = start_live(polls, queue, store, f"{output_dir}/progress", settings)
     with stopping(streams):
         for stream in streams:
-            stream.processAllAvailable()
+            catch_up(stream)
     return store.read_all().drop("distinct_repo_count")

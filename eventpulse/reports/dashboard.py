@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.operators.lineage import cached
 from eventpulse.reports import panels
 from eventpulse.reports.trend import growth
 from eventpulse.settings import DEFAULT_LIMIT, Lookback
@@ -60,9 +59,8 @@ def refresh_dashboard(
     lookback: Lookback,
     limit: int = DEFAULT_LIMIT,
 ) -> None:
-    """Write all panels for one present. The lookback's stats are read once and shared."""
-    with cached(stats.where(F.col("window_start") >= lookback.start)) as recent:
-        output.replace(all_panels(recent, registry, categories, lookback, limit).hint("rebalance"))
+    """Write all panels for one present, in one file."""
+    output.replace(all_panels(stats, registry, categories, lookback, limit).hint("rebalance"))
 
 
 def _panel(name: str, rows: DataFrame, **columns: Column | str) -> DataFrame:

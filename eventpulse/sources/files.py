@@ -1,5 +1,7 @@
 """The few folder operations the jobs need, on any file system that Hadoop can reach."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -14,56 +16,58 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._location)
 
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, as a disk or NFS is."""
-        system, _ = self._resolve()
-        return system.getUri().getScheme() == "file"
+        return self._system.getUri().getScheme() == "file"
 
     def create(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The sorted names inside, without the hidden ones that Spark's readers skip too."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        names = (status.getPath().getName() for status in self._entries())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def entry_count(self) -> int:
+        """How many entries there are, hidden ones included. Far cheaper than fetching names."""
+        return len(self._entries())
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder, which shows readers all of its files at once."""
-        system, path = self._resolve()
-        _, target_path = target._resolve()
-        system.mkdirs(target_path.getParent())
-        if system.exists(target_path) or not system.rename(path, target_path):
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
 
     def remove(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
+        """Delete the folder. Only for folders that the caller made itself in this run."""
+        self._system.delete(self._location, True)
 
     def write_text(self, name: str, text: str) -> None:
-        system, path = (self / name)._resolve()
-        stream = system.create(path, False)
+        stream = self._system.create((self / name)._location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_text(self, name: str) -> str | None:
-        system, path = (self / name)._resolve()
-        if not system.exists(path):
+        location = (self / name)._location
+        if not self._system.exists(location):
             return None
-        stream = system.open(path)
+        stream = self._system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _entries(self):
+        return self._system.listStatus(self._location) if self.exists() else []

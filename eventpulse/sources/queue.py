@@ -56,14 +56,13 @@ class FolderQueue:
         """
         root = Folder(self.spark, self.path)
         batch_name = batch_name or f"batch-{uuid4().hex}"
-        earlier = root.names()
-        if batch_name in earlier:
+        if (root / batch_name).exists():
             return 0
         staged = root / f"_staged-{uuid4().hex}"
         stamped = messages.withColumns(
             {
                 "msg_offset": F.monotonically_increasing_id(),
-                "partition_no": F.lit(len(earlier)),
+                "partition_no": F.lit(root.entry_count()),
                 "enqueued_at": F.lit(wall_clock()),
                 "msg_key": F.col("msg_key").cast("binary"),
                 "msg_value": F.col("msg_value").cast("binary"),

@@ -5,23 +5,26 @@ write lands in a new folder, which one rename makes visible:
 
     <table>/version=7/mode=upsert/hour=2025-03-20T11/part-....parquet
 
-Readers skip what later versions replaced and take each key's latest row. A table has one writer
-at a time.
+Readers skip what later versions replaced and take each key's latest row. A write never has to read
+the table, so a stream's cost per batch does not grow with its history. A table has one writer at a
+time; of two writes that overlap, the later one fails.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from enum import StrEnum, auto
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventpulse.functions.clock import DAY, HOUR, format_hour, moment_from_micros
-from eventpulse.operators.lineage import cached
+from eventpulse.functions.clock import DAY, HOUR
 from eventpulse.settings import utc
 from eventpulse.sources.files import Folder
 
@@ -29,25 +32,23 @@ log = logging.getLogger(__name__)
 
 PERIODS = {"day": DAY, "hour": HOUR}
 _LABEL_WIDTH = {"day": len("2025-03-20"), "hour": len("2025-03-20T11")}
+_NOTE = "_note.json"
 
-# What a version does to those before it.
-_REPLACE, _REPLACE_PERIODS, _APPEND, _UPSERT = "replace", "replace_periods", "append", "upsert"
 
+class Mode(StrEnum):
+    """What a write does to the rows that are already there."""
 
-class WriteCounts(NamedTuple):
-    inserted: int = 0
-    changed: int = 0
-
-    @property
-    def written(self) -> int:
-        return self.inserted + self.changed
+    REPLACE = auto()
+    REPLACE_PERIODS = auto()
+    APPEND = auto()
+    UPSERT = auto()
 
 
 class _Part(NamedTuple):
     """The files that one version holds for one period."""
 
     version: int
-    mode: str
+    mode: Mode
     label: str
     path: str
 
@@ -55,9 +56,9 @@ class _Part(NamedTuple):
 class Table:
     """A table at `path`, unique on `keys` (null equals null) and split by `time_column`.
 
-    After `compact_after` small writes the affected periods are rewritten in one piece. Versions
-    that this object wrote itself are removed once they have been out of use for `keep_versions`
-    further writes, which gives running readers time to finish.
+    Every `compact_after` small writes, the periods that they touched are rewritten in one piece.
+    Versions that this object wrote itself are removed once they have been out of use for
+    `keep_versions` further writes, which gives running readers time to finish.
     """
 
     def __init__(
@@ -76,14 +77,19 @@ class Table:
             raise ValueError(f"period must be one of {list(PERIODS)}, got {period!r}")
         self.spark = spark
         self.root = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in keys]
         self.time_column = time_column
         self.period = period
         self.compact_after = compact_after
         self.keep_versions = keep_versions
+        self._declared_schema = schema
         self._own_versions: set[int] = set()
+        self._listed: dict[int, tuple[Mode, list[_Part]]] = {}
+
+    @cached_property
+    def schema(self) -> StructType:
+        declared = self._declared_schema
+        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The current rows from `since` up to, not including, `until`.
@@ -96,165 +102,134 @@ class Table:
             parts = [part for part in parts if part.label >= self._label(since)]
         if until is not None:
             parts = [part for part in parts if part.label <= self._label(until)]
-        rows = self._scan(parts)
+        rows = self._resolve(parts)
         if since is not None:
             rows = rows.where(F.col(self.time_column) >= utc(since))
         if until is not None:
             rows = rows.where(F.col(self.time_column) < utc(until))
         return rows
 
+    def is_written(self) -> bool:
+        return bool(self._versions())
+
+    def last_write(self) -> DataFrame:
+        """The rows that the latest write brought."""
+        return self._scan(self._parts(self._versions()[-1:]))
+
     def note(self) -> dict:
         """What the latest write, if it was a `replace`, saved along with its rows."""
         versions = self._versions()
-        text = self._folder(versions[-1]).read_text("_note.json") if versions else None
+        text = self._folder(versions[-1]).read_text(_NOTE) if versions else None
         return json.loads(text or "{}")
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> int:
-        """Make `rows` the whole table, and return their number."""
-        return self._commit(self._rebalanced(rows), _REPLACE, note=note).written
+        """Make `rows` the whole table. This and the other writes return the number written."""
+        return self._write(rows, Mode.REPLACE, note)
 
     def replace_periods(self, rows: DataFrame) -> int:
         """Replace the days or hours in which `rows` has a row, and leave the others alone."""
-        return self._commit(self._rebalanced(rows), _REPLACE_PERIODS).written
+        return self._write(rows, Mode.REPLACE_PERIODS)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Store `rows`, which hold no key twice, in place of any stored rows with their keys."""
+        return self._write(rows, Mode.UPSERT)
 
     def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet, and return their number."""
-        if self._versions():
-            keyed = rows.withColumn("_key", self._key)
+        """Add the rows whose key is not stored yet. They hold no key twice, and are read twice."""
+        if self.is_written():
+            # Unlike plain columns, structs with null fields do join.
+            key = f"struct({', '.join(self.keys)}) AS _key"
             # Narrowing the table to the offered keys first spares it a shuffle when they are few.
-            known = self.read().select(self._key).join(keyed.select("_key"), "_key", "semi")
-            rows = keyed.join(known, "_key", "anti")
-        return self._commit(self._rebalanced(rows), _APPEND).written
-
-    def upsert(self, rows: DataFrame) -> WriteCounts:
-        """Write the rows that are new or differ from the stored ones, and count both sorts."""
-        if not self._versions():
-            return self._commit(rows, _APPEND)
-        with cached(rows):
-            stored = self._rows_around(rows).select(self._key, F.struct(*self.values).alias("_old"))
-            differing = (
-                rows.withColumn("_key", self._key)
-                .join(stored, "_key", "left")
-                .where(~F.struct(*self.values).eqNullSafe(F.col("_old")))
-            )
-            return self._commit(differing, _UPSERT, is_change=F.col("_old").isNotNull())
-
-    def put(self, rows: DataFrame, is_change: Column) -> WriteCounts:
-        """`upsert` for rows that the caller has already compared with the stored ones."""
-        return self._commit(rows, _UPSERT, is_change=is_change)
-
-    def compact(self) -> None:
-        """Rewrite the periods that small writes have touched, so that reading them is a scan."""
+            known = self.read().selectExpr(key).join(rows.selectExpr(key), "_key", "semi")
+            rows = rows.selectExpr("*", key).join(known, "_key", "anti")
+        return self._write(rows, Mode.APPEND)
+
+    def compact(self) -> int:
+        """Rewrite the periods that lie in several pieces, so that reading them is a plain scan."""
         parts = self._parts(self._versions())
-        touched = {part.label for part in parts if part.mode in (_APPEND, _UPSERT)}
-        if touched:
-            self.replace_periods(self._scan([part for part in parts if part.label in touched]))
+        pieces = Counter(part.label for part in parts)
+        scattered = [part for part in parts if pieces[part.label] > 1]
+        return self.replace_periods(self._resolve(scattered)) if scattered else 0
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs any more, for the cluster's retention job to remove."""
         return [self._folder(version).path for version in sorted(self._unused_versions())]
 
-    @property
-    def _key(self) -> Column:
-        """The key as one struct: unlike plain columns, structs with null fields do join."""
-        return F.struct(*self.keys).alias("_key")
-
-    def _rows_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the stretch of time that `rows` covers."""
-        if self.time_column is None:
-            return self.read()
-        micros = F.unix_micros(self.time_column)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return self._scan([])
-        return self.read(moment_from_micros(first), moment_from_micros(last + 1))
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
-        rows = reader.parquet(*(part.path for part in parts))
-        if any(part.mode == _UPSERT for part in parts):
-            latest = [F.max_by(name, "version").alias(name) for name in self.values]
-            rows = rows.groupBy(*self.keys).agg(*latest)
-        return rows.select(*self.schema.names)
+    def _write(self, rows: DataFrame, mode: Mode, note: dict | None = None) -> int:
+        return write_tables({"all": self}, rows, "'all'", mode, note)["all"]
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each period into few files; adaptive execution splits the busy ones again."""
-        if self.time_column is None:
-            return rows
-        return rows.withColumn(self.period, self._label_column()).hint("rebalance", self.period)
+    def _next_version(self, mode: Mode) -> int:
+        latest = max(self._versions(), default=0)
+        is_due = mode in (Mode.APPEND, Mode.UPSERT) and latest % self.compact_after == 0
+        return latest + 2 if latest and is_due and self.compact() else latest + 1
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        mode: str,
-        is_change: Column | None = None,
-        note: dict | None = None,
-    ) -> WriteCounts:
-        staged = self.root / f"_staged-{uuid4().hex}"
-        counts = self._write(rows, (staged / f"mode={mode}").path, is_change)
-        if counts.written == 0 and mode != _REPLACE:
-            staged.remove()
-            return counts
-        if note is not None:
-            staged.write_text("_note.json", json.dumps(note))
-        version = max(self._versions(), default=0) + 1
+    def _publish(self, staged: Folder, version: int) -> None:
         staged.move_to(self._folder(version))
         self._own_versions.add(version)
-        self._tidy(version, mode)
-        return counts
-
-    def _write(self, rows: DataFrame, path: str, is_change: Column | None) -> WriteCounts:
-        observation = Observation()
-        changed = F.count_if(F.lit(False) if is_change is None else is_change)
-        rows = rows.observe(observation, F.count("*").alias("rows"), changed.alias("changed"))
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.time_column is None:
-            rows.write.parquet(path)
-        else:
-            labeled = rows.withColumn(self.period, self._label_column())
-            ordered = labeled.sortWithinPartitions(self.period, self.time_column)
-            ordered.write.partitionBy(self.period).parquet(path)
-        seen = observation.get
-        return WriteCounts(seen["rows"] - seen["changed"], seen["changed"])
-
-    def _tidy(self, version: int, mode: str) -> None:
-        if mode in (_APPEND, _UPSERT) and version % self.compact_after == 0:
-            self.compact()
         if len(self._own_versions) > self.keep_versions:
             for unused in self._own_versions & self._unused_versions():
                 self._folder(unused).remove()
                 self._own_versions.remove(unused)
 
+    def _resolve(self, parts: list[_Part]) -> DataFrame:
+        """Each key's latest row. Only the periods in which upserts overlap are shuffled."""
+        pieces = Counter(part.label for part in parts)
+        contested = {p.label for p in parts if p.mode == Mode.UPSERT and pieces[p.label] > 1}
+        settled = self._scan([part for part in parts if part.label not in contested])
+        if not contested:
+            return settled
+        values = [name for name in self.schema.names if name not in self.keys]
+        return settled.unionByName(
+            self._scan([part for part in parts if part.label in contested], "version")
+            .groupBy(*self.keys)
+            .agg(*(F.expr(f"max_by(`{name}`, version) AS `{name}`") for name in values))
+        )
+
+    def _scan(self, parts: list[_Part], *folder_columns: str) -> DataFrame:
+        if not parts:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
+        rows = reader.parquet(*(part.path for part in parts))
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), *folder_columns)
+
+    def _versions(self) -> list[int]:
+        names = self.root.names()
+        if strays := [name for name in names if not name.startswith("version=")]:
+            raise ValueError(f"{self.root.path} is no table of this library: it holds {strays[0]}")
+        versions = sorted(int(name.removeprefix("version=")) for name in names)
+        self._listed = {v: self._listed[v] for v in versions if v in self._listed}
+        return versions
+
     def _unused_versions(self) -> set[int]:
         versions = self._versions()
         settled = versions[: max(len(versions) - self.keep_versions, 0)]
         in_use = {part.version for part in self._parts(settled)}
-        return set(settled[:-1]) - in_use
-
-    def _versions(self) -> list[int]:
-        return sorted(int(name.removeprefix("version=")) for name in self.root.names())
-
-    def _folder(self, version: int) -> Folder:
-        return self.root / f"version={version}"
+        # A replacement without rows still has to hide the versions before it.
+        replacements = [version for version in settled if self._list(version)[0] == Mode.REPLACE]
+        return set(settled) - in_use - set(replacements[-1:])
 
     def _parts(self, versions: list[int]) -> list[_Part]:
         """The parts of `versions` that no later one of them has replaced."""
-        parts: list[_Part] = []
+        current: list[_Part] = []
         replaced: set[str] = set()
         for version in reversed(versions):
-            for name in self._folder(version).names():
-                mode = name.removeprefix("mode=")
-                paths = self._period_paths(self._folder(version) / name)
-                labels = sorted(paths.keys() - replaced)
-                parts += [_Part(version, mode, label, paths[label]) for label in labels]
-                if mode == _REPLACE:
-                    return parts
-                if mode == _REPLACE_PERIODS:
-                    replaced.update(labels)
-        return parts
+            mode, parts = self._list(version)
+            current += [part for part in parts if part.label not in replaced]
+            if mode == Mode.REPLACE:
+                break
+            if mode == Mode.REPLACE_PERIODS:
+                replaced.update(part.label for part in parts)
+        return current
+
+    def _list(self, version: int) -> tuple[Mode, list[_Part]]:
+        """A version never changes, so it is listed once. One removed meanwhile adds nothing."""
+        if version not in self._listed:
+            names = self._folder(version).names()
+            mode = Mode(names[0].removeprefix("mode=")) if names else Mode.APPEND
+            paths = self._period_paths(self._folder(version) / f"mode={mode}")
+            self._listed[version] = mode, [_Part(version, mode, *item) for item in paths.items()]
+        return self._listed[version]
 
     def _period_paths(self, folder: Folder) -> dict[str, str]:
         if self.time_column is None:
@@ -267,12 +242,57 @@ class Table:
             paths[label] = (folder / name).path
         return paths
 
+    def _folder(self, version: int) -> Folder:
+        return self.root / f"version={version}"
+
     def _label(self, moment: datetime) -> str:
         return utc(moment).isoformat()[: _LABEL_WIDTH[self.period]]
 
-    def _label_column(self) -> Column:
-        label = F.substring(format_hour(self.time_column), 1, _LABEL_WIDTH[self.period])
-        return F.coalesce(label, F.lit("undated"))
+    def _label_sql(self) -> str:
+        """`_label` of a row's time. Counting from the epoch keeps the session's zone out of it."""
+        hours = f"floor(unix_seconds({self.time_column}) / 3600)"
+        moment = f"TIMESTAMP_NTZ '1970-01-01' + {hours} * INTERVAL 1 HOUR"
+        label = f"left(replace(string({moment}), ' ', 'T'), {_LABEL_WIDTH[self.period]})"
+        return f"coalesce({label}, 'undated')"
+
+
+def write_tables(
+    tables: Mapping[str, Table], rows: DataFrame, target: str, mode: Mode, note: dict | None = None
+) -> dict[str, int]:
+    """Deal `rows` out to tables of one layout in a single pass, and count what each received.
+
+    `target` is an SQL expression that gives the name of a row's table. A table that receives no
+    rows is left alone, unless it is being replaced.
+    """
+    versions = {name: table._next_version(mode) for name, table in tables.items()}
+    layout = next(iter(tables.values()))
+    columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in layout.schema]
+    folders = {"_table": target, "mode": f"'{mode}'"}
+    if layout.time_column is not None:
+        folders[layout.period] = layout._label_sql()
+    rows = rows.selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in folders.items()))
+    if layout.time_column is not None and mode != Mode.UPSERT:
+        # Gathers each period into few files; adaptive execution splits the busy ones again.
+        rows = rows.hint("rebalance", "_table", layout.period)
+
+    received = Observation()
+    rows = rows.observe(received, *(F.expr(f"count_if(_table = '{n}') `{n}`") for n in tables))
+    if layout.time_column is not None:
+        rows = rows.sortWithinPartitions(*folders, layout.time_column)
+    staged = layout.root / f"_staged-{uuid4().hex}"
+    try:
+        rows.write.parquet(staged.path, partitionBy=list(folders))
+        counts = received.get
+        for name, table in tables.items():
+            if counts[name] or mode == Mode.REPLACE:
+                share = staged / f"_table={name}"
+                (share / f"mode={mode}").create()
+                if note is not None:
+                    share.write_text(_NOTE, json.dumps(note))
+                table._publish(share, versions[name])
+    finally:
+        staged.remove()
+    return {name: counts[name] for name in tables}
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import new_work_folder
 from eventpulse.settings import DEFAULT_WINDOW, LONGEST_LOOKBACK_MINUTES, Lookback
 from eventpulse.sources.dataset import RECORDED_PRESENT, Dataset
-from eventpulse.sources.table import Table
+from eventpulse.sources.table import Mode
 from eventpulse.stats import registry, rollups, upkeep, write_log
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, STAT_KEY, of_kind, window_counts
@@ -47,7 +47,7 @@ def resolve_latest_stats(
     """Compact the log of upserts into the three current stats tables."""
     store = StatsStore(spark, output_dir or new_work_folder(spark, "store"))
     latest = write_log.latest_stats(Dataset(spark, data_dir).stat_writes)
-    store.replace(latest)
+    store.write(latest, Mode.REPLACE)
     return store.read_all().select(*latest.columns)
 
 
@@ -74,7 +74,8 @@ def merge_recount_into_store(
     """Repair what earlier runs left in the store with a batch recount of the queue."""
     data = Dataset(spark, data_dir)
     store = StatsStore(spark, output_dir or new_work_folder(spark, "store"))
-    store.write(write_log.latest_stats(data.stat_writes), Table.insert_missing)
+    if not any(table.is_written() for table in store.tables.values()):
+        store.write(write_log.latest_stats(data.stat_writes), Mode.APPEND)
     return upkeep.merge_recount(store, timed_events(data.messages)).outcomes
 
 
@@ -88,7 +89,7 @@ def downsample_old_stats(
     store = StatsStore(spark, output_dir or new_work_folder(spark, "store"))
     latest = write_log.latest_stats(Dataset(spark, data_dir).stat_writes)
     before = Lookback(present, LONGEST_LOOKBACK_MINUTES).start
-    store.replace(upkeep.fold_into_hours(latest, before))
+    store.write(upkeep.fold_into_hours(latest, before), Mode.REPLACE)
     grain = F.when(upkeep.is_folded(before), "hour").otherwise("minute")
     return store.read_all().select(*STAT_KEY, grain.alias("grain"), "event_count")
 

@@ -1,23 +1,20 @@
 """The stats store: a table for each kind of stats, and the first-seen registry."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventpulse.session import concurrently
 from eventpulse.sources import schemas
-from eventpulse.sources.table import Table
+from eventpulse.sources.table import Mode, Table, write_tables
 from eventpulse.stats.registry import registry_table
 from eventpulse.stats.windows import KINDS, STAT_KEY, of_kind
 
-Result = TypeVar("Result")
-
 # An imported log may name kinds that no job here writes. Their rows are kept in a table apart.
 _UNRECOGNIZED = "unrecognized"
+_ALL_TABLES = (*KINDS, _UNRECOGNIZED)
 
 
 class StatsStore:
@@ -36,7 +33,7 @@ class StatsStore:
                 time_column="window_start",
                 period=period,
             )
-            for kind in (*KINDS, _UNRECOGNIZED)
+            for kind in _ALL_TABLES
         }
 
     def read(
@@ -49,25 +46,22 @@ class StatsStore:
         """All stats tables together, as `schemas.STATS`."""
         return reduce(DataFrame.union, (table.read(since, until) for table in self.tables.values()))
 
-    def replace(self, stats: DataFrame) -> dict[str, int]:
-        """Make `stats` the whole content of the stats tables."""
-        return self.write(stats, Table.replace)
-
     def write(
-        self,
-        stats: DataFrame,
-        action: Callable[[Table, DataFrame], Result],
-        kinds: Sequence[str] | None = None,
-    ) -> dict[str, Result]:
-        """Call `action` with each table and its share of `stats`, all at the same time."""
+        self, stats: DataFrame, mode: Mode, kinds: Sequence[str] = _ALL_TABLES
+    ) -> dict[str, int]:
+        """Write each row of `stats` to its kind's table, and count the rows per kind.
+
+        A caller that knows which `kinds` its rows have saves a look at the other tables.
+        """
+        target = f"if(stat_kind IN {KINDS}, stat_kind, '{_UNRECOGNIZED}')"
+        return write_tables({kind: self.tables[kind] for kind in kinds}, stats, target, mode)
 
-        def write_kind(kind: str) -> Result:
-            stat_kind = F.col("stat_kind")
-            belongs = stat_kind == kind if kind in KINDS else ~stat_kind.isin(*KINDS)
-            return action(self.tables[kind], stats.where(belongs))
+    def compact(self) -> int:
+        """Rewrite what many small writes have scattered, and return the number of rows."""
+        return sum(concurrently(self.spark, Table.compact, self._with_registry()))
 
-        kinds = kinds or list(self.tables)
-        return dict(zip(kinds, concurrently(self.spark, write_kind, kinds)))
+    def unused_folders(self) -> list[str]:
+        return [path for table in self._with_registry() for path in table.unused_folders()]
 
-    def compact(self) -> None:
-        concurrently(self.spark, Table.compact, [*self.tables.values(), self.registry])
+    def _with_registry(self) -> list[Table]:
+        return [*self.tables.values(), self.registry]

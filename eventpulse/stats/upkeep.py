@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment
-from eventpulse.operators.lineage import materialize
+from eventpulse.operators.lineage import materialize_and_measure
 from eventpulse.session import concurrently
-from eventpulse.settings import DEFAULT_WINDOW
-from eventpulse.sources.table import PERIODS, Table, WriteCounts
+from eventpulse.settings import DEFAULT_WINDOW, utc
+from eventpulse.sources.table import PERIODS, Mode
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import KINDS, STAT_KEY, window_bounds, window_counts
 
@@ -19,8 +19,11 @@ log = logging.getLogger(__name__)
 
 
 class Repair(NamedTuple):
+    """What a recount did to each key, and how many rows it inserted and changed."""
+
     outcomes: DataFrame
-    counts: WriteCounts
+    inserted: int
+    changed: int
 
 
 def backfill(store: StatsStore, events: DataFrame, window: str = DEFAULT_WINDOW) -> dict[str, int]:
@@ -55,18 +58,29 @@ def compare_recount(stored: DataFrame, recount: DataFrame) -> DataFrame:
     )
 
 
-def merge_recount(store: StatsStore, events: DataFrame, window: str = DEFAULT_WINDOW) -> Repair:
-    """Count `events` afresh and upsert the counts that the store lacks or has wrong."""
-    outcomes = materialize(compare_recount(store.read_all(), window_counts(events, KINDS, window)))
-    is_change = F.col("outcome") == "changed"
-    written = store.write(
-        outcomes.where(is_change | (F.col("outcome") == "inserted")),
-        lambda table, rows: table.put(rows, is_change),
-        KINDS,
+def merge_recount(
+    store: StatsStore,
+    events: DataFrame,
+    window: str = DEFAULT_WINDOW,
+    since: datetime | None = None,
+) -> Repair:
+    """Count `events` afresh and upsert the counts that the store lacks or has wrong.
+
+    With `since`, windows that start earlier are neither read nor repaired. That suits a queue
+    whose retention has already cut into its oldest windows.
+    """
+    recount = window_counts(events, KINDS, window)
+    if since is not None:
+        recount = recount.where(F.col("window_start") >= utc(since))
+    outcome = F.col("outcome")
+    outcomes, counts = materialize_and_measure(
+        compare_recount(store.read_all(since), recount),
+        inserted=F.count_if(outcome == "inserted"),
+        changed=F.count_if(outcome == "changed"),
     )
-    counts = WriteCounts(*map(sum, zip(*written.values())))
-    log.info("recount inserted %d rows and changed %d", counts.inserted, counts.changed)
-    return Repair(outcomes.select(*STAT_KEY, "old_count", "event_count", "outcome"), counts)
+    store.write(outcomes.where(outcome.isin("inserted", "changed")), Mode.UPSERT, KINDS)
+    log.info("recount inserted %(inserted)d rows and changed %(changed)d", counts)
+    return Repair(outcomes.select(*STAT_KEY, "old_count", "event_count", "outcome"), **counts)
 
 
 def is_folded(before: datetime) -> Column:
@@ -95,4 +109,4 @@ def downsample(store: StatsStore, before: datetime, since: datetime | None = Non
     """Fold the store's old minutes in place. With `since`, earlier periods are not touched."""
     period = PERIODS[store.period]
     old = store.read_all(since and floor_moment(since, period), ceil_moment(before, period))
-    log.info("downsampled to %s", store.write(fold_into_hours(old, before), Table.replace_periods))
+    log.info("downsampled to %s", store.write(fold_into_hours(old, before), Mode.REPLACE_PERIODS))

@@ -1,8 +1,8 @@
 """Streams that keep windowed counts up to date in keyed tables.
 
 Spark counts within each task before it shuffles, so a hot key costs one row per task. It keeps the
-open windows in its checkpoint, and every batch upserts only the rows that changed. A batch that is
-run again finds its rows stored already and writes nothing.
+open windows in its checkpoint, and every batch upserts only the rows that changed. These hold totals
+and not increments, so a batch that is run again leaves the tables as they were.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.operators.lineage import cached
 from eventpulse.reports.categories import with_category
 from eventpulse.settings import StreamSettings, utc, wall_clock
 from eventpulse.sources.queue import Queue
-from eventpulse.sources.table import Table
+from eventpulse.sources.table import Mode, Table
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import KINDS, REPO, window_bounds, window_counts
 from eventpulse.streaming.runner import (
@@ -45,15 +44,12 @@ def start_stats(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark commits the batch's state only once all of it has been read.
-            batch.count()
-            written = store.write(batch, Table.upsert, kinds)
-            new_repos = {REPO: _register(store, batch, clock())} if REPO in kinds else {}
-        for kind, counts in written.items():
-            report(BatchReport(kind, batch_id, counts.written, new_repos.get(kind, 0)))
-
-    counts = window_counts(event_stream(queue, settings), kinds, settings.window, estimate_repos=True)
+        for kind, rows in store.write(batch, Mode.UPSERT, kinds).items():
+            new_repos = _register_last_write(store, clock()) if kind == REPO and rows else 0
+            report(BatchReport(kind, batch_id, rows, new_repos))
+
+    events = event_stream(queue, settings)
+    counts = window_counts(events, kinds, settings.window, estimate_repos=True)
     return start_updates(counts, write_batch, progress_dir, settings)
 
 
@@ -118,10 +114,10 @@ def start_category_stats(
     return _start_counting(grouped, table, progress_dir, settings, report)
 
 
-def _register(store: StatsStore, stats: DataFrame, seen_at: datetime) -> int:
-    names = stats.where(F.col("stat_kind") == REPO).select(F.col("stat_key").alias("repo_name"))
-    entries = names.distinct().withColumn("first_seen_at", F.lit(utc(seen_at)))
-    return store.registry.insert_missing(entries)
+def _register_last_write(store: StatsStore, seen_at: datetime) -> int:
+    """The names are read back from the repo table, so that the batch is computed only once."""
+    names = store.tables[REPO].last_write().selectExpr("stat_key AS repo_name").distinct()
+    return store.registry.insert_missing(names.withColumn("first_seen_at", F.lit(utc(seen_at))))
 
 
 def _start_counting(
@@ -132,7 +128,7 @@ def _start_counting(
     report: Reporter,
 ) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        report(BatchReport(table.root.path, batch_id, table.upsert(batch).written))
+        report(BatchReport(table.root.path, batch_id, table.upsert(batch)))
 
     counts = grouped.agg(F.count("*").alias("event_count")).select(*window_bounds(), "*")
     return start_updates(counts.drop("window"), write_batch, progress_dir, settings)

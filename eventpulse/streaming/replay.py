@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventpulse.operators.lineage import new_work_folder
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.files import Folder
-from eventpulse.streaming.runner import stopping
+from eventpulse.streaming.runner import catch_up, stopping
 
 # A stream under replay starts its next batch as soon as there is one.
 AT_ONCE = StreamSettings(trigger="0 seconds")
@@ -56,4 +56,4 @@ class Replay:
         """Deliver each batch when `query` has finished the one before, and then stop it."""
         with stopping([query]):
             while self.deliver_next():
-                query.processAllAvailable()
+                catch_up(query)

@@ -106,6 +106,15 @@ def await_all(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(0.5)]
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until `query` has processed everything that its source holds by now.
+
+    The first wait can be ended by a look at the source that began before the latest data arrived.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def late_rows(query: StreamingQuery) -> int:
     """Rows that recent batches dropped as late. Events already counted together are one row."""
     return sum(
