@@ -7,7 +7,7 @@ from eventpulse.functions.clock import seconds_between
 from eventpulse.operators.events import attributed, timed
 from eventpulse.operators.lineage import materialize
 from eventpulse.operators.quantiles import exact_median
-from eventpulse.operators.skew import HotKeys, salted_join
+from eventpulse.operators.skew import materialize_with_hot_keys, salted_join
 from eventpulse.reports.categories import FORK, PULL_REQUEST, STAR
 
 _PAIR = ["repo_name", "actor_login"]
@@ -19,15 +19,19 @@ def star_funnel(events: DataFrame) -> DataFrame:
     A login's star is its earliest; its fork is the earliest at or after that star, and its pull
     request the earliest at or after that fork.
     """
-    steps = attributed(timed(events)).where(F.col("event_type").isin(STAR, FORK, PULL_REQUEST))
-    hot = HotKeys.find(steps, _PAIR)
+    steps = materialize_with_hot_keys(
+        attributed(timed(events))
+        .where(F.col("event_type").isin(STAR, FORK, PULL_REQUEST))
+        .select(*_PAIR, "event_type", "event_time"),
+        _PAIR,
+    )
 
     def of_type(event_type: str) -> DataFrame:
-        return steps.where(F.col("event_type") == event_type).select(*_PAIR, "event_time")
+        return steps.rows.where(F.col("event_type") == event_type).select(*_PAIR, "event_time")
 
     def advance(reached: DataFrame, event_type: str) -> DataFrame:
         return (
-            salted_join(of_type(event_type), reached, _PAIR, hot)
+            salted_join(of_type(event_type), reached, _PAIR, steps.hot)
             .where(F.col("event_time") >= F.col("reached_at"))
             .groupBy(*_PAIR, "starred_at")
             .agg(F.min("event_time").alias("reached_at"))

@@ -32,11 +32,10 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
     )
     is_tie = F.col("root") != F.col("cluster")
     levels: list[Counted] = []
-    while not levels or not edges.isEmpty():
+    while not levels or levels[-1].measures["ties"]:
         stars = _local_stars(edges, len(levels), edges_at_once).repartition("node").distinct()
-        level = materialize_with_hot_keys(
-            stars.withColumn("cluster", F.min("root").over(Window.partitionBy("node"))), ["cluster"]
-        )
+        clustered = stars.withColumn("cluster", F.min("root").over(Window.partitionBy("node")))
+        level = materialize_with_hot_keys(clustered, ["cluster"], ties=F.count_if(is_tie))
         levels.append(level._replace(rows=level.rows.where(~is_tie)))
         ties = level.rows.where(is_tie).select("root", "cluster").toDF("src", "dst")
         edges = ties.distinct().hint("rebalance", "src")
@@ -56,6 +55,8 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
 def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """(`node`, `root`) for each node of each chunk of edges; connected nodes share a root.
 
+    Shuffled rows arrive in any order, so they are sorted first: a task that is run again must cut
+    the same chunks, or its output would not fit what others have already read of the lost one.
     The helpers are nested so that they travel with the task and executors need no install.
     """
 
@@ -91,4 +92,5 @@ def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
             yield from stars_of(pa.Table.from_batches(chunk))
 
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    return edges.withColumns(draws).mapInArrow(reduce_partition, "node string, root string")
+    ordered = edges.withColumns(draws).sortWithinPartitions(*draws, "src", "dst")
+    return ordered.mapInArrow(reduce_partition, "node string, root string")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventpulse.operators.lineage import new_work_folder
 from eventpulse.plans.end_to_end import start_live, trending_from_polls
 from eventpulse.settings import DEFAULT_LIMIT, Lookback, StreamSettings
-from eventpulse.sources import schemas
 from eventpulse.sources.dataset import RECORDED_LOOKBACK, Dataset
-from eventpulse.sources.queue import FolderQueue, open_queue, stream_parquet
+from eventpulse.sources.queue import FolderQueue, open_queue
 from eventpulse.stats.store import StatsStore
 from eventpulse.streaming.replay import AT_ONCE
 from eventpulse.streaming.runner import catch_up, stopping
@@ -48,7 +47,7 @@ def stream_live_broker(
         queue, settings = FolderQueue(spark, f"{output_dir}/queue"), AT_ONCE
 
     store = StatsStore(spark, f"{output_dir}/store")
-    polls = stream_parquet(spark, Dataset(spark, data_dir).path("api_polls"), schemas.POLLS)
+    polls = Dataset(spark, data_dir).poll_stream
     streams = start_live(polls, queue, store, f"{output_dir}/progress", settings)
     with stopping(streams):
         for stream in streams:

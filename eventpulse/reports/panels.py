@@ -8,7 +8,7 @@ result. Ties are settled by name, null first, so that a refresh never reshuffles
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, ceil_moment, floor_time
@@ -17,9 +17,6 @@ from eventpulse.reports.categories import EVENT_TYPES, with_category
 from eventpulse.reports.trend import compare_halves, trend_order, with_change
 from eventpulse.settings import DEFAULT_LIMIT, Lookback
 
-# The category panel covers this many of the most frequent event types.
-CATEGORY_PANEL_TYPES = 1_000
-
 
 def events_as_counts(events: DataFrame, lookback: Lookback) -> DataFrame:
     """The lookback's events, each as a count of one in its minute.
@@ -70,19 +67,23 @@ def most_active(
     counts: DataFrame, key: str, lookback: Lookback, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """The values of `key` (`event_type`, `repo_name` or `actor_login`) with the most events."""
-    totals = _within(counts, lookback).groupBy(key).agg(F.sum("event_count").alias("total_events"))
-    return top(totals, [F.desc("total_events"), key], limit)
+    return top(_totals(counts, key, lookback), [F.desc("total_events"), key], limit)
 
 
-def category_totals(counts: DataFrame, categories: DataFrame, lookback: Lookback) -> DataFrame:
-    """Events per activity category, largest first."""
-    types = most_active(counts, "event_type", lookback, CATEGORY_PANEL_TYPES)
-    totals = (
+def category_totals(
+    counts: DataFrame, categories: DataFrame, lookback: Lookback, top_types: int | None = None
+) -> DataFrame:
+    """Events per activity category, largest first: of all types, or of the `top_types` busiest."""
+    types = _totals(counts, "event_type", lookback)
+    if top_types is not None:
+        types = types.orderBy(F.desc("total_events"), "event_type").limit(top_types)
+    place = F.row_number().over(Window.orderBy(F.desc("total_events"), "category"))
+    return (
         with_category(types, categories)
         .groupBy("category")
         .agg(F.sum("total_events").alias("total_events"))
+        .select(place.alias("place"), "*")
     )
-    return top(totals, [F.desc("total_events"), "category"], CATEGORY_PANEL_TYPES)
 
 
 def trending(counts: DataFrame, lookback: Lookback, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
@@ -104,5 +105,9 @@ def _within(counts: DataFrame, lookback: Lookback) -> DataFrame:
     return counts.where(F.col("window_start") >= lookback.start)
 
 
+def _totals(counts: DataFrame, key: str, lookback: Lookback) -> DataFrame:
+    return _within(counts, lookback).groupBy(key).agg(F.sum("event_count").alias("total_events"))
+
+
 def _snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

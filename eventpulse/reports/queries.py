@@ -98,11 +98,14 @@ def new_repos(
 
 
 def activity_by_category(
-    spark: SparkSession, data_dir: str, lookback: Lookback = RECORDED_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Lookback = RECORDED_LOOKBACK,
+    top_types: int | None = 1_000,
 ) -> DataFrame:
-    """The lookback's events, split into code, discussion, social and other activity."""
-    categories = Dataset(spark, data_dir).categories
-    return panels.category_totals(_counts(spark, data_dir, lookback), categories, lookback)
+    """The events of the most frequent types, split into code, discussion, social and other."""
+    counts, categories = _counts(spark, data_dir, lookback), Dataset(spark, data_dir).categories
+    return panels.category_totals(counts, categories, lookback, top_types)
 
 
 def categorize_events(spark: SparkSession, data_dir: str) -> DataFrame:

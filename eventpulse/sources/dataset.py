@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.settings import Lookback, utc
 from eventpulse.sources import schemas
+from eventpulse.sources.files import Folder
+from eventpulse.sources.queue import FolderQueue, stream_parquet
 
 # Queries on a recording take this moment as the present unless they are given another.
 RECORDED_PRESENT = utc("2025-03-20 12:00")
@@ -48,5 +50,20 @@ class Dataset:
     def categories(self) -> DataFrame:
         return self._read("event_categories", schemas.CATEGORIES)
 
+    @property
+    def queue(self) -> FolderQueue:
+        """The messages as a queue that streams can subscribe to."""
+        return FolderQueue(self.spark, self._existing_path("queue_messages"))
+
+    @property
+    def poll_stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self._existing_path("api_polls"), schemas.POLLS)
+
+    def _existing_path(self, table: str) -> str:
+        """A stream would take a missing table for one whose files have yet to arrive."""
+        if not Folder(self.spark, self.path(table)).exists():
+            raise FileNotFoundError(f"the recording has no table at {self.path(table)}")
+        return self.path(table)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

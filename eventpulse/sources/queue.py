@@ -1,4 +1,4 @@
-"""The message queue between ingest and the streams: a Kafka topic, or a folder of Parquet files."""
+"""The queue between ingest and the streams: a Kafka topic, or a folder of Parquet files."""
 
 import re
 from dataclasses import dataclass, replace
@@ -22,6 +22,9 @@ class Queue(Protocol):
     def subscribe(self) -> DataFrame:
         """The messages as a stream, with the columns of `schemas.MESSAGES`."""
 
+    def read(self) -> DataFrame:
+        """All messages that the queue still holds, as a table with the same columns."""
+
     def from_end(self, progress_dir: str) -> "Queue":
         """The queue as seen by a reader that, on its very first start, skips what is there."""
 
@@ -110,7 +113,7 @@ class KafkaQueue:
     spark: SparkSession
     brokers: str
     topic: str
-    starting_offsets: str = "latest"
+    starting_offsets: str = "earliest"
 
     def write_options(self) -> dict[str, str]:
         """Sends wait for all in-sync replicas, are retried five times, and batch for 50 ms."""
@@ -141,6 +144,10 @@ class KafkaQueue:
         reader = self.spark.readStream.format("kafka").options(**self.read_options())
         return self.from_records(reader.load())
 
+    def read(self) -> DataFrame:
+        options = replace(self, starting_offsets="earliest").read_options()
+        return self.from_records(self.spark.read.format("kafka").options(**options).load())
+
     def from_end(self, progress_dir: str) -> "KafkaQueue":
         return replace(self, starting_offsets="latest")
 

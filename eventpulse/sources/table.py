@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventpulse.functions.clock import DAY, HOUR
+from eventpulse.operators.lineage import cached
 from eventpulse.settings import utc
 from eventpulse.sources.files import Folder
 
@@ -135,14 +136,15 @@ class Table:
         return self._write(rows, Mode.UPSERT)
 
     def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet. They hold no key twice, and are read twice."""
-        if self.is_written():
-            # Unlike plain columns, structs with null fields do join.
-            key = f"struct({', '.join(self.keys)}) AS _key"
+        """Add those of `rows`, which hold no key twice, whose key is not stored yet."""
+        if not self.is_written():
+            return self._write(rows, Mode.APPEND)
+        # Unlike plain columns, structs with null fields do join.
+        key = F.struct(*self.keys).alias("_key")
+        with cached(rows):
             # Narrowing the table to the offered keys first spares it a shuffle when they are few.
-            known = self.read().selectExpr(key).join(rows.selectExpr(key), "_key", "semi")
-            rows = rows.selectExpr("*", key).join(known, "_key", "anti")
-        return self._write(rows, Mode.APPEND)
+            known = self.read().select(key).join(rows.select(key), "_key", "semi")
+            return self._write(rows.select("*", key).join(known, "_key", "anti"), Mode.APPEND)
 
     def compact(self) -> int:
         """Rewrite the periods that lie in several pieces, so that reading them is a plain scan."""

@@ -55,7 +55,7 @@ def stream_stats_job(
 ) -> DataFrame:
     """Keep the stats by event type, repo and actor, and the first-seen registry, up to date."""
     store, progress_dir = _store_and_progress(spark, output_dir)
-    await_all(counts.start_stats(_queue(spark, data_dir), store, progress_dir, settings))
+    await_all(counts.start_stats(Dataset(spark, data_dir).queue, store, progress_dir, settings))
     return store.read_all().drop("distinct_repo_count")
 
 
@@ -64,7 +64,7 @@ def stream_event_type_stats(
 ) -> DataFrame:
     """Keep per-minute event counts and an estimate of different repos for each event type."""
     store, progress_dir = _store_and_progress(spark, output_dir)
-    queue = _queue(spark, data_dir)
+    queue = Dataset(spark, data_dir).queue
     await_all(counts.start_stats(queue, store, progress_dir, BACKLOG, kinds=[EVENT_TYPE]))
     return store.read(EVENT_TYPE)
 
@@ -77,13 +77,12 @@ def stream_repo_stats_and_registry(
 ) -> DataFrame:
     """Keep per-minute repo counts and register repos at first sight, sparing known ones."""
     store, progress_dir = _store_and_progress(spark, output_dir)
-    store.registry.insert_missing(earliest(Dataset(spark, data_dir).registry))
-    queue = _queue(spark, data_dir)
-    await_all(
-        counts.start_stats(
-            queue, store, progress_dir, BACKLOG, kinds=[REPO], clock=lambda: batch_clock
-        )
+    data = Dataset(spark, data_dir)
+    store.registry.insert_missing(earliest(data.registry))
+    stream = counts.start_stats(
+        data.queue, store, progress_dir, BACKLOG, kinds=[REPO], clock=lambda: batch_clock
     )
+    await_all(stream)
     registry = store.registry.read().withColumnRenamed("repo_name", "registered")
     same_repo = F.col("repo_name").eqNullSafe(F.col("registered"))
     return store.read(REPO).join(registry, same_repo).drop("registered")
@@ -115,7 +114,7 @@ def stream_restart_lost_checkpoint(
     """Restart without saved progress: the new run joins at the end, and its counts win."""
     output_dir = output_dir or new_work_folder(spark, "restart")
     table = counts.run_count_table(spark, f"{output_dir}/event_type_stats")
-    queue = _queue(spark, data_dir)
+    queue = Dataset(spark, data_dir).queue
     runs = {1: replace(queue, until=stopped_at), 2: replace(queue, since=stopped_at + downtime)}
     for run, messages in runs.items():
         progress_dir = f"{output_dir}/progress-{run}"
@@ -142,7 +141,7 @@ def stream_dedupe_events(
 ) -> DataFrame:
     """Pass each event id on once, though it is on the queue repeatedly."""
     path, progress_dir = _table_and_progress(spark, output_dir, "events")
-    await_all(dedupe.start_dedupe(_queue(spark, data_dir), path, progress_dir, BACKLOG))
+    await_all(dedupe.start_dedupe(Dataset(spark, data_dir).queue, path, progress_dir, BACKLOG))
     return dedupe.read_unique_events(spark, path)
 
 
@@ -151,7 +150,7 @@ def stream_sliding_repo_totals(
 ) -> DataFrame:
     """Keep each repo's total for a 30-minute lookback ready, moving on every five minutes."""
     path, progress_dir = _table_and_progress(spark, output_dir, "totals")
-    table, queue = counts.count_table(spark, path, "repo_name"), _queue(spark, data_dir)
+    table, queue = counts.count_table(spark, path, "repo_name"), Dataset(spark, data_dir).queue
     settings = replace(BACKLOG, window=f"{DEFAULT_LOOKBACK_MINUTES} minutes")
     await_all(counts.start_repo_counts(queue, table, progress_dir, settings, slide="5 minutes"))
     return table.read()
@@ -162,9 +161,9 @@ def stream_category_stats(
 ) -> DataFrame:
     """Keep per-minute counts by activity category."""
     path, progress_dir = _table_and_progress(spark, output_dir, "categories")
-    table, queue = counts.count_table(spark, path, "category"), _queue(spark, data_dir)
-    categories = Dataset(spark, data_dir).categories
-    await_all(counts.start_category_stats(queue, categories, table, progress_dir, BACKLOG))
+    data, table = Dataset(spark, data_dir), counts.count_table(spark, path, "category")
+    stream = counts.start_category_stats(data.queue, data.categories, table, progress_dir, BACKLOG)
+    await_all(stream)
     return table.read()
 
 
@@ -183,7 +182,7 @@ def stream_contributor_sessions(
 ) -> DataFrame:
     """Group each contributor's events into work sessions, those still open included."""
     job = Sessions(spark, *_table_and_progress(spark, output_dir, "sessions"))
-    await_all(job.start(_queue(spark, data_dir), BACKLOG))
+    await_all(job.start(Dataset(spark, data_dir).queue, BACKLOG))
     return job.read()
 
 
@@ -192,7 +191,7 @@ def stream_fork_to_pull_request(
 ) -> DataFrame:
     """Match forks with the pull request that follows within an hour."""
     job = ForkMatches(spark, *_table_and_progress(spark, output_dir, "matches"))
-    await_all(job.start(_queue(spark, data_dir), BACKLOG))
+    await_all(job.start(Dataset(spark, data_dir).queue, BACKLOG))
     return job.read()
 
 
@@ -204,14 +203,10 @@ def stream_actor_rate_alerts(
 ) -> DataFrame:
     """Raise one alert per episode in which an account floods the feed."""
     job = RateAlerts(spark, *_table_and_progress(spark, output_dir, "alerts"))
-    await_all(job.start(_queue(spark, data_dir), BACKLOG, threshold))
+    await_all(job.start(Dataset(spark, data_dir).queue, BACKLOG, threshold))
     return job.read()
 
 
-def _queue(spark: SparkSession, data_dir: str) -> FolderQueue:
-    return FolderQueue(spark, Dataset(spark, data_dir).path("queue_messages"))
-
-
 def _table_and_progress(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:
     output_dir = output_dir or new_work_folder(spark, name)
     return f"{output_dir}/{name}", f"{output_dir}/progress"

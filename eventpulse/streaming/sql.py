@@ -16,6 +16,13 @@ SELECT stat_kind, window_start, window_end, stat_key, count(*) AS event_count
 FROM {once_per_kind("queued")} GROUP BY ALL
 """
 
+EXACT_TYPE_STATS = f"""
+WITH {MESSAGE_VIEWS}
+SELECT window_start, window_end, event_type, count(*) AS event_count,
+    count(DISTINCT repo_name) AS distinct_repo_count
+FROM queued GROUP BY ALL
+"""
+
 REPO_STATS_WITH_FIRST_SIGHT = f"""
 WITH {MESSAGE_VIEWS}, {REGISTRY_VIEW}
 SELECT window_start, window_end, repo_name, count(*) AS event_count,
@@ -45,6 +52,22 @@ runs AS (
 FROM runs QUALIFY last_run = max(last_run) OVER (PARTITION BY window_start, event_type)
 """
 
+REPO_COUNTS_WITHOUT_LATE_EVENTS = f"""
+WITH {MESSAGE_VIEWS},
+batched AS (
+    SELECT *, max(event_time) OVER (ORDER BY epoch_ms(enqueued_at) // 1800000
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 MINUTE AS watermark
+    FROM queued)
+SELECT window_start, repo_name, count(*) AS event_count FROM batched
+WHERE coalesce(window_end > watermark, true) GROUP BY ALL
+"""
+
+IDENTIFIED_EVENTS = f"""
+WITH {MESSAGE_VIEWS}
+SELECT event_id, event_type, actor_login, repo_name, event_time FROM queued
+WHERE event_id IS NOT NULL
+"""
+
 SLIDING_REPO_TOTALS = f"""
 WITH {MESSAGE_VIEWS},
 slid AS (

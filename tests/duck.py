@@ -1,10 +1,12 @@
 """Comparing a DataFrame with a DuckDB query over the same recorded tables."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -18,6 +20,12 @@ TABLES = (
 )
 
 
+def each_query(sql_by_query: dict[Callable, str]) -> pytest.MarkDecorator:
+    """Runs a test once for each `query` and its `sql`."""
+    names = [query.__name__ for query in sql_by_query]
+    return pytest.mark.parametrize(("query", "sql"), sql_by_query.items(), ids=names)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -35,6 +43,10 @@ def plain_rows(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return plain_rows(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns with the same types, and the same rows in any order."""
     actual, expected = _naive(result.toArrow()), _naive(run_sql(sql, data_dir))
