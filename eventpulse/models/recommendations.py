@@ -2,24 +2,29 @@
 
 People mostly move on to other repos of the owners they already work with, and otherwise to what
 is popular. So there is a shelf of repos for each owner and one for the whole site, each ranked by
-audience. A repo's score for a login is its share of a shelf's audience, times the share of the
+audience. A repo's score for a login is its share of a shelf's audience, times the number of the
 login's repos that are on that shelf. Nothing compares logins or repos in pairs: the work is linear
 in the number of links.
 """
 
 import logging
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.names import repo_owner
-from eventpulse.operators.events import links
+from eventpulse.operators.events import attributed, links
 from eventpulse.operators.lineage import materialize
 from eventpulse.operators.ranking import top_per_group
 from eventpulse.operators.running import with_position
-from eventpulse.operators.skew import HotKeys, materialize_with_hot_keys, salted_join
+from eventpulse.operators.skew import (
+    materialize_with_hot_columns,
+    materialize_with_hot_keys,
+    salted_join,
+)
 from eventpulse.settings import DEFAULT_LIMIT, utc
 from eventpulse.sources.table import save
 
@@ -29,9 +34,9 @@ log = logging.getLogger(__name__)
 _WHOLE_SITE = "/"
 _WHOLE_SITE_WEIGHT = 0.3
 
-_RANKS_PER_ROW = 10_000
+_RANKS_PER_SECTION = 50
 _LINK = ["actor_login", "repo_name"]
-_SLOT = ["shelf", "rank"]
+_SECTION = ["shelf", "section"]
 
 
 class Recommendations(NamedTuple):
@@ -51,56 +56,57 @@ def recommend(
     that could have been suggested, the share that touch a suggested one.
     """
     is_history = F.col("event_time") < utc(history_until)
-    history = materialize_with_hot_keys(links(events.where(is_history)), ["actor_login"])
-    shelves = _ranked_shelves(history.rows)
-    suggestions = save(_suggest(history.rows, _all_shelves(), shelves, limit), output_dir)
-
-    discoveries = _discoveries(history.rows, links(events.where(~is_history)))
-    discoverers = discoveries.select("actor_login").distinct()
-    their_history = salted_join(history.rows, discoverers, ["actor_login"], history.hot, "semi")
-    most_popular = _suggest(materialize(their_history), F.lit(_WHOLE_SITE), shelves, limit)
-    rates = _hit_rates(discoveries, model=suggestions, baseline=most_popular)
+    history = materialize(links(events.where(is_history)))
+    shelves = _ranked_shelves(history)
+    suggestions = save(_suggest(history, shelves, limit), output_dir)
+    rates = _hit_rates(history, attributed(events.where(~is_history)), suggestions, shelves, limit)
     log.info("hit rate %s; baseline hit rate %s", *rates)
     return Recommendations(suggestions, *rates)
 
 
-def _all_shelves() -> Column:
-    return F.explode(F.array_compact(F.array(F.lit(_WHOLE_SITE), repo_owner())))
+def _each_shelf() -> Column:
+    owner = repo_owner()
+    site = F.lit(_WHOLE_SITE)
+    return F.explode(F.when(owner.isNull(), F.array(site)).otherwise(F.array(site, owner)))
 
 
 def _ranked_shelves(history: DataFrame) -> DataFrame:
     """Each repo on each of its shelves, with its `rank` and its `share` of the shelf's audience."""
     audiences = history.groupBy("repo_name").agg(F.count("*").alias("audience"))
-    stock = materialize_with_hot_keys(audiences.withColumn("shelf", _all_shelves()), ["shelf"])
+    stock = materialize_with_hot_keys(audiences.withColumn("shelf", _each_shelf()), ["shelf"])
     order = [F.desc("audience"), "repo_name"]
     ranked = with_position(stock.rows, "rank", keys=["shelf"], order=order, hot=stock.hot)
     totals = stock.rows.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
     share = (F.col("audience") / F.col("shelf_audience")).alias("share")
     return materialize(
-        salted_join(ranked, totals, ["shelf"], stock.hot).select(*_SLOT, "repo_name", share)
+        salted_join(ranked, totals, ["shelf"], stock.hot).select("shelf", "rank", "repo_name", share)
     )
 
 
-def _suggest(history: DataFrame, shelf: Column, shelves: DataFrame, limit: int) -> DataFrame:
-    """Each login's best untouched repos from the shelves that `shelf` gives for its links.
+def _suggest(history: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """Each login's best untouched repos.
 
     A login that touched n repos of a shelf finds its best untouched ones within the shelf's first
-    n + `limit`, so reading that far is exact. For a bot that may be millions of ranks, so long
-    ranges are cut up and spread before they unfold.
+    n + `limit`, so reading that far is exact. Shelves are joined in sections: most logins need only
+    the first, and the many that a bot needs are spread over all tasks before they unfold.
     """
+    sections = shelves.groupBy("shelf", _section(F.col("rank")).alias("section")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "repo_name", "share"))).alias("repos")
+    )
     last_rank = F.col("touched") + limit
-    last_in_row = F.least(F.col("first_rank") + (_RANKS_PER_ROW - 1), last_rank)
-    ranges = materialize(
-        history.select("actor_login", shelf.alias("shelf"))
+    wanted = materialize_with_hot_keys(
+        history.withColumn("shelf", _each_shelf())
         .groupBy("actor_login", "shelf")
         .agg(F.count("*").alias("touched"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
-        .repartition("actor_login", "shelf", "first_rank")
+        .withColumn("section", F.explode(F.sequence(F.lit(0), _section(last_rank)))),
+        _SECTION,
     )
-    wanted = ranges.withColumn("rank", F.explode(F.sequence("first_rank", last_in_row)))
+    within_reach = F.slice("repos", 1, last_rank - F.col("section") * _RANKS_PER_SECTION)
     weight = F.when(F.col("shelf") == _WHOLE_SITE, _WHOLE_SITE_WEIGHT).otherwise(1.0)
-    offers = salted_join(wanted, shelves, _SLOT, HotKeys.find(wanted, _SLOT)).select(
-        *_LINK, (weight * F.col("touched") * F.col("share")).alias("score")
+    offers = (
+        salted_join(wanted.rows, sections.hint("merge"), _SECTION, wanted.hot)
+        .select("actor_login", "shelf", "touched", F.inline(within_reach))
+        .select(*_LINK, (weight * F.col("touched") * F.col("share")).alias("score"))
     )
     # The links join in without a score, so one shuffle both merges offers and drops touched repos.
     untouched = (
@@ -113,23 +119,37 @@ def _suggest(history: DataFrame, shelf: Column, shelves: DataFrame, limit: int)
     return best.select("actor_login", "place", "repo_name")
 
 
-def _discoveries(history: DataFrame, later: DataFrame) -> DataFrame:
-    """The later links that are new, to repos that the history knows."""
-    new = materialize_with_hot_keys(later.join(history, _LINK, "anti"), ["repo_name"])
-    known_repos = history.select("repo_name").distinct()
-    return salted_join(new.rows, known_repos, ["repo_name"], new.hot, "semi")
+def _section(rank: Column) -> Column:
+    return F.floor((rank - 1) / _RANKS_PER_SECTION)
+
 
+def _hit_rates(
+    history: DataFrame, later: DataFrame, suggestions: DataFrame, shelves: DataFrame, limit: int
+) -> tuple[float | None, float | None]:
+    """The hit rates of the suggestions and of the `limit` most popular untouched repos.
 
-def _hit_rates(discoveries: DataFrame, model: DataFrame, baseline: DataFrame) -> tuple:
-    """Both hit rates. The baseline has a list for exactly the logins that they are taken over."""
-    suggested = model.withColumn("by_model", F.lit(True)).union(
-        baseline.withColumn("by_model", F.lit(False))
+    The latter are never listed. A repo's rank on the site, less its position among the login's own
+    repos, is the number of more popular repos that the login has never touched.
+    """
+    sources = {"in_history": history, "touched_later": later, "suggested": suggestions}
+    tagged = (rows.select(*_LINK, F.lit(name).alias("source")) for name, rows in sources.items())
+    touched, hot = materialize_with_hot_columns(
+        reduce(DataFrame.union, tagged)
+        .groupBy(*_LINK)
+        .agg(*(F.bool_or(F.col("source") == name).alias(name) for name in sources))
+        .where(F.col("in_history") | F.col("touched_later")),
+        _LINK,
     )
-    judged = suggested.join(discoveries.withColumn("hit", F.lit(True)), _LINK, "left")
-    by_model, hit = F.col("by_model"), F.col("hit")
-    logins = judged.groupBy("actor_login").agg(
-        F.sign(F.count_if(hit & by_model)).alias("model"),
-        F.sign(F.count_if(hit & ~by_model)).alias("baseline"),
-        F.bool_or(~by_model).alias("counts"),
+    popularity = shelves.where(F.col("shelf") == _WHOLE_SITE).select("repo_name", "rank")
+    ranked = salted_join(touched, popularity, ["repo_name"], hot["repo_name"])
+    is_new = ~F.col("in_history")
+    logins = (
+        with_position(ranked, "own", keys=["actor_login"], order=["rank"], hot=hot["actor_login"])
+        .groupBy("actor_login")
+        .agg(
+            (F.bool_or("in_history") & F.bool_or(is_new)).alias("moved_on"),
+            F.bool_or("suggested").cast("int").alias("model"),
+            F.bool_or(is_new & (F.col("rank") - F.col("own") < limit)).cast("int").alias("baseline"),
+        )
     )
-    return tuple(logins.where("counts").agg(F.avg("model"), F.avg("baseline")).first())
+    return tuple(logins.where("moved_on").agg(F.avg("model"), F.avg("baseline")).first())

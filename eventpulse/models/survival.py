@@ -42,7 +42,8 @@ def train_survival_model(
     training are settled by the time the first test repo is scored.
     """
     born = F.col("first_event_at")
-    early = materialize(_early_events(events, registry).where(born < utc(born_before)))
+    in_reach = events.where(F.col("event_time") < utc(born_before) + OUTCOME_HOURS * HOUR)
+    early = materialize(_early_events(in_reach, registry).where(born < utc(born_before)))
     outcomes = early.groupBy("repo_name").agg((F.max("age") >= WATCHED_HOURS).alias("label"))
     split = F.when(born < utc(train_before), TRAIN).when(born >= utc(test_from), TEST)
     examples = _first_day_features(early).withColumn("split", split.otherwise("gap"))

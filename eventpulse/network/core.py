@@ -5,14 +5,18 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpulse.network.components import connected_components
 from eventpulse.network.graph import SIDES, degrees, stored_links
 from eventpulse.operators.lineage import materialize, materialize_and_measure
-from eventpulse.operators.skew import salted_join
+from eventpulse.operators.skew import HotKeys, materialize_with_hot_keys, salted_join
 
 # The remaining links are written again after this many steps or this many removed nodes.
 _MAX_PENDING_STEPS = 4
 _MAX_PENDING_NODES = 100_000
 
+# A cascade that is still running after this many steps is cut short. Even steps remove repos.
+_STEPS_PER_SHORTCUT = 12
+
 
 def k_core(events: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of nodes in which each has at least `min_links` links to other members.
@@ -23,15 +27,33 @@ def k_core(events: DataFrame, min_links: int = 3) -> DataFrame:
     all_links, hot = stored_links(events)
     remaining = all_links
     pending: list[int] = []
-    for step, side in enumerate(cycle(SIDES.values())):
-        weak, measured = materialize_and_measure(
-            remaining.groupBy(side).count().where(F.col("count") < min_links).select(side),
-            nodes=F.count("*"),
-        )
-        if step > 0 and measured["nodes"] == 0:
+    for step, side in enumerate(cycle(SIDES.values()), start=1):
+        weak = remaining.groupBy(side).count().where(F.col("count") < min_links).select(side)
+        if step % _STEPS_PER_SHORTCUT == 0:
+            weak = weak.union(_doomed_repos(remaining, hot, min_links))
+        weak, measured = materialize_and_measure(weak, nodes=F.count("*"))
+        if step > 1 and measured["nodes"] == 0:
             break
         remaining = salted_join(remaining, weak, [side], hot[side], "anti")
         pending.append(measured["nodes"])
         if len(pending) >= _MAX_PENDING_STEPS or sum(pending) >= _MAX_PENDING_NODES:
             remaining, pending = materialize(remaining), []
     return degrees(all_links).join(degrees(remaining, "core_degree"), ["node_kind", "node_name"])
+
+
+def _doomed_repos(linked: DataFrame, hot: dict[str, HotKeys], min_links: int) -> DataFrame:
+    """Repos that are bound to fall, found without following the cascade link by link.
+
+    A node with no link to spare falls with any neighbor. So a connected group of such nodes falls
+    whole if it holds a weak one, however long it is.
+    """
+    fragile = linked
+    for kind, side in SIDES.items():
+        counts = linked.groupBy(side).agg(F.count("*").alias(f"{kind}_links"))
+        none_to_spare = counts.where(F.col(f"{kind}_links") <= min_links)
+        fragile = salted_join(fragile, none_to_spare, [side], hot[side])
+    fragile = materialize(fragile)
+    groups = materialize_with_hot_keys(connected_components(fragile), ["component"])
+    breaking = fragile.where(F.least("actor_links", "repo_links") < min_links)
+    falling = groups.rows.join(breaking, "repo_name", "semi").select("component").distinct()
+    return salted_join(groups.rows, falling, ["component"], groups.hot, "semi").select("repo_name")

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.operators.events import links
-from eventpulse.operators.lineage import materialize, materialize_and_measure
-from eventpulse.operators.skew import HotKeys, materialize_with_hot_keys, salted_join
+from eventpulse.operators.lineage import materialize_and_measure
+from eventpulse.operators.skew import (
+    HotKeys,
+    materialize_with_hot_columns,
+    materialize_with_hot_keys,
+    salted_join,
+)
 
 # The two kinds of node, and the column of a link that names each.
 SIDES = {"actor": "actor_login", "repo": "repo_name"}
@@ -53,10 +58,7 @@ class Network:
 
 def stored_links(events: DataFrame) -> tuple[DataFrame, dict[str, HotKeys]]:
     """The links of `events`, written down, with the hot keys of each of their two columns."""
-    censuses = {column: HotKeys.census([column]) for column in SIDES.values()}
-    stored, measured = materialize_and_measure(links(events), **censuses)
-    spark = events.sparkSession
-    return stored, {column: HotKeys.from_census(spark, measured[column]) for column in censuses}
+    return materialize_with_hot_columns(links(events), SIDES.values())
 
 
 def degrees(linked: DataFrame, name: str = "degree") -> DataFrame:

@@ -8,8 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from eventpulse.session import is_local
 from eventpulse.sources.files import Folder
 
+# Steps mostly hold names and ids that seldom repeat, so dictionaries would only cost time.
+_STEP_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _temporary_folders: ContextVar[list[Folder] | None] = ContextVar("temporary", default=None)
 
 
@@ -18,7 +22,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="eventpulse-"))
         root = context.getCheckpointDir()
@@ -35,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = Folder(spark, new_work_folder(spark, "step"))
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
-    rows.write.parquet(folder.path)
+    folder.write_parquet(rows, options=_STEP_OPTIONS)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

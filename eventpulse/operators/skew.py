@@ -1,6 +1,6 @@
 """Finding the keys that would overload one task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ DEFAULT_MIN_ROWS = 20_000
 
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 2_048
-_TRACKED_KEYS = 10 * MAX_HOT_KEYS
+_COUNTERS_PER_HOT_KEY = 10
 
 
 @dataclass(frozen=True)
@@ -30,20 +30,21 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        return cls.from_census(rows.sparkSession, rows.agg(cls.census(keys)).first()[0])
+        spark = rows.sparkSession
+        return cls.from_census(spark, rows.agg(cls.census(spark, keys)).first()[0])
 
     @staticmethod
-    def census(keys: Sequence[str]) -> Column:
+    def census(spark: SparkSession, keys: Sequence[str]) -> Column:
         """The aggregate behind `find`, for callers that can fit it into a pass of their own."""
-        frequent = F.call_function(
-            "approx_top_k", _key_hash(keys), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
-        )
+        most = _most_hot_keys(spark)
+        counters = F.lit(most * _COUNTERS_PER_HOT_KEY)
+        frequent = F.call_function("approx_top_k", _key_hash(keys), F.lit(most), counters)
         return F.struct(F.count("*").alias("rows"), frequent.alias("frequent"))
 
     @classmethod
     def from_census(cls, spark: SparkSession, census: Row) -> "HotKeys":
         threshold = max(
-            census["rows"] / min(2 * _shuffle_partitions(spark), MAX_HOT_KEYS),
+            census["rows"] / _most_hot_keys(spark),
             int(spark.conf.get(MIN_ROWS_OPTION, str(DEFAULT_MIN_ROWS))),
         )
         return cls(tuple(key for key, rows in census["frequent"] if rows >= threshold))
@@ -66,9 +67,20 @@ class Counted(NamedTuple):
 
 def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Counted:
     """Materialize `rows`, finding their hot keys and any further aggregates in the same pass."""
-    stored, measured = materialize_and_measure(rows, census=HotKeys.census(keys), **measures)
+    spark = rows.sparkSession
+    stored, measured = materialize_and_measure(rows, census=HotKeys.census(spark, keys), **measures)
     census = measured.pop("census")
-    return Counted(stored, census["rows"], HotKeys.from_census(rows.sparkSession, census), measured)
+    return Counted(stored, census["rows"], HotKeys.from_census(spark, census), measured)
+
+
+def materialize_with_hot_columns(
+    rows: DataFrame, columns: Iterable[str]
+) -> tuple[DataFrame, dict[str, HotKeys]]:
+    """Materialize `rows`, finding the hot values of each of `columns` in the same pass."""
+    spark = rows.sparkSession
+    censuses = {column: HotKeys.census(spark, [column]) for column in columns}
+    stored, measured = materialize_and_measure(rows, **censuses)
+    return stored, {column: HotKeys.from_census(spark, measured[column]) for column in censuses}
 
 
 def salted_join(
@@ -94,5 +106,9 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
+def _most_hot_keys(spark: SparkSession) -> int:
+    return min(2 * _shuffle_partitions(spark), MAX_HOT_KEYS)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,10 +13,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Parsing JSON costs so much per byte that even small files are worth splitting among tasks.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
+# Per session and option, the values that open `configured` blocks have displaced.
+_displaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_displaced_lock = Lock()
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Results do not depend on the session's zone."""
     defaults = {
+        **SMALL_SPLITS,
         "spark.app.name": "eventpulse",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
@@ -24,20 +34,31 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set session options for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
+    """Set session options for the length of a block, then put the earlier values back.
+
+    If blocks in several threads set the same option, the last one to end restores it.
+    """
+    with _displaced_lock:
+        displaced = _displaced.setdefault(spark, {})
+        for key, value in options.items():
+            displaced.setdefault(key, []).append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _displaced_lock:
+            for key in options:
+                if (earlier := displaced[key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, earlier)
 
 
 def concurrently(

@@ -1,8 +1,15 @@
-"""The few folder operations the jobs need, on any file system that Hadoop can reach."""
+"""The few file operations the jobs need, on any file system that Hadoop can reach."""
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from eventpulse.session import configured
+
+# Spark's default, INT96, is slower to write and has no statistics by which a reader could skip rows.
+PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Folder:
@@ -15,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def new_hidden_folder(self) -> "Folder":
+        """An unused location inside, in which output can be prepared unseen by readers."""
+        return self / f"_staged-{uuid4().hex}"
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -44,6 +55,13 @@ class Folder:
         """Delete the folder. Only for folders that the caller made itself in this run."""
         self._system.delete(self._location, True)
 
+    def write_parquet(
+        self, rows: DataFrame, split_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+    ) -> None:
+        """Create the folder from `rows`. It must not exist yet."""
+        with configured(rows.sparkSession, PARQUET_TIMESTAMPS):
+            rows.write.options(**(options or {})).partitionBy(*split_by).parquet(self.path)
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._system.create((self / name)._location, False)
         try:

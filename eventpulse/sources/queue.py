@@ -61,7 +61,7 @@ class FolderQueue:
         batch_name = batch_name or f"batch-{uuid4().hex}"
         if (root / batch_name).exists():
             return 0
-        staged = root / f"_staged-{uuid4().hex}"
+        staged = root.new_hidden_folder()
         stamped = messages.withColumns(
             {
                 "msg_offset": F.monotonically_increasing_id(),
@@ -72,7 +72,7 @@ class FolderQueue:
             }
         )
         sent = Observation()
-        stamped.observe(sent, F.count("*").alias("rows")).write.parquet(staged.path)
+        staged.write_parquet(stamped.observe(sent, F.count("*").alias("rows")))
         if sent.get["rows"]:
             staged.move_to(root / batch_name)
         else:

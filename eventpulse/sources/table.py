@@ -18,7 +18,6 @@ from datetime import datetime
 from enum import StrEnum, auto
 from functools import cached_property
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -144,7 +143,8 @@ class Table:
         with cached(rows):
             # Narrowing the table to the offered keys first spares it a shuffle when they are few.
             known = self.read().select(key).join(rows.select(key), "_key", "semi")
-            return self._write(rows.select("*", key).join(known, "_key", "anti"), Mode.APPEND)
+            missing = rows.select("*", key).join(known, "_key", "anti")
+            return self._write(missing.hint("rebalance"), Mode.APPEND)
 
     def compact(self) -> int:
         """Rewrite the periods that lie in several pieces, so that reading them is a plain scan."""
@@ -281,9 +281,9 @@ def write_tables(
     rows = rows.observe(received, *(F.expr(f"count_if(_table = '{n}') `{n}`") for n in tables))
     if layout.time_column is not None:
         rows = rows.sortWithinPartitions(*folders, layout.time_column)
-    staged = layout.root / f"_staged-{uuid4().hex}"
+    staged = layout.root.new_hidden_folder()
     try:
-        rows.write.parquet(staged.path, partitionBy=list(folders))
+        staged.write_parquet(rows, list(folders))
         counts = received.get
         for name, table in tables.items():
             if counts[name] or mode == Mode.REPLACE:

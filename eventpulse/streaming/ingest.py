@@ -29,13 +29,14 @@ def start_ingest(
     published first and its marks are saved second. If it runs again in between, a folder queue
     knows it by its first poll; afterwards, none of its entries is above the marks any more.
     """
-    marks = Table(polls.sparkSession, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
+    spark = polls.sparkSession
+    marks = Table(spark, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
         saved = marks.read()
         with cached(pages):
-            first_poll, census = pages.agg(F.min("poll_seq"), HotKeys.census(POLLER)).first()
-            marked = with_marks(pages, saved, HotKeys.from_census(pages.sparkSession, census))
+            first_poll, census = pages.agg(F.min("poll_seq"), HotKeys.census(spark, POLLER)).first()
+            marked = with_marks(pages, saved, HotKeys.from_census(spark, census))
             events = oldest_first(marked, entries_to_publish(), "poller_id", "poll_seq")
             messages = events.select("poller_id", "poll_seq", "page_pos", *message_columns())
             published = queue.publish(messages, f"from-poll-{first_poll}")

@@ -38,11 +38,11 @@ def stream_ingest_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Publish new events as polls land, with each poller's mark carried from batch to batch."""
-    output_dir = output_dir or new_work_folder(spark, "ingest")
-    replay = Replay.in_equal_parts(Dataset(spark, data_dir).polls, "poll_seq", batches)
-    queue = FolderQueue(spark, f"{output_dir}/queue")
-    landed = stream_parquet(spark, replay.path, schemas.POLLS)
-    replay.feed(start_ingest(landed, queue, f"{output_dir}/progress", AT_ONCE))
+    path, progress_dir = _table_and_progress(spark, output_dir, "queue")
+    polls = Dataset(spark, data_dir).polls
+    replay = Replay.in_equal_parts(polls, "poll_seq", batches, progress_dir)
+    landed, queue = stream_parquet(spark, replay.path, schemas.POLLS), FolderQueue(spark, path)
+    replay.feed(start_ingest(landed, queue, progress_dir, AT_ONCE))
     published = queue.read("poller_id bigint, poll_seq bigint, page_pos int, msg_value binary")
     return decode(published).select("poller_id", "poll_seq", "page_pos", *EVENT_FIELDS)
 
@@ -97,7 +97,7 @@ def stream_actor_stats_resume(
     """Keep per-minute actor counts across a stop: open windows go on, closed ones stay closed."""
     store, progress_dir = _store_and_progress(spark, output_dir)
     after_stop = F.col("enqueued_at") >= utc(stopped_at)
-    replay = Replay(Dataset(spark, data_dir).messages, after_stop.cast("int"))
+    replay = Replay(Dataset(spark, data_dir).messages, after_stop.cast("int"), progress_dir)
     queue = FolderQueue(spark, replay.path)
     while replay.deliver_next():
         await_all(counts.start_stats(queue, store, progress_dir, BACKLOG, kinds=[ACTOR]))
@@ -130,7 +130,8 @@ def stream_late_cutoff(
 ) -> DataFrame:
     """Count per repo over many batches, dropping the events whose window has closed."""
     path, progress_dir = _table_and_progress(spark, output_dir, "repo_counts")
-    replay = Replay(Dataset(spark, data_dir).messages, period_index("enqueued_at", batch_length))
+    messages = Dataset(spark, data_dir).messages
+    replay = Replay(messages, period_index("enqueued_at", batch_length), progress_dir)
     table, queue = counts.count_table(spark, path, "repo_name"), FolderQueue(spark, replay.path)
     replay.feed(counts.start_repo_counts(queue, table, progress_dir, AT_ONCE))
     return table.read().drop("window_end")
@@ -172,7 +173,8 @@ def stream_trending_repos(
 ) -> DataFrame:
     """Keep a live trending table, refreshed after every batch as the queue's clock moves on."""
     job = LiveTrending(spark, *_table_and_progress(spark, output_dir, "trending"))
-    replay = Replay.in_equal_parts(Dataset(spark, data_dir).messages, "enqueued_at", batches)
+    messages = Dataset(spark, data_dir).messages
+    replay = Replay.in_equal_parts(messages, "enqueued_at", batches, job.progress_dir)
     replay.feed(job.start(FolderQueue(spark, replay.path), AT_ONCE))
     return job.read()
 

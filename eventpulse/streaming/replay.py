@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.operators.lineage import new_work_folder
+from eventpulse.session import SMALL_SPLITS, configured
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.files import Folder
 from eventpulse.streaming.runner import catch_up, stopping
@@ -16,29 +16,32 @@ from eventpulse.streaming.runner import catch_up, stopping
 AT_ONCE = StreamSettings(trigger="0 seconds")
 
 # Parsing costs far more than reading, so files are kept easy to split among tasks.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(512 * 1024)}
 
 
 class Replay:
     """The rows, cut by the integer `batch_number`, waiting to be delivered to `path`.
 
-    A batch is a folder of as many files as its size calls for, so it is read in parallel.
+    A batch is a folder of as many files as its size calls for, so it is read in parallel. A replay
+    that finds its batches already under `folder` goes on where the earlier one stopped.
     """
 
-    def __init__(self, rows: DataFrame, batch_number: Column):
-        root = Folder(rows.sparkSession, new_work_folder(rows.sparkSession, "replay"))
+    def __init__(self, rows: DataFrame, batch_number: Column, folder: str):
+        root = Folder(rows.sparkSession, folder) / "replay"
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self._delivered.create()
-        writer = rows.withColumn("batch", batch_number).write.partitionBy("batch")
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
+        if not self._waiting.exists():
+            staged = root.new_hidden_folder()
+            staged.write_parquet(rows.withColumn("batch", batch_number), ["batch"], _SMALL_ROW_GROUPS)
+            staged.move_to(self._waiting)
 
     @classmethod
-    def in_equal_parts(cls, rows: DataFrame, order: str, parts: int) -> "Replay":
+    def in_equal_parts(cls, rows: DataFrame, order: str, parts: int, folder: str) -> "Replay":
         """The rows by ascending `order`, cut into `parts` batches of about the same size."""
         shares = [part / parts for part in range(1, parts)]
         cuts = rows.agg(F.percentile_approx(F.col(order).cast("bigint"), shares)).first()[0] or []
         beyond = ((F.col(order).cast("bigint") > cut).cast("int") for cut in cuts)
-        return cls(rows, sum(beyond, F.lit(0)))
+        return cls(rows, sum(beyond, F.lit(0)), folder)
 
     @property
     def path(self) -> str:
@@ -54,6 +57,7 @@ class Replay:
 
     def feed(self, query: StreamingQuery) -> None:
         """Deliver each batch when `query` has finished the one before, and then stop it."""
-        with stopping([query]):
+        with stopping([query]), configured(self._delivered.spark, SMALL_SPLITS):
+            catch_up(query)
             while self.deliver_next():
                 catch_up(query)

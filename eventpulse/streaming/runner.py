@@ -10,13 +10,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import temporary_steps
-from eventpulse.session import configured
+from eventpulse.session import configured, is_local
 from eventpulse.settings import StreamSettings
-from eventpulse.sources.files import Folder
+from eventpulse.sources.files import PARQUET_TIMESTAMPS, Folder
 from eventpulse.sources.queue import Queue
 
 log = logging.getLogger(__name__)
 
+# RocksDB keeps the state of a large backlog off the heap. Counting its rows costs a read per write.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Where no row can come out without input, old state can wait for the next batch to be evicted.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -24,12 +33,14 @@ NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # watermark has passed it, and not one batch later.
 _UPDATE_OPTIONS = {**NO_IDLE_BATCHES, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# On a mounted folder, Spark's default way of renaming a checkpoint file starts several processes.
+# On a mounted folder, Spark's default way of renaming a checkpoint file starts several processes,
+# and Hadoop already writes a checksum beside every file.
 _MOUNTED_CHECKPOINT_OPTIONS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -136,7 +147,16 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.trigger)
-    if Folder(spark, progress_dir).is_mounted():
-        options = {**options, **_MOUNTED_CHECKPOINT_OPTIONS}
-    with configured(spark, options):
+    with configured(spark, {**_defaults(spark, progress_dir), **options}):
         return writer.option("checkpointLocation", checkpoint_path(progress_dir)).start()
+
+
+def _defaults(spark: SparkSession, progress_dir: str) -> dict[str, str]:
+    """What a stream uses for the options that the session has not set."""
+    defaults = {**PARQUET_TIMESTAMPS, **_STATE_OPTIONS}
+    if Folder(spark, progress_dir).is_mounted():
+        defaults.update(_MOUNTED_CHECKPOINT_OPTIONS)
+    if is_local(spark):
+        # Every partition has a state store, and Spark's default of 200 is too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -19,9 +19,12 @@ def plan_of(spark, sample, capsys):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_other_than_zero_totals(spark, record, name):
-    rows = {"total_event_count": 1, "dashboard_refresh": 1, "watermark_loss_by_delay": 8}
-    assert len(QUERIES[name](spark, record().folder).collect()) == rows.get(name, 0)
+def test_a_query_copes_with_empty_tables_and_leaves_the_session_as_it_was(spark, record, name):
+    zero_totals = {"total_event_count": 1, "dashboard_refresh": 1, "watermark_loss_by_delay": 8}
+    options = spark.conf.getAll
+    assert len(QUERIES[name](spark, record().folder).collect()) == zero_totals.get(name, 0)
+    assert spark.conf.getAll == options
+    assert not spark.streams.active
 
 
 @pytest.mark.parametrize("name", ["top_active_repos", "trending_repos"])

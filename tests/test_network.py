@@ -78,11 +78,11 @@ def test_the_core_matches_peeling(spark, data):
     assert plain_rows(found) == core_by_peeling(neighbors_in(data), 3)
 
 
-def test_losing_one_node_unravels_a_whole_tail(spark, record):
-    data = record(events=chain(8) + team("n"))
+def test_a_long_tail_unravels_while_a_ring_holds(spark, record):
+    data = record(events=chain(500) + team("n") + team("ring", size=2))
     found = queries.collaboration_core(spark, data.folder, min_links=2)
     assert plain_rows(found) == core_by_peeling(neighbors_in(data), 2)
-    assert found.count() == 6
+    assert found.count() == 6 + 4
 
 
 def test_influence_matches_its_sql(spark, data):

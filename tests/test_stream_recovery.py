@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from eventpulse.ingest.messages import decode
 from eventpulse.reports.categories import CODE, FORK, OTHER, PULL_REQUEST, default_categories
+from eventpulse.session import configured
 from eventpulse.settings import BACKLOG
 from eventpulse.sources import schemas
 from eventpulse.sources.queue import FolderQueue, stream_parquet
@@ -141,8 +142,11 @@ def test_ingest_publishes_nothing_twice_wherever_it_dies(spark, rig, monkeypatch
 
 
 def test_ids_are_remembered_across_restarts_but_not_forever(spark, rig):
+    count_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
     def start():
-        return dedupe.start_dedupe(rig.queue, rig.output, rig.progress, BACKLOG)
+        with configured(spark, count_state):
+            return dedupe.start_dedupe(rig.queue, rig.output, rig.progress, BACKLOG)
 
     rig.run(start, message("10:00", id="1"), message("10:00", id=1), message("10:01:50", id="2"))
     rig.run(start, message("10:00", id="1"), message("10:30", id="3"))

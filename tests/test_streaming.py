@@ -44,3 +44,8 @@ def test_each_id_is_passed_on_once_with_the_values_of_one_message(spark, data):
     copies = set(sql_rows(sql.IDENTIFIED_EVENTS, data.folder))
     assert [row[0] for row in kept] == sorted({row[0] for row in copies})
     assert copies.issuperset(kept)
+
+
+def test_a_finished_replay_adds_nothing_when_it_is_run_again(spark, odd, tmp_path):
+    first = plain_rows(queries.stream_trending_repos(spark, odd.folder, str(tmp_path)))
+    assert plain_rows(queries.stream_trending_repos(spark, odd.folder, str(tmp_path))) == first
