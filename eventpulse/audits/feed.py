@@ -1,4 +1,4 @@
-"""Faults of the feed itself: repeated deliveries, late events and silences."""
+"""Faults of the feed itself: repeated deliveries, unsteady names, late events and silences."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, period_index, period_start
+from eventpulse.functions.names import is_named
 from eventpulse.operators.events import timed
+from eventpulse.operators.ranking import most
+from eventpulse.stats.windows import ACTOR, REPO, kinds_and_keys
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 30, 60, 120)
 
@@ -28,6 +31,45 @@ def repeated_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def renames(events: DataFrame) -> DataFrame:
+    """Repos whose events were first delivered under one name and last under another.
+
+    The reports take the new name for a new repo, and show it as newly seen and as trending.
+    """
+    return (
+        events.where(F.col("event_id").isNotNull() & is_named("repo_name"))
+        .groupBy("event_id")
+        .agg(
+            F.min(F.struct("received_at", "repo_name")).alias("old"),
+            F.max(F.struct("received_at", "repo_name")).alias("new"),
+        )
+        .where("old.repo_name <> new.repo_name AND old.received_at < new.received_at")
+        .groupBy(F.col("old.repo_name").alias("old_name"), F.col("new.repo_name").alias("new_name"))
+        .agg(F.count("*").alias("events"), F.min("new.received_at").alias("noticed_at"))
+    )
+
+
+def spelling_variants(events: DataFrame) -> DataFrame:
+    """Repo names and logins that come in spellings differing only in case or outer spaces.
+
+    Counts are kept per exact spelling, so the main one lacks the `stray_events` of the others.
+    """
+    return (
+        events.select(*kinds_and_keys([REPO, ACTOR]))
+        .where(is_named("stat_key"))
+        .groupBy("stat_kind", "stat_key")
+        .agg(F.count("*").alias("events"))
+        .groupBy("stat_kind", F.lower(F.trim("stat_key")).alias("plain_name"))
+        .agg(
+            F.count("*").alias("spellings"),
+            most("stat_key", "events").alias("main_spelling"),
+            F.sum("events").alias("total_events"),
+            (F.sum("events") - F.max("events")).alias("stray_events"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def loss_by_delay(
     events: DataFrame,
     delay_minutes: Sequence[int] = CANDIDATE_DELAYS,

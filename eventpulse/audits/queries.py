@@ -33,11 +33,26 @@ def queue_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.partition_load(Dataset(spark, data_dir).messages)
 
 
+def message_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that queue messages carry, to notice when producers drift from the schema."""
+    return queue.field_usage(Dataset(spark, data_dir).messages)
+
+
 def repeated_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that were delivered more than once, and whether their copies disagree."""
     return feed.repeated_deliveries(Dataset(spark, data_dir).events)
 
 
+def repo_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repos that changed their name, as shown by events delivered again under the new one."""
+    return feed.renames(Dataset(spark, data_dir).events)
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repos and accounts whose counts are split over spellings that differ in case or spaces."""
+    return feed.spelling_variants(Dataset(spark, data_dir).events)
+
+
 def watermark_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived events arrived too late for each candidate allowed lateness."""
     return feed.loss_by_delay(Dataset(spark, data_dir).events)
@@ -56,3 +71,8 @@ def stats_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwritten_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts that a restarted or overlapping run overwrote with a lower one."""
     return store.overwritten_counts(Dataset(spark, data_dir).stat_writes)
+
+
+def faulty_store_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that were sent to the store twice, or that reached only some of its tables."""
+    return store.faulty_batches(Dataset(spark, data_dir).stat_writes)

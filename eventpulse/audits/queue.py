@@ -1,9 +1,11 @@
-"""How evenly the queue's partitions are loaded."""
+"""Checks on the queue: how evenly it is loaded, and drift in what producers send."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import MINUTE, floor_time
+from eventpulse.functions.parsing import with_json
+from eventpulse.ingest.messages import FIELD_COLUMNS, value_text
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
@@ -29,3 +31,22 @@ def partition_load(messages: DataFrame) -> DataFrame:
         "distinct_keys",
         "top_key_messages",
     )
+
+
+def field_usage(messages: DataFrame) -> DataFrame:
+    """Each top-level field that messages carry: how often, how often null, and from when to when.
+
+    A field that is not `declared` is one that decoding passes over.
+    """
+    return (
+        with_json(messages, "fields", value_text(), "map<string, string>")
+        .select("enqueued_at", F.explode("fields").alias("field_name", "value"))
+        .groupBy("field_name")
+        .agg(
+            F.col("field_name").isin(*FIELD_COLUMNS).alias("declared"),
+            F.count("*").alias("occurrences"),
+            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.min("enqueued_at").alias("first_enqueued_at"),
+            F.max("enqueued_at").alias("last_enqueued_at"),
+        )
+    )

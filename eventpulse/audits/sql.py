@@ -1,7 +1,7 @@
 """The audits in DuckDB SQL, which the tests compare them with."""
 
 from eventpulse.ingest.sql import MESSAGE_VIEWS, PAGE_VIEWS
-from eventpulse.sources.sql import EVENT_VIEWS, WRITE_VIEWS
+from eventpulse.sources.sql import EVENT_VIEWS, WRITE_VIEWS, once_per_kind
 
 POLL_HEALTH = f"""
 WITH {PAGE_VIEWS},
@@ -57,6 +57,15 @@ SELECT minute_start, partition_no, count(*) AS messages,
 FROM counted GROUP BY ALL
 """
 
+FIELD_USAGE = f"""
+WITH {MESSAGE_VIEWS}
+SELECT field_name,
+    field_name IN ('id', 'type', 'actor_login', 'repo_name', 'created_at') AS declared,
+    count(*) AS occurrences, count(*) FILTER ((object ->> field_name) IS NULL) AS null_values,
+    min(enqueued_at) AS first_enqueued_at, max(enqueued_at) AS last_enqueued_at
+FROM (SELECT *, unnest(json_keys(object)) AS field_name FROM objects) GROUP BY ALL
+"""
+
 REPEATED_DELIVERIES = f"""
 WITH {EVENT_VIEWS}
 SELECT event_id, count(*) AS deliveries,
@@ -65,6 +74,27 @@ SELECT event_id, count(*) AS deliveries,
 FROM events_utc WHERE event_id IS NOT NULL GROUP BY ALL HAVING deliveries > 1
 """
 
+REPO_RENAMES = f"""
+WITH {EVENT_VIEWS},
+redelivered AS (
+    SELECT first(repo_name ORDER BY received_at, repo_name) AS old_name,
+        last(repo_name ORDER BY received_at, repo_name) AS new_name, max(received_at) AS noticed_at
+    FROM events_utc WHERE event_id IS NOT NULL AND repo_name <> 'unknown'
+    GROUP BY event_id HAVING min(received_at) < max(received_at))
+SELECT old_name, new_name, count(*) AS events, min(noticed_at) AS noticed_at
+FROM redelivered WHERE old_name <> new_name GROUP BY ALL
+"""
+
+SPELLING_VARIANTS = f"""
+WITH spelled AS (
+    SELECT stat_kind, stat_key, count(*) AS events FROM {once_per_kind("activity_events")}
+    WHERE stat_kind <> 'event_type' AND stat_key <> 'unknown' GROUP BY ALL)
+SELECT stat_kind, lower(trim(stat_key, ' ')) AS plain_name, count(*) AS spellings,
+    first(stat_key ORDER BY events DESC, stat_key) AS main_spelling,
+    sum(events)::BIGINT AS total_events, total_events - max(events) AS stray_events
+FROM spelled GROUP BY 1, 2 HAVING spellings > 1
+"""
+
 WATERMARK_LOSS_BY_DELAY = f"""
 WITH {EVENT_VIEWS},
 batched AS (SELECT *, time_bucket(INTERVAL 30 SECOND, received_at) AS batch FROM timed),
@@ -108,3 +138,13 @@ SELECT stat_kind, window_start, stat_key, arg_max(event_count, write_no) AS stor
     first(run_id ORDER BY event_count DESC, write_no) AS peak_run_id, count(*) AS writes
 FROM writes GROUP BY ALL HAVING stored_count < peak_count
 """
+
+FAULTY_BATCHES = """
+SELECT run_id, batch_id, make_timestamp(epoch_us(min(written_at))) AS first_written_at,
+    concat_ws(',',
+        if('event_type' IN list(stat_kind), NULL, 'event_type'),
+        if('repo' IN list(stat_kind), NULL, 'repo'),
+        if('actor' IN list(stat_kind), NULL, 'actor')) AS missing_kinds,
+    count(*) - count(DISTINCT (stat_kind, window_start, stat_key)) AS repeated_writes
+FROM stat_writes GROUP BY 1, 2 HAVING missing_kinds <> '' OR repeated_writes > 0
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, STAT_KEY
+from eventpulse.stats.windows import ACTOR, EVENT_TYPE, KINDS, REPO, STAT_KEY
 from eventpulse.stats.write_log import WRITE_ORDER
 
 
@@ -33,3 +33,24 @@ def overwritten_counts(writes: DataFrame) -> DataFrame:
         )
         .where(F.col("stored_count") < F.col("peak_count"))
     )
+
+
+def faulty_batches(writes: DataFrame) -> DataFrame:
+    """Batches that reached only some of the three tables, or that wrote a key more than once.
+
+    Every event changes a row of each table, so `missing_kinds` names writes that were lost.
+    """
+    per_kind = writes.groupBy("run_id", "batch_id", "stat_kind").agg(
+        F.min("written_at").alias("written_at"),
+        (F.count("*") - F.count_distinct(F.struct("window_start", "stat_key"))).alias("repeats"),
+    )
+    missing = (F.when(~F.bool_or(F.col("stat_kind") == kind), kind) for kind in KINDS)
+    return (
+        per_kind.groupBy("run_id", "batch_id")
+        .agg(
+            F.min("written_at").alias("first_written_at"),
+            F.concat_ws(",", *missing).alias("missing_kinds"),
+            F.sum("repeats").alias("repeated_writes"),
+        )
+        .where((F.col("missing_kinds") != "") | (F.col("repeated_writes") > 0))
+    )

@@ -11,19 +11,19 @@ from eventpulse.functions.parsing import computed_once, with_json
 from eventpulse.sources.schemas import MESSAGE_VALUE
 
 # The fields of a message's value, in order, and the columns that hold them.
-_FIELD_COLUMNS = {
+FIELD_COLUMNS = {
     "id": "event_id",
     "type": "event_type",
     "actor_login": "actor_login",
     "repo_name": "repo_name",
     "created_at": "created_at",
 }
-DECODED_COLUMNS = [*_FIELD_COLUMNS.values(), "event_time"]
+DECODED_COLUMNS = [*FIELD_COLUMNS.values(), "event_time"]
 
 
 def message_columns() -> list[Column]:
     """`msg_key` and `msg_value` of an event row, as text. Null fields are written as JSON null."""
-    fields = F.struct(*(F.col(column).alias(field) for field, column in _FIELD_COLUMNS.items()))
+    fields = F.struct(*(F.col(column).alias(field) for field, column in FIELD_COLUMNS.items()))
     value = F.to_json(fields, {"ignoreNullFields": "false"})
     return [F.col("event_type").alias("msg_key"), value.alias("msg_value")]
 
@@ -37,17 +37,21 @@ def encode_archive(events: DataFrame) -> DataFrame:
     )
 
 
+def value_text() -> Column:
+    """A message's value as text; null unless it is valid UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add `DECODED_COLUMNS` and `is_object` to every message.
 
     Unless the value is one complete JSON object in UTF-8, `is_object` is false and the decoded
     columns are null. `event_time` is also null if `created_at` is no valid time.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     value = F.col("_value")
     return (
-        with_json(messages, "_value", text, MESSAGE_VALUE)
-        .withColumns({column: value[field] for field, column in _FIELD_COLUMNS.items()})
+        with_json(messages, "_value", value_text(), MESSAGE_VALUE)
+        .withColumns({column: value[field] for field, column in FIELD_COLUMNS.items()})
         .withColumn("event_time", computed_once(parse_iso(F.col("created_at"))))
         .withColumn("is_object", value.isNotNull())
         .drop("_value")

@@ -18,8 +18,13 @@ from eventpulse.models.classifier import (
     train_and_score,
 )
 from eventpulse.operators.events import timed
+from eventpulse.operators.ranking import top
 from eventpulse.reports.categories import FORK, PULL_REQUEST, PUSH, STAR
-from eventpulse.settings import utc
+from eventpulse.reports.panels import totals_by
+from eventpulse.settings import DEFAULT_LIMIT, Lookback, utc
+
+# An account without a verdict counts as a bot if its score is above this.
+BOT_THRESHOLD = 0.5
 
 
 def account_features(events: DataFrame) -> DataFrame:
@@ -74,3 +79,16 @@ def train_bot_model(
 def score_accounts(events: DataFrame, model_dir: str) -> DataFrame:
     """Score the accounts of `events` with the saved model, without training again."""
     return score(load_model(events.sparkSession, model_dir), account_features(events))
+
+
+def most_active_people(
+    counts: DataFrame, scored: DataFrame, lookback: Lookback, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """The top contributors among the `scored` accounts that are no bots.
+
+    A verdict decides where there is one, and the model everywhere else.
+    """
+    is_bot = F.coalesce("label", F.col("score") > BOT_THRESHOLD)
+    people = scored.where(~is_bot).select("actor_login", F.col("score").alias("bot_score"))
+    totals = totals_by(counts, "actor_login", lookback).join(people, "actor_login")
+    return top(totals, [F.desc("total_events"), "actor_login"], limit)

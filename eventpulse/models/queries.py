@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.models import bots, forecast, recommendations, segments, survival
 from eventpulse.operators.lineage import new_work_folder
-from eventpulse.settings import utc
-from eventpulse.sources.dataset import Dataset
+from eventpulse.reports.panels import events_as_counts
+from eventpulse.settings import DEFAULT_LIMIT, Lookback, utc
+from eventpulse.sources.dataset import RECORDED_LOOKBACK, Dataset
 from eventpulse.sources.table import save
 
 VERDICTS_TESTED_FROM = utc("2025-03-16")
@@ -31,6 +32,19 @@ def bot_classifier(
     return trained.scored.withColumnRenamed("score", "bot_score")
 
 
+def top_human_contributors(
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Lookback = RECORDED_LOOKBACK,
+    limit: int = DEFAULT_LIMIT,
+) -> DataFrame:
+    """The accounts with the most events, leaving out known and predicted bots."""
+    data, model_dir = Dataset(spark, data_dir), new_work_folder(spark, "bot-model")
+    trained = bots.train_bot_model(data.events, data.actor_labels, VERDICTS_TESTED_FROM, model_dir)
+    counts = events_as_counts(data.events, lookback)
+    return bots.most_active_people(counts, trained.scored, lookback, limit)
+
+
 def event_volume_forecast(
     spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY
 ) -> DataFrame:

@@ -63,18 +63,23 @@ def wide_event_volume(
     )
 
 
+def totals_by(counts: DataFrame, key: str, lookback: Lookback) -> DataFrame:
+    """The `total_events` of each value of `key`."""
+    return _within(counts, lookback).groupBy(key).agg(F.sum("event_count").alias("total_events"))
+
+
 def most_active(
     counts: DataFrame, key: str, lookback: Lookback, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """The values of `key` (`event_type`, `repo_name` or `actor_login`) with the most events."""
-    return top(_totals(counts, key, lookback), [F.desc("total_events"), key], limit)
+    return top(totals_by(counts, key, lookback), [F.desc("total_events"), key], limit)
 
 
 def category_totals(
     counts: DataFrame, categories: DataFrame, lookback: Lookback, top_types: int | None = None
 ) -> DataFrame:
     """Events per activity category, largest first: of all types, or of the `top_types` busiest."""
-    types = _totals(counts, "event_type", lookback)
+    types = totals_by(counts, "event_type", lookback)
     if top_types is not None:
         types = types.orderBy(F.desc("total_events"), "event_type").limit(top_types)
     place = F.row_number().over(Window.orderBy(F.desc("total_events"), "category"))
@@ -105,9 +110,5 @@ def _within(counts: DataFrame, lookback: Lookback) -> DataFrame:
     return counts.where(F.col("window_start") >= lookback.start)
 
 
-def _totals(counts: DataFrame, key: str, lookback: Lookback) -> DataFrame:
-    return _within(counts, lookback).groupBy(key).agg(F.sum("event_count").alias("total_events"))
-
-
 def _snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

@@ -56,6 +56,18 @@ def repos_per_period(minute_sketches: DataFrame) -> DataFrame:
     )
 
 
+def repos_between(table: Table, since: datetime, until: datetime) -> DataFrame:
+    """Events and estimated repos per event type, over the minutes from `since` to before `until`."""
+    return (
+        table.read(since, until)
+        .groupBy("event_type")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("repos")).alias("distinct_repos"),
+        )
+    )
+
+
 def audience_sketch_table(spark: SparkSession, path: str) -> Table:
     schema = "day_start timestamp, repo_name string, actors binary"
     return Table(spark, path, schema, keys=["day_start", "repo_name"], time_column="day_start")

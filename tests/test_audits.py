@@ -1,5 +1,5 @@
 from eventpulse.audits import queries, sql
-from eventpulse.stats.windows import REPO
+from eventpulse.stats.windows import KINDS, REPO
 from tests.duck import assert_matches_sql, each_query, plain_rows
 from tests.rows import at, event, poll_of, stat_write
 
@@ -16,6 +16,10 @@ from tests.rows import at, event, poll_of, stat_write
         queries.feed_silences: sql.FEED_SILENCES,
         queries.stats_totals_check: sql.STATS_TOTALS,
         queries.overwritten_counts_audit: sql.OVERWRITTEN_COUNTS,
+        queries.message_field_usage: sql.FIELD_USAGE,
+        queries.repo_renames: sql.REPO_RENAMES,
+        queries.name_spelling_variants: sql.SPELLING_VARIANTS,
+        queries.faulty_store_batches: sql.FAULTY_BATCHES,
     }
 )
 def test_query_matches_its_sql(spark, data, query, sql):
@@ -53,3 +57,32 @@ def test_a_count_that_regained_its_peak_is_not_reported(spark, record):
     writes = [stat_write(REPO, "10:00", key, n) for key in histories for n in histories[key]]
     found = queries.overwritten_counts_audit(spark, record(writes=writes).folder)
     assert plain_rows(found.select("stat_key", "stored_count", "peak_count")) == [("fell", 2, 5)]
+
+
+def test_a_rename_needs_a_later_delivery_under_another_real_name(spark, record):
+    deliveries = {
+        "renamed": [("10:00", "z/old"), ("10:05", "a/new"), ("10:09", None)],
+        "at once": [("10:00", "a/one"), ("10:00", "a/two")],
+        "lost name": [("10:00", "a/one"), ("10:05", "unknown")],
+    }
+    events = [
+        event(time, repo=repo, event_id=name)
+        for name, copies in deliveries.items()
+        for time, repo in copies
+    ]
+    renames = queries.repo_renames(spark, record(events=events).folder)
+    assert plain_rows(renames) == [("z/old", "a/new", 1, at("10:05"))]
+
+
+def test_a_batch_is_faulty_if_it_missed_a_table_or_wrote_a_key_twice(spark, record):
+    batches = [KINDS, [REPO], [*KINDS, REPO]]
+    writes = [
+        stat_write(kind, "10:00", None, 1, batch_id=batch_id)
+        for batch_id, kinds in enumerate(batches)
+        for kind in kinds
+    ]
+    found = queries.faulty_store_batches(spark, record(writes=writes).folder)
+    assert plain_rows(found.drop("run_id", "first_written_at")) == [
+        (1, "event_type,actor", 0),
+        (2, "", 1),
+    ]

@@ -60,6 +60,18 @@ def test_the_latest_decided_verdict_counts_and_true_wins_a_tie(spark, record):
     ]
 
 
+def test_the_ranking_of_people_leaves_out_known_and_predicted_bots(spark, odd):
+    people = {
+        actor
+        for actor, _, label, score in plain_rows(queries.bot_classifier(spark, odd.folder))
+        if label is False or (label is None and score <= bots.BOT_THRESHOLD)
+    }
+    events = plain_rows(odd.events.select("actor_login", "event_time").dropna())
+    totals = Counter(actor for actor, time in events if actor in people and time >= at("11:30"))
+    ranking = queries.top_human_contributors(spark, odd.folder).drop("bot_score")
+    assert [row[1:] for row in plain_rows(ranking)] == totals.most_common(10) != []
+
+
 def test_survivors_are_recognized_from_their_first_day_alone(spark, sample, tmp_path):
     data = sample("sf0.1")
     scored = queries.new_repo_survival(spark, data.folder, str(tmp_path))

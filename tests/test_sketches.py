@@ -45,6 +45,15 @@ def test_a_new_day_needs_only_its_own_events_and_the_stored_sketches(spark, reco
     assert plain_rows(latest) == [("acme/api", date(2025, 3, 20), 2)]
 
 
+def test_a_repo_counts_once_however_many_minutes_of_a_period_it_is_in(spark, record, tmp_path):
+    repos = {"09:58": "early", "09:59": "a", "10:00": "a", "10:00:59": "b", "10:01": "late"}
+    table = distinct.minute_sketch_table(spark, str(tmp_path))
+    events = [event(time, repo=repo) for time, repo in repos.items()]
+    distinct.write_minute_sketches(table, record(events=events).events)
+    period = distinct.repos_between(table, at("09:59"), at("10:01"))
+    assert plain_rows(period) == [("PushEvent", 3, 2)]
+
+
 def test_a_sketch_stays_small_however_many_repos_it_saw(spark, record, tmp_path):
     names = F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<string>"))
     events = record(events=[event("10:00")]).events.withColumn("repo_name", names)
