@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, floor_time, seconds_between
-from eventpulse.ingest.marks import POLLER, with_marks
+from eventpulse.ingest.marks import POLLER, busy_pollers, with_marks
 from eventpulse.ingest.messages import decode
 from eventpulse.ingest.pages import parse_pages, raw_entries
 from eventpulse.operators.ranking import top_per_group
 from eventpulse.operators.running import MAX, with_preceding
-from eventpulse.operators.skew import HotKeys, materialize_with_hot_keys, salted_join
+from eventpulse.operators.skew import materialize_with_hot_keys, salted_join
 
 _OUTCOMES = ("good_pages", "bad_bodies", "not_modified", "http_errors", "no_answer")
 
@@ -105,4 +105,4 @@ def delivery_by_poller(polls: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _marked_pages(polls: DataFrame) -> DataFrame:
-    return with_marks(parse_pages(polls), busy=HotKeys.find(polls, POLLER))
+    return with_marks(parse_pages(polls), busy_pollers(polls))

@@ -92,15 +92,12 @@ def parse_iso(text: Column) -> Column:
     return checked.try_cast("timestamp")
 
 
-def format_hour(time: Column | str) -> Column:
-    """The UTC hour of `time` as text, like `2025-03-20T11`."""
-    return F.concat(utc_date(time).cast("string"), F.lit("T"), _digits(hour_of_day(time), 2))
-
-
 def format_iso(time: Column | str) -> Column:
     """`time` in UTC with six decimals, like `2025-03-20T11:59:07.000000Z`."""
     return F.concat(
-        format_hour(time),
+        utc_date(time).cast("string"),
+        F.lit("T"),
+        _digits(hour_of_day(time), 2),
         F.lit(":"),
         _digits(F.pmod(period_index(time, MINUTE), 60), 2),
         F.lit(":"),

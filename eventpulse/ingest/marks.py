@@ -7,16 +7,19 @@ with an integer id moves the mark, even one that is too damaged to publish.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.ingest.pages import is_complete
+from eventpulse.ingest.pages import is_complete, parse_pages
 from eventpulse.operators.running import MAX, with_preceding
 from eventpulse.operators.skew import HotKeys
 
 POLLER = ["poller_id"]
 
 
-def with_marks(
-    pages: DataFrame, saved_marks: DataFrame | None = None, busy: HotKeys | None = None
-) -> DataFrame:
+def busy_pollers(polls: DataFrame) -> HotKeys:
+    """The pollers with too many polls for one task, found without reading any page."""
+    return HotKeys.find(polls, POLLER)
+
+
+def with_marks(pages: DataFrame, busy: HotKeys, saved_marks: DataFrame | None = None) -> DataFrame:
     """Add `mark_before` and `mark_after`: the poller's highest id without and with this poll.
 
     `saved_marks` (`poller_id`, `mark`) carries on from an earlier run. Each enters as an extra
@@ -49,13 +52,15 @@ def entries_to_publish() -> Column:
     return F.filter("entries", lambda entry: is_new(entry) & is_complete(entry))
 
 
-def mark_table(pages: DataFrame, saved_marks: DataFrame | None = None) -> DataFrame:
+def mark_table(polls: DataFrame, saved_marks: DataFrame | None = None) -> DataFrame:
     """One row per poll, failed ones included: its entries, how many were new, and the marks."""
 
     def length(entries: Column | str) -> Column:
         return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
-    return with_marks(pages, saved_marks).select(
+    only_ids = F.arrays_zip(F.col("entries.id_number").alias("id_number"))
+    pages = parse_pages(polls).withColumn("entries", only_ids)
+    return with_marks(pages, busy_pollers(polls), saved_marks).select(
         "poll_seq",
         "poller_id",
         length("entries").alias("entry_count"),

@@ -5,25 +5,24 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.ingest.marks import POLLER, entries_to_publish, with_marks
+from eventpulse.ingest.marks import POLLER, busy_pollers, entries_to_publish, with_marks
 from eventpulse.ingest.messages import message_columns
 from eventpulse.ingest.pages import oldest_first, parse_pages
-from eventpulse.operators.lineage import cached, temporary_steps
+from eventpulse.operators.lineage import temporary_steps
 from eventpulse.operators.running import SUM, with_preceding
-from eventpulse.operators.skew import HotKeys
 from eventpulse.sources.queue import Queue
 
 log = logging.getLogger(__name__)
 
 
-def numbered_messages(pages: DataFrame) -> DataFrame:
+def numbered_messages(polls: DataFrame) -> DataFrame:
     """A message per new entry. `publish_no` counts each poller's messages, oldest first.
 
     The numbers are worked out per poll and only then spread over its entries, so the running
     count shuffles polls and not events.
     """
-    busy = HotKeys.find(pages, POLLER)
-    fresh = with_marks(pages, busy=busy).select(
+    busy = busy_pollers(polls)
+    fresh = with_marks(parse_pages(polls), busy).select(
         "poller_id", "poll_seq", entries_to_publish().alias("entries")
     )
     counted = with_preceding(
@@ -40,7 +39,7 @@ def numbered_messages(pages: DataFrame) -> DataFrame:
 
 def publish_new_events(polls: DataFrame, queue: Queue) -> int:
     """Send the new events of `polls` to the queue, and return how many there were."""
-    with temporary_steps(), cached(parse_pages(polls)) as pages:
-        published = queue.publish(numbered_messages(pages))
+    with temporary_steps():
+        published = queue.publish(numbered_messages(polls))
     log.info("published %d events", published)
     return published

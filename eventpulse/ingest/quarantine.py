@@ -1,13 +1,22 @@
 """Validating queue messages and setting the bad ones aside, so that they can be looked into."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.ingest.messages import DECODED_COLUMNS, decode
-from eventpulse.operators.lineage import cached
-from eventpulse.sources.table import save
+from eventpulse.sources.table import Table, write_tables
+from eventpulse.sources.versions import Mode
+
+log = logging.getLogger(__name__)
+
+_POSITION = ["partition_no", "msg_offset", "enqueued_at"]
+_COLUMNS = {
+    "clean": [*_POSITION, *DECODED_COLUMNS],
+    "quarantine": [*_POSITION, "reason", "msg_key", "msg_value"],
+}
 
 
 class Screened(NamedTuple):
@@ -30,14 +39,16 @@ def fault() -> Column:
 
 def screen_messages(messages: DataFrame, output_dir: str) -> Screened:
     """Write each message to one of two tables: `clean` decoded, or `quarantine` with its bytes."""
-    position = ["partition_no", "msg_offset", "enqueued_at"]
     is_bad = F.col("reason").isNotNull()
     judged = (
         decode(messages)
         .withColumn("reason", fault())
         .withColumns({name: F.when(is_bad, F.col(name)) for name in ("msg_key", "msg_value")})
     )
-    with cached(judged):
-        good = judged.where(~is_bad).select(*position, *DECODED_COLUMNS)
-        bad = judged.where(is_bad).select(*position, "reason", "msg_key", "msg_value")
-        return Screened(save(good, f"{output_dir}/clean"), save(bad, f"{output_dir}/quarantine"))
+    tables = {
+        name: Table(messages.sparkSession, f"{output_dir}/{name}", judged.select(columns).schema)
+        for name, columns in _COLUMNS.items()
+    }
+    target = F.when(is_bad, "quarantine").otherwise("clean")
+    log.info("screened messages: %s", write_tables(tables, judged, Mode.REPLACE, target))
+    return Screened(tables["clean"].read(), tables["quarantine"].read())

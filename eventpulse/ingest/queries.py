@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.ingest import archive, marks, messages, pages, publish, quarantine
-from eventpulse.operators.lineage import cached, new_work_folder, temporary_steps
+from eventpulse.operators.lineage import new_work_folder, temporary_steps
 from eventpulse.sources.dataset import Dataset
 from eventpulse.sources.queue import FolderQueue
 from eventpulse.sources.table import save
@@ -30,8 +30,8 @@ def poll_high_water_marks(
 ) -> DataFrame:
     """Write each poll's high-water marks, from which incremental extraction goes on."""
     output_dir = output_dir or new_work_folder(spark, "marks")
-    with temporary_steps(), cached(pages.parse_pages(Dataset(spark, data_dir).polls)) as parsed:
-        return save(marks.mark_table(parsed), output_dir)
+    with temporary_steps():
+        return save(marks.mark_table(Dataset(spark, data_dir).polls), output_dir)
 
 
 def encode_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

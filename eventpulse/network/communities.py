@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventpulse.network.graph import Graph, Network
 from eventpulse.network.levels import final_clusters
 from eventpulse.operators.ranking import most, top_per_group
-from eventpulse.operators.skew import Counted, materialize_with_hot_keys, salted_join
+from eventpulse.operators.skew import Materialized, materialize_with_hot_keys, salted_join
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
     """
     total_volume = max(network.graph.size, 1)
     graph = network.graph
-    levels: list[Counted] = []
+    levels: list[Materialized] = []
     while True:
         levels.append(_join_neighbors(graph, total_volume))
         crossing = _edges_between_clusters(graph, levels[-1])
@@ -50,7 +50,7 @@ def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
     return Communities(named, modularity)
 
 
-def _join_neighbors(graph: Graph, total_volume: int) -> Counted:
+def _join_neighbors(graph: Graph, total_volume: int) -> Materialized:
     """Each node's `cluster`, with the `gain` in modularity measured over all of them.
 
     A node picks the neighbor with which it has the most links beyond what chance would give. It
@@ -70,7 +70,7 @@ def _join_neighbors(graph: Graph, total_volume: int) -> Counted:
     return materialize_with_hot_keys(placed, ["cluster"], gain=F.sum("gain"))
 
 
-def _edges_between_clusters(graph: Graph, level: Counted) -> DataFrame:
+def _edges_between_clusters(graph: Graph, level: Materialized) -> DataFrame:
     """The edges of the next level. Those inside a cluster disappear, and parallel ones add up."""
     volumes = level.rows.groupBy("cluster").agg(F.sum("own_volume").alias("volume"))
     clusters = salted_join(level.rows.select("node", "cluster"), volumes, ["cluster"], level.hot)

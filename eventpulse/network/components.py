@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.network.levels import final_clusters
 from eventpulse.operators.events import links
-from eventpulse.operators.skew import Counted, materialize_with_hot_keys, salted_join
+from eventpulse.operators.skew import Materialized, materialize_with_hot_keys, salted_join
 
 # A node is its name behind one letter, so that an actor and a repo of the same name differ.
 _ACTOR, _REPO = "a", "r"
@@ -31,7 +31,7 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
         F.concat(F.lit(_REPO), "repo_name").alias("dst"),
     )
     is_tie = F.col("root") != F.col("cluster")
-    levels: list[Counted] = []
+    levels: list[Materialized] = []
     while not levels or levels[-1].measures["ties"]:
         stars = _local_stars(edges, len(levels), edges_at_once).repartition("node").distinct()
         clustered = stars.withColumn("cluster", F.min("root").over(Window.partitionBy("node")))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.operators.skew import Counted, salted_join
+from eventpulse.operators.skew import Materialized, salted_join
 
 
-def final_clusters(levels: Sequence[Counted]) -> DataFrame:
+def final_clusters(levels: Sequence[Materialized]) -> DataFrame:
     """Each `node` of the first level with the `cluster` it ends up in.
 
     Every level maps its nodes to clusters, and those that still have links are the nodes of the

@@ -56,7 +56,7 @@ class HotKeys:
         return _key_hash(keys).isin(*self.hashes)
 
 
-class Counted(NamedTuple):
+class Materialized(NamedTuple):
     """Written rows with what was learned while writing them."""
 
     rows: DataFrame
@@ -65,12 +65,12 @@ class Counted(NamedTuple):
     measures: dict
 
 
-def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Counted:
+def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Materialized:
     """Materialize `rows`, finding their hot keys and any further aggregates in the same pass."""
     spark = rows.sparkSession
     stored, measured = materialize_and_measure(rows, census=HotKeys.census(spark, keys), **measures)
     census = measured.pop("census")
-    return Counted(stored, census["rows"], HotKeys.from_census(spark, census), measured)
+    return Materialized(stored, census["rows"], HotKeys.from_census(spark, census), measured)
 
 
 def materialize_with_hot_columns(

@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on any file system that Hadoop can reach."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -22,9 +23,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def new_hidden_folder(self) -> "Folder":
-        """An unused location inside, in which output can be prepared unseen by readers."""
-        return self / f"_staged-{uuid4().hex}"
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden folder in which to prepare output. It is removed unless it was moved on."""
+        staged = self / f"_staged-{uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            staged.remove()
 
     def exists(self) -> bool:
         return self._system.exists(self._location)

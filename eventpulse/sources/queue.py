@@ -61,7 +61,6 @@ class FolderQueue:
         batch_name = batch_name or f"batch-{uuid4().hex}"
         if (root / batch_name).exists():
             return 0
-        staged = root.new_hidden_folder()
         stamped = messages.withColumns(
             {
                 "msg_offset": F.monotonically_increasing_id(),
@@ -72,11 +71,10 @@ class FolderQueue:
             }
         )
         sent = Observation()
-        staged.write_parquet(stamped.observe(sent, F.count("*").alias("rows")))
-        if sent.get["rows"]:
-            staged.move_to(root / batch_name)
-        else:
-            staged.remove()
+        with root.staging() as staged:
+            staged.write_parquet(stamped.observe(sent, F.count("*").alias("rows")))
+            if sent.get["rows"]:
+                staged.move_to(root / batch_name)
         return sent.get["rows"]
 
     def subscribe(self) -> DataFrame:

@@ -1,64 +1,37 @@
 """Parquet tables that can be upserted and replaced while others read them.
 
-Plain Parquet has no MERGE, and overwriting in place loses data if the job dies halfway. So every
-write lands in a new folder, which one rename makes visible:
-
-    <table>/version=7/mode=upsert/hour=2025-03-20T11/part-....parquet
-
-Readers skip what later versions replaced and take each key's latest row. A write never has to read
-the table, so a stream's cost per batch does not grow with its history. A table has one writer at a
-time; of two writes that overlap, the later one fails.
+Plain Parquet has no MERGE. So an upsert only adds its rows as a new version, and readers take each
+key's latest row. A stream's cost per batch thus does not grow with its history. A table has one
+writer at a time; of two writes that overlap, the later one fails.
 """
 
-import json
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from enum import StrEnum, auto
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventpulse.functions.clock import DAY, HOUR
+from eventpulse.functions.clock import DAY, HOUR, hour_of_day, utc_date
 from eventpulse.operators.lineage import cached
 from eventpulse.settings import utc
 from eventpulse.sources.files import Folder
+from eventpulse.sources.versions import Mode, Part, Versions
 
 log = logging.getLogger(__name__)
 
 PERIODS = {"day": DAY, "hour": HOUR}
-_LABEL_WIDTH = {"day": len("2025-03-20"), "hour": len("2025-03-20T11")}
-_NOTE = "_note.json"
-
-
-class Mode(StrEnum):
-    """What a write does to the rows that are already there."""
-
-    REPLACE = auto()
-    REPLACE_PERIODS = auto()
-    APPEND = auto()
-    UPSERT = auto()
-
-
-class _Part(NamedTuple):
-    """The files that one version holds for one period."""
-
-    version: int
-    mode: Mode
-    label: str
-    path: str
+_PERIOD_NUMBERS = {"day": "%Y%m%d", "hour": "%Y%m%d%H"}
 
 
 class Table:
     """A table at `path`, unique on `keys` (null equals null) and split by `time_column`.
 
     Every `compact_after` small writes, the periods that they touched are rewritten in one piece.
-    Versions that this object wrote itself are removed once they have been out of use for
-    `keep_versions` further writes, which gives running readers time to finish.
+    What a write has replaced stays readable for at least `keep_versions` further writes.
     """
 
     def __init__(
@@ -81,10 +54,8 @@ class Table:
         self.time_column = time_column
         self.period = period
         self.compact_after = compact_after
-        self.keep_versions = keep_versions
         self._declared_schema = schema
-        self._own_versions: set[int] = set()
-        self._listed: dict[int, tuple[Mode, list[_Part]]] = {}
+        self._versions = Versions(self.root, period if time_column else None, keep_versions)
 
     @cached_property
     def schema(self) -> StructType:
@@ -97,11 +68,11 @@ class Table:
         Only the periods in that range are opened. Later writes do not show in the result, and a
         table that was never written has no rows.
         """
-        parts = self._parts(self._versions())
+        parts = self._versions.current_parts()
         if since is not None:
-            parts = [part for part in parts if part.label >= self._label(since)]
+            parts = [part for part in parts if part.period >= self._period_of(since)]
         if until is not None:
-            parts = [part for part in parts if part.label <= self._label(until)]
+            parts = [part for part in parts if part.period <= self._period_of(until)]
         rows = self._resolve(parts)
         if since is not None:
             rows = rows.where(F.col(self.time_column) >= utc(since))
@@ -110,17 +81,19 @@ class Table:
         return rows
 
     def is_written(self) -> bool:
-        return bool(self._versions())
+        return self._versions.latest() > 0
 
     def last_write(self) -> DataFrame:
         """The rows that the latest write brought."""
-        return self._scan(self._parts(self._versions()[-1:]))
+        return self._scan(self._versions.latest_parts())
 
     def note(self) -> dict:
         """What the latest write, if it was a `replace`, saved along with its rows."""
-        versions = self._versions()
-        text = self._folder(versions[-1]).read_text(_NOTE) if versions else None
-        return json.loads(text or "{}")
+        return self._versions.latest_note()
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no reader needs any more, for the cluster's retention job to remove."""
+        return self._versions.unused_folders()
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> int:
         """Make `rows` the whole table. This and the other writes return the number written."""
@@ -148,46 +121,32 @@ class Table:
 
     def compact(self) -> int:
         """Rewrite the periods that lie in several pieces, so that reading them is a plain scan."""
-        parts = self._parts(self._versions())
-        pieces = Counter(part.label for part in parts)
-        scattered = [part for part in parts if pieces[part.label] > 1]
+        scattered = _scattered(self._versions.current_parts())
         return self.replace_periods(self._resolve(scattered)) if scattered else 0
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no reader needs any more, for the cluster's retention job to remove."""
-        return [self._folder(version).path for version in sorted(self._unused_versions())]
-
     def _write(self, rows: DataFrame, mode: Mode, note: dict | None = None) -> int:
-        return write_tables({"all": self}, rows, "'all'", mode, note)["all"]
+        [written] = write_tables({self.root.path: self}, rows, mode, note=note).values()
+        return written
 
     def _next_version(self, mode: Mode) -> int:
-        latest = max(self._versions(), default=0)
+        latest = self._versions.latest()
         is_due = mode in (Mode.APPEND, Mode.UPSERT) and latest % self.compact_after == 0
         return latest + 2 if latest and is_due and self.compact() else latest + 1
 
-    def _publish(self, staged: Folder, version: int) -> None:
-        staged.move_to(self._folder(version))
-        self._own_versions.add(version)
-        if len(self._own_versions) > self.keep_versions:
-            for unused in self._own_versions & self._unused_versions():
-                self._folder(unused).remove()
-                self._own_versions.remove(unused)
-
-    def _resolve(self, parts: list[_Part]) -> DataFrame:
+    def _resolve(self, parts: list[Part]) -> DataFrame:
         """Each key's latest row. Only the periods in which upserts overlap are shuffled."""
-        pieces = Counter(part.label for part in parts)
-        contested = {p.label for p in parts if p.mode == Mode.UPSERT and pieces[p.label] > 1}
-        settled = self._scan([part for part in parts if part.label not in contested])
+        contested = {part.period for part in _scattered(parts) if part.mode == Mode.UPSERT}
+        settled = self._scan([part for part in parts if part.period not in contested])
         if not contested:
             return settled
         values = [name for name in self.schema.names if name not in self.keys]
         return settled.unionByName(
-            self._scan([part for part in parts if part.label in contested], "version")
+            self._scan([part for part in parts if part.period in contested], "version")
             .groupBy(*self.keys)
-            .agg(*(F.expr(f"max_by(`{name}`, version) AS `{name}`") for name in values))
+            .agg(*(F.max_by(name, "version").alias(name) for name in values))
         )
 
-    def _scan(self, parts: list[_Part], *folder_columns: str) -> DataFrame:
+    def _scan(self, parts: list[Part], *folder_columns: str) -> DataFrame:
         if not parts:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
@@ -195,105 +154,60 @@ class Table:
         rows = reader.parquet(*(part.path for part in parts))
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), *folder_columns)
 
-    def _versions(self) -> list[int]:
-        names = self.root.names()
-        if strays := [name for name in names if not name.startswith("version=")]:
-            raise ValueError(f"{self.root.path} is no table of this library: it holds {strays[0]}")
-        versions = sorted(int(name.removeprefix("version=")) for name in names)
-        self._listed = {v: self._listed[v] for v in versions if v in self._listed}
-        return versions
-
-    def _unused_versions(self) -> set[int]:
-        versions = self._versions()
-        settled = versions[: max(len(versions) - self.keep_versions, 0)]
-        in_use = {part.version for part in self._parts(settled)}
-        # A replacement without rows still has to hide the versions before it.
-        replacements = [version for version in settled if self._list(version)[0] == Mode.REPLACE]
-        return set(settled) - in_use - set(replacements[-1:])
-
-    def _parts(self, versions: list[int]) -> list[_Part]:
-        """The parts of `versions` that no later one of them has replaced."""
-        current: list[_Part] = []
-        replaced: set[str] = set()
-        for version in reversed(versions):
-            mode, parts = self._list(version)
-            current += [part for part in parts if part.label not in replaced]
-            if mode == Mode.REPLACE:
-                break
-            if mode == Mode.REPLACE_PERIODS:
-                replaced.update(part.label for part in parts)
-        return current
-
-    def _list(self, version: int) -> tuple[Mode, list[_Part]]:
-        """A version never changes, so it is listed once. One removed meanwhile adds nothing."""
-        if version not in self._listed:
-            names = self._folder(version).names()
-            mode = Mode(names[0].removeprefix("mode=")) if names else Mode.APPEND
-            paths = self._period_paths(self._folder(version) / f"mode={mode}")
-            self._listed[version] = mode, [_Part(version, mode, *item) for item in paths.items()]
-        return self._listed[version]
-
-    def _period_paths(self, folder: Folder) -> dict[str, str]:
-        if self.time_column is None:
-            return {"": folder.path}
-        paths = {}
-        for name in folder.names():
-            period, _, label = name.partition("=")
-            if period != self.period:
-                raise ValueError(f"{self.root.path} is not split by {self.period}: found {name}")
-            paths[label] = (folder / name).path
-        return paths
-
-    def _folder(self, version: int) -> Folder:
-        return self.root / f"version={version}"
-
-    def _label(self, moment: datetime) -> str:
-        return utc(moment).isoformat()[: _LABEL_WIDTH[self.period]]
-
-    def _label_sql(self) -> str:
-        """`_label` of a row's time. Counting from the epoch keeps the session's zone out of it."""
-        hours = f"floor(unix_seconds({self.time_column}) / 3600)"
-        moment = f"TIMESTAMP_NTZ '1970-01-01' + {hours} * INTERVAL 1 HOUR"
-        label = f"left(replace(string({moment}), ' ', 'T'), {_LABEL_WIDTH[self.period]})"
-        return f"coalesce({label}, 'undated')"
+    def _period_of(self, moment: datetime) -> int:
+        return int(utc(moment).strftime(_PERIOD_NUMBERS[self.period]))
+
+    def _period_column(self) -> Column:
+        """A row's folder as a date or a number, which shuffle and sort far faster than text."""
+        time = F.coalesce(self.time_column, F.raise_error(f"{self.time_column} must not be null"))
+        day = utc_date(time)
+        if self.period == "day":
+            return day
+        day_number = F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+        return day_number.cast("bigint") * 100 + hour_of_day(time)
 
 
 def write_tables(
-    tables: Mapping[str, Table], rows: DataFrame, target: str, mode: Mode, note: dict | None = None
+    tables: Mapping[str, Table],
+    rows: DataFrame,
+    mode: Mode,
+    target: Column | None = None,
+    note: dict | None = None,
 ) -> dict[str, int]:
-    """Deal `rows` out to tables of one layout in a single pass, and count what each received.
+    """Deal `rows` out to tables that are split alike, in one pass, and count what each received.
 
-    `target` is an SQL expression that gives the name of a row's table. A table that receives no
-    rows is left alone, unless it is being replaced.
+    `target` gives the name of a row's table if there are several. A table that receives no rows is
+    left alone, unless it is being replaced.
     """
-    versions = {name: table._next_version(mode) for name, table in tables.items()}
-    layout = next(iter(tables.values()))
-    columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in layout.schema]
-    folders = {"_table": target, "mode": f"'{mode}'"}
-    if layout.time_column is not None:
-        folders[layout.period] = layout._label_sql()
-    rows = rows.selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in folders.items()))
-    if layout.time_column is not None and mode != Mode.UPSERT:
-        # Gathers each period into few files; adaptive execution splits the busy ones again.
-        rows = rows.hint("rebalance", "_table", layout.period)
+    numbers = {name: table._next_version(mode) for name, table in tables.items()}
+    first, *others = tables.values()
+    types = {f.name: f.dataType.simpleString() for table in tables.values() for f in table.schema}
+    folders = {"_table": F.array_position(F.lit(list(tables)), target)} if others else {}
+    if first.time_column:
+        folders[first.period] = first._period_column()
+    rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in types.items()))
+    rows = rows.withColumns(folders)
 
     received = Observation()
-    rows = rows.observe(received, *(F.expr(f"count_if(_table = '{n}') `{n}`") for n in tables))
-    if layout.time_column is not None:
-        rows = rows.sortWithinPartitions(*folders, layout.time_column)
-    staged = layout.root.new_hidden_folder()
-    try:
+    tallies = [
+        F.expr(f"count_if(_table = {position})" if others else "count(*)").alias(name)
+        for position, name in enumerate(tables, start=1)
+    ]
+    if first.time_column and mode != Mode.UPSERT:
+        # Gathers each period into few files; adaptive execution splits the busy ones again.
+        rows = rows.hint("rebalance", *folders).observe(received, *tallies)
+        rows = rows.sortWithinPartitions(*folders, first.time_column)
+    else:
+        rows = rows.observe(received, *tallies)
+
+    with first.root.staging() as staged:
         staged.write_parquet(rows, list(folders))
         counts = received.get
-        for name, table in tables.items():
+        for position, (name, table) in enumerate(tables.items(), start=1):
             if counts[name] or mode == Mode.REPLACE:
-                share = staged / f"_table={name}"
-                (share / f"mode={mode}").create()
-                if note is not None:
-                    share.write_text(_NOTE, json.dumps(note))
-                table._publish(share, versions[name])
-    finally:
-        staged.remove()
+                files = staged / f"_table={position}" if others else staged
+                files.create()
+                table._versions.publish(files, numbers[name], mode, note)
     return {name: counts[name] for name in tables}
 
 
@@ -302,3 +216,9 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     log.info("wrote %d rows to %s", table.replace(rows), path)
     return table.read()
+
+
+def _scattered(parts: list[Part]) -> list[Part]:
+    """The parts that share their period with another."""
+    pieces = Counter(part.period for part in parts)
+    return [part for part in parts if pieces[part.period] > 1]

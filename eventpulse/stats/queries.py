@@ -9,7 +9,7 @@ from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import new_work_folder
 from eventpulse.settings import DEFAULT_WINDOW, LONGEST_LOOKBACK_MINUTES, Lookback
 from eventpulse.sources.dataset import RECORDED_PRESENT, Dataset
-from eventpulse.sources.table import Mode
+from eventpulse.sources.versions import Mode
 from eventpulse.stats import registry, rollups, upkeep, write_log
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, STAT_KEY, of_kind, window_counts

@@ -5,10 +5,12 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.session import concurrently
 from eventpulse.sources import schemas
-from eventpulse.sources.table import Mode, Table, write_tables
+from eventpulse.sources.table import Table, write_tables
+from eventpulse.sources.versions import Mode
 from eventpulse.stats.registry import registry_table
 from eventpulse.stats.windows import KINDS, STAT_KEY, of_kind
 
@@ -53,8 +55,8 @@ class StatsStore:
 
         A caller that knows which `kinds` its rows have saves a look at the other tables.
         """
-        target = f"if(stat_kind IN {KINDS}, stat_kind, '{_UNRECOGNIZED}')"
-        return write_tables({kind: self.tables[kind] for kind in kinds}, stats, target, mode)
+        target = F.when(F.col("stat_kind").isin(*KINDS), F.col("stat_kind")).otherwise(_UNRECOGNIZED)
+        return write_tables({kind: self.tables[kind] for kind in kinds}, stats, mode, target)
 
     def compact(self) -> int:
         """Rewrite what many small writes have scattered, and return the number of rows."""

@@ -11,7 +11,8 @@ from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment
 from eventpulse.operators.lineage import materialize_and_measure
 from eventpulse.session import concurrently
 from eventpulse.settings import DEFAULT_WINDOW, utc
-from eventpulse.sources.table import PERIODS, Mode
+from eventpulse.sources.table import PERIODS
+from eventpulse.sources.versions import Mode
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import KINDS, STAT_KEY, window_bounds, window_counts
 

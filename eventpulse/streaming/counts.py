@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventpulse.reports.categories import with_category
 from eventpulse.settings import StreamSettings, utc, wall_clock
 from eventpulse.sources.queue import Queue
-from eventpulse.sources.table import Mode, Table
+from eventpulse.sources.table import Table
+from eventpulse.sources.versions import Mode
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import KINDS, REPO, window_bounds, window_counts
 from eventpulse.streaming.runner import (

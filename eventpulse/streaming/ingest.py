@@ -36,7 +36,7 @@ def start_ingest(
         saved = marks.read()
         with cached(pages):
             first_poll, census = pages.agg(F.min("poll_seq"), HotKeys.census(spark, POLLER)).first()
-            marked = with_marks(pages, saved, HotKeys.from_census(spark, census))
+            marked = with_marks(pages, HotKeys.from_census(spark, census), saved)
             events = oldest_first(marked, entries_to_publish(), "poller_id", "poll_seq")
             messages = events.select("poller_id", "poll_seq", "page_pos", *message_columns())
             published = queue.publish(messages, f"from-poll-{first_poll}")

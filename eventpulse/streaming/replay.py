@@ -31,9 +31,10 @@ class Replay:
         self._waiting, self._delivered = root / "waiting", root / "delivered"
         self._delivered.create()
         if not self._waiting.exists():
-            staged = root.new_hidden_folder()
-            staged.write_parquet(rows.withColumn("batch", batch_number), ["batch"], _SMALL_ROW_GROUPS)
-            staged.move_to(self._waiting)
+            numbered = rows.withColumn("batch", batch_number)
+            with root.staging() as staged:
+                staged.write_parquet(numbered, ["batch"], _SMALL_ROW_GROUPS)
+                staged.move_to(self._waiting)
 
     @classmethod
     def in_equal_parts(cls, rows: DataFrame, order: str, parts: int, folder: str) -> "Replay":

@@ -4,7 +4,6 @@ from hypothesis import strategies as st
 from eventpulse.ingest import queries, sql
 from eventpulse.ingest.archive import archive_table, merge_into_archive
 from eventpulse.ingest.messages import decode
-from eventpulse.ingest.pages import parse_pages
 from eventpulse.ingest.publish import numbered_messages, publish_new_events
 from eventpulse.ingest.quarantine import screen_messages
 from eventpulse.sources.queue import FolderQueue
@@ -28,7 +27,7 @@ def test_query_matches_its_sql(spark, data, query, sql):
 
 
 def published_ids(polls) -> list[int]:
-    messages = numbered_messages(parse_pages(polls)).select("publish_no", "event_id")
+    messages = numbered_messages(polls).select("publish_no", "event_id")
     return [int(event_id) for _, event_id in plain_rows(messages)]
 
 

@@ -1,12 +1,13 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventpulse.sources import schemas
 from eventpulse.sources.dataset import Dataset
+from eventpulse.sources.files import Folder
 from eventpulse.sources.queue import FolderQueue, KafkaQueue, open_queue
 from eventpulse.sources.table import Table
 from tests.duck import plain_rows
@@ -93,6 +94,27 @@ def test_compaction_keeps_the_rows_and_removes_only_what_this_run_wrote(open_tab
     assert "version=2" not in table.root.names()
 
 
+def test_of_two_overlapping_writes_the_later_one_fails(open_table, frame, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        open_table().upsert(frame((MONDAY, "faster", 1)))
+        Folder.write_parquet(*arguments)
+
+    monkeypatch.setattr(Folder, "write_parquet", overtaken)
+    with pytest.raises(FileExistsError, match="another job"):
+        open_table().replace(frame((MONDAY, "slower", 1)))
+    assert plain_rows(open_table().read()) == [(MONDAY, "faster", 1)]
+
+
+def test_files_are_in_time_order_so_that_readers_can_skip_rows(open_table, frame):
+    table = open_table(period="hour")
+    table.replace(frame(*((at(f"09:{minute}"), "a", minute) for minute in (30, 50, 10, 40))))
+    [path] = Path(table.root.path).glob("*/*/hour=2025032009/*.parquet")
+    file = pq.ParquetFile(path)
+    assert file.read()["amount"].to_pylist() == [10, 30, 40, 50]
+    assert file.metadata.row_group(0).column(0).statistics.has_min_max
+
+
 def test_a_folder_with_other_content_is_refused(spark, tmp_path, frame):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(ValueError, match="no table"):

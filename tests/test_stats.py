@@ -1,7 +1,7 @@
 import pytest
 
 from eventpulse.ingest.messages import timed_events
-from eventpulse.sources.table import Mode
+from eventpulse.sources.versions import Mode
 from eventpulse.stats import queries, sql, upkeep
 from eventpulse.stats.registry import register_repos
 from eventpulse.stats.store import StatsStore
