@@ -53,8 +53,8 @@ def skipped_by_mark(polls: DataFrame) -> DataFrame:
         .select("poller_id", "poll_seq", "mark_before", F.inline("entries"))
         .where(F.col("id_number").isNotNull())
     )
-    first_sightings = top_per_group(entries, ["poller_id", "id_number"], ["poll_seq", "page_pos"], 1)
-    return first_sightings.where(F.col("id_number") < F.col("mark_before")).select(
+    first_seen = top_per_group(entries, ["poller_id", "id_number"], ["poll_seq", "page_pos"], 1)
+    return first_seen.where(F.col("id_number") < F.col("mark_before")).select(
         "poller_id",
         F.col("id_number").alias("event_id"),
         "poll_seq",
@@ -81,7 +81,8 @@ def coverage_gaps(polls: DataFrame) -> DataFrame:
 def delivery_by_poller(polls: DataFrame, messages: DataFrame) -> DataFrame:
     """Per poller: the ids it fetched, how many reached the queue, and how many only it saw."""
     # Polls without entries keep a row with a null id, so that their poller is still reported.
-    ids = parse_pages(polls).select("poller_id", F.explode_outer("entries.event_id").alias("event_id"))
+    each_id = F.explode_outer("entries.event_id").alias("event_id")
+    ids = parse_pages(polls).select("poller_id", each_id)
     fetched = materialize_with_hot_keys(ids.distinct(), ["event_id"])
     queued = decode(messages).select("event_id")
     facts = (

@@ -2,6 +2,8 @@
 
 import argparse
 import logging
+import signal
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,7 @@ _OPTIONS = {
     "--present": {"type": utc, "help": "ISO 8601 time; default: now"},
     "--since": {"type": utc, "help": "ISO 8601 time before which the store is left alone"},
     "--lookback": {"type": int, "default": DEFAULT_LOOKBACK_MINUTES, "help": "in minutes"},
+    "--every": {"type": float, "metavar": "SECONDS", "help": "refresh again after this pause"},
     "--limit": {"type": int, "default": DEFAULT_LIMIT, "help": "rows per ranking"},
 }
 
@@ -82,14 +85,19 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write all dashboard panels from the store."""
-    store, lookback = _store(spark, args), Lookback(args.present or wall_clock(), args.lookback)
+    """Write all dashboard panels from the store, once or again and again."""
+    store, panels = _store(spark, args), panel_table(spark, args.panels)
     if args.categories:
         categories = spark.read.schema(schemas.CATEGORIES).parquet(args.categories)
     else:
         categories = default_categories(spark)
-    recent, panels = store.read_all(lookback.start), panel_table(spark, args.panels)
-    refresh_dashboard(panels, recent, store.registry.read(), categories, lookback, args.limit)
+    while True:
+        lookback = Lookback(args.present or wall_clock(), args.lookback)
+        recent = store.read_all(lookback.start)
+        refresh_dashboard(panels, recent, store.registry.read(), categories, lookback, args.limit)
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,11 +138,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _STORE = ("--store", "--period")
 _WINDOWS = ("--window", "--lateness", "--trigger")
+_REPORT = ("--categories", "--present", "--lookback", "--limit")
 _COMMANDS = {
     ingest: ("--polls", "--queue", "--progress", "--trigger", "--once"),
     stats: ("--queue", *_STORE, "--progress", *_WINDOWS, "--once", "--from-end"),
     live: ("--polls", "--queue", *_STORE, "--progress", *_WINDOWS),
-    dashboard: (*_STORE, "--panels", "--categories", "--present", "--lookback", "--limit"),
+    dashboard: (*_STORE, "--panels", *_REPORT, "--every"),
     backfill: ("--events", *_STORE, "--window"),
     recount: ("--queue", *_STORE, "--window", "--since"),
     downsample: (*_STORE, "--present", "--since"),
@@ -167,8 +176,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventpulse").setLevel(logging.INFO)
-    with temporary_steps():
-        args.job(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    # PySpark's own handler breaks the call that it interrupts, before streams can stop in order.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
+    try:
+        with temporary_steps():
+            args.job(spark, args)
+    except KeyboardInterrupt:
+        parser.exit(128 + signal.SIGINT, "interrupted\n")
 
 
 def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -25,9 +25,8 @@ def related_repos(
 
     Logins linked to more than `automation_repos` repos belong to no audience.
     """
-    portfolios = materialize(
-        _groups_up_to(links(events), ["actor_login"], "repo_name", automation_repos).select("members")
-    )
+    people = _groups_up_to(links(events), ["actor_login"], "repo_name", automation_repos)
+    portfolios = materialize(people.select("members"))
     memberships = portfolios.select(F.explode("members").alias("repo"))
     hot = HotKeys.find(memberships, ["repo"])
     audiences = memberships.groupBy("repo").count()

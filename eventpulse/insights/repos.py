@@ -96,7 +96,9 @@ def spikes(
     )
     # The excess over the mean, times the number of hours; the variance, times its square.
     excess = F.col("event_count") * baseline_hours - F.col("total")
-    variance = F.greatest(squares * baseline_hours - square(F.col("total")), F.lit(baseline_hours**2))
+    variance = F.greatest(
+        squares * baseline_hours - square(F.col("total")), F.lit(baseline_hours**2)
+    )
     return (
         busy.withColumn("total", total)
         .where((excess > 0) & (square(excess) >= variance * min_score**2))

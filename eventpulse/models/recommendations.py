@@ -78,9 +78,8 @@ def _ranked_shelves(history: DataFrame) -> DataFrame:
     ranked = with_position(stock.rows, "rank", keys=["shelf"], order=order, hot=stock.hot)
     totals = stock.rows.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
     share = (F.col("audience") / F.col("shelf_audience")).alias("share")
-    return materialize(
-        salted_join(ranked, totals, ["shelf"], stock.hot).select("shelf", "rank", "repo_name", share)
-    )
+    shelves = salted_join(ranked, totals, ["shelf"], stock.hot)
+    return materialize(shelves.select("shelf", "rank", "repo_name", share))
 
 
 def _suggest(history: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
@@ -143,13 +142,14 @@ def _hit_rates(
     popularity = shelves.where(F.col("shelf") == _WHOLE_SITE).select("repo_name", "rank")
     ranked = salted_join(touched, popularity, ["repo_name"], hot["repo_name"])
     is_new = ~F.col("in_history")
+    is_popular = F.col("rank") - F.col("own") < limit
     logins = (
         with_position(ranked, "own", keys=["actor_login"], order=["rank"], hot=hot["actor_login"])
         .groupBy("actor_login")
         .agg(
             (F.bool_or("in_history") & F.bool_or(is_new)).alias("moved_on"),
             F.bool_or("suggested").cast("int").alias("model"),
-            F.bool_or(is_new & (F.col("rank") - F.col("own") < limit)).cast("int").alias("baseline"),
+            F.bool_or(is_new & is_popular).cast("int").alias("baseline"),
         )
     )
     return tuple(logins.where("moved_on").agg(F.avg("model"), F.avg("baseline")).first())

@@ -36,7 +36,9 @@ def activity_shares(events: DataFrame, categories: DataFrame) -> DataFrame:
     return with_category(named, categories).groupBy("repo_name").agg(*shares)
 
 
-def segment_repos(events: DataFrame, categories: DataFrame, count: int = 5, seed: int = 0) -> Segments:
+def segment_repos(
+    events: DataFrame, categories: DataFrame, count: int = 5, seed: int = 0
+) -> Segments:
     """k-means over all repos, each weighing the same.
 
     k-means depends on where it starts, and every try costs several passes over the data. So the
@@ -86,8 +88,8 @@ def _best_start(
     def one_run() -> np.ndarray:
         centers = random.choice(cells, 1, p=sizes / sizes.sum())
         while len(centers) < count:
-            badly_served = errors(centers)
-            centers = np.vstack([centers, random.choice(cells, p=badly_served / badly_served.sum())])
+            misfit = errors(centers)
+            centers = np.vstack([centers, random.choice(cells, p=misfit / misfit.sum())])
         for _ in range(_MAX_PASSES):
             nearest = squared_distances(centers).argmin(axis=1)
             weights = (nearest == np.unique(nearest)[:, None]) * sizes

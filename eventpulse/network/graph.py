@@ -89,6 +89,6 @@ def build_network(events: DataFrame) -> Network:
     edges = linked.withColumn("weight", F.lit(1).cast("bigint"))
     for (kind, column), end in zip(SIDES.items(), ("src", "dst")):
         numbers = nodes.where(F.col("node_kind") == kind).select("node_name", "node", "degree")
-        edges = salted_join(edges, numbers.toDF(column, end, f"{end}_volume"), [column], hot[column])
-        edges = edges.drop(column)
+        numbers = numbers.toDF(column, end, f"{end}_volume")
+        edges = salted_join(edges, numbers, [column], hot[column]).drop(column)
     return Network(nodes, measured["nodes"], Graph.from_edges(edges))

@@ -65,7 +65,9 @@ class Materialized(NamedTuple):
     measures: dict
 
 
-def materialize_with_hot_keys(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Materialized:
+def materialize_with_hot_keys(
+    rows: DataFrame, keys: Sequence[str], **measures: Column
+) -> Materialized:
     """Materialize `rows`, finding their hot keys and any further aggregates in the same pass."""
     spark = rows.sparkSession
     stored, measured = materialize_and_measure(rows, census=HotKeys.census(spark, keys), **measures)

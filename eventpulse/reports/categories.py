@@ -49,8 +49,8 @@ def default_categories(spark: SparkSession) -> DataFrame:
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the `category` of each row's `event_type`; unlisted and null types get "Other".
 
-    `rows` may be a stream. One type holds much of the feed, so a shuffle by type is the last resort,
-    for a category table that is too long to write into the plan and too large to broadcast.
+    `rows` may be a stream. One type holds much of the feed, so a shuffle by type is left for a
+    category table that is too long to write into the plan and too large for Spark to broadcast.
     """
     listed = categories.select("event_type", "category").take(MAX_INLINED_TYPES + 1)
     if len(listed) > MAX_INLINED_TYPES:

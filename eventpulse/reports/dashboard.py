@@ -1,5 +1,6 @@
 """The reporting job: all eight panels in one table, replaced as a whole on every refresh."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from eventpulse.settings import DEFAULT_LIMIT, Lookback
 from eventpulse.sources.table import Table
 from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, of_kind
 
+log = logging.getLogger(__name__)
+
 PANEL_SCHEMA = "panel string, place int, label string, moment timestamp, amount bigint"
 
 
@@ -60,7 +63,8 @@ def refresh_dashboard(
     limit: int = DEFAULT_LIMIT,
 ) -> None:
     """Write all panels for one present, in one file."""
-    output.replace(all_panels(stats, registry, categories, lookback, limit).hint("rebalance"))
+    rows = all_panels(stats, registry, categories, lookback, limit)
+    log.info("wrote %d panel rows for %s", output.replace(rows.hint("rebalance")), lookback.present)
 
 
 def _panel(name: str, rows: DataFrame, **columns: Column | str) -> DataFrame:

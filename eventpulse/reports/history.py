@@ -35,10 +35,10 @@ def leaders_per_lookback(
     positions = range(step_minutes, longest_minutes + 1, step_minutes)
     totals = [
         F.struct(
-            F.lit(minutes).alias("lookback_minutes"),
-            F.count_if(F.col("event_time") >= Lookback(present, minutes).start).alias("total_events"),
+            F.lit(lookback.minutes).alias("lookback_minutes"),
+            F.count_if(F.col("event_time") >= lookback.start).alias("total_events"),
         )
-        for minutes in positions
+        for lookback in (Lookback(present, minutes) for minutes in positions)
     ]
     swept = (
         events.where(F.col("event_time") >= Lookback(present, longest_minutes).start)
@@ -87,11 +87,11 @@ def daily_rank_moves(events: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame
         F.date_add("event_date", 1).alias("event_date"),
         F.struct((-F.col("total_events")).alias("rank"), "actor_login").alias("standing"),
     )
-    # `limit` rows per calendar day, hence safe to broadcast.
-    listed = F.broadcast(leaders.select("event_date", "place", F.struct("actor_login").alias("who")))
+    # This and `own_standings` have `limit` rows per calendar day, hence are safe to broadcast.
+    listed = leaders.select("event_date", "place", F.struct("actor_login").alias("who"))
     own_standings = (
         day_before.withColumn("who", F.struct("standing.actor_login"))
-        .join(listed, ["event_date", "who"])
+        .join(F.broadcast(listed), ["event_date", "who"])
         .select("event_date", "place", F.col("standing").alias("own"))
     )
     previous = (

@@ -57,7 +57,7 @@ def repos_per_period(minute_sketches: DataFrame) -> DataFrame:
 
 
 def repos_between(table: Table, since: datetime, until: datetime) -> DataFrame:
-    """Events and estimated repos per event type, over the minutes from `since` to before `until`."""
+    """Events and estimated repos per event type in the minutes from `since` to before `until`."""
     return (
         table.read(since, until)
         .groupBy("event_type")

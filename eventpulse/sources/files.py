@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.session import configured
 
-# Spark's default, INT96, is slower to write and has no statistics by which a reader could skip rows.
+# Spark's default, INT96, is slower to write and has no statistics by which readers skip rows.
 PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
@@ -62,7 +62,10 @@ class Folder:
         self._system.delete(self._location, True)
 
     def write_parquet(
-        self, rows: DataFrame, split_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        split_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> None:
         """Create the folder from `rows`. It must not exist yet."""
         with configured(rows.sparkSession, PARQUET_TIMESTAMPS):

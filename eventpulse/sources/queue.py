@@ -1,5 +1,6 @@
 """The queue between ingest and the streams: a Kafka topic, or a folder of Parquet files."""
 
+import logging
 import re
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -14,6 +15,8 @@ from eventpulse.settings import utc, wall_clock
 from eventpulse.sources import schemas
 from eventpulse.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 class Queue(Protocol):
     def publish(self, messages: DataFrame, batch_name: str | None = None) -> int:
@@ -33,6 +36,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files at or under `path`, present and future."""
+    if not Folder(spark, path).exists():
+        log.warning("there is nothing to read at %s yet", path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

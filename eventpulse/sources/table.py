@@ -129,6 +129,7 @@ class Table:
         return written
 
     def _next_version(self, mode: Mode) -> int:
+        self._versions.check_split()
         latest = self._versions.latest()
         is_due = mode in (Mode.APPEND, Mode.UPSERT) and latest % self.compact_after == 0
         return latest + 2 if latest and is_due and self.compact() else latest + 1

@@ -63,6 +63,13 @@ class Versions:
     def unused_folders(self) -> list[str]:
         return [self._folder(number).path for number in sorted(self._unused())]
 
+    def check_split(self) -> None:
+        """Fail if the table is split another way, because a mix of both could not be read."""
+        for number in reversed(self._numbers()):
+            mode, parts = self._list(number)
+            if parts or mode == Mode.REPLACE:
+                return
+
     def publish(self, files: Folder, number: int, mode: Mode, note: dict | None) -> None:
         """Turn `files` into version `number`. Fails if another writer has taken that number."""
         with self._root.staging() as version:

@@ -55,7 +55,8 @@ class StatsStore:
 
         A caller that knows which `kinds` its rows have saves a look at the other tables.
         """
-        target = F.when(F.col("stat_kind").isin(*KINDS), F.col("stat_kind")).otherwise(_UNRECOGNIZED)
+        stat_kind = F.col("stat_kind")
+        target = F.when(stat_kind.isin(*KINDS), stat_kind).otherwise(_UNRECOGNIZED)
         return write_tables({kind: self.tables[kind] for kind in kinds}, stats, mode, target)
 
     def compact(self) -> int:

@@ -42,7 +42,8 @@ def window_counts(
     if EVENT_TYPE in kinds:
         is_type_row = F.col("stat_kind") == EVENT_TYPE
         count_different = F.approx_count_distinct if estimate_repos else F.count_distinct
-        distinct_repos = F.when(is_type_row, count_different(F.when(is_type_row, F.col("repo_name"))))
+        repo_of_type = F.when(is_type_row, F.col("repo_name"))
+        distinct_repos = F.when(is_type_row, count_different(repo_of_type))
     return (
         events.select("event_time", "repo_name", *kinds_and_keys(kinds))
         .groupBy(F.window("event_time", window), "stat_kind", "stat_key")

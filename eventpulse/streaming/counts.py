@@ -1,8 +1,8 @@
 """Streams that keep windowed counts up to date in keyed tables.
 
 Spark counts within each task before it shuffles, so a hot key costs one row per task. It keeps the
-open windows in its checkpoint, and every batch upserts only the rows that changed. These hold totals
-and not increments, so a batch that is run again leaves the tables as they were.
+open windows in its checkpoint, and every batch upserts only the rows that changed. These hold
+totals and not increments, so a batch that is run again leaves the tables as they were.
 """
 
 from collections.abc import Callable, Sequence

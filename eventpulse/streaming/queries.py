@@ -99,8 +99,9 @@ def stream_actor_stats_resume(
     after_stop = F.col("enqueued_at") >= utc(stopped_at)
     replay = Replay(Dataset(spark, data_dir).messages, after_stop.cast("int"), progress_dir)
     queue = FolderQueue(spark, replay.path)
-    while replay.deliver_next():
-        await_all(counts.start_stats(queue, store, progress_dir, BACKLOG, kinds=[ACTOR]))
+    replay.feed_with_restarts(
+        lambda: counts.start_stats(queue, store, progress_dir, BACKLOG, kinds=[ACTOR])
+    )
     return store.read(ACTOR)
 
 

@@ -3,6 +3,8 @@
 This shows how a job, or a choice of lateness, would have behaved on the day of the recording.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventpulse.session import SMALL_SPLITS, configured
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.files import Folder
-from eventpulse.streaming.runner import catch_up, stopping
+from eventpulse.streaming.runner import await_all, catch_up, stopping
 
 # A stream under replay starts its next batch as soon as there is one.
 AT_ONCE = StreamSettings(trigger="0 seconds")
@@ -48,17 +50,25 @@ class Replay:
     def path(self) -> str:
         return self._delivered.path
 
-    def deliver_next(self) -> bool:
+    def feed(self, query: StreamingQuery) -> None:
+        """Deliver each batch when `query` has finished the one before, and then stop it."""
+        with stopping([query]), configured(self._delivered.spark, SMALL_SPLITS):
+            catch_up(query)
+            while self._deliver_next():
+                catch_up(query)
+
+    def feed_with_restarts(self, start: Callable[[], StreamingQuery]) -> None:
+        """Deliver each batch to a new run of a stream that stops when it has caught up."""
+        with configured(self._delivered.spark, SMALL_SPLITS):
+            if self._delivered.names():
+                await_all(start())
+            while self._deliver_next():
+                await_all(start())
+
+    def _deliver_next(self) -> bool:
         """Move the next batch to `path`. Returns False if there is none left."""
         waiting = self._waiting.names()
         if waiting:
             name = min(waiting, key=lambda name: int(name.removeprefix("batch=")))
             (self._waiting / name).move_to(self._delivered / name)
         return bool(waiting)
-
-    def feed(self, query: StreamingQuery) -> None:
-        """Deliver each batch when `query` has finished the one before, and then stop it."""
-        with stopping([query]), configured(self._delivered.spark, SMALL_SPLITS):
-            catch_up(query)
-            while self.deliver_next():
-                catch_up(query)

@@ -57,7 +57,9 @@ Reporter = Callable[[BatchReport], None]
 
 
 def log_report(report: BatchReport) -> None:
-    log.info("%s, batch %d: %d rows written, %d new repos", *report)
+    output, batch_id, rows_written, new_repos = report
+    news = f", {new_repos} new repos" if new_repos else ""
+    log.info("%s, batch %d: %d rows written%s", output, batch_id, rows_written, news)
 
 
 def event_stream(queue: Queue, settings: StreamSettings) -> DataFrame:

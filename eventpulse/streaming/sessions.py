@@ -19,7 +19,7 @@ _SCHEMA = (
 )
 
 # Merging within each task first sends a busy bot through the shuffle as a few partial sessions.
-_MERGE_BEFORE_SHUFFLE = {
+_MERGE_EARLY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
 
@@ -48,7 +48,7 @@ class Sessions:
             )
             .drop("session_window")
         )
-        return start_appends(sessions, self.path, self.progress_dir, settings, _MERGE_BEFORE_SHUFFLE)
+        return start_appends(sessions, self.path, self.progress_dir, settings, _MERGE_EARLY)
 
     def closed(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path)

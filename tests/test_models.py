@@ -18,7 +18,8 @@ from tests.rows import at, event, registered, verdict
 
 def area_under_roc(scored) -> float:
     rows = plain_rows(scored)
-    yes, no = (np.array([score for label, score in rows if label is side]) for side in (True, False))
+    yes = np.array([score for label, score in rows if label])
+    no = np.array([score for label, score in rows if not label])
     return (np.sign(yes[:, None] - no[None, :]).mean() + 1) / 2
 
 
@@ -75,7 +76,8 @@ def test_the_ranking_of_people_leaves_out_known_and_predicted_bots(spark, odd):
 def test_survivors_are_recognized_from_their_first_day_alone(spark, sample, tmp_path):
     data = sample("sf0.1")
     scored = queries.new_repo_survival(spark, data.folder, str(tmp_path))
-    assert area_under_roc(scored.where("split = 'test'").select("survived", "survival_score")) >= 0.7
+    held_out = scored.where("split = 'test'")
+    assert area_under_roc(held_out.select("survived", "survival_score")) >= 0.7
 
     first_days = data.events.join(scored, "repo_name").where(
         "event_time < first_event_at + INTERVAL 24 HOURS"
@@ -135,7 +137,8 @@ def test_segments_are_tight_and_their_centers_are_written(spark, sample, tmp_pat
     own = distances[np.arange(len(points)), segments]
     assert own.sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
     assert (own <= distances.min(axis=1)).mean() >= 0.95
-    written = np.array(plain_rows(spark.read.parquet(str(tmp_path)).select("segment", "repos", *SHARES)))
+    centers = spark.read.parquet(str(tmp_path))
+    written = np.array(plain_rows(centers.select("segment", "repos", *SHARES)))
     assert np.allclose(written[:, 1:], np.column_stack([np.bincount(segments), means]))
 
 
@@ -150,7 +153,8 @@ def test_equal_points_share_a_segment_even_if_there_are_few(spark, record):
 def checked_hit_rates(data, folder) -> tuple[float, float]:
     """Both reported hit rates, once the suggestions and the rates agree with plain loops."""
     history, later = defaultdict(set), defaultdict(set)
-    for actor, repo, time in plain_rows(data.events.select("actor_login", "repo_name", "event_time")):
+    events = data.events.select("actor_login", "repo_name", "event_time")
+    for actor, repo, time in plain_rows(events):
         if {actor, repo, time}.isdisjoint({None, "unknown"}):
             (history if time < at("00:00", 17) else later)[actor].add(repo)
     audiences = Counter(repo for repos in history.values() for repo in repos)

@@ -52,7 +52,8 @@ def modularity(neighbors, community) -> float:
 
 def chain(length: int) -> list[dict]:
     """A path on which every actor has the same name as one of its repos."""
-    return [event(None, actor=f"n{n}", repo=f"n{n + step}") for n in range(length) for step in (0, 1)]
+    links = product(range(length), (0, 1))
+    return [event(None, actor=f"n{n}", repo=f"n{n + step}") for n, step in links]
 
 
 def team(name: str, size: int = 3) -> list[dict]:

@@ -64,7 +64,8 @@ def category_totals(counts, lookback):
 )
 def test_events_and_stored_stats_give_the_same_report(odd, odd_store, kind, report, options):
     lookback = Lookback(at("11:58:20"), 25)
-    from_events = report(panels.events_as_counts(odd.events, lookback), lookback=lookback, **options)
+    counts = panels.events_as_counts(odd.events, lookback)
+    from_events = report(counts, lookback=lookback, **options)
     from_store = report(odd_store.read(kind), lookback=lookback, **options)
     assert plain_rows(from_events) == plain_rows(from_store) != []
 
@@ -93,7 +94,8 @@ def test_percent_changes_round_the_exact_value_with_halves_to_even(spark):
 
 
 def test_the_chart_comes_in_time_order(spark, odd):
-    minutes = [row.window_start for row in queries.event_counts_over_time(spark, odd.folder).collect()]
+    chart = queries.event_counts_over_time(spark, odd.folder)
+    minutes = [row.window_start for row in chart.collect()]
     assert minutes == sorted(minutes)
 
 

@@ -64,7 +64,8 @@ def test_a_sketch_stays_small_however_many_repos_it_saw(spark, record, tmp_path)
 
 
 def test_heavy_hitters_include_all_large_names_and_no_small_ones(spark, data):
-    found = {row[:2]: row[2:] for row in plain_rows(queries.approx_heavy_hitters(spark, data.folder))}
+    reported = queries.approx_heavy_hitters(spark, data.folder)
+    found = {row[:2]: row[2:] for row in plain_rows(reported)}
     exact = {row[:2]: row[2:] for row in sql_rows(sql.EXACT_NAME_COUNTS, data.folder)}
     assert all(name in found for name, (events, total) in exact.items() if events >= 0.002 * total)
     for name, (estimate, reported_total) in found.items():

@@ -121,10 +121,13 @@ def test_a_folder_with_other_content_is_refused(spark, tmp_path, frame):
         Table(spark, tmp_path, SCHEMA).replace(frame())
 
 
-def test_a_table_is_not_read_with_the_wrong_split(open_table, frame):
+def test_a_table_is_neither_read_nor_written_with_the_wrong_split(open_table, frame):
     open_table(period="day").upsert(frame((MONDAY, "a", 1)))
     with pytest.raises(ValueError, match="not split by hour"):
         open_table(period="hour").read()
+    with pytest.raises(ValueError, match="not split by hour"):
+        open_table(period="hour").upsert(frame((MONDAY, "a", 2)))
+    assert plain_rows(open_table(period="day").read()) == [(MONDAY, "a", 1)]
 
 
 def test_a_folder_queue_takes_a_named_batch_once(spark, tmp_path, record):
