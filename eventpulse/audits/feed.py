@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventpulse.functions.clock import MINUTE, period_index, period_start
 from eventpulse.functions.names import is_named
 from eventpulse.operators.events import timed
+from eventpulse.operators.lineage import materialize
 from eventpulse.operators.ranking import most
 from eventpulse.stats.windows import ACTOR, REPO, kinds_and_keys
 
@@ -81,17 +82,15 @@ def loss_by_delay(
     of the latest event of all earlier batches (the front), less the delay. The running front is
     taken over one row per batch, a number that depends on the calendar and not on the volume.
     """
-    arrivals = timed(events).select(
-        period_index("received_at", trigger).alias("batch"),
-        period_index("event_time", MINUTE).alias("minute"),
-    )
+    batch = period_index("received_at", trigger).alias("batch")
+    minute = period_index("event_time", MINUTE).alias("minute")
+    cells = materialize(timed(events).groupBy(batch, minute).agg(F.count("*").alias("events")))
     earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     fronts = (
-        arrivals.groupBy("batch")
+        cells.groupBy("batch")
         .agg(F.max("minute").alias("latest"))
         .select("batch", F.max("latest").over(earlier_batches).alias("front"))
     )
-    cells = arrivals.groupBy("batch", "minute").agg(F.count("*").alias("events"))
 
     def events_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))

@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +14,12 @@ from eventpulse.reports.categories import activity_mix, with_category
 
 SHARES = ["code_share", "discussion_share", "social_share", "other_share"]
 
-# Steps per share in the grid from which starting centers are chosen. Shares add up to 1, so
-# fewer than 6,000 cells can be occupied however many repos there are.
-_GRID_STEPS = 20
-_STARTS = 20
-_MAX_PASSES = 50
-_SETTLED = 1e-3
+_MAX_ITERATIONS = 50
 
 
 class Segments(NamedTuple):
+    """Each repo with its `segment`, and each segment with its center and size."""
+
     repos: DataFrame
     centers: DataFrame
 
@@ -39,63 +37,13 @@ def activity_shares(events: DataFrame, categories: DataFrame) -> DataFrame:
 def segment_repos(
     events: DataFrame, categories: DataFrame, count: int = 5, seed: int = 0
 ) -> Segments:
-    """k-means over all repos, each weighing the same.
-
-    k-means depends on where it starts, and every try costs several passes over the data. So the
-    tries are made on a grid of bounded size, and only the best is refined on the repos themselves.
-    """
+    """Up to `count` segments by k-means over all repos, each weighing the same."""
     points = materialize(activity_shares(events, categories))
-    cells = _means(points, *(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES))
-    centers = _best_start(*cells, count, np.random.default_rng(seed))
-    for _ in range(_MAX_PASSES):
-        previous, (centers, _sizes) = centers, _means(points, _nearest(centers))
-        if previous.shape == centers.shape and np.allclose(previous, centers, atol=_SETTLED):
-            break
-
-    repos = points.withColumn("segment", _nearest(centers))
+    if points.isEmpty():
+        repos = points.withColumn("segment", F.lit(0))
+    else:
+        vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+        k_means = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+        repos = k_means.fit(vectors).transform(vectors).drop("features")
     means = [F.avg(share).alias(share) for share in SHARES]
     return Segments(repos, repos.groupBy("segment").agg(*means, F.count("*").alias("repos")))
-
-
-def _means(points: DataFrame, *groups: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each of a bounded number of groups."""
-    means = points.groupBy(F.array(*groups)).agg(F.count("*"), *map(F.avg, SHARES))
-    table = np.array([row[1:] for row in sorted(means.collect())]).reshape(-1, 1 + len(SHARES))
-    return table[:, 1:], table[:, 0]
-
-
-def _nearest(centers: np.ndarray) -> Column:
-    """The index of the center closest to a row's point."""
-    distances = F.array(
-        *(sum((F.col(s) - float(c)) ** 2 for s, c in zip(SHARES, center)) for center in centers)
-    ).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _best_start(
-    cells: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """The centers with the least weighted squared error among several k-means runs on the grid."""
-    if len(cells) <= count:
-        return cells
-
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-
-    def errors(centers: np.ndarray) -> np.ndarray:
-        return sizes * squared_distances(centers).min(axis=1)
-
-    def one_run() -> np.ndarray:
-        centers = random.choice(cells, 1, p=sizes / sizes.sum())
-        while len(centers) < count:
-            misfit = errors(centers)
-            centers = np.vstack([centers, random.choice(cells, p=misfit / misfit.sum())])
-        for _ in range(_MAX_PASSES):
-            nearest = squared_distances(centers).argmin(axis=1)
-            weights = (nearest == np.unique(nearest)[:, None]) * sizes
-            previous, centers = centers, weights @ cells / weights.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centers):
-                break
-        return centers
-
-    return min((one_run() for _ in range(_STARTS)), key=lambda centers: errors(centers).sum())

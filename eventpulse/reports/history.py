@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import HOUR, floor_time, period_index, period_start, utc_date
@@ -30,8 +30,17 @@ def leaders_per_lookback(
 ) -> DataFrame:
     """The top event types, repos and contributors for every position of the lookback slider.
 
-    One aggregation keeps a counter per position, so each event is read and shuffled only once.
+    One aggregation keeps a counter per position. Totals only grow with the lookback, so those below
+    the last place of the shortest one, which is nearly all of them, need not be ranked.
     """
+
+    def by_key(minutes: int) -> GroupedData:
+        recent = events.where(F.col("event_time") >= Lookback(present, minutes).start)
+        return recent.select("event_time", *kinds_and_keys()).groupBy("stat_kind", "stat_key")
+
+    shortest = top_per_group(by_key(step_minutes).count(), ["stat_kind"], [F.desc("count")], limit)
+    # At most one row per kind, hence safe to broadcast.
+    bars = shortest.where(F.col("place") == limit).select("stat_kind", F.col("count").alias("bar"))
     positions = range(step_minutes, longest_minutes + 1, step_minutes)
     totals = [
         F.struct(
@@ -41,12 +50,12 @@ def leaders_per_lookback(
         for lookback in (Lookback(present, minutes) for minutes in positions)
     ]
     swept = (
-        events.where(F.col("event_time") >= Lookback(present, longest_minutes).start)
-        .select("event_time", *kinds_and_keys())
-        .groupBy("stat_kind", "stat_key")
+        by_key(longest_minutes)
         .agg(F.array(*totals).alias("totals"))
-        .select("stat_kind", "stat_key", F.inline("totals"))
-        .where(F.col("total_events") > 0)
+        .join(F.broadcast(bars), "stat_kind", "left")
+        .select("stat_kind", "stat_key", "bar", F.inline("totals"))
+        .where(F.col("total_events") >= F.coalesce("bar", F.lit(1)))
+        .drop("bar")
     )
     order = [F.desc("total_events"), "stat_key"]
     return top_per_group(swept, ["lookback_minutes", "stat_kind"], order, limit)
