@@ -30,7 +30,7 @@ from eventpulse.sources.table import PERIODS
 from eventpulse.stats import upkeep
 from eventpulse.stats.registry import register_repos
 from eventpulse.stats.store import StatsStore
-from eventpulse.streaming.counts import start_stats
+from eventpulse.streaming.counts import start_all_stats
 from eventpulse.streaming.ingest import start_ingest
 from eventpulse.streaming.runner import await_all
 
@@ -74,7 +74,7 @@ def stats(spark: SparkSession, args: argparse.Namespace) -> None:
     queue = open_queue(spark, args.queue)
     if args.from_end:
         queue = queue.from_end(args.progress)
-    await_all(start_stats(queue, _store(spark, args), args.progress, settings))
+    await_all(*start_all_stats(queue, _store(spark, args), args.progress, settings))
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:

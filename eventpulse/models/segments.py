@@ -37,13 +37,17 @@ def activity_shares(events: DataFrame, categories: DataFrame) -> DataFrame:
 def segment_repos(
     events: DataFrame, categories: DataFrame, count: int = 5, seed: int = 0
 ) -> Segments:
-    """Up to `count` segments by k-means over all repos, each weighing the same."""
+    """Up to `count` segments by k-means over all repos, each weighing the same.
+
+    Most repos share a few points, so the search for starting centers gets a step for each. It may
+    still find fewer, which only MLlib's row solver copes with.
+    """
     points = materialize(activity_shares(events, categories))
     if points.isEmpty():
         repos = points.withColumn("segment", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
-        k_means = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        repos = k_means.fit(vectors).transform(vectors).drop("features")
+        k_means = KMeans(k=count, initSteps=count, maxIter=_MAX_ITERATIONS, solver="row", seed=seed)
+        repos = k_means.setPredictionCol("segment").fit(vectors).transform(vectors).drop("features")
     means = [F.avg(share).alias(share) for share in SHARES]
     return Segments(repos, repos.groupBy("segment").agg(*means, F.count("*").alias("repos")))

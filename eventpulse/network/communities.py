@@ -59,7 +59,9 @@ def _join_neighbors(graph: Graph, total_volume: int) -> Materialized:
     by_chance = F.col("src_volume") / total_volume * F.col("dst_volume")
     gain = 2 * (F.col("weight") - by_chance) / total_volume
     joins = (gain > 0) & (F.array("dst_volume", "dst") > F.array("src_volume", "src"))
-    choices = top_per_group(graph.arcs, ["src"], [gain.desc(), F.desc("dst")], 1).select(
+    # The join below would add this filter to one side only, and the two could not share a shuffle.
+    arcs = graph.arcs.where(F.col("src").isNotNull())
+    choices = top_per_group(arcs, ["src"], [gain.desc(), F.desc("dst")], 1).select(
         F.col("src").alias("node"),
         F.when(joins, F.col("dst")).otherwise(F.col("src")).alias("chosen"),
         F.col("src_volume").alias("own_volume"),

@@ -11,9 +11,9 @@ from eventpulse.settings import BACKLOG, DEFAULT_LIMIT, Lookback, StreamSettings
 from eventpulse.sources.queue import FolderQueue, Queue
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import REPO
-from eventpulse.streaming.counts import start_stats
+from eventpulse.streaming.counts import start_all_stats, start_stats
 from eventpulse.streaming.ingest import start_ingest
-from eventpulse.streaming.runner import await_all
+from eventpulse.streaming.runner import all_or_none, await_all
 
 
 def trending_from_polls(
@@ -33,21 +33,19 @@ def start_live(
     store: StatsStore,
     progress_dir: str,
     settings: StreamSettings = StreamSettings(),
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the ingest stream on a stream of `polls`, and the stats stream behind it.
+) -> list[StreamingQuery]:
+    """Start the ingest stream on a stream of `polls`, and the stats streams behind it.
 
-    On its first start the stats stream joins the queue at its end. It takes that position before
-    ingest begins, so it skips old messages but none that this run publishes.
+    On their first start these join the queue at its end. They take that position before ingest
+    begins, so they skip old messages but none that this run publishes.
     """
     if settings.trigger is None:
         raise ValueError("a live run needs a trigger interval")
     stats_progress = f"{progress_dir}/stats"
     from_end = queue.from_end(stats_progress)
-    await_all(start_stats(from_end, store, stats_progress, replace(settings, trigger=None)))
-
-    ingest = start_ingest(polls, queue, f"{progress_dir}/ingest", settings)
-    try:
-        return ingest, start_stats(from_end, store, stats_progress, settings)
-    except Exception:
-        ingest.stop()
-        raise
+    await_all(*start_all_stats(from_end, store, stats_progress, replace(settings, trigger=None)))
+
+    with all_or_none() as streams:
+        streams.append(start_ingest(polls, queue, f"{progress_dir}/ingest", settings))
+        streams.extend(start_all_stats(from_end, store, stats_progress, settings))
+    return streams

@@ -93,6 +93,7 @@ class FolderQueue:
         return self._in_range(reader.parquet(*paths))
 
     def from_end(self, progress_dir: str) -> "FolderQueue":
+        Folder(self.spark, self.path).create()
         progress = Folder(self.spark, progress_dir)
         if progress.read_text("joined_at") is None:
             progress.write_text("joined_at", wall_clock().isoformat())

@@ -18,29 +18,50 @@ from eventpulse.sources.queue import Queue
 from eventpulse.sources.table import Table
 from eventpulse.sources.versions import Mode
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import KINDS, REPO, window_bounds, window_counts
+from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, window_bounds, window_counts
 from eventpulse.streaming.runner import (
     BatchReport,
     Reporter,
+    all_or_none,
     event_stream,
     log_report,
     start_updates,
 )
 
 
-def start_stats(
+def start_all_stats(
     queue: Queue,
     store: StatsStore,
     progress_dir: str,
     settings: StreamSettings = StreamSettings(),
     *,
-    kinds: Sequence[str] = KINDS,
+    report: Reporter = log_report,
+) -> list[StreamingQuery]:
+    """Keep all three stats tables and the registry up to date.
+
+    Event types get a stream of their own. In a shared one, each of the far more numerous repo and
+    actor rows would carry an empty sketch of 400 bytes through the shuffle and the state.
+    """
+    with all_or_none() as streams:
+        for name, kinds in {"types": [EVENT_TYPE], "names": [REPO, ACTOR]}.items():
+            progress = f"{progress_dir}/{name}"
+            streams.append(start_stats(queue, store, progress, settings, kinds, report=report))
+    return streams
+
+
+def start_stats(
+    queue: Queue,
+    store: StatsStore,
+    progress_dir: str,
+    settings: StreamSettings,
+    kinds: Sequence[str],
+    *,
     clock: Callable[[], datetime] = wall_clock,
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Keep the store's tables of the given `kinds`, and with the repos the registry, up to date.
 
-    All kinds share one query, so the queue is read and decoded once, and they fail and resume
+    The kinds share one query, so the queue is read and decoded once, and they fail and resume
     together. `clock` gives the time at which a batch's unknown repos count as first seen.
     """
 

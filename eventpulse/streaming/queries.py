@@ -55,7 +55,8 @@ def stream_stats_job(
 ) -> DataFrame:
     """Keep the stats by event type, repo and actor, and the first-seen registry, up to date."""
     store, progress_dir = _store_and_progress(spark, output_dir)
-    await_all(counts.start_stats(Dataset(spark, data_dir).queue, store, progress_dir, settings))
+    queue = Dataset(spark, data_dir).queue
+    await_all(*counts.start_all_stats(queue, store, progress_dir, settings))
     return store.read_all().drop("distinct_repo_count")
 
 

@@ -95,6 +95,18 @@ def start_appends(
     return _start(rows.sparkSession, writer, progress_dir, settings, options or {})
 
 
+@contextmanager
+def all_or_none() -> Iterator[list[StreamingQuery]]:
+    """A list for streams that belong together. If one cannot start, those in it are stopped."""
+    started: list[StreamingQuery] = []
+    try:
+        yield started
+    except BaseException:
+        for query in started:
+            query.stop()
+        raise
+
+
 def checkpoint_path(progress_dir: str) -> str:
     return f"{progress_dir}/checkpoint"
 

@@ -150,6 +150,11 @@ def test_equal_points_share_a_segment_even_if_there_are_few(spark, record):
     assert c[:5] == ("c", 0.5, 0, 0, 0.5) and c[5] != a[5]
 
 
+def test_a_single_repo_is_a_segment_of_its_own(spark, record):
+    segments = queries.repo_segments(spark, record(events=[event("10:00")]).folder)
+    assert plain_rows(segments) == [("acme/api", 1, 0, 0, 0, 0)]
+
+
 def checked_hit_rates(data, folder) -> tuple[float, float]:
     """Both reported hit rates, once the suggestions and the rates agree with plain loops."""
     history, later = defaultdict(set), defaultdict(set)

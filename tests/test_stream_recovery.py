@@ -4,6 +4,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from eventpulse.ingest.messages import decode
@@ -14,7 +15,7 @@ from eventpulse.sources import schemas
 from eventpulse.sources.queue import FolderQueue, stream_parquet
 from eventpulse.sources.table import Table
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO
+from eventpulse.stats.windows import ACTOR, EVENT_TYPE, KINDS, REPO
 from eventpulse.streaming import counts, dedupe
 from eventpulse.streaming.alerts import RateAlerts
 from eventpulse.streaming.forks import ForkMatches
@@ -66,7 +67,7 @@ def test_stats_resume_open_windows_drop_late_events_and_survive_a_repeat(spark,
 
     def start():
         return counts.start_stats(
-            rig.queue, store, rig.progress, BACKLOG, clock=clock, report=reports.append
+            rig.queue, store, rig.progress, BACKLOG, KINDS, clock=clock, report=reports.append
         )
 
     rig.run(start, message("10:00"), message("10:01"), message("10:03"))
@@ -97,7 +98,7 @@ def test_a_batch_of_bad_messages_writes_nothing(spark, rig):
     store = StatsStore(spark, rig.output)
     # The corrupted messages are made up for the test.
     bad = [raw_message(b"\xff"), raw_message(None), message("10:00", created_at="soon")]
-    rig.run(lambda: counts.start_stats(rig.queue, store, rig.progress, BACKLOG), *bad)
+    rig.run(lambda: counts.start_stats(rig.queue, store, rig.progress, BACKLOG, KINDS), *bad)
     assert not any(path.is_file() for path in Path(rig.output).rglob("*"))
 
 
@@ -114,6 +115,14 @@ def test_when_one_stream_fails_the_others_are_stopped(spark, rig):
     assert not healthy.isActive
 
 
+def test_no_stats_stream_is_left_running_if_one_cannot_start(spark, rig):
+    Path(rig.progress).mkdir()
+    Path(rig.progress, "names").write_text("a file where a folder is needed")
+    with pytest.raises(Py4JJavaError):
+        counts.start_all_stats(rig.queue, StatsStore(spark, rig.output), rig.progress)
+    assert not spark.streams.active
+
+
 def test_category_counts_resume(spark, rig):
     table, categories = counts.count_table(spark, rig.output, "category"), default_categories(spark)
 
