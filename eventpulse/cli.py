@@ -108,9 +108,10 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def recount(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the whole queue afresh and repair the stored counts that differ."""
-    events = timed_events(open_queue(spark, args.queue).read())
-    upkeep.merge_recount(_store(spark, args), events, args.window, args.since)
+    """Count the queue afresh and repair the stored counts, except in downsampled hours."""
+    store, events = _store(spark, args), timed_events(open_queue(spark, args.queue).read())
+    limits = (args.since, upkeep.folded_until(store, args.window))
+    upkeep.merge_recount(store, events, args.window, max(filter(None, limits), default=None))
 
 
 def downsample(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ the session's time zone and the jobs must not.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.settings import utc
@@ -49,8 +49,10 @@ def ceil_moment(moment: datetime, length: timedelta) -> datetime:
     return utc(moment) + (EPOCH - utc(moment)) % length
 
 
-def moment_from_micros(micros: int) -> datetime:
-    return EPOCH + timedelta(microseconds=micros)
+def moment_of(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """A timestamp aggregate of `rows` in UTC. Collected as it is, it would be in local time."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
 def utc_date(time: Column | str) -> Column:

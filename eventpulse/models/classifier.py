@@ -44,7 +44,9 @@ def train_and_score(examples: DataFrame, model_dir: str) -> Trained:
         _of_split(examples, TRAIN).select("label", array_to_vector("features").alias("features"))
     )
     versions = Folder(examples.sparkSession, model_dir)
-    model.save((versions / f"{len(versions.names()) + 1:06d}").path)
+    with versions.staging() as staged:
+        model.save(staged.path)
+        staged.move_to(versions / f"{max(map(int, versions.names()), default=0) + 1:06d}")
 
     scored = score(model, examples)
     area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)

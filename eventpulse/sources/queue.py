@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.operators.lineage import cached
 from eventpulse.settings import utc, wall_clock
 from eventpulse.sources import schemas
 from eventpulse.sources.files import Folder
@@ -118,8 +119,26 @@ class KafkaQueue:
     brokers: str
     topic: str
     starting_offsets: str = "earliest"
+    connector: str = "kafka"
 
-    def write_options(self) -> dict[str, str]:
+    def publish(self, messages: DataFrame, batch_name: str | None = None) -> int:
+        """The records are counted from a cache, as not every connector reports observations."""
+        with cached(self._to_records(messages)) as records:
+            records.write.format(self.connector).save(mode="append", **self._write_options())
+            return records.count()
+
+    def subscribe(self) -> DataFrame:
+        reader = self.spark.readStream.format(self.connector).options(**self._read_options())
+        return self._from_records(reader.load())
+
+    def read(self) -> DataFrame:
+        options = replace(self, starting_offsets="earliest")._read_options()
+        return self._from_records(self.spark.read.format(self.connector).load(**options))
+
+    def from_end(self, progress_dir: str) -> "KafkaQueue":
+        return replace(self, starting_offsets="latest")
+
+    def _write_options(self) -> dict[str, str]:
         """Sends wait for all in-sync replicas, are retried five times, and batch for 50 ms."""
         return {
             "kafka.bootstrap.servers": self.brokers,
@@ -129,7 +148,7 @@ class KafkaQueue:
             "kafka.linger.ms": "50",
         }
 
-    def read_options(self) -> dict[str, str]:
+    def _read_options(self) -> dict[str, str]:
         """Keying by event type loads partitions unevenly, so each is read by several tasks."""
         return {
             "kafka.bootstrap.servers": self.brokers,
@@ -138,32 +157,15 @@ class KafkaQueue:
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
-    def publish(self, messages: DataFrame, batch_name: str | None = None) -> int:
-        sent = Observation()
-        records = self.to_records(messages).observe(sent, F.count("*").alias("rows"))
-        records.write.format("kafka").options(**self.write_options()).mode("append").save()
-        return sent.get["rows"]
-
-    def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options())
-        return self.from_records(reader.load())
-
-    def read(self) -> DataFrame:
-        options = replace(self, starting_offsets="earliest").read_options()
-        return self.from_records(self.spark.read.format("kafka").options(**options).load())
-
-    def from_end(self, progress_dir: str) -> "KafkaQueue":
-        return replace(self, starting_offsets="latest")
-
     @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
+    def _to_records(messages: DataFrame) -> DataFrame:
         return messages.select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),
         )
 
     @staticmethod
-    def from_records(records: DataFrame) -> DataFrame:
+    def _from_records(records: DataFrame) -> DataFrame:
         return records.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").alias("partition_no"),

@@ -7,14 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment
+from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment, moment_of
 from eventpulse.operators.lineage import materialize_and_measure
 from eventpulse.session import concurrently
 from eventpulse.settings import DEFAULT_WINDOW, utc
 from eventpulse.sources.table import PERIODS
 from eventpulse.sources.versions import Mode
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import KINDS, STAT_KEY, window_bounds, window_counts
+from eventpulse.stats.windows import EVENT_TYPE, KINDS, STAT_KEY, window_bounds, window_counts
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,12 @@ def merge_recount(
     return Repair(outcomes.select(*STAT_KEY, "old_count", "event_count", "outcome"), **counts)
 
 
+def folded_until(store: StatsStore, window: str = DEFAULT_WINDOW) -> datetime | None:
+    """The end of the last hour that was folded. A recount before it would count events twice."""
+    is_longer = F.col("window_end") > F.col("window_start") + F.expr(f"interval {window}")
+    return moment_of(store.read(EVENT_TYPE).where(is_longer), F.max("window_end"))
+
+
 def is_folded(before: datetime) -> Column:
     """Whether a stats row lies in a whole hour that has ended by `before`."""
     return F.col("window_start") < floor_moment(before, HOUR)

@@ -1,12 +1,10 @@
 """One alert per episode in which an account floods the feed."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.functions.clock import MINUTE, moment_from_micros, period_index
+from eventpulse.functions.clock import MINUTE, moment_of, period_index
 from eventpulse.functions.names import is_named
 from eventpulse.operators.lineage import cached
 from eventpulse.settings import StreamSettings
@@ -76,7 +74,7 @@ class RateAlerts:
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Rebuild, from the stored hot minutes, the episodes that the changed ones can touch."""
         with cached(changed):
-            earliest = _earliest(changed, "window_start")
+            earliest = moment_of(changed, F.min("window_start"))
             if earliest is None:
                 return
             self.hot_minutes.upsert(changed)
@@ -84,13 +82,8 @@ class RateAlerts:
             logins = changed.select("actor_login").distinct()
             in_reach = F.col("episode_end") >= earliest
             before = self.read().where(in_reach).join(logins, "actor_login", "semi")
-            since = min(earliest, _earliest(before, "episode_start") or earliest)
+            since = min(earliest, moment_of(before, F.min("episode_start")) or earliest)
             minutes = self.hot_minutes.read(since).join(logins, "actor_login", "semi")
             current = episodes(minutes).where(in_reach).withColumn("withdrawn", F.lit(False))
             absorbed = before.join(current, _KEY, "anti").withColumn("withdrawn", F.lit(True))
             self.alerts.upsert(current.unionByName(absorbed))
-
-
-def _earliest(rows: DataFrame, column: str) -> datetime | None:
-    micros = rows.agg(F.min(F.unix_micros(column))).first()[0]
-    return None if micros is None else moment_from_micros(micros)

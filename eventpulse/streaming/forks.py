@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.functions.clock import HOUR, moment_from_micros, seconds_between
+from eventpulse.functions.clock import HOUR, moment_of, seconds_between
 from eventpulse.operators.events import attributed
 from eventpulse.operators.lineage import cached
 from eventpulse.operators.running import MIN, with_preceding
@@ -68,12 +68,10 @@ class ForkMatches:
 
     def write_batch(self, batch: DataFrame, batch_id: int, lateness: str) -> None:
         with cached(batch):
-            watermark = F.max("event_time") - F.expr(f"interval {lateness}")
-            watermark_micros = batch.agg(F.unix_micros(watermark)).first()[0]
-            if watermark_micros is None or self.recent.note().get("batch_id") == batch_id:
+            watermark = moment_of(batch, F.max("event_time") - F.expr(f"interval {lateness}"))
+            if watermark is None or self.recent.note().get("batch_id") == batch_id:
                 return
             steps = batch.select(*self.recent.schema.names).union(self.recent.read())
             self.matches.upsert(match_forks(steps, self.within))
-            horizon = moment_from_micros(watermark_micros) - self.within
-            young = steps.where(F.col("event_time") >= horizon)
+            young = steps.where(F.col("event_time") >= watermark - self.within)
             self.recent.replace(young, note={"batch_id": batch_id})

@@ -27,19 +27,22 @@ def start_ingest(
 
     Between batches only one mark per poller is kept, in a table beside the checkpoint. A batch is
     published first and its marks are saved second. If it runs again in between, a folder queue
-    knows it by its first poll; afterwards, none of its entries is above the marks any more.
+    knows it by its polls; afterwards, none of its entries is above the marks any more.
     """
     spark = polls.sparkSession
     marks = Table(spark, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
+    batch_name = F.format_string(
+        "polls-%s-to-%s-count-%s", F.min("poll_seq"), F.max("poll_seq"), F.count("*")
+    )
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
         saved = marks.read()
         with cached(pages):
-            first_poll, census = pages.agg(F.min("poll_seq"), HotKeys.census(spark, POLLER)).first()
+            name, census = pages.agg(batch_name, HotKeys.census(spark, POLLER)).first()
             marked = with_marks(pages, HotKeys.from_census(spark, census), saved)
             events = oldest_first(marked, entries_to_publish(), "poller_id", "poll_seq")
             messages = events.select("poller_id", "poll_seq", "page_pos", *message_columns())
-            published = queue.publish(messages, f"from-poll-{first_poll}")
+            published = queue.publish(messages, name)
 
             reached = pages.select("poller_id", highest_id().alias("mark")).union(saved)
             marks.replace(reached.groupBy("poller_id").agg(F.max("mark").alias("mark")))

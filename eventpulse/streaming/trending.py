@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.functions.clock import MINUTE, floor_moment, floor_time, moment_from_micros
+from eventpulse.functions.clock import EPOCH, MINUTE, floor_time, moment_of
 from eventpulse.ingest.messages import decode
 from eventpulse.operators.lineage import cached
 from eventpulse.reports.panels import trending
@@ -71,8 +71,7 @@ class LiveTrending:
     def _add_to_minutes(self, arrivals: DataFrame, batch_id: int) -> None:
         """Adding is not repeatable, so the batch's number is saved together with the sums."""
         with cached(arrivals):
-            latest = arrivals.agg(F.max(F.unix_micros("enqueued_at"))).first()[0]
-            as_of = floor_moment(moment_from_micros(latest or 0), MINUTE)
+            as_of = moment_of(arrivals, floor_time(F.max("enqueued_at"), MINUTE)) or EPOCH
             as_of = max(as_of, utc(self.minutes.note().get("as_of", as_of)))
             counts = (
                 arrivals.select("window_start", "repo_name", F.lit(1).alias("event_count"))

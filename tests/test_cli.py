@@ -6,7 +6,7 @@ from eventpulse.sources import schemas
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import REPO
 from tests.duck import plain_rows
-from tests.rows import at, entry, event, land, poll
+from tests.rows import at, entry, event, land, message, poll
 
 
 def run(line: str) -> None:
@@ -32,10 +32,12 @@ def test_polls_reach_the_dashboard_and_a_recount_brings_late_events_back(spark,
     assert shown("categories") == [("Code Activity", 4)]
 
 
-def test_a_backfilled_store_can_be_downsampled(spark, record, tmp_path):
-    data = record(events=[event("09:01"), event("09:59"), event("10:00")])
+def test_a_backfilled_store_is_downsampled_and_a_recount_respects_that(spark, record, tmp_path):
+    times = ["09:01", "09:59", "10:00"]
+    data = record(events=map(event, times), messages=map(message, times))
     run(f"backfill --events {data.path('activity_events')} --store {tmp_path}")
     run(f"downsample --store {tmp_path} --present 2025-03-20T12:00")
+    run(f"recount --queue {data.queue.path} --store {tmp_path}")
     store = StatsStore(spark, str(tmp_path))
     assert plain_rows(store.registry.read()) == [("acme/api", at("09:01"))]
     assert plain_rows(store.read(REPO)) == [

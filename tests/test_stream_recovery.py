@@ -150,6 +150,15 @@ def test_ingest_publishes_nothing_twice_wherever_it_dies(spark, rig, monkeypatch
     assert [row[0] for row in plain_rows(decode(queue.read()).select("event_id"))] == list("123478")
 
 
+def test_ingest_loses_no_event_when_its_progress_is_lost(spark, rig):
+    queue = FolderQueue(spark, rig.output)
+    for number in (1, 2):
+        land(rig.inbox, schemas.POLLS, [poll_of(number)])
+        polls = stream_parquet(spark, str(rig.inbox), schemas.POLLS)
+        await_all(start_ingest(polls, queue, f"{rig.progress}/{number}", BACKLOG))
+    assert plain_rows(decode(queue.read()).select("event_id").distinct()) == [("1",), ("2",)]
+
+
 def test_ids_are_remembered_across_restarts_but_not_forever(spark, rig):
     count_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
