@@ -33,12 +33,13 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
     is_tie = F.col("root") != F.col("cluster")
     levels: list[Materialized] = []
     while not levels or levels[-1].measures["ties"]:
-        stars = _local_stars(edges, len(levels), edges_at_once).repartition("node").distinct()
+        # Edges that share a node contract best together. Ranges keep them so, yet split a hub's.
+        gathered = edges.repartitionByRange("src", "dst")
+        stars = _local_stars(gathered, len(levels), edges_at_once).repartition("node").distinct()
         clustered = stars.withColumn("cluster", F.min("root").over(Window.partitionBy("node")))
         level = materialize_with_hot_keys(clustered, ["cluster"], ties=F.count_if(is_tie))
         levels.append(level._replace(rows=level.rows.where(~is_tie)))
-        ties = level.rows.where(is_tie).select("root", "cluster").toDF("src", "dst")
-        edges = ties.distinct().hint("rebalance", "src")
+        edges = level.rows.where(is_tie).select("root", "cluster").toDF("src", "dst").distinct()
 
     members = materialize_with_hot_keys(final_clusters(levels), ["cluster"])
     is_repo = F.col("node").startswith(_REPO)
