@@ -1,27 +1,43 @@
 """The batch ingest job: publish what is new in the landed polls."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.ingest.marks import POLLER, busy_pollers, entries_to_publish, with_marks
+from eventpulse.ingest.marks import POLLER, entries_to_publish, with_marks
 from eventpulse.ingest.messages import message_columns
 from eventpulse.ingest.pages import oldest_first, parse_pages
 from eventpulse.operators.lineage import temporary_steps
 from eventpulse.operators.running import SUM, with_preceding
+from eventpulse.operators.skew import HotKeys
 from eventpulse.sources.queue import Queue
 
 log = logging.getLogger(__name__)
 
 
-def numbered_messages(polls: DataFrame) -> DataFrame:
+class PollBatch(NamedTuple):
+    """A name by which a queue knows the same polls again, and the busy pollers among them."""
+
+    name: str
+    busy: HotKeys
+
+    @classmethod
+    def of(cls, polls: DataFrame) -> "PollBatch":
+        spark = polls.sparkSession
+        first, last, count, census = polls.agg(
+            F.min("poll_seq"), F.max("poll_seq"), F.count("*"), HotKeys.census(spark, POLLER)
+        ).first()
+        return cls(f"polls-{first}-to-{last}-count-{count}", HotKeys.from_census(spark, census))
+
+
+def numbered_messages(polls: DataFrame, busy: HotKeys) -> DataFrame:
     """A message per new entry. `publish_no` counts each poller's messages, oldest first.
 
     The numbers are worked out per poll and only then spread over its entries, so the running
     count shuffles polls and not events.
     """
-    busy = busy_pollers(polls)
     fresh = with_marks(parse_pages(polls), busy).select(
         "poller_id", "poll_seq", entries_to_publish().alias("entries")
     )
@@ -38,8 +54,12 @@ def numbered_messages(polls: DataFrame) -> DataFrame:
 
 
 def publish_new_events(polls: DataFrame, queue: Queue) -> int:
-    """Send the new events of `polls` to the queue, and return how many there were."""
+    """Send the new events of `polls` to the queue, and return how many were sent.
+
+    A folder queue that already has the messages of these very polls is sent none.
+    """
+    batch = PollBatch.of(polls)
     with temporary_steps():
-        published = queue.publish(numbered_messages(polls))
+        published = queue.publish(numbered_messages(polls, batch.busy), batch.name)
     log.info("published %d events", published)
     return published

@@ -39,8 +39,8 @@ def segment_repos(
 ) -> Segments:
     """Up to `count` segments by k-means over all repos, each weighing the same.
 
-    Most repos share a few points, so the search for starting centers gets a step for each. It may
-    still find fewer, which only MLlib's row solver copes with.
+    Most repos share a few points, so finding different starting centers takes more steps than
+    usual. There may still be fewer than `count`, which only MLlib's row solver copes with.
     """
     points = materialize(activity_shares(events, categories))
     if points.isEmpty():

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.ingest.marks import POLLER, entries_to_publish, highest_id, with_marks
+from eventpulse.ingest.marks import entries_to_publish, highest_id, with_marks
 from eventpulse.ingest.messages import message_columns
 from eventpulse.ingest.pages import oldest_first, parse_pages
+from eventpulse.ingest.publish import PollBatch
 from eventpulse.operators.lineage import cached
-from eventpulse.operators.skew import HotKeys
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.queue import Queue
 from eventpulse.sources.table import Table
@@ -29,20 +29,16 @@ def start_ingest(
     published first and its marks are saved second. If it runs again in between, a folder queue
     knows it by its polls; afterwards, none of its entries is above the marks any more.
     """
-    spark = polls.sparkSession
-    marks = Table(spark, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
-    batch_name = F.format_string(
-        "polls-%s-to-%s-count-%s", F.min("poll_seq"), F.max("poll_seq"), F.count("*")
-    )
+    marks = Table(polls.sparkSession, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
         saved = marks.read()
         with cached(pages):
-            name, census = pages.agg(batch_name, HotKeys.census(spark, POLLER)).first()
-            marked = with_marks(pages, HotKeys.from_census(spark, census), saved)
+            batch = PollBatch.of(pages)
+            marked = with_marks(pages, batch.busy, saved)
             events = oldest_first(marked, entries_to_publish(), "poller_id", "poll_seq")
             messages = events.select("poller_id", "poll_seq", "page_pos", *message_columns())
-            published = queue.publish(messages, name)
+            published = queue.publish(messages, batch.name)
 
             reached = pages.select("poller_id", highest_id().alias("mark")).union(saved)
             marks.replace(reached.groupBy("poller_id").agg(F.max("mark").alias("mark")))

@@ -3,6 +3,7 @@ from hypothesis import strategies as st
 
 from eventpulse.ingest import queries, sql
 from eventpulse.ingest.archive import archive_table, merge_into_archive
+from eventpulse.ingest.marks import busy_pollers, mark_table
 from eventpulse.ingest.messages import decode
 from eventpulse.ingest.publish import numbered_messages, publish_new_events
 from eventpulse.ingest.quarantine import screen_messages
@@ -27,7 +28,7 @@ def test_query_matches_its_sql(spark, data, query, sql):
 
 
 def published_ids(polls) -> list[int]:
-    messages = numbered_messages(polls).select("publish_no", "event_id")
+    messages = numbered_messages(polls, busy_pollers(polls)).select("publish_no", "event_id")
     return [int(event_id) for _, event_id in plain_rows(messages)]
 
 
@@ -53,6 +54,12 @@ def test_an_id_is_published_if_it_exceeds_all_ids_of_earlier_pages(record, pages
     assert published_ids(record(polls=[poll_of(*page) for page in pages]).polls) == expected
 
 
+def test_marks_carry_on_from_an_earlier_run(spark, record):
+    saved = spark.sql("SELECT 1L AS poller_id, 5L AS mark")
+    marks = mark_table(record(polls=[poll_of(6, 5), poll_of(6, 5, poller=2)]).polls, saved)
+    assert plain_rows(marks.drop("poll_seq")) == [(1, 2, 1, 5, 6), (2, 2, 2, None, 6)]
+
+
 def test_a_malformed_entry_does_not_affect_its_neighbors(spark, record):
     # The malformed entries are made up for the test.
     page = [entry(4, actor="ann"), 7, entry(3, actor={"login": ""}), None, entry(2, actor=None)]
@@ -64,9 +71,10 @@ def test_a_malformed_entry_does_not_affect_its_neighbors(spark, record):
     ]
 
 
-def test_publishing_reports_how_many_events_were_sent(spark, record, tmp_path):
+def test_publishing_reports_its_events_and_a_rerun_sends_none(spark, record, tmp_path):
     queue = FolderQueue(spark, str(tmp_path))
-    assert publish_new_events(record(polls=[poll_of(2, 1), poll_of(3, 2)]).polls, queue) == 3
+    polls = record(polls=[poll_of(2, 1), poll_of(3, 2)]).polls
+    assert [publish_new_events(polls, queue) for _ in range(2)] == [3, 0]
     assert plain_rows(decode(queue.read()).select("event_id")) == [("1",), ("2",), ("3",)]
 
 

@@ -121,6 +121,14 @@ def test_work_folders_lie_in_the_shared_folder(spark, tmp_path):
             assert new_work_folder(spark, "test").startswith(str(tmp_path))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_work_folder(spark, "test")
+
+
 def test_only_the_steps_of_a_block_are_removed_with_it(spark):
     outside = materialize(spark.range(3))
     with temporary_steps():
