@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.network.graph import Graph, Network
-from eventpulse.network.levels import final_clusters
+from eventpulse.operators.levels import final_clusters
 from eventpulse.operators.ranking import most, top_per_group
 from eventpulse.operators.skew import Materialized, materialize_with_hot_keys, salted_join
 

@@ -1,27 +1,17 @@
-"""Connected components of the contribution network.
+"""Connected components of the contribution network."""
 
-At each level, every task reduces its share of the edges to stars around randomly drawn roots. A
-node that several tasks saw ties their roots together, and these ties are the edges of the next
-level. Nodes that are nowhere a root drop out, so even a long chain needs only logarithmically many
-levels. A hub reaches the shuffle once per task, whatever its degree.
-"""
-
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.network.levels import final_clusters
+from eventpulse.operators.components import EDGES_AT_ONCE, label_components
 from eventpulse.operators.events import links
-from eventpulse.operators.skew import Materialized, materialize_with_hot_keys, salted_join
+from eventpulse.operators.skew import salted_join
 
 # A node is its name behind one letter, so that an actor and a repo of the same name differ.
 _ACTOR, _REPO = "a", "r"
 
 
-def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
+def connected_components(events: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each repo with its component, which is named after its first repo, and that one's size.
 
     A task holds about `edges_at_once` edges in memory, however large its partition is.
@@ -30,18 +20,7 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
         F.concat(F.lit(_ACTOR), "actor_login").alias("src"),
         F.concat(F.lit(_REPO), "repo_name").alias("dst"),
     )
-    is_tie = F.col("root") != F.col("cluster")
-    levels: list[Materialized] = []
-    while not levels or levels[-1].measures["ties"]:
-        # Edges that share a node contract best together. Ranges keep them so, yet split a hub's.
-        gathered = edges.repartitionByRange("src", "dst")
-        stars = _local_stars(gathered, len(levels), edges_at_once).repartition("node").distinct()
-        clustered = stars.withColumn("cluster", F.min("root").over(Window.partitionBy("node")))
-        level = materialize_with_hot_keys(clustered, ["cluster"], ties=F.count_if(is_tie))
-        levels.append(level._replace(rows=level.rows.where(~is_tie)))
-        edges = level.rows.where(is_tie).select("root", "cluster").toDF("src", "dst").distinct()
-
-    members = materialize_with_hot_keys(final_clusters(levels), ["cluster"])
+    members = label_components(edges, edges_at_once)
     is_repo = F.col("node").startswith(_REPO)
     name = F.substr("node", F.lit(2))
     components = members.rows.groupBy("cluster").agg(
@@ -51,47 +30,3 @@ def connected_components(events: DataFrame, edges_at_once: int = 1_000_000) -> D
     )
     repos = members.rows.where(is_repo).select("cluster", name.alias("repo_name"))
     return salted_join(repos, components, ["cluster"], members.hot).drop("cluster")
-
-
-def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
-    """(`node`, `root`) for each node of each chunk of edges; connected nodes share a root.
-
-    Shuffled rows arrive in any order, so they are sorted first: a task that is run again must cut
-    the same chunks, or its output would not fit what others have already read of the lost one.
-    The helpers are nested so that they travel with the task and executors need no install.
-    """
-
-    def lowest_reachable(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
-        roots = np.arange(node_count)
-        while len(src):
-            np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(roots, shortcut := roots[roots]):
-                roots = shortcut
-            apart = roots[src] != roots[dst]
-            src, dst = roots[src[apart]], roots[dst[apart]]
-        return roots
-
-    def stars_of(chunk: pa.Table) -> list[pa.RecordBatch]:
-        ends = pa.chunked_array(chunk["src"].chunks + chunk["dst"].chunks)
-        ends = ends.combine_chunks().dictionary_encode()
-        codes = ends.indices.to_numpy()
-        draws = np.empty(len(ends.dictionary), np.int64)
-        draws[codes] = np.concatenate([chunk["src_draw"], chunk["dst_draw"]])
-        by_draw = np.argsort(draws, kind="stable")
-        nodes = ends.dictionary.take(by_draw)
-        roots = lowest_reachable(*np.split(np.argsort(by_draw)[codes], 2), len(nodes))
-        return pa.table({"node": nodes, "root": nodes.take(roots)}).to_batches(10_000)
-
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk: list[pa.RecordBatch] = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= edges_at_once:
-                yield from stars_of(pa.Table.from_batches(chunk))
-                chunk = []
-        if chunk:
-            yield from stars_of(pa.Table.from_batches(chunk))
-
-    draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    ordered = edges.withColumns(draws).sortWithinPartitions(*draws, "src", "dst")
-    return ordered.mapInArrow(reduce_partition, "node string, root string")

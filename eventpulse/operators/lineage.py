@@ -5,15 +5,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from eventpulse.session import is_local
+from eventpulse.session import configured, is_local
 from eventpulse.sources.files import Folder
 
 # Steps mostly hold names and ids that seldom repeat, so dictionaries would only cost time.
 _STEP_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# Once a step is written, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_step_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _temporary_folders: ContextVar[list[Folder] | None] = ContextVar("temporary", default=None)
 
 
@@ -39,8 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = Folder(spark, new_work_folder(spark, "step"))
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
-    folder.write_parquet(rows, options=_STEP_OPTIONS)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        folder.write_parquet(rows, options=_STEP_OPTIONS)
+    step = spark.read.schema(rows.schema).parquet(folder.path)
+    _step_folders[step] = folder
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Other rows are left alone."""
+    for step in steps:
+        if (folder := _step_folders.pop(step, None)) is not None:
+            folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -43,12 +43,17 @@ class HotKeys:
 
     @classmethod
     def from_census(cls, spark: SparkSession, census: Row) -> "HotKeys":
-        threshold = max(
-            census["rows"] / _most_hot_keys(spark),
-            int(spark.conf.get(MIN_ROWS_OPTION, str(DEFAULT_MIN_ROWS))),
-        )
+        threshold = max(census["rows"] / _most_hot_keys(spark), _min_rows(spark))
         return cls(tuple(key for key, rows in census["frequent"] if rows >= threshold))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
+        """The largest keys of a table that already has a row and a `count` for each key."""
+        spark = counts.sparkSession
+        large = counts.where(F.col(count) >= _min_rows(spark))
+        largest = large.orderBy(F.desc(count)).limit(_most_hot_keys(spark))
+        return cls(tuple(row[0] for row in largest.select(_key_hash(keys)).collect()))
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -104,6 +109,18 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a written summary of their own groups, whose `members` column counts them."""
+    hot = HotKeys.from_counts(groups, keys, "members")
+    return salted_join(rows, groups, keys, hot, how)
+
+
+def _min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_ROWS_OPTION, str(DEFAULT_MIN_ROWS)))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
