@@ -1,7 +1,7 @@
 """Keeping intermediate results in a way that survives the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -66,12 +66,23 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """Remove, when the block ends, the copies that `materialize` made inside it."""
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the copies that `materialize` made inside it.
+
+    The block gets a function that spares one of them, by handing it to the enclosing block, if any.
+    """
+    enclosing = _temporary_folders.get()
     folders: list[Folder] = []
+
+    def keep(step: DataFrame) -> DataFrame:
+        folders.remove(_step_folders[step])
+        if enclosing is not None:
+            enclosing.append(_step_folders[step])
+        return step
+
     token = _temporary_folders.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _temporary_folders.reset(token)
         for folder in folders:

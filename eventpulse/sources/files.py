@@ -32,6 +32,11 @@ class Folder:
         finally:
             staged.remove()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme and host that Hadoop would assume."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
