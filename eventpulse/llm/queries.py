@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from eventpulse.llm import corpus
 from eventpulse.llm.decontamination import decontaminate
+from eventpulse.llm.language import identify_language, train_language_model
+from eventpulse.llm.licenses import labels_of, scan_licenses
 from eventpulse.llm.packing import pack_pieces, token_pieces
+from eventpulse.llm.pii import find_personal_data, starter_model
+from eventpulse.llm.pii_candidates import BASE_KINDS
+from eventpulse.llm.quality import fit_references, judge_quality
 from eventpulse.llm.sharding import assign_shards, even_tree, shard_of
 from eventpulse.llm.simhash import near_duplicate_groups
 from eventpulse.llm.substrings import remove_repeated_passages
+from eventpulse.llm.warc import read_archives, resolve_revisits, write_archives
 from eventpulse.llm.words import SPACED_WORD
+from eventpulse.operators.lineage import new_work_folder
 
 # What a stored document takes besides its text.
 _RECORD_OVERHEAD = 8
@@ -59,6 +66,48 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("document.doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it mentions the four commonest."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count("mentions").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(labels_of(F.col("mentions")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts of those that their format proves."""
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return find_personal_data(_texts(spark, data_dir), starter_model()).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen a fifth of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_language_model(corpus.documents(spark, data_dir).where(~held_out))
+    return identify_language(_texts(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     pieces = token_pieces(corpus.documents(spark, data_dir)).select(
@@ -67,6 +116,44 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is close enough to ordinary prose to keep."""
+    docs = corpus.documents(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs, fit_references(docs)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "character_distance",
+        "word_distance",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and describe each by the record that is read back."""
+    folder = output or new_work_folder(spark, "archives")
+    write_archives(corpus.pages(spark, data_dir), folder, min_revisit_bytes=1_000)
+    records = read_archives(spark, folder).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    return resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.documents(spark, data_dir).select("doc_id", "text")
 
