@@ -120,8 +120,9 @@ def read_archives(
     A file whose chain breaks before its end is refused, or without `strict` read up to the break.
     Empty files and folders have no records.
     """
-    listed = spark.read.format("binaryFile").load(folder).select("path", "length")
-    files = listed.where("length > 0")
+    listed = spark.read.format("binaryFile").load(folder).where("length > 0")
+    # Unlike the column `path`, the one in the metadata is a valid URI.
+    files = listed.select(F.col("_metadata.file_path").alias("path"), "length")
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _BYTES_PER_TASK)
 
