@@ -112,7 +112,7 @@ def describe(text: str, candidate: Candidate) -> list[float]:
         *(kind == other for other in KINDS),
         *(mark in value for mark in (" ", ".", "-", "/", "(", "[", "+", "::")),
         len(digits),
-        len(set(digits)),
+        len(set(digits)) == 1,
         int(digits[0]) if digits else -1,
         len(groups),
         groups[0],
@@ -128,6 +128,7 @@ def describe(text: str, candidate: Candidate) -> list[float]:
         _distance_to(UNITS, words_after),
         before.endswith(("#", "$", "€", "=", "/", "_")),
         bool(re.search(r"\d[.,-]\Z", before) or re.match(r"[.,-]\d", after)),
+        bool(re.search(r"\d \Z", before)) + bool(re.match(r" \d", after)),
     ]
     return [float(number) for number in of_format + of_context]
 
