@@ -6,6 +6,7 @@ Every scan takes time in proportion to the text, also on long runs of letters or
 import re
 import string
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -92,12 +93,13 @@ def base_spans(text: str) -> list[Candidate]:
 
 
 def loose_candidates(text: str) -> list[Candidate]:
-    return [
-        Candidate(kind, *match.span())
-        for line in _lines_with_clue(text)
-        for kind, pattern in _GENERATORS
-        for match in pattern.finditer(text, *line)
-    ]
+    """Every generator's match at every position, also inside its own earlier matches."""
+    candidates = []
+    for (position, end), (kind, pattern) in product(_lines_with_clue(text), _GENERATORS):
+        while match := pattern.search(text, position, end):
+            candidates.append(Candidate(kind, *match.span()))
+            position = match.start() + 1
+    return candidates
 
 
 def describe(text: str, candidate: Candidate) -> list[float]:
@@ -127,8 +129,10 @@ def describe(text: str, candidate: Candidate) -> list[float]:
         _distance_to(HARMLESS_CUES, words_before),
         _distance_to(UNITS, words_after),
         before.endswith(("#", "$", "€", "=", "/", "_")),
+        bool(re.search(r"\w[.:]+\Z", before)),
         bool(re.search(r"\d[.,-]\Z", before) or re.match(r"[.,-]\d", after)),
-        bool(re.search(r"\d \Z", before)) + bool(re.match(r" \d", after)),
+        # How long the numbers are that stand just a space away.
+        *(len(re.match(r"( \d+)?", side)[0]) for side in (before[::-1], after)),
     ]
     return [float(number) for number in of_format + of_context]
 

@@ -22,7 +22,12 @@ _SYMBOLS = {"#": string.digits, "%": "23456789", "&": "0123456789abcdef"}
 
 _TELLING_FORMATS = {
     "email": ["~ [at] ~ [dot] com", "~.~(at)~.org", "~##[AT]~.de", "~ (at) ~ (dot) co (dot) uk"],
-    "ip": ["2001:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2a0#:&&&&::&&&&:&", "fe80::&&&&:&&&&:&&&:&&&&"],
+    "ip": [
+        "1##.%#.1##.%#",
+        "2001:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&",
+        "2a0#:&&&&::&&&&:&",
+        "fe80::&&&&:&&&&:&&&:&&&&",
+    ],
     "card": ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "37## ###### #####"],
     "phone": [
         "(%##) %##-####",
@@ -73,18 +78,27 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Cand
 
 
 def _personal(rng: random.Random) -> tuple[str, list[Candidate]]:
-    telling = rng.random() < 0.7
+    """One value, or several in a row as in a signature or a table."""
+    telling = rng.random() < 0.75
     formats = _TELLING_FORMATS if telling else _AMBIGUOUS_FORMATS
+    values = [_value(formats, rng) for _ in range(rng.choice([1, 1, 2, 3]) if telling else 1)]
+    text, spans = _lead([] if telling and rng.random() < 0.6 else CUES[values[0][0]], rng), []
+    for kind, value in values:
+        spans.append(Candidate(kind, len(text), len(text) + len(value)))
+        text += f"{value} "
+    return text[:-1] + _tail(rng), spans
+
+
+def _value(formats: dict[str, list[str]], rng: random.Random) -> tuple[str, str]:
     kind, form = rng.choice([(kind, form) for kind, forms in formats.items() for form in forms])
     value = _fill(form, rng)
-    # A mistyped card number gives as much away as a valid one.
+    # Only some are made valid: a mistyped card number gives as much away.
     if kind == "card" and rng.random() < 0.5:
         value = next(filter(passes_luhn, (value[:-1] + digit for digit in string.digits)))
     if kind == "iban":
         check = 98 - iban_remainder(f"{value[:2]}00{value[4:]}")
         value = f"{value[:2]}{check:02}{value[4:]}"
-    lead = _lead([] if telling and rng.random() < 0.6 else CUES[kind], rng)
-    return lead + value + _tail(rng), [Candidate(kind, len(lead), len(lead) + len(value))]
+    return kind, value
 
 
 def _harmless(rng: random.Random) -> str:
