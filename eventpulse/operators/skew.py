@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.operators.lineage import materialize_and_measure
+from eventpulse.operators.summaries import frequent_items, summarize, value_count
 
 # Session option: a key with fewer rows than this is never worth splitting.
 MIN_ROWS_OPTION = "spark.eventpulse.hotKeyMinRows"
@@ -22,37 +23,39 @@ _COUNTERS_PER_HOT_KEY = 10
 class HotKeys:
     """Hashes of the keys that fill more than half of an average shuffle partition.
 
-    They come from a frequent-items sketch, so finding them takes one scan and no shuffle of the
-    rows. They only steer how work is split: a key that is wrongly in or out changes no result.
+    They only steer how work is split: a key that is wrongly in or out changes the order of the
+    resulting rows, but none of their values.
     """
 
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        spark = rows.sparkSession
-        return cls.from_census(spark, rows.agg(cls.census(spark, keys)).first()[0])
+    def find(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> "HotKeys":
+        """From a frequent-items sketch, which takes one scan and no shuffle of the rows.
 
-    @staticmethod
-    def census(spark: SparkSession, keys: Sequence[str]) -> Column:
-        """The aggregate behind `find`, for callers that can fit it into a pass of their own."""
+        Even that is saved if their number is known, as `size`, and too small for a hot key.
+        """
+        spark = rows.sparkSession
+        if size is not None and size < _min_rows(spark):
+            return cls()
         most = _most_hot_keys(spark)
-        counters = F.lit(most * _COUNTERS_PER_HOT_KEY)
-        frequent = F.call_function("approx_top_k", _key_hash(keys), F.lit(most), counters)
-        return F.struct(F.count("*").alias("rows"), frequent.alias("frequent"))
-
-    @classmethod
-    def from_census(cls, spark: SparkSession, census: Row) -> "HotKeys":
-        threshold = max(census["rows"] / _most_hot_keys(spark), _min_rows(spark))
-        return cls(tuple(key for key, rows in census["frequent"] if rows >= threshold))
+        frequent = frequent_items(_key_hash(keys), most, most * _COUNTERS_PER_HOT_KEY)
+        census = summarize(rows, rows=value_count(F.lit(1)), frequent=frequent)
+        threshold = F.greatest(F.col("rows") / most, F.lit(_min_rows(spark)))
+        hot = census.select("rows", F.inline("frequent")).where(F.col("count") >= threshold)
+        return cls(tuple(row["item"] for row in hot.collect()))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
-        """The largest keys of a table that already has a row and a `count` for each key."""
+    def from_counts(
+        cls, counts: DataFrame, keys: Sequence[str], count: str, largest: int | None = None
+    ) -> "HotKeys":
+        """From a table with a `count` for each key, unless the `largest` is known to be small."""
         spark = counts.sparkSession
+        if largest is not None and largest < _min_rows(spark):
+            return cls()
         large = counts.where(F.col(count) >= _min_rows(spark))
-        largest = large.orderBy(F.desc(count)).limit(_most_hot_keys(spark))
-        return cls(tuple(row[0] for row in largest.select(_key_hash(keys)).collect()))
+        hot = large.orderBy(F.desc(count)).limit(_most_hot_keys(spark))
+        return cls(tuple(row[0] for row in hot.select(_key_hash(keys)).collect()))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -73,21 +76,18 @@ class Materialized(NamedTuple):
 def materialize_with_hot_keys(
     rows: DataFrame, keys: Sequence[str], **measures: Column
 ) -> Materialized:
-    """Materialize `rows`, finding their hot keys and any further aggregates in the same pass."""
-    spark = rows.sparkSession
-    stored, measured = materialize_and_measure(rows, census=HotKeys.census(spark, keys), **measures)
-    census = measured.pop("census")
-    return Materialized(stored, census["rows"], HotKeys.from_census(spark, census), measured)
+    """Materialize `rows`, computing `measures` on the way, and find the hot keys of the copy."""
+    stored, measured = materialize_and_measure(rows, size=F.count("*"), **measures)
+    size = measured.pop("size")
+    return Materialized(stored, size, HotKeys.find(stored, keys, size), measured)
 
 
 def materialize_with_hot_columns(
     rows: DataFrame, columns: Iterable[str]
 ) -> tuple[DataFrame, dict[str, HotKeys]]:
-    """Materialize `rows`, finding the hot values of each of `columns` in the same pass."""
-    spark = rows.sparkSession
-    censuses = {column: HotKeys.census(spark, [column]) for column in columns}
-    stored, measured = materialize_and_measure(rows, **censuses)
-    return stored, {column: HotKeys.from_census(spark, measured[column]) for column in censuses}
+    """Materialize `rows`, and find the hot values of each of `columns` in the copy."""
+    stored, measured = materialize_and_measure(rows, size=F.count("*"))
+    return stored, {column: HotKeys.find(stored, [column], measured["size"]) for column in columns}
 
 
 def salted_join(

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpulse.operators.summaries import frequent_items, summarize, value_count
 from eventpulse.stats.windows import ACTOR, KEY_COLUMNS, REPO
 
 
@@ -18,18 +19,22 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     counters = math.ceil(16 / min_share)
     most_reported = math.ceil(2 / min_share)
 
-    def census(kind: str) -> Column:
+    summaries, kinds = {}, []
+    for kind in (REPO, ACTOR):
         name = F.col(KEY_COLUMNS[kind])
-        frequent = F.call_function("approx_top_k", name, F.lit(most_reported + 1), F.lit(counters))
-        return F.struct(
-            F.lit(kind).alias("stat_kind"),
-            F.count(name).alias("kind_events"),
-            frequent.alias("frequent"),
+        summaries[f"{kind}_events"] = value_count(name)
+        summaries[f"{kind}_names"] = frequent_items(name, most_reported + 1, counters)
+        kinds.append(
+            F.struct(
+                F.lit(kind).alias("stat_kind"),
+                F.col(f"{kind}_events").alias("kind_events"),
+                F.col(f"{kind}_names").alias("frequent"),
+            )
         )
 
     return (
-        events.agg(F.array(census(REPO), census(ACTOR)).alias("kinds"))
-        .select(F.inline("kinds"))
+        summarize(events, **summaries)
+        .select(F.inline(F.array(*kinds)))
         .select(
             "stat_kind", F.inline("frequent").alias("stat_key", "estimated_events"), "kind_events"
         )
