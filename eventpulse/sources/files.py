@@ -49,13 +49,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names inside, without the hidden ones that Spark's readers skip too."""
-        names = (status.getPath().getName() for status in self._entries())
+        if not self.exists():
+            return []
+        # Joined in the JVM, since fetching entries one by one takes a round trip for each.
+        entries = self._system.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def entry_count(self) -> int:
-        """How many entries there are, hidden ones included. Far cheaper than fetching names."""
-        return len(self._entries())
-
     def move_to(self, target: "Folder") -> None:
         """Rename this folder, which shows readers all of its files at once."""
         self._system.mkdirs(target._location.getParent())
@@ -95,11 +97,11 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _entries(self):
-        return self._system.listStatus(self._location) if self.exists() else []
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)

@@ -1,12 +1,11 @@
 """Parquet tables that can be upserted and replaced while others read them.
 
 Plain Parquet has no MERGE. So an upsert only adds its rows as a new version, and readers take each
-key's latest row. A stream's cost per batch thus does not grow with its history. A table has one
-writer at a time; of two writes that overlap, the later one fails.
+key's latest row. A table has one writer at a time; of two writes that overlap, the later one fails.
 """
 
 import logging
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
@@ -16,21 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventpulse.functions.clock import DAY, HOUR, hour_of_day, utc_date
-from eventpulse.operators.lineage import cached
+from eventpulse.operators.lineage import materialize, temporary_steps
+from eventpulse.operators.lookup import look_up, matching
 from eventpulse.settings import utc
 from eventpulse.sources.files import Folder
-from eventpulse.sources.versions import Mode, Part, Versions
+from eventpulse.sources.versions import Mode, Part, Snapshot, Versions
 
 log = logging.getLogger(__name__)
 
 PERIODS = {"day": DAY, "hour": HOUR}
-_PERIOD_NUMBERS = {"day": "%Y%m%d", "hour": "%Y%m%d%H"}
+_PERIOD_NUMBERS = {"month": "%Y%m", "day": "%Y%m%d", "hour": "%Y%m%d%H"}
 
 
 class Table:
     """A table at `path`, unique on `keys` (null equals null) and split by `time_column`.
 
-    Every `compact_after` small writes, the periods that they touched are rewritten in one piece.
+    Files are sorted by `order`, by default the time, so that readers can skip most of their pages.
+    Every `compact_after` small writes, what they scattered is merged.
     What a write has replaced stays readable for at least `keep_versions` further writes.
     """
 
@@ -43,16 +44,18 @@ class Table:
         keys: Sequence[str] = (),
         time_column: str | None = None,
         period: str = "day",
+        order: Sequence[Column | str] = (),
         compact_after: int = 30,
         keep_versions: int = 20,
     ):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {list(PERIODS)}, got {period!r}")
+        if period not in _PERIOD_NUMBERS:
+            raise ValueError(f"period must be one of {list(_PERIOD_NUMBERS)}, got {period!r}")
         self.spark = spark
         self.root = Folder(spark, path)
         self.keys = list(keys)
         self.time_column = time_column
         self.period = period
+        self.order = list(order) or [time_column]
         self.compact_after = compact_after
         self._declared_schema = schema
         self._versions = Versions(self.root, period if time_column else None, keep_versions)
@@ -68,7 +71,7 @@ class Table:
         Only the periods in that range are opened. Later writes do not show in the result, and a
         table that was never written has no rows.
         """
-        parts = self._versions.current_parts()
+        parts = self._versions.latest().parts
         if since is not None:
             parts = [part for part in parts if part.period >= self._period_of(since)]
         if until is not None:
@@ -81,15 +84,19 @@ class Table:
         return rows
 
     def is_written(self) -> bool:
-        return self._versions.latest() > 0
+        return self._versions.latest().version > 0
 
-    def last_write(self) -> DataFrame:
-        """The rows that the latest write brought."""
-        return self._scan(self._versions.latest_parts())
+    def last_write(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the latest write, and what their periods held before, if anything."""
+        version, parts, _ = self._versions.latest()
+        brought = [part for part in parts if part.version == version]
+        periods = {part.period for part in brought}
+        earlier = [part for part in parts if part.version < version and part.period in periods]
+        return self._scan(brought), self._resolve(earlier) if earlier else None
 
     def note(self) -> dict:
         """What the latest write, if it was a `replace`, saved along with its rows."""
-        return self._versions.latest_note()
+        return self._versions.latest().note
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs any more, for the cluster's retention job to remove."""
@@ -97,7 +104,7 @@ class Table:
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> int:
         """Make `rows` the whole table. This and the other writes return the number written."""
-        return self._write(rows, Mode.REPLACE, note)
+        return self._write(rows, Mode.REPLACE, note=note)
 
     def replace_periods(self, rows: DataFrame) -> int:
         """Replace the days or hours in which `rows` has a row, and leave the others alone."""
@@ -107,32 +114,36 @@ class Table:
         """Store `rows`, which hold no key twice, in place of any stored rows with their keys."""
         return self._write(rows, Mode.UPSERT)
 
+    def append(self, rows: DataFrame) -> int:
+        """Add `rows`, whose keys are not stored yet."""
+        return self._write(rows, Mode.APPEND)
+
     def insert_missing(self, rows: DataFrame) -> int:
         """Add those of `rows`, which hold no key twice, whose key is not stored yet."""
         if not self.is_written():
-            return self._write(rows, Mode.APPEND)
-        # Unlike plain columns, structs with null fields do join.
-        key = F.struct(*self.keys).alias("_key")
-        with cached(rows):
+            return self.append(rows)
+        with temporary_steps():
+            offered = materialize(rows)
             # Narrowing the table to the offered keys first spares it a shuffle when they are few.
-            known = self.read().select(key).join(rows.select(key), "_key", "semi")
-            missing = rows.select("*", key).join(known, "_key", "anti")
-            return self._write(missing.hint("rebalance"), Mode.APPEND)
+            known = look_up(self.read(), offered, self.keys)
+            return self.append(matching(offered, known, self.keys, "anti"))
 
-    def compact(self) -> int:
-        """Rewrite the periods that lie in several pieces, so that reading them is a plain scan."""
-        scattered = _scattered(self._versions.current_parts())
-        return self.replace_periods(self._resolve(scattered)) if scattered else 0
+    def compact(self, thorough: bool = True) -> int:
+        """Merge each period's pieces; unless `thorough`, large appended ones are left alone."""
+        parts = _scattered(self._versions.latest().parts, thorough)
+        return self._write(self._resolve(parts), Mode.COMPACT, merged=parts) if parts else 0
 
-    def _write(self, rows: DataFrame, mode: Mode, note: dict | None = None) -> int:
-        [written] = write_tables({self.root.path: self}, rows, mode, note=note).values()
+    def _write(self, rows: DataFrame, mode: Mode, **details) -> int:
+        [written] = write_tables({self.root.path: self}, rows, mode, **details).values()
         return written
 
-    def _next_version(self, mode: Mode) -> int:
-        self._versions.check_split()
-        latest = self._versions.latest()
-        is_due = mode in (Mode.APPEND, Mode.UPSERT) and latest % self.compact_after == 0
-        return latest + 2 if latest and is_due and self.compact() else latest + 1
+    def _base(self, mode: Mode, merged: Sequence[Part]) -> Snapshot:
+        """What a write builds on, after the compaction that may be due."""
+        base = self._versions.latest()
+        is_due = mode in (Mode.APPEND, Mode.UPSERT) and base.version % self.compact_after == 0
+        if is_due and base.parts and self.compact(thorough=False):
+            base = self._versions.latest()
+        return base._replace(parts=sorted(set(base.parts) - set(merged)))
 
     def _resolve(self, parts: list[Part]) -> DataFrame:
         """Each key's latest row. Only the periods in which upserts overlap are shuffled."""
@@ -152,7 +163,7 @@ class Table:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
-        rows = reader.parquet(*(part.path for part in parts))
+        rows = reader.parquet(*map(self._versions.path, parts))
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), *folder_columns)
 
     def _period_of(self, moment: datetime) -> int:
@@ -164,8 +175,9 @@ class Table:
         day = utc_date(time)
         if self.period == "day":
             return day
-        day_number = F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
-        return day_number.cast("bigint") * 100 + hour_of_day(time)
+        month = F.year(day).cast("bigint") * 100 + F.month(day)
+        hour = (month * 100 + F.day(day)) * 100 + hour_of_day(time)
+        return month if self.period == "month" else hour
 
 
 def write_tables(
@@ -174,13 +186,14 @@ def write_tables(
     mode: Mode,
     target: Column | None = None,
     note: dict | None = None,
+    merged: Sequence[Part] = (),
 ) -> dict[str, int]:
     """Deal `rows` out to tables that are split alike, in one pass, and count what each received.
 
     `target` gives the name of a row's table if there are several. A table that receives no rows is
-    left alone, unless it is being replaced.
+    left alone, unless it is being replaced. `merged` are the parts whose place the rows take.
     """
-    numbers = {name: table._next_version(mode) for name, table in tables.items()}
+    bases = {name: table._base(mode, merged) for name, table in tables.items()}
     first, *others = tables.values()
     types = {f.name: f.dataType.simpleString() for table in tables.values() for f in table.schema}
     folders = {"_table": F.array_position(F.lit(list(tables)), target)} if others else {}
@@ -196,10 +209,10 @@ def write_tables(
     ]
     if first.time_column and mode != Mode.UPSERT:
         # Gathers each period into few files; adaptive execution splits the busy ones again.
-        rows = rows.hint("rebalance", *folders).observe(received, *tallies)
-        rows = rows.sortWithinPartitions(*folders, first.time_column)
-    else:
-        rows = rows.observe(received, *tallies)
+        rows = rows.hint("rebalance", *folders)
+    rows = rows.observe(received, *tallies)
+    if first.time_column:
+        rows = rows.sortWithinPartitions(*folders, *first.order)
 
     with first.root.staging() as staged:
         staged.write_parquet(rows, list(folders))
@@ -208,7 +221,7 @@ def write_tables(
             if counts[name] or mode == Mode.REPLACE:
                 files = staged / f"_table={position}" if others else staged
                 files.create()
-                table._versions.publish(files, numbers[name], mode, note)
+                table._versions.publish(files, counts[name], mode, bases[name], note or {})
     return {name: counts[name] for name in tables}
 
 
@@ -219,7 +232,17 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _scattered(parts: list[Part]) -> list[Part]:
-    """The parts that share their period with another."""
-    pieces = Counter(part.period for part in parts)
-    return [part for part in parts if pieces[part.period] > 1]
+def _scattered(parts: list[Part], thorough: bool = True) -> list[Part]:
+    """The parts that share their period with another.
+
+    Unless `thorough`, a period without upserts gives only parts that merging would at least double,
+    so a row is rewritten logarithmically often, and never for a few small additions.
+    """
+    by_period = defaultdict(list)
+    for part in sorted(parts, key=lambda part: part.rows):
+        by_period[part.period].append(part)
+    for pieces in by_period.values():
+        if not thorough and all(part.mode != Mode.UPSERT for part in pieces):
+            while 2 * sum(part.rows for part in pieces[-1:]) > sum(part.rows for part in pieces):
+                pieces.pop()
+    return [part for pieces in by_period.values() if len(pieces) > 1 for part in pieces]

@@ -3,7 +3,7 @@
     <table>/version=7/mode=upsert/hour=2025032011/part-....parquet
 
 Overwriting Parquet in place loses data if the job dies halfway. A new folder instead becomes
-visible with one rename, and readers skip what later folders have replaced.
+visible with one rename. It names the folders that are current, so readers look into no others.
 """
 
 import json
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from eventpulse.sources.files import Folder
 
-_NOTE = "_note.json"
+_MANIFEST = "_manifest.json"
 
 
 class Mode(StrEnum):
@@ -22,15 +22,29 @@ class Mode(StrEnum):
     REPLACE_PERIODS = auto()
     APPEND = auto()
     UPSERT = auto()
+    COMPACT = auto()
 
 
 class Part(NamedTuple):
-    """The files that one version holds for one period, which is numbered like 20250320."""
+    """The files that one version, of so many `rows` in all, holds for one period."""
 
     version: int
-    mode: Mode
-    period: int
-    path: str
+    mode: str
+    subfolder: str
+    rows: int
+
+    @property
+    def period(self) -> int:
+        """A number like 20250320."""
+        return int(self.subfolder.partition("=")[2].replace("-", "") or 0)
+
+
+class Snapshot(NamedTuple):
+    """The table as a version left it. Version 0 is the empty table."""
+
+    version: int
+    parts: list[Part]
+    note: dict
 
 
 class Versions:
@@ -45,37 +59,27 @@ class Versions:
         self._split = split
         self._keep = keep
         self._own: set[int] = set()
-        self._listed: dict[int, tuple[Mode, list[Part]]] = {}
-
-    def latest(self) -> int:
-        """The number of the latest version, 0 if there is none."""
-        return max(self._numbers(), default=0)
 
-    def latest_note(self) -> dict:
-        return json.loads(self._folder(self.latest()).read_text(_NOTE) or "{}")
+    def latest(self) -> Snapshot:
+        return self._last_of(self._numbers())
 
-    def latest_parts(self) -> list[Part]:
-        return self._not_replaced(self._numbers()[-1:])
-
-    def current_parts(self) -> list[Part]:
-        return self._not_replaced(self._numbers())
+    def path(self, part: Part) -> str:
+        return (self._folder(part.version) / f"mode={part.mode}" / part.subfolder).path
 
     def unused_folders(self) -> list[str]:
         return [self._folder(number).path for number in sorted(self._unused())]
 
-    def check_split(self) -> None:
-        """Fail if the table is split another way, because a mix of both could not be read."""
-        for number in reversed(self._numbers()):
-            mode, parts = self._list(number)
-            if parts or mode == Mode.REPLACE:
-                return
-
-    def publish(self, files: Folder, number: int, mode: Mode, note: dict | None) -> None:
-        """Turn `files` into version `number`. Fails if another writer has taken that number."""
+    def publish(self, files: Folder, rows: int, mode: Mode, base: Snapshot, note: dict) -> None:
+        """Turn `files` into the version after `base`. Fails if another writer has made that one."""
+        number = base.version + 1
+        subfolders = files.names() if self._split else [""]
+        added = [Part(number, mode, subfolder, rows) for subfolder in subfolders]
+        replaced = {part.period for part in added if mode == Mode.REPLACE_PERIODS}
+        kept = [part for part in base.parts if mode != Mode.REPLACE and part.period not in replaced]
+        manifest = {"split": self._split, "parts": kept + added, "note": note}
         with self._root.staging() as version:
             files.move_to(version / f"mode={mode}")
-            if note is not None:
-                version.write_text(_NOTE, json.dumps(note))
+            version.write_text(_MANIFEST, json.dumps(manifest))
             version.move_to(self._folder(number))
         self._own.add(number)
         if len(self._own) > self._keep:
@@ -87,51 +91,22 @@ class Versions:
         names = self._root.names()
         if strays := [name for name in names if not name.startswith("version=")]:
             raise ValueError(f"{self._root.path} is no table of this library: it holds {strays[0]}")
-        numbers = sorted(int(name.removeprefix("version=")) for name in names)
-        self._listed = {n: self._listed[n] for n in numbers if n in self._listed}
-        return numbers
-
-    def _not_replaced(self, numbers: list[int]) -> list[Part]:
-        """The parts of these versions that no later one of them has replaced."""
-        current: list[Part] = []
-        replaced: set[int] = set()
-        for number in reversed(numbers):
-            mode, parts = self._list(number)
-            current += [part for part in parts if part.period not in replaced]
-            if mode == Mode.REPLACE:
-                break
-            if mode == Mode.REPLACE_PERIODS:
-                replaced.update(part.period for part in parts)
-        return current
+        return sorted(int(name.removeprefix("version=")) for name in names)
+
+    def _last_of(self, numbers: list[int]) -> Snapshot:
+        if not numbers:
+            return Snapshot(0, [], {})
+        if (text := self._folder(numbers[-1]).read_text(_MANIFEST)) is None:
+            raise ValueError(f"{self._root.path} is no table of this library: it has no manifest")
+        manifest = json.loads(text)
+        if manifest["parts"] and manifest["split"] != self._split:
+            raise ValueError(f"{self._root.path} is not split by {self._split}")
+        return Snapshot(numbers[-1], [Part(*part) for part in manifest["parts"]], manifest["note"])
 
     def _unused(self) -> set[int]:
         numbers = self._numbers()
         settled = numbers[: max(len(numbers) - self._keep, 0)]
-        in_use = {part.version for part in self._not_replaced(settled)}
-        # A replacement without rows still has to hide the versions before it.
-        replacements = [number for number in settled if self._list(number)[0] == Mode.REPLACE]
-        return set(settled) - in_use - set(replacements[-1:])
-
-    def _list(self, number: int) -> tuple[Mode, list[Part]]:
-        """A version never changes, so it is listed once. One removed meanwhile adds nothing."""
-        if number not in self._listed:
-            if not (names := self._folder(number).names()):
-                return Mode.APPEND, []
-            mode = Mode(names[0].removeprefix("mode="))
-            paths = self._period_paths(self._folder(number) / names[0])
-            self._listed[number] = mode, [Part(number, mode, *item) for item in paths.items()]
-        return self._listed[number]
-
-    def _period_paths(self, folder: Folder) -> dict[int, str]:
-        if self._split is None:
-            return {0: folder.path}
-        paths = {}
-        for name in folder.names():
-            split, _, label = name.partition("=")
-            if split != self._split:
-                raise ValueError(f"{self._root.path} is not split by {self._split}: found {name}")
-            paths[int(label.replace("-", ""))] = (folder / name).path
-        return paths
+        return set(settled[:-1]) - {part.version for part in self._last_of(settled).parts}
 
     def _folder(self, number: int) -> Folder:
         return self._root / f"version={number}"

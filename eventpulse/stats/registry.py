@@ -1,18 +1,33 @@
 """The first-seen registry: when each repo name was met for the first time. It is insert-only."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.operators.lineage import materialize
+from eventpulse.operators.lookup import look_up, matching
+from eventpulse.settings import utc
 from eventpulse.sources import schemas
 from eventpulse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_NAME = ["repo_name"]
+
 
 def registry_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, schemas.REGISTRY, keys=["repo_name"])
+    """The registry, split by the month of first sight and sorted by name, to be read both ways."""
+    layout = {"time_column": "first_seen_at", "period": "month", "order": _NAME}
+    return Table(spark, path, schemas.REGISTRY, keys=_NAME, **layout)
+
+
+def first_seen(registry: Table, names: DataFrame) -> DataFrame:
+    """Each different `repo_name` of `names` with its first sight, null if it is not registered."""
+    wanted = materialize(names.select(*_NAME).distinct())
+    found = look_up(registry.read(), wanted, _NAME)
+    return earliest(found.unionByName(wanted, allowMissingColumns=True))
 
 
 def sightings(events: DataFrame) -> DataFrame:
@@ -41,6 +56,19 @@ def extended_registry(registry: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def newcomers(registry: DataFrame, entries: DataFrame, since: datetime) -> DataFrame:
+    """The rows of the `extended_registry` that were first seen from `since` on.
+
+    Only names with an entry that recent can qualify. They come from a filter that reaches the
+    reader, and the older rows are narrowed to them before anything is aggregated.
+    """
+    is_recent = F.col("first_seen_at") >= utc(since)
+    recent = registry.unionByName(entries).where(is_recent)
+    candidates = materialize(recent.select(*_NAME).distinct())
+    narrowed = (matching(rows, candidates, _NAME) for rows in (registry, entries))
+    return extended_registry(*narrowed).where(is_recent)
+
+
 def register_repos(registry: Table, events: DataFrame) -> int:
     """Add the repos of `events` that the written registry lacks, and return their number."""
     added = registry.insert_missing(earliest(sightings(events)))

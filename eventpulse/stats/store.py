@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.functions.clock import HOUR, period_index
+from eventpulse.operators.lookup import look_up
 from eventpulse.session import concurrently
 from eventpulse.sources import schemas
 from eventpulse.sources.table import Table, write_tables
@@ -20,12 +22,17 @@ _ALL_TABLES = (*KINDS, _UNRECOGNIZED)
 
 
 class StatsStore:
-    """The tables under `path`, split by hour for live use or by day for long histories."""
+    """The tables under `path`, split by hour for live use or by day for long histories.
+
+    Within an hour, files are sorted by key, so that both a range of time and a name are cheap to
+    read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "hour"):
         self.spark = spark
         self.period = period
         self.registry = registry_table(spark, f"{path}/repo_registry")
+        order = [period_index("window_start", HOUR), "stat_key"]
         self.tables = {
             kind: Table(
                 spark,
@@ -34,6 +41,7 @@ class StatsStore:
                 keys=STAT_KEY,
                 time_column="window_start",
                 period=period,
+                order=order,
             )
             for kind in _ALL_TABLES
         }
@@ -48,6 +56,12 @@ class StatsStore:
         """All stats tables together, as `schemas.STATS`."""
         return reduce(DataFrame.union, (table.read(since, until) for table in self.tables.values()))
 
+    def history(self, kind: str, names: Sequence[str | None]) -> DataFrame:
+        """All stored rows of some event types, repos or logins, as `schemas.STATS`."""
+        listed = F.array(*map(F.lit, names)).cast("array<string>")
+        wanted = self.spark.range(1, numPartitions=1).select(F.explode(listed).alias("stat_key"))
+        return look_up(self.tables[kind].read(), wanted, ["stat_key"])
+
     def write(
         self, stats: DataFrame, mode: Mode, kinds: Sequence[str] = _ALL_TABLES
     ) -> dict[str, int]:

@@ -9,16 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "activity_events",
-    "queue_messages",
-    "api_polls",
-    "stat_writes",
-    "repo_registry",
-    "actor_labels",
-    "event_categories",
-)
-
 
 def each_query(sql_by_query: dict[Callable, str]) -> pytest.MarkDecorator:
     """Runs a test once for each `query` and its `sql`."""
@@ -29,10 +19,10 @@ def each_query(sql_by_query: dict[Callable, str]) -> pytest.MarkDecorator:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventpulse.operators.lookup import look_up
 from eventpulse.sources.dataset import Dataset
 from eventpulse.sources.files import Folder
 from eventpulse.sources.queue import FolderQueue
@@ -94,6 +95,38 @@ def test_compaction_keeps_the_rows_and_removes_only_what_this_run_wrote(open_tab
     assert "version=2" not in table.root.names()
 
 
+def test_small_inserts_are_merged_with_each_other_but_never_with_the_large_files(open_table, frame):
+    table = open_table(compact_after=3)
+    table.insert_missing(frame(*((MONDAY, f"old {n}", 0) for n in range(20))))
+    large_files = set(table.read().inputFiles())
+    for number in range(6):
+        assert table.insert_missing(frame((MONDAY, f"new {number}", 0), (MONDAY, "old 0", 1))) == 1
+    files = set(table.read().inputFiles())
+    assert large_files < files and len(files - large_files) < 4
+    assert plain_rows(table.read().agg(F.count("*"), F.sum("amount"))) == [(26, 0)]
+
+
+def test_a_read_lists_no_versions_folder_however_many_there_are(open_table, frame, monkeypatch):
+    for hour in ("09:00", "10:00", "11:00"):
+        open_table(period="hour").upsert(frame((at(hour), "a", 1)))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    table = open_table(period="hour")
+    [file] = table.read(since=at("11:30")).inputFiles()
+    assert "hour=2025032011" in file
+    assert listed == [table.root.path]
+
+
+def test_looking_up_names_reads_only_their_pages(spark, open_table, frame):
+    table = open_table(order=["name"])
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(200_000)).cast("array<string>"))
+    table.replace(frame((MONDAY, "", 0)).withColumn("name", numbers))
+    found = look_up(table.read(), frame((MONDAY, "100", 0), (MONDAY, "999", 0)), ["name"])
+    assert sorted(row["name"] for row in found.collect()) == ["100", "999"]
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.executeColumnar().count() * 4_096 < 50_000
+
+
 def test_of_two_overlapping_writes_the_later_one_fails(open_table, frame, monkeypatch):
     def overtaken(*arguments):
         monkeypatch.undo()
