@@ -1,7 +1,11 @@
 """Strict JSON parsing that yields null for bad input instead of failing the job."""
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -9,16 +13,18 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def parse_json(text: Column, schema: str) -> Column:
     """`text` as a value of type `schema`, or null unless it is exactly one such JSON value."""
-    return F.transform(F.array(_envelope(text, schema)), _content)[0]
+    return F.transform(F.array(_envelope(text, schema)), lambda parsed: _content(parsed, schema))[0]
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add `parse_json` as column `name`, parsed once per row and within whole-stage codegen."""
     parsed = rows.withColumn(name, computed_once(_envelope(text, schema)))
-    return parsed.withColumn(name, _content(F.col(name)))
+    return parsed.withColumn(name, _content(F.col(name), schema))
 
 
 def computed_once(value: Column) -> Column:
@@ -33,15 +39,35 @@ def computed_once(value: Column) -> Column:
 def _envelope(text: Column, schema: str) -> Column:
     """`from_json` stops after the first value and ignores what follows. Placing the text in an
     envelope makes it read to the end, so trailing garbage is noticed in the same single parse.
+
+    The text shares an array with a seal that it cannot guess, and that is also the array's name. A
+    text that closes the array and opens another thus loses the seal.
     """
+    seal, _ = _sealed(DataType.fromDDL(schema))
     return F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{schema}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(seal)}]}}")),
+        f"{_SEAL} array<{schema}>, corrupt string",
         _STRICT,
     )
 
 
-def _content(envelope: Column) -> Column:
-    items = envelope["items"]
-    is_intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(items) == 1)
+def _content(envelope: Column, schema: str) -> Column:
+    items = envelope[_SEAL]
+    seal = F.get(items, 1)
+    for step in _sealed(DataType.fromDDL(schema))[1]:
+        seal = F.get(seal, step) if step == 0 else seal[step]
+    is_intact = envelope["corrupt"].isNull() & (seal.try_cast("string") == _SEAL)
     return F.when(is_intact, F.get(items, 0))
+
+
+def _sealed(kind: DataType) -> tuple[object, list[str | int]]:
+    """A JSON value of type `kind` with the seal in its first field, a string, and its path."""
+    if isinstance(kind, ArrayType):
+        value, path = _sealed(kind.elementType)
+        return [value], [0, *path]
+    if isinstance(kind, StructType | MapType):
+        is_map = isinstance(kind, MapType)
+        name, inner = ("seal", kind.valueType) if is_map else (kind[0].name, kind[0].dataType)
+        value, path = _sealed(inner)
+        return {name: value}, [name, *path]
+    return _SEAL, []

@@ -78,6 +78,17 @@ def test_json_must_be_exactly_one_value_of_the_declared_shape(spark):
     assert values == {good: {"name": "a"}, **dict.fromkeys(bad)}
 
 
+@pytest.mark.parametrize(
+    ("schema", "good"),
+    [("struct<name: string>", "{}"), ("array<variant>", "[]"), ("map<string, string>", "{}")],
+)
+def test_no_suffix_passes_for_the_end_of_a_json_value(spark, schema, good):
+    # The crafted texts are made up for the test.
+    bad = [f'{good}],"x":[', f'{good}],"x":[1', f'{good},{good}],"x":[1', f"{good},null]}}"]
+    accepted = applied(spark, lambda text: parse_json(text, schema).isNotNull(), [good, *bad])
+    assert accepted == {good: True, **dict.fromkeys(bad, False)}
+
+
 def test_the_owner_is_the_text_before_the_first_slash(spark):
     expected = {"a/b": "a", "a/b/c": "a", "a/": "a", "/b": None, "ab": None, "": None}
     assert applied(spark, repo_owner, expected) == expected
