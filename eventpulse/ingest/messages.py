@@ -58,6 +58,6 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
+def timed_events(messages: DataFrame, *kept: str) -> DataFrame:
     """The messages that count as events: those with a valid time, whatever else they lack."""
-    return decode(messages).where(F.col("event_time").isNotNull()).select(*DECODED_COLUMNS)
+    return decode(messages).where(F.col("event_time").isNotNull()).select(*DECODED_COLUMNS, *kept)

@@ -1,65 +1,155 @@
-"""The batch ingest job: publish what is new in the landed polls."""
+"""The ingest job: publish what is new in the landed polls, going on from where each poller was."""
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.ingest.marks import POLLER, entries_to_publish, with_marks
+from eventpulse.ingest.marks import POLLER, entries_to_publish, highest_id, mark_table
 from eventpulse.ingest.messages import message_columns
 from eventpulse.ingest.pages import oldest_first, parse_pages
-from eventpulse.operators.lineage import temporary_steps
-from eventpulse.operators.running import SUM, with_preceding
-from eventpulse.operators.skew import HotKeys
+from eventpulse.operators.lineage import materialize, temporary_steps
+from eventpulse.operators.running import MAX, SUM, with_preceding
+from eventpulse.operators.skew import HotKeys, salted_join
 from eventpulse.sources.queue import Queue
+from eventpulse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# How far each poller's polls have been published, and how many polls and messages that were.
+_POSITIONS = "poller_id bigint, last_poll_seq bigint, mark bigint, polls bigint, published bigint"
+
+# Each poller's polls above `after` up to `until`, which a run has set out to publish.
+_CLAIM = "poller_id bigint, after bigint, until bigint, polls bigint"
+
+_MARKS = (
+    "poll_seq bigint, poller_id bigint, entry_count bigint, new_count bigint, mark_before bigint,"
+    " mark_after bigint"
+)
+
 
 class PollBatch(NamedTuple):
-    """A name by which a queue knows the same polls again, and the busy pollers among them."""
+    """A name by which the same polls are known again, and the busy pollers among them."""
 
     name: str
     busy: HotKeys
 
     @classmethod
     def of(cls, polls: DataFrame) -> "PollBatch":
-        spark = polls.sparkSession
-        first, last, count, census = polls.agg(
-            F.min("poll_seq"), F.max("poll_seq"), F.count("*"), HotKeys.census(spark, POLLER)
-        ).first()
-        return cls(f"polls-{first}-to-{last}-count-{count}", HotKeys.from_census(spark, census))
+        first, last, count = polls.agg(F.min("poll_seq"), F.max("poll_seq"), F.count("*")).first()
+        return cls(f"polls-{first}-to-{last}-count-{count}", HotKeys.find(polls, POLLER, count))
+
+
+def position_table(spark: SparkSession, progress_dir: str) -> Table:
+    return Table(spark, f"{progress_dir}/positions", _POSITIONS)
+
+
+def publish_new_events(polls: DataFrame, queue: Queue, progress_dir: str) -> int:
+    """Send the new events of the polls that no earlier run has seen, and count them.
+
+    `polls` may hold the earlier runs' polls too; their pages are not parsed again. A run writes
+    down which polls it takes before it sends any. If it dies, the next one first repeats just that
+    batch, which a folder queue knows by its name, however many polls have landed since.
+    """
+    positions = position_table(polls.sparkSession, progress_dir)
+    claim = Table(polls.sparkSession, f"{progress_dir}/claim", _CLAIM)
+
+    def publish_claimed() -> int:
+        batch, claimed = _claimed_polls(polls, claim.read())
+        return publish_pages(parse_pages(claimed), batch, queue, positions) if batch else 0
+
+    published = publish_claimed() if claim.is_written() else 0
+    claim.replace(_claim(polls, positions.read()))
+    published += publish_claimed()
+    log.info("published %d events", published)
+    return published
 
 
-def numbered_messages(polls: DataFrame, busy: HotKeys) -> DataFrame:
-    """A message per new entry. `publish_no` counts each poller's messages, oldest first.
+def publish_pages(pages: DataFrame, batch: PollBatch, queue: Queue, positions: Table) -> int:
+    """Send the entries above the saved marks, then save the new positions, and count the messages.
 
-    The numbers are worked out per poll and only then spread over its entries, so the running
-    count shuffles polls and not events.
+    `publish_no` counts each poller's messages over all runs, and they are sent in that order. The
+    numbers are worked out per poll and only then spread over its entries, so it is polls that are
+    shuffled and not events.
     """
-    fresh = with_marks(parse_pages(polls), busy).select(
-        "poller_id", "poll_seq", entries_to_publish().alias("entries")
+    if positions.note().get("batch") == batch.name:
+        return 0
+    in_order = {"keys": POLLER, "order": ["poll_seq"], "hot": batch.busy}
+    with temporary_steps():
+        # A saved position enters as a row that sorts before its poller's polls.
+        rows = pages.withColumn("mark", highest_id())
+        rows = rows.unionByName(positions.read(), allowMissingColumns=True)
+        fresh = (
+            with_preceding(rows, "mark_before", MAX, "mark", **in_order)
+            .withColumn("entries", entries_to_publish())
+            .withColumn("published", F.coalesce("published", F.array_size("entries"), F.lit(0)))
+        )
+        counted = materialize(with_preceding(fresh, "earlier", SUM, "published", **in_order))
+        published = queue.publish(_numbered_messages(counted), batch.name)
+        reached = counted.groupBy("poller_id").agg(
+            F.max(F.coalesce("poll_seq", "last_poll_seq")).alias("last_poll_seq"),
+            F.max("mark").alias("mark"),
+            F.sum(F.coalesce("polls", F.lit(1))).alias("polls"),
+            F.sum("published").alias("published"),
+        )
+        positions.replace(reached, note={"batch": batch.name})
+    return published
+
+
+def write_marks(polls: DataFrame, path: str) -> DataFrame:
+    """Extend the `mark_table` at `path` by the polls after those it has, and return all of it."""
+    table = Table(polls.sparkSession, path, _MARKS)
+    with temporary_steps():
+        if not table.is_written():
+            table.append(mark_table(polls))
+            return table.read()
+        latest = [F.max("poll_seq").alias("last_poll_seq"), F.max("mark_after").alias("mark")]
+        reached = materialize(table.read().groupBy("poller_id").agg(*latest))
+        batch, later = _claimed_polls(polls, materialize(_claim(polls, reached)))
+        if batch:
+            table.append(mark_table(later, reached.drop("last_poll_seq")))
+    return table.read()
+
+
+def _claim(polls: DataFrame, positions: DataFrame) -> DataFrame:
+    """The pollers that have polls beyond their `last_poll_seq`, found without reading any page."""
+    landed = polls.groupBy("poller_id").agg(
+        F.max("poll_seq").alias("until"), F.count("*").alias("polls")
     )
-    counted = with_preceding(
-        fresh, "earlier", SUM, F.array_size("entries"), keys=POLLER, order=["poll_seq"], hot=busy
+    seen = positions.select("poller_id", F.col("last_poll_seq").alias("after"))
+    return landed.join(seen, "poller_id", "left").where("after IS NULL OR after < until")
+
+
+def _claimed_polls(polls: DataFrame, claim: DataFrame) -> tuple[PollBatch | None, DataFrame]:
+    """The polls of a claim as a batch, which is None if the claim is empty."""
+    checksum, last, most, all_seen, earliest = claim.agg(
+        F.bit_xor(F.xxhash64("poller_id", "after", "until")),
+        F.max("until"),
+        F.max("polls"),
+        F.every(F.isnotnull("after")),
+        F.min("after"),
+    ).first()
+    if last is None:
+        return None, polls.limit(0)
+    busy = HotKeys.from_counts(claim, POLLER, "polls", largest=most)
+    # Unlike the join, this filter reaches the reader, which skips the files of earlier runs.
+    recent = polls.where(F.col("poll_seq") > earliest) if all_seen else polls
+    claimed = salted_join(recent, claim, POLLER, busy).where(
+        "(after IS NULL OR poll_seq > after) AND poll_seq <= until"
     )
-    return oldest_first(counted, "entries", "poller_id", "poll_seq", "earlier").select(
+    name = f"polls-to-{last}-{checksum % 2**64:016x}"
+    return PollBatch(name, busy), claimed.select(*polls.columns)
+
+
+def _numbered_messages(counted: DataFrame) -> DataFrame:
+    """A range sort puts each poller's polls in order, yet splits a busy one's among tasks."""
+    in_order = counted.where(F.array_size("entries") > 0).orderBy("poller_id", "poll_seq")
+    return oldest_first(in_order, "entries", "poller_id", "poll_seq", "earlier").select(
         "poller_id",
         (F.coalesce("earlier", F.lit(0)) + F.col("replay_no")).alias("publish_no"),
         "poll_seq",
+        "page_pos",
         "event_id",
         *message_columns(),
     )
-
-
-def publish_new_events(polls: DataFrame, queue: Queue) -> int:
-    """Send the new events of `polls` to the queue, and return how many were sent.
-
-    A folder queue that already has the messages of these very polls is sent none.
-    """
-    batch = PollBatch.of(polls)
-    with temporary_steps():
-        published = queue.publish(numbered_messages(polls, batch.busy), batch.name)
-    log.info("published %d events", published)
-    return published

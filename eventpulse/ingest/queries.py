@@ -1,25 +1,65 @@
 """The ingest jobs, run on a recorded data set."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.ingest import archive, marks, messages, pages, publish, quarantine
-from eventpulse.operators.lineage import new_work_folder, temporary_steps
+from eventpulse.ingest import archive, messages, pages, publish, quarantine
+from eventpulse.operators.lineage import materialize, new_work_folder, temporary_steps
+from eventpulse.operators.skew import join_groups
+from eventpulse.settings import utc
 from eventpulse.sources.dataset import Dataset
 from eventpulse.sources.queue import FolderQueue
-from eventpulse.sources.table import save
+
+# When the scheduled runs start. None is a time after the recording has ended.
+INGEST_SCHEDULE = (utc("2025-03-20 11:00"), utc("2025-03-20 11:56"), None, None)
 
 
 def ingest_polls_to_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish what is new in each poll, oldest first and keyed by event type."""
+    """Publish what is new in each poll, oldest first and keyed by event type.
+
+    Another run with the same `output_dir` goes on after the polls that this one has seen.
+    """
     queue = FolderQueue(spark, output_dir or new_work_folder(spark, "queue"))
-    publish.publish_new_events(Dataset(spark, data_dir).polls, queue)
+    publish.publish_new_events(Dataset(spark, data_dir).polls, queue, f"{queue.path}/_progress")
     trace = "poller_id bigint, publish_no bigint, poll_seq bigint, event_id string"
     return _published_text(queue, trace)
 
 
+def scheduled_ingest_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Sequence[datetime | None] = INGEST_SCHEDULE,
+) -> DataFrame:
+    """Run batch ingest on a schedule, and log how far each run brought each poller."""
+    output_dir = output_dir or new_work_folder(spark, "scheduled")
+    queue, progress_dir = FolderQueue(spark, f"{output_dir}/queue"), f"{output_dir}/progress"
+    polls, after_runs = Dataset(spark, data_dir).polls, []
+    for run_no, start in enumerate(schedule, start=1):
+        with temporary_steps():
+            landed = polls if start is None else _landed_before(polls, start)
+            publish.publish_new_events(landed, queue, progress_dir)
+        facts = {"run_no": F.lit(run_no), "queue_size": F.lit(queue.read().count()).cast("bigint")}
+        after_runs.append(publish.position_table(spark, progress_dir).read().withColumns(facts))
+
+    by_run = Window.partitionBy("poller_id").orderBy("run_no")
+    return reduce(DataFrame.union, after_runs).select(
+        "run_no",
+        "poller_id",
+        (F.col("polls") - F.lag("polls", default=0).over(by_run)).alias("new_polls"),
+        (F.col("published") - F.lag("published", default=0).over(by_run)).alias("published"),
+        "last_poll_seq",
+        "mark",
+        "queue_size",
+    )
+
+
 def normalize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every page into plain event rows, numbered in replay order."""
     return pages.flatten_pages(Dataset(spark, data_dir).polls)
@@ -30,8 +70,7 @@ def poll_high_water_marks(
 ) -> DataFrame:
     """Write each poll's high-water marks, from which incremental extraction goes on."""
     output_dir = output_dir or new_work_folder(spark, "marks")
-    with temporary_steps():
-        return save(marks.mark_table(Dataset(spark, data_dir).polls), output_dir)
+    return publish.write_marks(Dataset(spark, data_dir).polls, output_dir)
 
 
 def encode_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,6 +106,16 @@ def archive_queue_events(
     return table.read()
 
 
+def _landed_before(polls: DataFrame, moment: datetime) -> DataFrame:
+    """Each poller's polls up to the last that it made before `moment`, as they land in order."""
+    made_in_time = F.when(F.col("polled_at") < utc(moment), F.col("poll_seq"))
+    pollers = polls.groupBy("poller_id").agg(
+        F.count("*").alias("members"), F.max(made_in_time).alias("last_landed")
+    )
+    landed = join_groups(polls, materialize(pollers), ["poller_id"])
+    return landed.where("poll_seq <= last_landed").select(*polls.columns)
+
+
 def _published_text(queue: FolderQueue, trace_columns: str) -> DataFrame:
     published = queue.read(f"{trace_columns}, msg_key binary, msg_value binary")
     return published.withColumns(

@@ -129,3 +129,20 @@ SELECT event_id, event_type, actor_login, repo_name, event_time, enqueued_at, 'q
 FROM decoded ANTI JOIN events_utc USING (event_id) WHERE event_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, partition_no, msg_offset)
 """
+
+INGEST_PROGRESS_BY_RUN = f"""
+WITH {PAGE_VIEWS},
+first_runs AS (
+    SELECT poller_id, poll_seq,
+        min(CASE WHEN polled_at < '2025-03-20 11:00' THEN 1
+                WHEN polled_at < '2025-03-20 11:56' THEN 2 ELSE 3 END)
+            OVER (PARTITION BY poller_id ORDER BY poll_seq DESC) AS first_run,
+        (SELECT count(*) FROM published WHERE poll_seq = polled.poll_seq) AS messages
+    FROM polled)
+SELECT run_no, poller_id, count(*) FILTER (first_run = run_no) AS new_polls,
+    sum(if(first_run = run_no, messages, 0))::BIGINT AS published,
+    max(poll_seq) AS last_poll_seq, max(mark_after) AS mark,
+    (sum(sum(messages)) OVER (PARTITION BY run_no))::BIGINT AS queue_size
+FROM (SELECT *, unnest([1, 2, 3, 4]) AS run_no FROM first_runs)
+JOIN marks USING (poller_id, poll_seq) WHERE first_run <= run_no GROUP BY run_no, poller_id
+"""

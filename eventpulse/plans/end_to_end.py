@@ -19,10 +19,10 @@ from eventpulse.streaming.runner import all_or_none, await_all
 def trending_from_polls(
     polls: DataFrame, output_dir: str, lookback: Lookback, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Run ingest, the repo stats stream and the trending report in turn."""
+    """Run ingest, the repo stats stream and the trending report in turn, each from where it was."""
     queue = FolderQueue(polls.sparkSession, f"{output_dir}/queue")
     store = StatsStore(polls.sparkSession, f"{output_dir}/store")
-    publish_new_events(polls, queue)
+    publish_new_events(polls, queue, f"{output_dir}/progress")
     await_all(start_stats(queue, store, f"{output_dir}/progress", BACKLOG, kinds=[REPO]))
     return trending(store.read(REPO, since=lookback.start), lookback, limit)
 

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
@@ -18,6 +19,8 @@ from eventpulse.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_HEADER = "struct<key: string, value: binary>"
+
 
 class Queue(Protocol):
     def publish(self, messages: DataFrame, batch_name: str | None = None) -> int:
@@ -61,7 +64,8 @@ class FolderQueue:
         """Add the messages as one subfolder, which counts as a partition of its own.
 
         A batch appears whole or not at all, and one whose name is already there is not sent
-        again. Further columns are kept in the files, to trace where a message came from.
+        again. Offsets follow the order of the rows. Further columns are kept in the files, to trace
+        where a message came from.
         """
         root = Folder(self.spark, self.path)
         batch_name = batch_name or f"batch-{uuid4().hex}"
@@ -70,7 +74,7 @@ class FolderQueue:
         stamped = messages.withColumns(
             {
                 "msg_offset": F.monotonically_increasing_id(),
-                "partition_no": F.lit(root.entry_count()),
+                "partition_no": F.lit(self._new_partition()),
                 "enqueued_at": F.lit(wall_clock()),
                 "msg_key": F.col("msg_key").cast("binary"),
                 "msg_value": F.col("msg_value").cast("binary"),
@@ -100,6 +104,13 @@ class FolderQueue:
             progress.write_text("joined_at", wall_clock().isoformat())
         return replace(self, since=utc(progress.read_text("joined_at")))
 
+    def _new_partition(self) -> int:
+        """Take the next number, which a binary search finds without listing the queue."""
+        taken = Folder(self.spark, self.path) / "_partitions"
+        number = bisect_left(range(2**31), True, key=lambda n: not (taken / str(n)).exists())
+        taken.write_text(str(number), "")
+        return number
+
     def _in_range(self, messages: DataFrame) -> DataFrame:
         if self.since is not None:
             messages = messages.where(F.col("enqueued_at") >= utc(self.since))
@@ -112,7 +123,8 @@ class FolderQueue:
 class KafkaQueue:
     """A Kafka topic. Needs Spark's `spark-sql-kafka-0-10` package on the class path.
 
-    Kafka's sink delivers at least once: a retried task may send a message again.
+    Kafka's sink delivers at least once, and tasks send side by side. Further columns, such as a
+    poller's sequence number, therefore go along as headers, by which readers can restore the order.
     """
 
     spark: SparkSession
@@ -159,9 +171,14 @@ class KafkaQueue:
 
     @staticmethod
     def _to_records(messages: DataFrame) -> DataFrame:
+        headers = (
+            F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
+            for name in messages.drop("msg_key", "msg_value").columns
+        )
         return messages.select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),
+            F.array(*(h.cast(_HEADER) for h in headers)).cast(f"array<{_HEADER}>").alias("headers"),
         )
 
     @staticmethod

@@ -1,17 +1,13 @@
 """Continuous ingest: publishing new events as polls land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.ingest.marks import entries_to_publish, highest_id, with_marks
-from eventpulse.ingest.messages import message_columns
-from eventpulse.ingest.pages import oldest_first, parse_pages
-from eventpulse.ingest.publish import PollBatch
+from eventpulse.ingest.pages import parse_pages
+from eventpulse.ingest.publish import PollBatch, position_table, publish_pages
 from eventpulse.operators.lineage import cached
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.queue import Queue
-from eventpulse.sources.table import Table
 from eventpulse.streaming.runner import BatchReport, Reporter, log_report, start_updates
 
 
@@ -25,23 +21,15 @@ def start_ingest(
 ) -> StreamingQuery:
     """Publish the new entries of a stream of polls, which arrive in order for each poller.
 
-    Between batches only one mark per poller is kept, in a table beside the checkpoint. A batch is
+    Between batches only one row per poller is kept, in a table beside the checkpoint. A batch is
     published first and its marks are saved second. If it runs again in between, a folder queue
-    knows it by its polls; afterwards, none of its entries is above the marks any more.
+    knows it by its polls; afterwards, the table does.
     """
-    marks = Table(polls.sparkSession, f"{progress_dir}/marks", "poller_id bigint, mark bigint")
+    positions = position_table(polls.sparkSession, progress_dir)
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
-        saved = marks.read()
         with cached(pages):
-            batch = PollBatch.of(pages)
-            marked = with_marks(pages, batch.busy, saved)
-            events = oldest_first(marked, entries_to_publish(), "poller_id", "poll_seq")
-            messages = events.select("poller_id", "poll_seq", "page_pos", *message_columns())
-            published = queue.publish(messages, batch.name)
-
-            reached = pages.select("poller_id", highest_id().alias("mark")).union(saved)
-            marks.replace(reached.groupBy("poller_id").agg(F.max("mark").alias("mark")))
-        report(BatchReport("queue", batch_id, published))
+            published = publish_pages(pages, PollBatch.of(pages), queue, positions)
+        report(BatchReport("queue", batch_id, offered=published, inserted=published))
 
     return start_updates(parse_pages(polls), write_batch, progress_dir, settings)

@@ -1,13 +1,19 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventpulse.ingest import queries, sql
 from eventpulse.ingest.archive import archive_table, merge_into_archive
-from eventpulse.ingest.marks import busy_pollers, mark_table
+from eventpulse.ingest.marks import mark_table
 from eventpulse.ingest.messages import decode
-from eventpulse.ingest.publish import numbered_messages, publish_new_events
+from eventpulse.ingest.publish import publish_new_events
 from eventpulse.ingest.quarantine import screen_messages
+from eventpulse.session import configured
+from eventpulse.settings import BACKLOG
 from eventpulse.sources.queue import FolderQueue
+from eventpulse.streaming.ingest import start_ingest
+from eventpulse.streaming.runner import await_all
 from tests.duck import assert_matches_sql, each_query, plain_rows
 from tests.rows import at, entry, event, message, poll, poll_of, raw_message
 
@@ -15,6 +21,7 @@ from tests.rows import at, entry, event, message, poll, poll_of, raw_message
 @each_query(
     {
         queries.ingest_polls_to_queue: sql.PUBLISHED_MESSAGES,
+        queries.scheduled_ingest_runs: sql.INGEST_PROGRESS_BY_RUN,
         queries.normalize_pages: sql.NORMALIZED_PAGES,
         queries.poll_high_water_marks: sql.HIGH_WATER_MARKS,
         queries.encode_messages: sql.ENCODED_MESSAGES,
@@ -27,19 +34,21 @@ def test_query_matches_its_sql(spark, data, query, sql):
     assert_matches_sql(query(spark, data.folder), sql, data.folder)
 
 
-def published_ids(polls) -> list[int]:
-    messages = numbered_messages(polls, busy_pollers(polls)).select("publish_no", "event_id")
-    return [int(event_id) for _, event_id in plain_rows(messages)]
+def published_ids(data, output_dir=None) -> list[int]:
+    messages = queries.ingest_polls_to_queue(data.spark, data.folder, output_dir)
+    numbered = plain_rows(messages.select("publish_no", "event_id"))
+    assert [publish_no for publish_no, _ in numbered] == list(range(1, len(numbered) + 1))
+    return [int(event_id) for _, event_id in numbered]
 
 
 def test_ids_above_the_mark_are_published_oldest_first_with_repeats(record):
     polls = [poll_of(9, 8), poll_of(11, 10, 9), poll_of(10, 12, 12)]
-    assert published_ids(record(polls=polls).polls) == [8, 9, 10, 11, 12, 12]
+    assert published_ids(record(polls=polls)) == [8, 9, 10, 11, 12, 12]
 
 
 def test_a_damaged_entry_moves_the_mark_but_a_failed_poll_does_not(record):
     polls = [poll([entry(5, type=None), entry(1)]), poll([entry(9)], status=503), poll_of(6, 4)]
-    assert published_ids(record(polls=polls).polls) == [1, 6]
+    assert published_ids(record(polls=polls)) == [1, 6]
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -51,7 +60,7 @@ def test_an_id_is_published_if_it_exceeds_all_ids_of_earlier_pages(record, pages
         for number in page[::-1]
         if all(number > seen for earlier in pages[:index] for seen in earlier)
     ]
-    assert published_ids(record(polls=[poll_of(*page) for page in pages]).polls) == expected
+    assert published_ids(record(polls=[poll_of(*page) for page in pages])) == expected
 
 
 def test_marks_carry_on_from_an_earlier_run(spark, record):
@@ -72,12 +81,63 @@ def test_a_malformed_entry_does_not_affect_its_neighbors(spark, record):
 
 
 def test_publishing_reports_its_events_and_a_rerun_sends_none(spark, record, tmp_path):
-    queue = FolderQueue(spark, str(tmp_path))
+    queue, progress = FolderQueue(spark, f"{tmp_path}/queue"), f"{tmp_path}/progress"
     polls = record(polls=[poll_of(2, 1), poll_of(3, 2)]).polls
-    assert [publish_new_events(polls, queue) for _ in range(2)] == [3, 0]
+    assert [publish_new_events(polls, queue, progress) for _ in range(2)] == [3, 0]
     assert plain_rows(decode(queue.read()).select("event_id")) == [("1",), ("2",), ("3",)]
 
 
+def test_a_later_run_publishes_and_marks_only_the_polls_that_landed_since(spark, record, tmp_path):
+    polls = [poll_of(2, 1), poll_of(3, 2), poll_of(4, 3)]
+    for data in (record(polls=polls[:2]), record(polls=polls)):
+        published = published_ids(data, f"{tmp_path}/queue")
+        marks = queries.poll_high_water_marks(spark, data.folder, f"{tmp_path}/marks")
+    assert published == [1, 2, 3, 4]
+    assert_matches_sql(marks, sql.HIGH_WATER_MARKS, data.folder)
+
+
+def test_the_pages_of_earlier_runs_are_not_read_again(spark, record, tmp_path):
+    queue, progress = FolderQueue(spark, f"{tmp_path}/queue"), f"{tmp_path}/progress"
+    old, new = poll_of(2, 1), poll_of(3, 2)
+    publish_new_events(record(polls=[old]).polls, queue, progress)
+    is_old = F.col("poll_seq") == old["poll_seq"]
+    body = F.when(is_old, F.raise_error("made-up failure")).otherwise(F.col("body"))
+    polls = record(polls=[old, new]).polls.withColumn("body", body)
+    assert publish_new_events(polls, queue, progress) == 1
+
+
+def test_a_run_that_died_after_sending_doubles_nothing_though_more_polls_landed(
+    record, tmp_path, monkeypatch
+):
+    def send_and_die(*arguments):
+        monkeypatch.undo()
+        FolderQueue.publish(*arguments)
+        raise RuntimeError("made-up failure")
+
+    polls = [poll_of(2, 1), poll_of(3, 2)]
+    monkeypatch.setattr(FolderQueue, "publish", send_and_die)
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        published_ids(record(polls=polls[:1]), str(tmp_path))
+    assert published_ids(record(polls=polls), str(tmp_path)) == [1, 2, 3]
+
+
+@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.parametrize("continuous", [False, True])
+def test_a_busy_pollers_offsets_follow_its_events_though_tasks_share_them(
+    spark, record, tmp_path, continuous
+):
+    queue, progress = FolderQueue(spark, f"{tmp_path}/queue"), f"{tmp_path}/progress"
+    data = record(polls=[poll_of(number + 1, number) for number in range(0, 200, 2)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        if continuous:
+            await_all(start_ingest(data.poll_stream, queue, progress, BACKLOG))
+        else:
+            publish_new_events(data.polls, queue, progress)
+    by_offset = plain_rows(decode(queue.read()).select("msg_offset", "event_id"))
+    assert [int(event_id) for _, event_id in by_offset] == list(range(200))
+    assert len(queue.read().inputFiles()) > 4
+
+
 def test_decoding_gives_back_what_was_encoded(spark, odd, tmp_path):
     queries.encode_messages(spark, odd.folder, str(tmp_path))
     sent = odd.events.drop("received_at").dropna(subset=["event_id", "event_type", "event_time"])

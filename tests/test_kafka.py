@@ -38,7 +38,7 @@ def connector(folder: Path) -> type[DataSource]:
         sent_at = wall_clock()
 
         def write(self, rows):
-            sent = [(row.key, row.value, self.sent_at) for row in rows]
+            sent = [(row.key, row.value, dict(row.headers), self.sent_at) for row in rows]
             (folder / str(time.time_ns())).write_bytes(pickle.dumps(sent))
             return WriterCommitMessage()
 
@@ -65,7 +65,8 @@ def connector(folder: Path) -> type[DataSource]:
             return "made-up-kafka"
 
         def schema(self):
-            return "key binary, value binary, timestamp timestamp, partition int, offset bigint"
+            position = "timestamp timestamp, partition int, offset bigint"
+            return f"key binary, value binary, headers map<string, binary>, {position}"
 
         def writer(self, schema, overwrite):
             assert (self.options["kafka.acks"], self.options["kafka.retries"]) == ("all", "5")
@@ -114,3 +115,6 @@ def test_stats_that_join_at_the_end_count_only_what_is_ingested_later(queue, rec
     await_all(start_ingest(data.poll_stream, queue, f"{tmp_path}/ingest", BACKLOG))
     count()
     assert plain_rows(store.read(REPO).select("repo_name", "event_count")) == [("acme/api", 2)]
+    records = queue.spark.read.format(queue.connector).load(startingOffsets="earliest")
+    numbered = records.selectExpr("headers.event_id", "headers.publish_no").dropna()
+    assert plain_rows(numbered) == [(b"1", b"1"), (b"2", b"2")]

@@ -19,6 +19,13 @@ def test_query_matches_its_sql(spark, data, query, sql):
     assert_matches_sql(query(spark, data.folder), sql, data.folder)
 
 
+def test_a_second_run_counts_only_the_events_that_landed_since(spark, record, tmp_path):
+    polls = [poll_of(2, 1), poll_of(3, 2), poll_of(4, 3)]
+    for landed in (polls[:2], polls):
+        report = queries.polls_to_trending(spark, record(polls=landed).folder, str(tmp_path))
+    assert plain_rows(report.select("recent_events")) == [(4,)]
+
+
 def test_a_live_run_skips_the_backlog_and_registers_by_the_wall_clock(spark, record, tmp_path):
     data = record(messages=[message("11:50", repo="from/backlog")], polls=[poll_of(1)])
     queue, store = FolderQueue(spark, f"{tmp_path}/queue"), StatsStore(spark, f"{tmp_path}/store")
