@@ -49,10 +49,25 @@ def ceil_moment(moment: datetime, length: timedelta) -> datetime:
     return utc(moment) + (EPOCH - utc(moment)) % length
 
 
+def micros_of(rows: DataFrame, aggregate: Column) -> int | None:
+    """A timestamp aggregate of `rows` in microseconds, which unlike a datetime hold any year."""
+    return rows.agg(F.unix_micros(aggregate)).first()[0]
+
+
+def moment_until(micros: int | None) -> datetime | None:
+    """The latest datetime that is not after `micros`: the same, within the years 1 to 9999."""
+    if micros is None or timedelta(microseconds=micros) < utc(datetime.min) - EPOCH:
+        return None
+    return EPOCH + min(timedelta(microseconds=micros), utc(datetime.max) - EPOCH)
+
+
 def moment_of(rows: DataFrame, aggregate: Column) -> datetime | None:
     """A timestamp aggregate of `rows` in UTC. Collected as it is, it would be in local time."""
-    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    return moment_until(micros_of(rows, aggregate))
+
+
+def timestamp_at(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def utc_date(time: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.functions.clock import MINUTE, moment_of, period_index
+from eventpulse.functions.clock import MINUTE, micros_of, moment_until, period_index, timestamp_at
 from eventpulse.functions.names import is_named
 from eventpulse.operators.lineage import cached
 from eventpulse.settings import StreamSettings
@@ -12,7 +12,8 @@ from eventpulse.sources.queue import Queue
 from eventpulse.sources.table import Table
 from eventpulse.stats.windows import window_bounds
 from eventpulse.streaming.counts import count_table
-from eventpulse.streaming.runner import event_stream, start_updates
+from eventpulse.streaming.runner import start_updates
+from eventpulse.streaming.watermark import event_stream, real_times
 
 DEFAULT_THRESHOLD = 20
 
@@ -66,7 +67,7 @@ class RateAlerts:
             .where(F.col("event_count") >= threshold)
             .select(*window_bounds(), "actor_login", "event_count")
         )
-        return start_updates(hot, self.write_batch, self.progress_dir, settings)
+        return start_updates(real_times(hot), self.write_batch, self.progress_dir, settings)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
@@ -74,15 +75,16 @@ class RateAlerts:
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Rebuild, from the stored hot minutes, the episodes that the changed ones can touch."""
         with cached(changed):
-            earliest = moment_of(changed, F.min("window_start"))
+            earliest = micros_of(changed, F.min("window_start"))
             if earliest is None:
                 return
             self.hot_minutes.upsert(changed)
 
             logins = changed.select("actor_login").distinct()
-            in_reach = F.col("episode_end") >= earliest
+            in_reach = F.col("episode_end") >= timestamp_at(earliest)
             before = self.read().where(in_reach).join(logins, "actor_login", "semi")
-            since = min(earliest, moment_of(before, F.min("episode_start")) or earliest)
+            first_start = F.least(F.min("episode_start"), timestamp_at(earliest))
+            since = moment_until(micros_of(before, first_start))
             minutes = self.hot_minutes.read(since).join(logins, "actor_login", "semi")
             current = episodes(minutes).where(in_reach).withColumn("withdrawn", F.lit(False))
             absorbed = before.join(current, _KEY, "anti").withColumn("withdrawn", F.lit(True))

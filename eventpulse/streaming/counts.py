@@ -8,7 +8,7 @@ totals and not increments, so a batch that is run again leaves the tables as the
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +23,10 @@ from eventpulse.streaming.runner import (
     BatchReport,
     Reporter,
     all_or_none,
-    event_stream,
     log_report,
     start_updates,
 )
+from eventpulse.streaming.watermark import event_stream, real_times
 
 
 def start_all_stats(
@@ -66,13 +66,28 @@ def start_stats(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        for kind, rows in store.write(batch, Mode.UPSERT, kinds).items():
-            new_repos = _register_last_write(store, clock()) if kind == REPO and rows else 0
-            report(BatchReport(kind, batch_id, rows, new_repos))
+        for outcome in store_batch(store, batch, batch_id, kinds, clock):
+            report(outcome)
 
-    events = event_stream(queue, settings)
+    events = event_stream(queue, settings, settings.window)
     counts = window_counts(events, kinds, settings.window, estimate_repos=True)
-    return start_updates(counts, write_batch, progress_dir, settings)
+    return start_updates(real_times(counts, settings.window), write_batch, progress_dir, settings)
+
+
+def store_batch(
+    store: StatsStore,
+    batch: DataFrame,
+    batch_id: int,
+    kinds: Sequence[str],
+    clock: Callable[[], datetime] = wall_clock,
+) -> list[BatchReport]:
+    """Upsert stats rows, register their repos, and tell what that did to each kind's table."""
+    reports = []
+    for kind, offered in store.write(batch, Mode.UPSERT, kinds).items():
+        effect = _effect_of_last_write(store.tables[kind], offered)
+        new_repos = _register_last_write(store, clock()) if kind == REPO and offered else 0
+        reports.append(BatchReport(kind, batch_id, offered, *effect, new_repos))
+    return reports
 
 
 def count_table(spark: SparkSession, path: str, key: str, *more_columns: str) -> Table:
@@ -101,9 +116,11 @@ def start_numbered_run(
     A run that starts without saved progress counts from zero and overwrites what it touches. The
     number shows which windows that happened to, so that they can be recounted.
     """
-    events = event_stream(queue, settings).withColumn("last_run", F.lit(run))
-    grouped = events.groupBy(F.window("event_time", settings.window), "event_type", "last_run")
-    return _start_counting(grouped, table, progress_dir, settings, report)
+
+    def keyed(events: DataFrame) -> DataFrame:
+        return events.select("event_time", "event_type", F.lit(run).alias("last_run"))
+
+    return _start_counting(queue, keyed, table, progress_dir, settings, report)
 
 
 def start_repo_counts(
@@ -116,9 +133,11 @@ def start_repo_counts(
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Keep the counts per window and repo. With `slide`, windows start that often and overlap."""
-    windows = F.window("event_time", settings.window, slide)
-    grouped = event_stream(queue, settings).groupBy(windows, "repo_name")
-    return _start_counting(grouped, table, progress_dir, settings, report)
+
+    def keyed(events: DataFrame) -> DataFrame:
+        return events.select("event_time", "repo_name")
+
+    return _start_counting(queue, keyed, table, progress_dir, settings, report, slide)
 
 
 def start_category_stats(
@@ -131,26 +150,57 @@ def start_category_stats(
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Keep the counts per window and activity category up to date."""
-    labeled = with_category(event_stream(queue, settings), categories)
-    grouped = labeled.groupBy(F.window("event_time", settings.window), "category")
-    return _start_counting(grouped, table, progress_dir, settings, report)
+
+    def keyed(events: DataFrame) -> DataFrame:
+        return with_category(events, categories).select("event_time", "category")
+
+    return _start_counting(queue, keyed, table, progress_dir, settings, report)
+
+
+def _effect_of_last_write(table: Table, offered: int) -> tuple[int, int]:
+    """How many of the rows just upserted had a new key, and how many changed a stored row."""
+    if not offered:
+        return 0, 0
+    brought, before = table.last_write()
+    if before is None:
+        return offered, 0
+    key = F.struct(*table.keys).alias("key")
+    values = F.struct(*brought.drop(*table.keys).columns)
+    old = before.select(key, values.alias("old"))
+    pairs = brought.select(key, values.alias("new")).join(old, "key")
+    known, modified = pairs.agg(F.count("*"), F.count_if(F.col("new") != F.col("old"))).first()
+    return offered - known, modified
 
 
 def _register_last_write(store: StatsStore, seen_at: datetime) -> int:
     """The names are read back from the repo table, so that the batch is computed only once."""
-    names = store.tables[REPO].last_write().selectExpr("stat_key AS repo_name").distinct()
+    brought, _ = store.tables[REPO].last_write()
+    names = brought.selectExpr("stat_key AS repo_name").distinct()
     return store.registry.insert_missing(names.withColumn("first_seen_at", F.lit(utc(seen_at))))
 
 
 def _start_counting(
-    grouped: GroupedData,
+    queue: Queue,
+    keyed: Callable[[DataFrame], DataFrame],
     table: Table,
     progress_dir: str,
     settings: StreamSettings,
     report: Reporter,
+    slide: str | None = None,
 ) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        report(BatchReport(table.root.path, batch_id, table.upsert(batch)))
+    """Count per window and whatever columns `keyed` gives the events besides `event_time`."""
 
-    counts = grouped.agg(F.count("*").alias("event_count")).select(*window_bounds(), "*")
-    return start_updates(counts.drop("window"), write_batch, progress_dir, settings)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        offered = table.upsert(batch)
+        effect = _effect_of_last_write(table, offered)
+        report(BatchReport(table.root.path, batch_id, offered, *effect))
+
+    step = slide or settings.window
+    events = keyed(event_stream(queue, settings, step))
+    keys = events.drop("event_time").columns
+    counts = (
+        events.groupBy(F.window("event_time", settings.window, slide), *keys)
+        .agg(F.count("*").alias("event_count"))
+        .select(*window_bounds(), *keys, "event_count")
+    )
+    return start_updates(real_times(counts, step), write_batch, progress_dir, settings)

@@ -12,6 +12,7 @@ from eventpulse.ingest.messages import timed_events
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.queue import Queue
 from eventpulse.streaming.runner import NO_IDLE_BATCHES, start_appends
+from eventpulse.streaming.watermark import real_times, with_watermark
 
 _SCHEMA = (
     "event_id string, event_type string, actor_login string, repo_name string, event_time timestamp"
@@ -25,13 +26,10 @@ def start_dedupe(
 
     An id is remembered, across restarts too, for the allowed lateness beyond its event's time.
     """
-    events = timed_events(queue.subscribe()).where(F.col("event_id").isNotNull()).drop("created_at")
-    unique = (
-        _thin_out_copies(events)
-        .withWatermark("event_time", settings.lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return start_appends(unique, path, progress_dir, settings, NO_IDLE_BATCHES)
+    events = timed_events(queue.subscribe(), "enqueued_at").drop("created_at")
+    events = _thin_out_copies(events.where(F.col("event_id").isNotNull()))
+    unique = with_watermark(events, settings.lateness).dropDuplicatesWithinWatermark(["event_id"])
+    return start_appends(real_times(unique), path, progress_dir, settings, NO_IDLE_BATCHES)
 
 
 def read_unique_events(spark: SparkSession, path: str) -> DataFrame:

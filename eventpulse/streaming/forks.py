@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.functions.clock import HOUR, moment_of, seconds_between
+from eventpulse.functions.clock import HOUR, micros_of, seconds_between, timestamp_at
 from eventpulse.operators.events import attributed
 from eventpulse.operators.lineage import cached
 from eventpulse.operators.running import MIN, with_preceding
@@ -15,7 +15,8 @@ from eventpulse.reports.categories import FORK, PULL_REQUEST
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.queue import Queue
 from eventpulse.sources.table import Table
-from eventpulse.streaming.runner import event_stream, start_updates
+from eventpulse.streaming.runner import start_updates
+from eventpulse.streaming.watermark import event_stream, real_times
 
 _PAIR = ["actor_login", "repo_name"]
 _STEPS = "actor_login string, repo_name string, event_type string, event_time timestamp"
@@ -61,17 +62,18 @@ class ForkMatches:
             .count()
         )
         write_batch = partial(self.write_batch, lateness=settings.lateness)
-        return start_updates(steps, write_batch, self.progress_dir, settings)
+        return start_updates(real_times(steps), write_batch, self.progress_dir, settings)
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
     def write_batch(self, batch: DataFrame, batch_id: int, lateness: str) -> None:
         with cached(batch):
-            watermark = moment_of(batch, F.max("event_time") - F.expr(f"interval {lateness}"))
+            watermark = micros_of(batch, F.max("event_time") - F.expr(f"interval {lateness}"))
             if watermark is None or self.recent.note().get("batch_id") == batch_id:
                 return
             steps = batch.select(*self.recent.schema.names).union(self.recent.read())
             self.matches.upsert(match_forks(steps, self.within))
-            young = steps.where(F.col("event_time") >= watermark - self.within)
+            age = seconds_between("event_time", timestamp_at(watermark))
+            young = steps.where(age <= self.within.total_seconds())
             self.recent.replace(young, note={"batch_id": batch_id})

@@ -3,6 +3,7 @@
 Each writes its tables and its progress under `output_dir`, and returns what was written.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -19,19 +20,23 @@ from eventpulse.sources.dataset import Dataset
 from eventpulse.sources.queue import FolderQueue, stream_parquet
 from eventpulse.stats.registry import earliest
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO
+from eventpulse.stats.windows import ACTOR, EVENT_TYPE, KINDS, REPO
 from eventpulse.streaming import counts, dedupe
 from eventpulse.streaming.alerts import DEFAULT_THRESHOLD, RateAlerts
 from eventpulse.streaming.forks import ForkMatches
 from eventpulse.streaming.ingest import start_ingest
 from eventpulse.streaming.replay import AT_ONCE, Replay
-from eventpulse.streaming.runner import await_all
+from eventpulse.streaming.runner import BatchReport, await_all, log_report
 from eventpulse.streaming.sessions import Sessions
 from eventpulse.streaming.trending import LiveTrending
 
 # Moments in the recording: a stop halfway, and the first trigger after its last message.
 STOPPED_AT = utc("2025-03-20 10:30")
 LAST_TRIGGER_AT = utc("2025-03-20 12:05:30")
+HOURLY_SENDS = (utc("2025-03-20 10:00"), utc("2025-03-20 11:00"))
+
+# More than lies between any two times that a message can name.
+NEVER_LATE = "3700000 days"
 
 
 def stream_ingest_polls(
@@ -60,6 +65,42 @@ def stream_stats_job(
     return store.read_all().drop("distinct_repo_count")
 
 
+def stream_write_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = HOURLY_SENDS,
+    lateness: str = NEVER_LATE,
+) -> DataFrame:
+    """The rows that each batch really inserted or modified, and the repos that it saw first.
+
+    The queue is sent in batches that end at the `cuts`. The last batch's rows then go to the store
+    once more, as they would after a crash, which must count for nothing.
+    """
+    store, progress_dir = _store_and_progress(spark, None)
+    data = Dataset(spark, data_dir)
+    store.registry.insert_missing(earliest(data.registry))
+    passed = ((F.col("enqueued_at") >= utc(cut)).cast("int") for cut in cuts)
+    replay = Replay(data.messages, sum(passed, F.lit(1)), progress_dir)
+    last_send = len(cuts) + 1
+    sends = range(1, last_send + 2)
+    ledger = {(send, kind): BatchReport(kind, send, offered=0) for send in sends for kind in KINDS}
+
+    def record(report: BatchReport, send_no: int | None = None) -> None:
+        log_report(report)
+        ledger[send_no or replay.delivered_numbers()[-1], report.output] = report
+
+    queue, settings = FolderQueue(spark, replay.path), replace(AT_ONCE, lateness=lateness)
+    replay.feed(*counts.start_all_stats(queue, store, progress_dir, settings, report=record))
+    for kind in KINDS:
+        if (sent := ledger[last_send, kind]).offered:
+            rows, _ = store.tables[kind].last_write()
+            record(*counts.store_batch(store, rows, sent.batch_id, [kind]), last_send + 1)
+
+    entries = [(*key, r.offered, r.inserted, r.modified, r.new_repos) for key, r in ledger.items()]
+    counters = "offered bigint, inserted bigint, modified bigint, new_repos bigint"
+    return spark.createDataFrame(entries, f"send_no int, stat_kind string, {counters}")
+
+
 def stream_event_type_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

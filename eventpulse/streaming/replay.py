@@ -17,9 +17,6 @@ from eventpulse.streaming.runner import await_all, catch_up, stopping
 # A stream under replay starts its next batch as soon as there is one.
 AT_ONCE = StreamSettings(trigger="0 seconds")
 
-# Parsing costs far more than reading, so files are kept easy to split among tasks.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(512 * 1024)}
-
 
 class Replay:
     """The rows, cut by the integer `batch_number`, waiting to be delivered to `path`.
@@ -35,7 +32,7 @@ class Replay:
         if not self._waiting.exists():
             numbered = rows.withColumn("batch", batch_number)
             with root.staging() as staged:
-                staged.write_parquet(numbered, ["batch"], _SMALL_ROW_GROUPS)
+                staged.write_parquet(numbered, ["batch"])
                 staged.move_to(self._waiting)
 
     @classmethod
@@ -50,12 +47,18 @@ class Replay:
     def path(self) -> str:
         return self._delivered.path
 
-    def feed(self, query: StreamingQuery) -> None:
-        """Deliver each batch when `query` has finished the one before, and then stop it."""
-        with stopping([query]), configured(self._delivered.spark, SMALL_SPLITS):
-            catch_up(query)
-            while self._deliver_next():
-                catch_up(query)
+    def delivered_numbers(self) -> list[int]:
+        """The numbers of the batches delivered so far. A batch without rows does not exist."""
+        return sorted(int(name.removeprefix("batch=")) for name in self._delivered.names())
+
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Deliver each batch when the `queries` have finished the one before; then stop them."""
+        with stopping(queries), configured(self._delivered.spark, SMALL_SPLITS):
+            while True:
+                for query in queries:
+                    catch_up(query)
+                if not self._deliver_next():
+                    return
 
     def feed_with_restarts(self, start: Callable[[], StreamingQuery]) -> None:
         """Deliver each batch to a new run of a stream that stops when it has caught up."""

@@ -8,12 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import temporary_steps
 from eventpulse.session import configured, is_local
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.files import PARQUET_TIMESTAMPS, Folder
-from eventpulse.sources.queue import Queue
+from eventpulse.streaming.watermark import log_lateness
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +44,13 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
 
 
 class BatchReport(NamedTuple):
-    """What one batch wrote to one output."""
+    """The rows that one batch offered to one output, and what they did to it."""
 
     output: str
     batch_id: int
-    rows_written: int
+    offered: int
+    inserted: int = 0
+    modified: int = 0
     new_repos: int = 0
 
 
@@ -57,14 +58,7 @@ Reporter = Callable[[BatchReport], None]
 
 
 def log_report(report: BatchReport) -> None:
-    output, batch_id, rows_written, new_repos = report
-    news = f", {new_repos} new repos" if new_repos else ""
-    log.info("%s, batch %d: %d rows written%s", output, batch_id, rows_written, news)
-
-
-def event_stream(queue: Queue, settings: StreamSettings) -> DataFrame:
-    """The queue's events with a watermark. Messages without a valid time are passed over."""
-    return timed_events(queue.subscribe()).withWatermark("event_time", settings.lateness)
+    log.info("%s, batch %d: %d rows offered, %d inserted, %d modified, %d new repos", *report)
 
 
 def start_updates(
@@ -119,16 +113,20 @@ def stopping(queries: Sequence[StreamingQuery]) -> Iterator[None]:
     finally:
         for query in queries:
             query.stop()
-            if dropped := late_rows(query):
-                log.warning("stream %s dropped %d late rows", query.id, dropped)
+            log_lateness(query)
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    """Wait until all streams have ended, and warn of late rows batch by batch.
+
+    If one fails, stop the others and raise its error.
+    """
     with stopping(queries):
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(0.5)]
+            for query in running:
+                log_lateness(query)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -138,15 +136,7 @@ def catch_up(query: StreamingQuery) -> None:
     """
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-def late_rows(query: StreamingQuery) -> int:
-    """Rows that recent batches dropped as late. Events already counted together are one row."""
-    return sum(
-        step.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for step in progress.stateOperators
-    )
+    log_lateness(query)
 
 
 def _start(

@@ -11,7 +11,8 @@ from eventpulse.reports.categories import PUSH
 from eventpulse.settings import StreamSettings
 from eventpulse.sources.files import Folder
 from eventpulse.sources.queue import Queue
-from eventpulse.streaming.runner import checkpoint_path, event_stream, start_appends
+from eventpulse.streaming.runner import checkpoint_path, start_appends
+from eventpulse.streaming.watermark import event_stream, real_times
 
 _SCHEMA = (
     "actor_login string, session_start timestamp, session_end timestamp, event_count bigint,"
@@ -47,6 +48,7 @@ class Sessions:
                 F.sum(F.col("event_type").eqNullSafe(PUSH).cast("int")).alias("push_events"),
             )
             .drop("session_window")
+            .transform(real_times)
         )
         return start_appends(sessions, self.path, self.progress_dir, settings, _MERGE_EARLY)
 
@@ -59,7 +61,7 @@ class Sessions:
         if not (checkpoint / "commits").names():
             return self.closed().limit(0)
         state = self.spark.read.format("statestore").load(checkpoint.path).select("value.*")
-        return state.drop("session_window").toDF(*self.closed().columns)
+        return real_times(state.drop("session_window").toDF(*self.closed().columns))
 
     def read(self) -> DataFrame:
         """All sessions, closed and open. The two parts match whenever the stream is at rest."""

@@ -134,3 +134,25 @@ SELECT actor_login, min(window_start) AS episode_start, max(window_end) AS episo
     sum(events)::BIGINT AS event_count, max(events) AS peak_events
 FROM hot GROUP BY actor_login, episode
 """
+
+WRITE_LEDGER = f"""
+WITH {MESSAGE_VIEWS}, {REGISTRY_VIEW},
+offered AS (
+    SELECT DISTINCT stat_kind, window_start, stat_key,
+        1 + (enqueued_at >= '2025-03-20 10:00')::INT + (enqueued_at >= '2025-03-20 11:00')::INT
+            AS send_no
+    FROM {once_per_kind("queued")}),
+effects AS (
+    SELECT *,
+        send_no = min(send_no) OVER (PARTITION BY stat_kind, window_start, stat_key) AS inserts,
+        stat_kind = 'repo'
+            AND 1 = row_number() OVER (PARTITION BY stat_kind, stat_key ORDER BY send_no)
+            AND NOT EXISTS (FROM registry WHERE repo_name IS NOT DISTINCT FROM stat_key) AS is_new
+    FROM (FROM offered UNION ALL SELECT * REPLACE (4 AS send_no) FROM offered WHERE send_no = 3)),
+sends AS (
+    SELECT unnest([1, 2, 3, 4]) AS send_no, stat_kind
+    FROM (SELECT unnest(['event_type', 'repo', 'actor']) AS stat_kind))
+SELECT send_no, stat_kind, count(inserts) AS offered, count(*) FILTER (inserts) AS inserted,
+    count(*) FILTER (NOT inserts AND send_no < 4) AS modified, count(*) FILTER (is_new) AS new_repos
+FROM sends LEFT JOIN effects USING (send_no, stat_kind) GROUP BY send_no, stat_kind
+"""

@@ -1,13 +1,15 @@
 """The streams across restarts, late events and batches that run twice."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from eventpulse.ingest.messages import decode
+from eventpulse.ingest.messages import decode, timed_events
 from eventpulse.reports.categories import CODE, FORK, OTHER, PULL_REQUEST, default_categories
 from eventpulse.session import configured
 from eventpulse.settings import BACKLOG
@@ -15,13 +17,13 @@ from eventpulse.sources import schemas
 from eventpulse.sources.queue import FolderQueue, stream_parquet
 from eventpulse.sources.table import Table
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import ACTOR, EVENT_TYPE, KINDS, REPO
-from eventpulse.streaming import counts, dedupe
+from eventpulse.stats.windows import ACTOR, EVENT_TYPE, KINDS, REPO, window_counts
+from eventpulse.streaming import counts, dedupe, queries
 from eventpulse.streaming.alerts import RateAlerts
 from eventpulse.streaming.forks import ForkMatches
 from eventpulse.streaming.ingest import start_ingest
 from eventpulse.streaming.replay import AT_ONCE
-from eventpulse.streaming.runner import BatchReport, await_all, checkpoint_path, late_rows
+from eventpulse.streaming.runner import BatchReport, await_all, catch_up, checkpoint_path, stopping
 from eventpulse.streaming.sessions import Sessions
 from eventpulse.streaming.trending import LiveTrending
 from tests.duck import plain_rows
@@ -82,18 +84,84 @@ def test_stats_resume_open_windows_drop_late_events_and_survive_a_repeat(spark,
         (at("10:03"), "acme/api", 1),
     ]
     assert plain_rows(store.registry.read()) == [(None, at("12:01")), ("acme/api", at("12:00"))]
-    assert reports[:6] == [
-        BatchReport(EVENT_TYPE, 0, 3),
-        BatchReport(REPO, 0, 3, new_repos=1),
-        BatchReport(ACTOR, 0, 3),
-        BatchReport(EVENT_TYPE, 1, 2),
-        BatchReport(REPO, 1, 2, new_repos=1),
-        BatchReport(ACTOR, 1, 2),
+    assert reports == [
+        BatchReport(EVENT_TYPE, 0, offered=3, inserted=3),
+        BatchReport(REPO, 0, offered=3, inserted=3, new_repos=1),
+        BatchReport(ACTOR, 0, offered=3, inserted=3),
+        BatchReport(EVENT_TYPE, 1, offered=2, modified=2),
+        BatchReport(REPO, 1, offered=2, inserted=1, modified=1, new_repos=1),
+        BatchReport(ACTOR, 1, offered=2, modified=2),
+        *(BatchReport(kind, 1, offered=2) for kind in KINDS),
     ]
-    assert late_rows(stream) > 0 and "late rows" in caplog.text
+    assert "batch 1: dropped 3 late rows" in caplog.text
     assert stream.lastProgress.stateOperators[0].numRowsRemoved == 3
 
 
+def test_a_running_stream_warns_of_late_rows_and_of_a_watermark_that_ran_ahead(spark, rig, caplog):
+    table = counts.count_table(spark, rig.output, "repo_name")
+    land(rig.inbox, schemas.MESSAGES, [message("10:00", created_at="9999-12-31T23:00:00Z")])
+    stream = counts.start_repo_counts(rig.queue, table, rig.progress, AT_ONCE)
+    with stopping([stream]):
+        catch_up(stream)
+        assert "ahead of the queue" not in caplog.text
+        land(rig.inbox, schemas.MESSAGES, [message("10:01")])
+        catch_up(stream)
+        assert "dropped 1 late rows" in caplog.text and "ahead of the queue" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("query", "time"),
+    [
+        (queries.stream_stats_job, "window_start"),
+        (queries.stream_category_stats, "window_start"),
+        (queries.stream_dedupe_events, "event_time"),
+        (queries.stream_contributor_sessions, "session_start"),
+        (queries.stream_fork_to_pull_request, "forked_at"),
+        (queries.stream_actor_rate_alerts, "episode_start"),
+    ],
+)
+def test_no_valid_time_is_too_early_or_too_far_ahead_for_a_first_batch(spark, record, query, time):
+    times = [
+        "0001-01-01T00:00:00+05:00",
+        "1969-12-31T10:00:00Z",
+        "1970-01-01T00:00:00Z",
+        "2025-03-20T10:00:00Z",
+        "9999-12-31T23:59:00-05:00",
+    ]
+    kinds = [FORK, PULL_REQUEST] * 10
+    data = record(messages=[message("10:00", kind, created_at=t) for t in times for kind in kinds])
+    sent = timed_events(data.messages).select(F.unix_seconds("event_time")).distinct()
+    kept = query(spark, data.folder).select(F.unix_seconds(time)).distinct()
+    assert plain_rows(kept) == plain_rows(sent) and sent.count() == len(times)
+
+
+def test_windows_of_any_length_lie_where_the_batch_jobs_put_them(spark, rig):
+    store, settings = StatsStore(spark, rig.output), replace(BACKLOG, window="17 minutes")
+    rig.run(
+        lambda: counts.start_stats(rig.queue, store, rig.progress, settings, [ACTOR]),
+        message("10:00"),
+    )
+    in_batch = window_counts(timed_events(rig.queue.read()), [ACTOR], settings.window)
+    assert plain_rows(store.read_all()) == plain_rows(in_batch)
+
+
+def test_sliding_totals_resume_after_a_stop(spark, rig):
+    table = counts.count_table(spark, rig.output, "repo_name")
+    settings = replace(BACKLOG, window="10 minutes")
+
+    def start():
+        return counts.start_repo_counts(rig.queue, table, rig.progress, settings, slide="5 minutes")
+
+    rig.run(start, message("10:04"))
+    rig.run(start, message("10:06"))
+    rig.repeat_last_batch(start)
+    assert plain_rows(table.read().select("window_start", "event_count")) == [
+        (at("09:55"), 1),
+        (at("10:00"), 2),
+        (at("10:05"), 1),
+    ]
+
+
 def test_a_batch_of_bad_messages_writes_nothing(spark, rig):
     store = StatsStore(spark, rig.output)
     # The corrupted messages are made up for the test.

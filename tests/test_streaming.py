@@ -10,6 +10,7 @@ from tests.duck import assert_matches_sql, each_query, plain_rows, sql_rows
     {
         queries.stream_ingest_polls: sql.PUBLISHED_EVENTS,
         queries.stream_stats_job: sql.QUEUE_STATS,
+        queries.stream_write_ledger: sql.WRITE_LEDGER,
         queries.stream_repo_stats_and_registry: sql.REPO_STATS_WITH_FIRST_SIGHT,
         queries.stream_actor_stats_resume: sql.RESUMED_ACTOR_STATS,
         queries.stream_restart_lost_checkpoint: sql.RESTARTED_TYPE_STATS,
