@@ -54,7 +54,8 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "work off what is waiting, then stop"},
     "--from-end": {"action": "store_true", "help": "on the very first start, skip the backlog"},
     "--present": {"type": utc, "help": "ISO 8601 time; default: now"},
-    "--since": {"type": utc, "help": "ISO 8601 time before which the store is left alone"},
+    "--since": {"type": utc, "help": "ISO 8601 time at which the job's range starts"},
+    "--until": {"type": utc, "help": "ISO 8601 time before which the job's range ends"},
     "--lookback": {"type": int, "default": DEFAULT_LOOKBACK_MINUTES, "help": "in minutes"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "refresh again after this pause"},
     "--limit": {"type": int, "default": DEFAULT_LIMIT, "help": "rows per ranking"},
@@ -93,20 +94,25 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         categories = default_categories(spark)
     while True:
         lookback = Lookback(args.present or wall_clock(), args.lookback)
-        recent = store.read_all(lookback.start)
-        refresh_dashboard(panels, recent, store.registry.read(), categories, lookback, args.limit)
+        recent, new_repos = store.read_all(lookback.start), store.registry.read(lookback.start)
+        refresh_dashboard(panels, recent, new_repos, categories, lookback, args.limit)
         if args.every is None:
             return
         time.sleep(args.every)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the stats of the periods that archived events cover, and register their repos."""
-    store, events = _store(spark, args), spark.read.schema(schemas.EVENTS).parquet(args.events)
-    upkeep.backfill(store, events, args.window)
+    """Rebuild the stats of a range of event time from archived events, and register their repos."""
+    store, events = _store(spark, args), _events(spark, args)
+    upkeep.backfill(store, events, args.window, args.since, args.until)
     register_repos(store.registry, events)
 
 
+def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the archived events of a range of arrival into the store, late ones included."""
+    upkeep.catch_up(_store(spark, args), _events(spark, args), args.since, args.until, args.window)
+
+
 def recount(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the queue afresh and repair the stored counts, except in downsampled hours."""
     store, events = _store(spark, args), timed_events(open_queue(spark, args.queue).read())
@@ -145,7 +151,8 @@ _COMMANDS = {
     stats: ("--queue", *_STORE, "--progress", *_WINDOWS, "--once", "--from-end"),
     live: ("--polls", "--queue", *_STORE, "--progress", *_WINDOWS),
     dashboard: (*_STORE, "--panels", *_REPORT, "--every"),
-    backfill: ("--events", *_STORE, "--window"),
+    backfill: ("--events", *_STORE, "--window", "--since", "--until"),
+    nightly: ("--events", *_STORE, "--window", "--since", "--until"),
     recount: ("--queue", *_STORE, "--window", "--since"),
     downsample: (*_STORE, "--present", "--since"),
     compact: _STORE,
@@ -191,5 +198,9 @@ def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream_parquet(spark, args.polls, schemas.POLLS)
 
 
+def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.EVENTS).parquet(args.events)
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> StatsStore:
     return StatsStore(spark, args.store, args.period)

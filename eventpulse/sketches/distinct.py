@@ -1,16 +1,28 @@
 """Numbers of different repos and actors over any period, from stored HyperLogLog sketches.
 
 Distinct counts cannot be added, but sketches can be merged. They are written once per minute or
-day, and every longer period is answered without the events.
+day, and every longer period is answered without the events. Late events are merged into the
+sketches of their own time, and events that are written twice count once.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import DAY, HOUR, MINUTE, floor_time, period_index, utc_date
+from eventpulse.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    moment_of,
+    period_index,
+    utc_date,
+)
 from eventpulse.operators.events import attributed, timed
+from eventpulse.operators.lineage import materialize, temporary_steps
+from eventpulse.operators.lookup import matching
 from eventpulse.settings import utc
 from eventpulse.sources.table import Table
 
@@ -19,17 +31,21 @@ SKETCH_BITS = 11
 
 
 def minute_sketch_table(spark: SparkSession, path: str) -> Table:
-    schema = "minute timestamp, event_type string, event_count bigint, repos binary"
-    return Table(spark, path, schema, keys=["minute", "event_type"], time_column="minute")
+    """Late events get a row for their own day of arrival, so that a rerun adds no counts."""
+    schema = "minute timestamp, event_type string, arrived date, event_count bigint, repos binary"
+    keys = ["minute", "event_type", "arrived"]
+    return Table(spark, path, schema, keys=keys, time_column="minute")
 
 
 def write_minute_sketches(table: Table, events: DataFrame) -> int:
-    """Replace the days that `events` covers with a sketch of the repos per minute and type."""
-    return table.replace_periods(
+    """Add a sketch of the repos per minute and type. `events` holds whole days of arrival."""
+    minute, arrived = floor_time("event_time", MINUTE), utc_date("received_at")
+    fresh = (
         timed(events)
-        .groupBy(floor_time("event_time", MINUTE).alias("minute"), "event_type")
+        .groupBy(minute.alias("minute"), "event_type", arrived.alias("arrived"))
         .agg(F.count("*").alias("event_count"), _sketch("repo_name").alias("repos"))
     )
+    return _merge_into(table, fresh, event_count=F.max, repos=F.hll_union_agg)
 
 
 def repos_per_period(minute_sketches: DataFrame) -> DataFrame:
@@ -74,12 +90,13 @@ def audience_sketch_table(spark: SparkSession, path: str) -> Table:
 
 
 def write_audience_sketches(table: Table, events: DataFrame) -> int:
-    """Replace the days that `events` covers with a sketch of the actors per repo and day."""
-    return table.replace_periods(
+    """Merge the actors of `events` into a sketch per repo and day."""
+    fresh = (
         attributed(timed(events))
         .groupBy(floor_time("event_time", DAY).alias("day_start"), "repo_name")
         .agg(_sketch("actor_login").alias("actors"))
     )
+    return _merge_into(table, fresh, actors=F.hll_union_agg)
 
 
 def trailing_audience(table: Table, since: datetime | None = None, days: int = 7) -> DataFrame:
@@ -100,6 +117,18 @@ def trailing_audience(table: Table, since: datetime | None = None, days: int = 7
     return weekly.select("repo_name", utc_date("day_start").alias("event_date"), "weekly_actors")
 
 
+def _merge_into(table: Table, fresh: DataFrame, **merges: Callable[[str], Column]) -> int:
+    """Store `fresh`, with each column merged with that of the stored row of the same key."""
+    if not table.is_written():
+        return table.append(fresh)
+    with temporary_steps():
+        fresh = materialize(fresh)
+        stored = table.read(since=moment_of(fresh, F.min(table.time_column)))
+        both = fresh.unionByName(matching(stored, fresh, table.keys))
+        merged = (merge(column).alias(column) for column, merge in merges.items())
+        return table.upsert(both.groupBy(*table.keys).agg(*merged))
+
+
 def _sketch(column: str) -> Column:
     """A sketch of the non-null names. They are hashed first, or it would skip the empty name."""
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)

@@ -1,18 +1,38 @@
 """The stats jobs, run on a recorded data set."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventpulse.functions.clock import utc_date
 from eventpulse.ingest.messages import timed_events
 from eventpulse.operators.lineage import new_work_folder
-from eventpulse.settings import DEFAULT_WINDOW, LONGEST_LOOKBACK_MINUTES, Lookback
-from eventpulse.sources.dataset import RECORDED_PRESENT, Dataset
+from eventpulse.reports.panels import most_active
+from eventpulse.settings import DEFAULT_WINDOW, LONGEST_LOOKBACK_MINUTES, Lookback, utc
+from eventpulse.sources.dataset import RECORDED_LOOKBACK, RECORDED_PRESENT, Dataset
 from eventpulse.sources.versions import Mode
 from eventpulse.stats import registry, rollups, upkeep, write_log
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO, STAT_KEY, of_kind, window_counts
+from eventpulse.stats.windows import (
+    ACTOR,
+    EVENT_TYPE,
+    KEY_COLUMNS,
+    REPO,
+    STAT_KEY,
+    of_kind,
+    window_counts,
+)
+
+# The arrivals that each nightly run takes. The last is run twice, as after a scheduler's retry.
+NIGHTLY_ARRIVALS = (
+    (None, utc("2025-03-19")),
+    (utc("2025-03-19"), utc("2025-03-20")),
+    (utc("2025-03-20"), None),
+    (utc("2025-03-20"), None),
+)
 
 
 def stats_by_event_type(
@@ -41,6 +61,53 @@ def backfill_minute_stats(
     return store.read_all()
 
 
+def nightly_stats_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    arrivals: Sequence[tuple[datetime | None, datetime | None]] = NIGHTLY_ARRIVALS,
+) -> DataFrame:
+    """Fold each night's arrivals into the stored stats, and show each day as every run left it."""
+    store = StatsStore(spark, output_dir or new_work_folder(spark, "store"), period="day")
+    after_runs = []
+    for run_no, (since, until) in enumerate(arrivals, start=1):
+        upkeep.catch_up(store, Dataset(spark, data_dir).events, since, until)
+        after_runs.append(store.read_all().withColumn("run_no", F.lit(run_no)))
+
+    by_run = Window.partitionBy("stat_kind", "event_date").orderBy("run_no")
+    added = F.col("stored_events") - F.lag("stored_events", default=0).over(by_run)
+    key = ["run_no", "stat_kind", "event_date"]
+    return (
+        reduce(DataFrame.union, after_runs)
+        .withColumn("event_date", utc_date("window_start"))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.sum("event_count").alias("stored_events"),
+            F.sum("distinct_repo_count").alias("repo_minutes"),
+        )
+        .select(*key, "stored_rows", "stored_events", added.alias("added_events"), "repo_minutes")
+    )
+
+
+def stats_drill_down(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback: Lookback = RECORDED_LOOKBACK,
+) -> DataFrame:
+    """The whole stored history of the repos and accounts that lead the dashboard."""
+    store = StatsStore(spark, output_dir or new_work_folder(spark, "store"))
+    store.write(write_log.latest_stats(Dataset(spark, data_dir).stat_writes), Mode.REPLACE)
+
+    def of_leaders(kind: str) -> DataFrame:
+        leaders = most_active(store.read(kind, lookback.start), KEY_COLUMNS[kind], lookback)
+        return store.history(kind, [row[KEY_COLUMNS[kind]] for row in leaders.collect()])
+
+    histories = of_leaders(REPO).union(of_leaders(ACTOR))
+    return histories.select("stat_kind", "stat_key", "window_start", "window_end", "event_count")
+
+
 def resolve_latest_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +132,31 @@ def first_seen_registry(
     table = registry.registry_table(spark, output_dir or new_work_folder(spark, "registry"))
     table.insert_missing(registry.earliest(data.registry))
     registry.register_repos(table, data.events)
-    return registry.extended_registry(data.registry, table.read())
+    known = data.registry.select(F.struct("repo_name").alias("known")).distinct()
+    flagged = table.read().join(known, F.struct("repo_name") == F.col("known"), "left")
+    return flagged.select("repo_name", "first_seen_at", F.col("known").isNull().alias("is_new"))
+
+
+def registry_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: DataFrame | None = None,
+    since: datetime = Lookback(RECORDED_PRESENT, LONGEST_LOOKBACK_MINUTES).start,
+) -> DataFrame:
+    """When the repos in `names` were first seen, and which repos were first seen from `since` on.
+
+    By default the names are those that the store has in the dashboard's lookback.
+    """
+    data = Dataset(spark, data_dir)
+    table = registry.registry_table(spark, output_dir or new_work_folder(spark, "registry"))
+    table.insert_missing(registry.earliest(data.registry))
+    if names is None:
+        recent = data.stat_writes.where(F.col("window_start") >= RECORDED_LOOKBACK.start)
+        names = of_kind(recent, REPO)
+    answers = {"by_name": registry.first_seen(table, names), "by_first_sight": table.read(since)}
+    tagged = (rows.select(F.lit(lookup).alias("lookup"), "*") for lookup, rows in answers.items())
+    return reduce(DataFrame.union, tagged)
 
 
 def merge_recount_into_store(

@@ -5,24 +5,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import floor_time
+from eventpulse.functions.clock import HOUR, floor_time
+from eventpulse.operators.events import timed
+from eventpulse.operators.lineage import materialize, temporary_steps
 from eventpulse.session import concurrently
 from eventpulse.sources.table import PERIODS, save
+from eventpulse.stats.windows import ACTOR, REPO, kinds_and_keys
 
+_NAME_KEY = ["period_start", "event_type", "stat_kind", "stat_key"]
 
-def period_stats(events: DataFrame, grain: str) -> DataFrame:
-    """Events and exact numbers of different repos and actors, per hour or day and event type.
 
-    Spark shuffles a distinct count by the counted name as well, so the busiest type is spread
-    over all tasks.
+def hourly_names(events: DataFrame) -> DataFrame:
+    """The events of each repo and of each actor per hour and event type, from one scan.
+
+    The name is part of the shuffle's key, so the busiest type is spread over all tasks.
     """
+    hour = floor_time("event_time", HOUR).alias("period_start")
+    named = timed(events).select(hour, "event_type", *kinds_and_keys([REPO, ACTOR]))
+    return named.groupBy(*_NAME_KEY).agg(F.count("*").alias("events"))
+
+
+def period_stats(names: DataFrame, grain: str) -> DataFrame:
+    """Events and exact numbers of repos and actors per hour or day, from `hourly_names`."""
+    if PERIODS[grain] != HOUR:
+        names = names.withColumn("period_start", floor_time("period_start", PERIODS[grain]))
+        names = names.groupBy(*_NAME_KEY).agg(F.sum("events").alias("events"))
+    is_repo, is_named = F.col("stat_kind") == REPO, F.col("stat_key").isNotNull()
     return (
-        events.where(F.col("event_time").isNotNull())
-        .groupBy(floor_time("event_time", PERIODS[grain]).alias("period_start"), "event_type")
+        names.groupBy("period_start", "event_type")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("repo_name").alias("distinct_repos"),
-            F.count_distinct("actor_login").alias("distinct_actors"),
+            F.sum(F.when(is_repo, F.col("events"))).alias("event_count"),
+            F.count_if(is_repo & is_named).alias("distinct_repos"),
+            F.count_if(~is_repo & is_named).alias("distinct_actors"),
         )
         .select(F.lit(grain).alias("grain"), "*")
     )
@@ -32,6 +46,8 @@ def write_rollups(events: DataFrame, output_dir: str) -> DataFrame:
     """Write the tables `by_hour` and `by_day`, and return both together."""
 
     def write(grain: str) -> DataFrame:
-        return save(period_stats(events, grain), f"{output_dir}/by_{grain}")
+        return save(period_stats(names, grain), f"{output_dir}/by_{grain}")
 
-    return reduce(DataFrame.union, concurrently(events.sparkSession, write, PERIODS))
+    with temporary_steps():
+        names = materialize(hourly_names(events))
+        return reduce(DataFrame.union, concurrently(events.sparkSession, write, PERIODS))

@@ -93,3 +93,44 @@ SELECT grain, date_trunc(grain, event_time) AS period_start, event_type, count(*
     count(DISTINCT repo_name) AS distinct_repos, count(DISTINCT actor_login) AS distinct_actors
 FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM timed) GROUP BY ALL
 """
+
+STORED_DAYS_BY_RUN = f"""
+WITH {EVENT_VIEWS},
+by_run AS (
+    SELECT *, unnest([1, 2, 3, 4]) AS run_no,
+        1 + (received_at >= '2025-03-19')::INT + (received_at >= '2025-03-20')::INT AS first_run
+    FROM {once_per_kind("timed")}),
+stored AS (
+    SELECT run_no, stat_kind, event_date, count(*) AS events,
+        count(*) FILTER (first_run = run_no) AS added,
+        CASE WHEN stat_kind = 'event_type' THEN count(DISTINCT repo_name) END AS repos
+    FROM by_run WHERE first_run <= run_no
+    GROUP BY run_no, stat_kind, event_date, minute_start, stat_key)
+SELECT run_no, stat_kind, event_date, count(*) AS stored_rows, sum(events)::BIGINT AS stored_events,
+    sum(added)::BIGINT AS added_events, sum(repos)::BIGINT AS repo_minutes
+FROM stored GROUP BY ALL
+"""
+
+LEADER_HISTORIES = f"""
+WITH {WRITE_VIEWS},
+leaders AS (
+    SELECT stat_kind AS kind, stat_key AS leader FROM stored
+    WHERE stat_kind IN ('repo', 'actor') AND window_start >= '2025-03-20 11:30'
+    GROUP BY stat_kind, stat_key
+    QUALIFY 10 >= row_number() OVER (
+        PARTITION BY stat_kind ORDER BY sum(event_count) DESC, stat_key NULLS FIRST))
+SELECT stat_kind, stat_key, window_start, window_end, event_count
+FROM stored JOIN leaders ON stat_kind = kind AND stat_key IS NOT DISTINCT FROM leader
+"""
+
+REGISTRY_ANSWERS = f"""
+WITH {WRITE_VIEWS}, {REGISTRY_VIEW},
+first_sights AS (SELECT repo_name, min(first_seen_at) AS first_seen_at FROM registry GROUP BY 1),
+asked AS (
+    SELECT DISTINCT stat_key FROM writes
+    WHERE stat_kind = 'repo' AND window_start >= '2025-03-20 11:30')
+SELECT 'by_name' AS lookup, stat_key AS repo_name, first_seen_at
+FROM asked LEFT JOIN first_sights ON repo_name IS NOT DISTINCT FROM stat_key
+UNION ALL
+SELECT 'by_first_sight', * FROM first_sights WHERE first_seen_at >= '2025-03-20 10:00'
+"""

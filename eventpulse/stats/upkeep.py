@@ -2,13 +2,24 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, ceil_moment, floor_moment, moment_of
-from eventpulse.operators.lineage import materialize_and_measure
+from eventpulse.functions.clock import (
+    DAY,
+    HOUR,
+    ceil_moment,
+    floor_moment,
+    floor_time,
+    moment_of,
+    period_index,
+    period_start,
+)
+from eventpulse.operators.lineage import materialize, materialize_and_measure, temporary_steps
 from eventpulse.session import concurrently
 from eventpulse.settings import DEFAULT_WINDOW, utc
 from eventpulse.sources.table import PERIODS
@@ -18,6 +29,9 @@ from eventpulse.stats.windows import EVENT_TYPE, KINDS, STAT_KEY, window_bounds,
 
 log = logging.getLogger(__name__)
 
+# Days are named to the reader in at most so many ranges; the oldest range absorbs any further ones.
+_MAX_DAY_RANGES = 50
+
 
 class Repair(NamedTuple):
     """What a recount did to each key, and how many rows it inserted and changed."""
@@ -27,20 +41,76 @@ class Repair(NamedTuple):
     changed: int
 
 
-def backfill(store: StatsStore, events: DataFrame, window: str = DEFAULT_WINDOW) -> dict[str, int]:
-    """Recompute the periods of the store in which `events` has events, late ones included.
-
-    `events` should hold all events of these periods. Each kind scans only the columns it needs.
+def backfill(
+    store: StatsStore,
+    events: DataFrame,
+    window: str = DEFAULT_WINDOW,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> dict[str, int]:
+    """Recompute whole periods of the store from archived `events`, late ones included.
+
+    Given `since` or `until`, the periods that this range of event time touches are replaced.
+    Without them, all periods in which `events` has events are, except those for which the store
+    counts more: a day's arrivals hold a few late events of earlier days, which must not take their
+    place. To add such arrivals, use `catch_up`. Each kind scans only the columns it needs.
     """
+    period = PERIODS[store.period]
+    if since is not None:
+        events = events.where(F.col("event_time") >= floor_moment(since, period))
+    if until is not None:
+        overhang = F.expr(f"interval {window}")
+        events = events.where(F.col("event_time") < F.lit(ceil_moment(until, period)) + overhang)
 
     def rebuild(kind: str) -> int:
-        return store.tables[kind].replace_periods(window_counts(events, [kind], window))
+        table, counts = store.tables[kind], window_counts(events, [kind], window)
+        if since is not None:
+            counts = counts.where(F.col("window_start") >= floor_moment(since, period))
+        if until is not None:
+            counts = counts.where(F.col("window_start") < ceil_moment(until, period))
+        with temporary_steps():
+            if since is None and until is None and table.is_written():
+                counts = _without_thinner_periods(materialize(counts), store, kind)
+            return table.replace_periods(counts)
 
     written = dict(zip(KINDS, concurrently(store.spark, rebuild, KINDS)))
     log.info("backfill wrote %s", written)
     return written
 
 
+def catch_up(
+    store: StatsStore,
+    archive: DataFrame,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    window: str = DEFAULT_WINDOW,
+) -> dict[str, int]:
+    """Fold the events received from `since` to before `until`, however late, into the store.
+
+    Only the windows that they fall into are counted again, from all that the `archive` had received
+    by `until`, and only the rows whose count has risen are written. So running a period of arrival
+    again, even an old one, writes nothing. Hours that were downsampled are left alone.
+    """
+    received = archive if until is None else archive.where(F.col("received_at") < utc(until))
+    arrivals = received if since is None else received.where(F.col("received_at") >= utc(since))
+    window_start = F.window("event_time", window)["start"].alias("window_start")
+    with temporary_steps():
+        touched = materialize(arrivals.select(window_start).distinct())
+        days = _day_ranges(touched, window)
+        stored = store.read_all().where(_within(days, "window_start"))
+        folded_hours = stored.where(_is_longer_than(window) & (F.col("stat_kind") == EVENT_TYPE))
+        hour = floor_time("window_start", HOUR).alias("hour")
+        touched = touched.select("*", hour).join(folded_hours.select(hour), "hour", "anti")
+
+        events = received.where(_within(days, "event_time")).select("*", window_start)
+        recount = window_counts(events.join(touched, "window_start", "semi"), KINDS, window)
+        compared = compare_recount(stored.join(touched, "window_start", "semi"), recount)
+        risen = compared.where("event_count > coalesce(old_count, 0)")
+        written = store.write(risen, Mode.UPSERT, KINDS)
+    log.info("catching up wrote %s", written)
+    return written
+
+
 def compare_recount(stored: DataFrame, recount: DataFrame) -> DataFrame:
     """One row per key of either side, with `old_count`, the count to keep, and an `outcome`."""
     old = stored.select(*STAT_KEY, F.col("event_count").alias("old_count"))
@@ -86,8 +156,7 @@ def merge_recount(
 
 def folded_until(store: StatsStore, window: str = DEFAULT_WINDOW) -> datetime | None:
     """The end of the last hour that was folded. A recount before it would count events twice."""
-    is_longer = F.col("window_end") > F.col("window_start") + F.expr(f"interval {window}")
-    return moment_of(store.read(EVENT_TYPE).where(is_longer), F.max("window_end"))
+    return moment_of(store.read(EVENT_TYPE).where(_is_longer_than(window)), F.max("window_end"))
 
 
 def is_folded(before: datetime) -> Column:
@@ -117,3 +186,47 @@ def downsample(store: StatsStore, before: datetime, since: datetime | None = Non
     period = PERIODS[store.period]
     old = store.read_all(since and floor_moment(since, period), ceil_moment(before, period))
     log.info("downsampled to %s", store.write(fold_into_hours(old, before), Mode.REPLACE_PERIODS))
+
+
+def _without_thinner_periods(counts: DataFrame, store: StatsStore, kind: str) -> DataFrame:
+    """`counts` without the periods in which the store has more events than they do."""
+    length = PERIODS[store.period]
+    period = period_index("window_start", length).alias("period")
+    stored = store.read(kind, since=moment_of(counts, floor_time(F.min("window_start"), length)))
+    changes = counts.select(period, "event_count", F.lit(True).alias("is_offered")).union(
+        stored.select(period, -F.col("event_count"), F.lit(False))
+    )
+    is_thinner = F.bool_or("is_offered") & (F.sum("event_count") < 0)
+    thinner, measured = materialize_and_measure(
+        changes.groupBy("period").agg(is_thinner.alias("is_thinner")).where("is_thinner"),
+        periods=F.count("*"),
+    )
+    if measured["periods"]:
+        message = "left %d periods of the %s stats alone: the input has only some of their events"
+        log.warning(message, measured["periods"], kind)
+    return counts.select("*", period).join(thinner, "period", "anti")
+
+
+def _day_ranges(windows: DataFrame, window: str) -> list[list[int]]:
+    """The first and last day of each run that the windows touch. The calendar bounds the days."""
+    end = F.col("window_start") + F.expr(f"interval {window}") - F.expr("interval 1 microsecond")
+    days = F.explode(F.sequence(period_index("window_start", DAY), period_index(end, DAY)))
+    ranges: list[list[int]] = []
+    for (day,) in sorted(windows.select(days).distinct().collect(), reverse=True):
+        if ranges and (ranges[-1][0] == day + 1 or len(ranges) == _MAX_DAY_RANGES):
+            ranges[-1][0] = day
+        else:
+            ranges.append([day, day])
+    return ranges
+
+
+def _within(day_ranges: list[list[int]], time: str) -> Column:
+    def midnight(day: int) -> Column:
+        return period_start(F.lit(day).cast("bigint"), DAY)
+
+    tests = ((F.col(time) >= midnight(a)) & (F.col(time) < midnight(b + 1)) for a, b in day_ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
+def _is_longer_than(window: str) -> Column:
+    return F.col("window_end") > F.col("window_start") + F.expr(f"interval {window}")

@@ -45,6 +45,18 @@ def test_a_new_day_needs_only_its_own_events_and_the_stored_sketches(spark, reco
     assert plain_rows(latest) == [("acme/api", date(2025, 3, 20), 2)]
 
 
+def test_late_events_join_stored_sketches_and_a_rerun_changes_nothing(spark, record, tmp_path):
+    yesterday = at("10:00", 19)
+    on_time = [event(yesterday), event(yesterday, repo="other/repo")]
+    late = [event(yesterday, actor="late", received_at=at("09:00"))]
+    for arrivals in (on_time, late, late):
+        folder = record(events=arrivals).folder
+        rollup = queries.approx_distinct_repos_rollup(spark, folder, f"{tmp_path}/minutes")
+        audience = queries.approx_repo_audience(spark, folder, f"{tmp_path}/days")
+    assert plain_rows(rollup.select("event_count", "distinct_repos")) == [(3, 2)] * 3
+    assert plain_rows(audience.drop("event_date")) == [("acme/api", 2), ("other/repo", 1)]
+
+
 def test_a_repo_counts_once_however_many_minutes_of_a_period_it_is_in(spark, record, tmp_path):
     repos = {"09:58": "early", "09:59": "a", "10:00": "a", "10:00:59": "b", "10:01": "late"}
     table = distinct.minute_sketch_table(spark, str(tmp_path))

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventpulse.ingest.messages import timed_events
+from eventpulse.settings import utc
 from eventpulse.sources.versions import Mode
 from eventpulse.stats import queries, sql, upkeep
-from eventpulse.stats.registry import register_repos
+from eventpulse.stats.registry import first_seen, register_repos
 from eventpulse.stats.store import StatsStore
 from eventpulse.stats.windows import ACTOR, EVENT_TYPE, REPO
 from eventpulse.stats.write_log import latest_stats
@@ -22,6 +24,9 @@ def store(spark, tmp_path):
         queries.stats_by_repo: sql.STATS_BY_REPO,
         queries.stats_by_actor: sql.STATS_BY_ACTOR,
         queries.backfill_minute_stats: sql.MINUTE_STATS,
+        queries.nightly_stats_catch_up: sql.STORED_DAYS_BY_RUN,
+        queries.stats_drill_down: sql.LEADER_HISTORIES,
+        queries.registry_lookup: sql.REGISTRY_ANSWERS,
         queries.resolve_latest_stats: sql.LATEST_STATS,
         queries.upsert_write_counters: sql.WRITE_COUNTERS,
         queries.first_seen_registry: sql.FIRST_SEEN_REGISTRY,
@@ -51,6 +56,57 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(record, store):
     ]
 
 
+def test_one_days_arrivals_do_not_erase_the_days_of_their_late_events(sample, store, caplog):
+    events = sample("sf0.01").events
+    upkeep.backfill(store, events)
+    whole = plain_rows(store.read_all())
+    upkeep.backfill(store, events.where(F.col("received_at") >= utc(at("00:00"))))
+    assert plain_rows(store.read_all()) == whole
+    assert "only some of their events" in caplog.text
+
+
+def test_a_backfill_of_given_days_replaces_them_even_with_fewer_events(record, store):
+    days = [event(at("10:00", day)) for day in (18, 19, 20)]
+    upkeep.backfill(store, record(events=days * 2).events)
+    upkeep.backfill(store, record(events=days).events, since=at("12:00", 19), until=at("00:00"))
+    counts = plain_rows(store.read(REPO).select("window_start", "event_count"))
+    assert [count for _, count in counts] == [2, 1, 2]
+
+
+def test_catching_up_adds_late_events_once_and_spares_downsampled_hours(record, store):
+    on_time = [event(at(time, 19)) for time in ("08:10", "10:00", "11:00")]
+    late = [event(at(time, 19), received_at=at("09:00")) for time in ("08:20", "10:00:30")]
+    archive, midnight = record(events=on_time + late).events, at("00:00")
+    upkeep.catch_up(store, archive, until=midnight)
+    upkeep.downsample(store, at("09:00", 19))
+    assert upkeep.catch_up(store, archive, since=midnight)[REPO] == 1
+    assert upkeep.catch_up(store, archive, until=midnight)[REPO] == 0
+    assert plain_rows(store.read(REPO).select("window_start", "event_count")) == [
+        (at("08:00", 19), 1),
+        (at("10:00", 19), 2),
+        (at("11:00", 19), 1),
+    ]
+
+
+def test_a_names_history_includes_later_upserts_and_null_is_a_name(record, store):
+    first = [stat_write(REPO, "10:00", name, 1) for name in (None, "a", "b")]
+    store.write(record(writes=first).stat_writes, Mode.REPLACE)
+    store.write(record(writes=[stat_write(REPO, "10:00", "a", 5)]).stat_writes, Mode.UPSERT)
+    history = store.history(REPO, ["a", None, "never stored"]).select("stat_key", "event_count")
+    assert plain_rows(history) == [(None, 1), ("a", 5)]
+
+
+def test_names_registered_later_are_found_by_name_and_by_time(record, store):
+    january = at("10:00").replace(month=1)
+    store.registry.insert_missing(record(registry=[registered("old", january)]).registry)
+    store.registry.insert_missing(record(registry=[registered(None, "11:00")]).registry)
+    asked = record(events=[event(None, repo=name) for name in ("old", None, "absent")]).events
+    answers = plain_rows(first_seen(store.registry, asked))
+    assert answers == [(None, at("11:00")), ("absent", None), ("old", january)]
+    recent = store.registry.read(since=at("10:00"))
+    assert plain_rows(recent) == [(None, at("11:00"))] and len(recent.inputFiles()) == 1
+
+
 def test_the_last_write_wins_by_clock_then_batch_even_if_lower(record):
     writes = [
         stat_write(REPO, "10:00", None, 1, "10:02", batch_id=1),
