@@ -11,6 +11,7 @@ from eventpulse.functions.names import is_named
 from eventpulse.operators.events import timed
 from eventpulse.operators.lineage import materialize
 from eventpulse.operators.ranking import most
+from eventpulse.operators.skew import join_groups
 from eventpulse.stats.windows import ACTOR, REPO, kinds_and_keys
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 30, 60, 120)
@@ -18,27 +19,34 @@ CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 30, 60, 120)
 
 def repeated_deliveries(events: DataFrame) -> DataFrame:
     """Ids delivered more than once, and the number of different `versions` among their copies."""
-    content = F.struct("event_type", "actor_login", "repo_name", "event_time")
-    return (
-        events.where(F.col("event_id").isNotNull())
+    content = ["event_type", "actor_login", "repo_name", "event_time"]
+    repeated = materialize(_repeated_ids(events, content))
+    differing = materialize(repeated.where("differs").select("event_id", "members"))
+    versions = (
+        join_groups(events, differing, ["event_id"], "semi")
         .groupBy("event_id")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct(content).alias("versions"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        .where(F.col("deliveries") > 1)
+        .agg(F.count_distinct(F.struct(*content)).alias("versions"))
+    )
+    return repeated.join(versions, "event_id", "left").select(
+        "event_id",
+        F.col("members").alias("deliveries"),
+        F.coalesce("versions", F.lit(1)).alias("versions"),
+        "first_received_at",
+        "last_received_at",
     )
 
 
 def renames(events: DataFrame) -> DataFrame:
     """Repos whose events were first delivered under one name and last under another.
 
-    The reports take the new name for a new repo, and show it as newly seen and as trending.
+    The reports take the new name for a new repo, and show it as newly seen and as trending. Outer
+    spaces are no part of a name here, and an empty name is none.
     """
+    named = events.select("event_id", "received_at", F.trim("repo_name").alias("repo_name"))
+    named = named.where(is_named("repo_name") & (F.col("repo_name") != ""))
+    differing = materialize(_repeated_ids(named, ["repo_name"]).where("differs"))
     return (
-        events.where(F.col("event_id").isNotNull() & is_named("repo_name"))
+        join_groups(named, differing, ["event_id"], "semi")
         .groupBy("event_id")
         .agg(
             F.min(F.struct("received_at", "repo_name")).alias("old"),
@@ -132,3 +140,24 @@ def silences(events: DataFrame, min_minutes: int = 5) -> DataFrame:
         )
         .where(F.col("silent_minutes") >= min_minutes)
     )
+
+
+def _repeated_ids(events: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The ids with several deliveries, and whether their `content` `differs`.
+
+    Nearly all ids come once, so only a hash of the content is shuffled to find the others.
+    """
+    # The hash skips nulls, so it would not see a value move from one column to the next.
+    digest = F.xxhash64(*content, *map(F.isnull, content))
+    return (
+        events.where(F.col("event_id").isNotNull())
+        .withColumn("digest", digest)
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("members"),
+            (F.min("digest") != F.max("digest")).alias("differs"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("members") > 1)
+    )

@@ -48,12 +48,7 @@ def hourly_health(polls: DataFrame) -> DataFrame:
 
 def skipped_by_mark(polls: DataFrame) -> DataFrame:
     """Entries that were never published because they first showed up below the poller's mark."""
-    entries = (
-        _marked_pages(polls)
-        .select("poller_id", "poll_seq", "mark_before", F.inline("entries"))
-        .where(F.col("id_number").isNotNull())
-    )
-    first_seen = top_per_group(entries, ["poller_id", "id_number"], ["poll_seq", "page_pos"], 1)
+    first_seen = _first_sightings(_marked_pages(polls))
     return first_seen.where(F.col("id_number") < F.col("mark_before")).select(
         "poller_id",
         F.col("id_number").alias("event_id"),
@@ -65,15 +60,19 @@ def skipped_by_mark(polls: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(polls: DataFrame) -> DataFrame:
-    """Pages that do not reach back to the poller's mark, so that events may have slipped past.
+    """Pages without any id that their poller has seen before, so that events may have slipped past.
 
-    `unseen_ids` is the number of ids between the mark and the page's lowest id.
+    Lying below the mark is not enough for that, since low ids surface late. `lowest_id` is the
+    page's lowest id above the mark, and `unseen_ids` the number of ids between the two.
     """
+    ids = F.array_size(F.array_distinct(F.array_compact("entries.id_number")))
+    above_mark = F.when(F.col("id_number") > F.col("mark_before"), F.col("id_number"))
     unseen = F.try_subtract(F.col("lowest_id"), F.col("mark_before")) - 1
     return (
-        _marked_pages(polls)
-        .withColumn("lowest_id", F.array_min("entries.id_number"))
-        .where(unseen > 0)
+        _first_sightings(_marked_pages(polls).withColumn("ids", ids))
+        .groupBy("poller_id", "poll_seq", "mark_before", "ids")
+        .agg(F.count("*").alias("first_seen_here"), F.min(above_mark).alias("lowest_id"))
+        .where((F.col("first_seen_here") == F.col("ids")) & (unseen > 0))
         .select("poller_id", "poll_seq", "mark_before", "lowest_id", unseen.alias("unseen_ids"))
     )
 
@@ -107,3 +106,10 @@ def delivery_by_poller(polls: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _marked_pages(polls: DataFrame) -> DataFrame:
     return with_marks(parse_pages(polls), busy_pollers(polls))
+
+
+def _first_sightings(pages: DataFrame) -> DataFrame:
+    """The entry in which each poller first met each id, with the other columns of its page."""
+    entries = pages.select(*pages.drop("entries").columns, F.inline("entries"))
+    numbered = entries.where(F.col("id_number").isNotNull())
+    return top_per_group(numbered, ["poller_id", "id_number"], ["poll_seq", "page_pos"], 1)

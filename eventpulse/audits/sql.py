@@ -27,10 +27,15 @@ QUALIFY row_number() OVER (PARTITION BY poller_id, id_number ORDER BY poll_seq,
 """
 
 POLL_COVERAGE_GAPS = f"""
-WITH {PAGE_VIEWS}
-SELECT poller_id, poll_seq, mark_before, min(id_number) AS lowest_id,
+WITH {PAGE_VIEWS},
+met AS (
+    SELECT *, poll_seq > min(poll_seq) OVER (PARTITION BY poller_id, id_number) AS seen_before
+    FROM marked WHERE id_number IS NOT NULL)
+SELECT poller_id, poll_seq, mark_before,
+    min(id_number) FILTER (id_number > mark_before) AS lowest_id,
     lowest_id - mark_before - 1 AS unseen_ids
-FROM marked GROUP BY poller_id, poll_seq, mark_before HAVING unseen_ids > 0
+FROM met GROUP BY poller_id, poll_seq, mark_before
+HAVING unseen_ids > 0 AND NOT bool_or(seen_before)
 """
 
 POLL_DELIVERY_AUDIT = f"""
@@ -79,7 +84,8 @@ WITH {EVENT_VIEWS},
 redelivered AS (
     SELECT first(repo_name ORDER BY received_at, repo_name) AS old_name,
         last(repo_name ORDER BY received_at, repo_name) AS new_name, max(received_at) AS noticed_at
-    FROM events_utc WHERE event_id IS NOT NULL AND repo_name <> 'unknown'
+    FROM (SELECT * REPLACE (trim(repo_name, ' ') AS repo_name) FROM events_utc)
+    WHERE event_id IS NOT NULL AND repo_name NOT IN ('unknown', '')
     GROUP BY event_id HAVING min(received_at) < max(received_at))
 SELECT old_name, new_name, count(*) AS events, min(noticed_at) AS noticed_at
 FROM redelivered WHERE old_name <> new_name GROUP BY ALL

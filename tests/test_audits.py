@@ -34,6 +34,12 @@ def test_ids_that_surface_late_and_pages_that_do_not_overlap_are_found(spark, re
     assert plain_rows(gaps) == [(12, 7)]
 
 
+def test_a_low_id_that_surfaces_late_does_not_hide_a_gap(spark, record):
+    data = record(polls=[poll_of(10, 8), poll_of(1001, 1000, 9), poll_of(2000, 9)])
+    gaps = queries.poll_coverage_gaps(spark, data.folder).drop("poller_id", "poll_seq")
+    assert plain_rows(gaps) == [(10, 1000, 989)]
+
+
 def test_an_event_is_late_once_its_window_has_ended_by_the_watermark(spark, record):
     events = [event("10:03"), event("10:00:59", received_at=at("10:03:30"))]
     losses = queries.watermark_loss_by_delay(spark, record(events=events).folder)
@@ -64,6 +70,8 @@ def test_a_rename_needs_a_later_delivery_under_another_real_name(spark, record):
         "renamed": [("10:00", "z/old"), ("10:05", "a/new"), ("10:09", None)],
         "at once": [("10:00", "a/one"), ("10:00", "a/two")],
         "lost name": [("10:00", "a/one"), ("10:05", "unknown")],
+        "padded": [("10:00", "a/b"), ("10:05", "a/b ")],
+        "emptied": [("10:00", "c/d"), ("10:05", "")],
     }
     events = [
         event(time, repo=repo, event_id=name)
