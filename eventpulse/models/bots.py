@@ -6,21 +6,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import hour_of_day, is_weekend, seconds_between
+from eventpulse.functions.clock import EPOCH, hour_of_day, is_weekend, seconds_between
 from eventpulse.functions.names import is_named, repo_owner
 from eventpulse.models.classifier import (
     TEST,
     TRAIN,
     Trained,
+    has_model,
     load_model,
     score,
     share,
     train_and_score,
 )
 from eventpulse.operators.events import timed
+from eventpulse.operators.lineage import materialize
 from eventpulse.operators.ranking import top
+from eventpulse.operators.skew import HotKeys, salted_join
 from eventpulse.reports.categories import FORK, PULL_REQUEST, PUSH, STAR
-from eventpulse.reports.panels import totals_by
+from eventpulse.reports.panels import events_as_counts, totals_by
 from eventpulse.settings import DEFAULT_LIMIT, Lookback, utc
 
 # An account without a verdict counts as a bot if its score is above this.
@@ -82,13 +85,26 @@ def score_accounts(events: DataFrame, model_dir: str) -> DataFrame:
 
 
 def most_active_people(
-    counts: DataFrame, scored: DataFrame, lookback: Lookback, limit: int = DEFAULT_LIMIT
+    events: DataFrame,
+    labels: DataFrame,
+    model_dir: str,
+    lookback: Lookback,
+    limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The top contributors among the `scored` accounts that are no bots.
+    """The top contributors that are no bots. Only the accounts in the lookback are scored.
 
-    A verdict decides where there is one, and the model everywhere else.
+    A verdict decides where there is one, and the saved model everywhere else. Without a model,
+    every score is one half.
     """
-    is_bot = F.coalesce("label", F.col("score") > BOT_THRESHOLD)
-    people = scored.where(~is_bot).select("actor_login", F.col("score").alias("bot_score"))
-    totals = totals_by(counts, "actor_login", lookback).join(people, "actor_login")
-    return top(totals, [F.desc("total_events"), "actor_login"], limit)
+    totals = materialize(totals_by(events_as_counts(events, lookback), "actor_login", lookback))
+    busy = HotKeys.from_counts(totals, ["actor_login"], "total_events")
+    theirs = salted_join(events, totals, ["actor_login"], busy, "semi")
+    if has_model(events.sparkSession, model_dir):
+        scored = score_accounts(theirs, model_dir).join(totals, "actor_login")
+    else:
+        scored = totals.where(is_named("actor_login")).withColumn("score", F.lit(0.5))
+    judged = scored.join(latest_verdicts(labels, EPOCH), "actor_login", "left")
+    people = judged.where(~F.coalesce("label", F.col("score") > BOT_THRESHOLD)).select(
+        "actor_login", "total_events", F.col("score").alias("bot_score")
+    )
+    return top(people, [F.desc("total_events"), "actor_login"], limit)

@@ -27,7 +27,7 @@ class Trained(NamedTuple):
     test_auc: float | None
 
 
-def train_and_score(examples: DataFrame, model_dir: str) -> Trained:
+def train_and_score(examples: DataFrame, model_dir: str, max_iterations: int = 300) -> Trained:
     """Fit on the train examples alone, save the model as a new version, and score every example.
 
     If the train examples do not hold both labels there is nothing to learn: no model is saved,
@@ -40,9 +40,11 @@ def train_and_score(examples: DataFrame, model_dir: str) -> Trained:
         log.warning("no model saved to %s: training needs examples of both labels", model_dir)
         return Trained(examples.withColumn("score", F.lit(0.5)).drop("features"), None)
 
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(
+    model = LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4).fit(
         _of_split(examples, TRAIN).select("label", array_to_vector("features").alias("features"))
     )
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("training was stopped at its limit of %d iterations", max_iterations)
     versions = Folder(examples.sparkSession, model_dir)
     with versions.staging() as staged:
         model.save(staged.path)
@@ -55,6 +57,10 @@ def train_and_score(examples: DataFrame, model_dir: str) -> Trained:
     return Trained(scored, test_auc)
 
 
+def has_model(spark: SparkSession, model_dir: str) -> bool:
+    return bool(Folder(spark, model_dir).names())
+
+
 def load_model(spark: SparkSession, model_dir: str) -> LogisticRegressionModel:
     """The latest model that `train_and_score` saved under `model_dir`."""
     versions = Folder(spark, model_dir)

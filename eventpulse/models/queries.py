@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.models import bots, forecast, recommendations, segments, survival
-from eventpulse.operators.lineage import new_work_folder
-from eventpulse.reports.panels import events_as_counts
+from eventpulse.models.classifier import has_model
+from eventpulse.operators.lineage import new_work_folder, temporary_steps
 from eventpulse.settings import DEFAULT_LIMIT, Lookback, utc
 from eventpulse.sources.dataset import RECORDED_LOOKBACK, Dataset
 from eventpulse.sources.table import save
@@ -37,12 +37,17 @@ def top_human_contributors(
     data_dir: str,
     lookback: Lookback = RECORDED_LOOKBACK,
     limit: int = DEFAULT_LIMIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The accounts with the most events, leaving out known and predicted bots."""
-    data, model_dir = Dataset(spark, data_dir), new_work_folder(spark, "bot-model")
-    trained = bots.train_bot_model(data.events, data.actor_labels, VERDICTS_TESTED_FROM, model_dir)
-    counts = events_as_counts(data.events, lookback)
-    return bots.most_active_people(counts, trained.scored, lookback, limit)
+    """The accounts with the most events, leaving out known and predicted bots.
+
+    Uses the model that `bot_classifier` saved to `model_dir`, and trains one only if there is none.
+    """
+    data, model_dir = Dataset(spark, data_dir), model_dir or new_work_folder(spark, "bot-model")
+    if not has_model(spark, model_dir):
+        with temporary_steps():
+            bots.train_bot_model(data.events, data.actor_labels, VERDICTS_TESTED_FROM, model_dir)
+    return bots.most_active_people(data.events, data.actor_labels, model_dir, lookback, limit)
 
 
 def event_volume_forecast(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.names import repo_owner
 from eventpulse.operators.events import attributed, links
-from eventpulse.operators.lineage import materialize
+from eventpulse.operators.lineage import materialize, temporary_steps
 from eventpulse.operators.ranking import top_per_group
 from eventpulse.operators.running import with_position
 from eventpulse.operators.skew import (
@@ -56,10 +56,12 @@ def recommend(
     that could have been suggested, the share that touch a suggested one.
     """
     is_history = F.col("event_time") < utc(history_until)
-    history = materialize(links(events.where(is_history)))
-    shelves = _ranked_shelves(history)
-    suggestions = save(_suggest(history, shelves, limit), output_dir)
-    rates = _hit_rates(history, attributed(events.where(~is_history)), suggestions, shelves, limit)
+    later = attributed(events.where(~is_history))
+    with temporary_steps():
+        history = materialize(links(events.where(is_history)))
+        shelves = _ranked_shelves(history)
+        suggestions = save(_suggest(history, shelves, limit), output_dir)
+        rates = _hit_rates(history, later, suggestions, shelves, limit)
     log.info("hit rate %s; baseline hit rate %s", *rates)
     return Recommendations(suggestions, *rates)
 

@@ -1,5 +1,6 @@
 """Clustering repos by their mix of code, discussion, social and other activity."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -12,9 +13,9 @@ from eventpulse.operators.events import timed
 from eventpulse.operators.lineage import materialize
 from eventpulse.reports.categories import activity_mix, with_category
 
-SHARES = ["code_share", "discussion_share", "social_share", "other_share"]
+log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 50
+SHARES = ["code_share", "discussion_share", "social_share", "other_share"]
 
 
 class Segments(NamedTuple):
@@ -35,7 +36,11 @@ def activity_shares(events: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def segment_repos(
-    events: DataFrame, categories: DataFrame, count: int = 5, seed: int = 0
+    events: DataFrame,
+    categories: DataFrame,
+    count: int = 5,
+    seed: int = 0,
+    max_iterations: int = 300,
 ) -> Segments:
     """Up to `count` segments by k-means over all repos, each weighing the same.
 
@@ -47,7 +52,10 @@ def segment_repos(
         repos = points.withColumn("segment", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
-        k_means = KMeans(k=count, initSteps=count, maxIter=_MAX_ITERATIONS, solver="row", seed=seed)
-        repos = k_means.setPredictionCol("segment").fit(vectors).transform(vectors).drop("features")
+        k_means = KMeans(k=count, initSteps=count, maxIter=max_iterations, solver="row", seed=seed)
+        model = k_means.setPredictionCol("segment").fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            log.warning("k-means was stopped at its limit of %d iterations", max_iterations)
+        repos = model.transform(vectors).drop("features")
     means = [F.avg(share).alias(share) for share in SHARES]
     return Segments(repos, repos.groupBy("segment").agg(*means, F.count("*").alias("repos")))

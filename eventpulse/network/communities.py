@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.network.graph import Graph, Network
 from eventpulse.operators.levels import final_clusters
+from eventpulse.operators.lineage import discard
 from eventpulse.operators.ranking import most, top_per_group
 from eventpulse.operators.skew import Materialized, materialize_with_hot_keys, salted_join
 
@@ -24,10 +25,10 @@ class Communities(NamedTuple):
     modularity: float
 
 
-def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
+def find_communities(network: Network) -> Communities:
     """Each node with its `community`, which is named after its best connected member.
 
-    The search ends with the first level that adds less than `min_gain` to the modularity.
+    The search ends when no node gains from joining a neighbor.
     """
     total_volume = max(network.graph.size, 1)
     graph = network.graph
@@ -35,9 +36,12 @@ def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
     while True:
         levels.append(_join_neighbors(graph, total_volume))
         crossing = _edges_between_clusters(graph, levels[-1])
-        if (levels[-1].measures["gain"] or 0) <= min_gain:
+        if not levels[-1].measures["joins"]:
             break
-        graph = Graph.from_edges(crossing)
+        contracted = Graph.from_edges(crossing)
+        if graph is not network.graph:
+            discard(graph.arcs)
+        graph = contracted
 
     members = materialize_with_hot_keys(
         network.nodes.join(final_clusters(levels), "node").drop("node"), ["cluster"]
@@ -46,12 +50,13 @@ def find_communities(network: Network, min_gain: float = 0.02) -> Communities:
     names = labeled.groupBy("cluster").agg(most("label", "degree").alias("community"))
     named = salted_join(members.rows, names, ["cluster"], members.hot).drop("cluster")
     modularity = _modularity(members.rows, crossing, total_volume) if members.size else 0.0
+    discard(*(level.rows for level in levels))
     log.info("reached modularity %.4f after %d levels", modularity, len(levels))
     return Communities(named, modularity)
 
 
 def _join_neighbors(graph: Graph, total_volume: int) -> Materialized:
-    """Each node's `cluster`, with the `gain` in modularity measured over all of them.
+    """Each node's `cluster`, with the number of `joins` measured over all of them.
 
     A node picks the neighbor with which it has the most links beyond what chance would give. It
     joins only a larger one, so that two nodes never swap, and follows if that one moves on too.
@@ -65,11 +70,11 @@ def _join_neighbors(graph: Graph, total_volume: int) -> Materialized:
         F.col("src").alias("node"),
         F.when(joins, F.col("dst")).otherwise(F.col("src")).alias("chosen"),
         F.col("src_volume").alias("own_volume"),
-        F.when(joins, gain).alias("gain"),
     )
     onward = choices.select("node", "chosen").toDF("chosen", "cluster")
     placed = salted_join(choices, onward, ["chosen"], graph.hubs).drop("chosen")
-    return materialize_with_hot_keys(placed, ["cluster"], gain=F.sum("gain"))
+    moved = F.count_if(F.col("cluster") != F.col("node"))
+    return materialize_with_hot_keys(placed, ["cluster"], joins=moved)
 
 
 def _edges_between_clusters(graph: Graph, level: Materialized) -> DataFrame:

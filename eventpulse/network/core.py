@@ -1,57 +1,102 @@
 """The k-core of the contribution network."""
 
-from itertools import cycle
+from functools import reduce
+from itertools import count, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.network.components import connected_components
 from eventpulse.network.graph import SIDES, degrees, stored_links
-from eventpulse.operators.lineage import materialize, materialize_and_measure
+from eventpulse.operators.lineage import (
+    discard,
+    materialize,
+    materialize_and_measure,
+    temporary_steps,
+)
 from eventpulse.operators.skew import HotKeys, materialize_with_hot_keys, salted_join
 
-# The remaining links are written again after this many steps or this many removed nodes.
-_MAX_PENDING_STEPS = 4
-_MAX_PENDING_NODES = 100_000
+# A cascade that is still running after this many steps is cut short.
+_STEPS_PER_SHORTCUT = 8
 
-# A cascade that is still running after this many steps is cut short. Even steps remove repos.
-_STEPS_PER_SHORTCUT = 12
+_NODE = ["node_kind", "node_name"]
 
 
 def k_core(events: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of nodes in which each has at least `min_links` links to other members.
 
-    Weak actors and weak repos are removed in turn until a step finds none. Late steps remove few
-    nodes, so they only filter the last written links instead of rewriting them.
+    The links are counted once. Each step then removes the weak nodes and subtracts only their links
+    from their neighbors' degrees, so the many late steps, which remove few, shuffle next to
+    nothing.
     """
-    all_links, hot = stored_links(events)
-    remaining = all_links
-    pending: list[int] = []
-    for step, side in enumerate(cycle(SIDES.values()), start=1):
-        weak = remaining.groupBy(side).count().where(F.col("count") < min_links).select(side)
-        if step % _STEPS_PER_SHORTCUT == 0:
-            weak = weak.union(_doomed_repos(remaining, hot, min_links))
-        weak, measured = materialize_and_measure(weak, nodes=F.count("*"))
-        if step > 1 and measured["nodes"] == 0:
-            break
-        remaining = salted_join(remaining, weak, [side], hot[side], "anti")
-        pending.append(measured["nodes"])
-        if len(pending) >= _MAX_PENDING_STEPS or sum(pending) >= _MAX_PENDING_NODES:
-            remaining, pending = materialize(remaining), []
-    return degrees(all_links).join(degrees(remaining, "core_degree"), ["node_kind", "node_name"])
-
-
-def _doomed_repos(linked: DataFrame, hot: dict[str, HotKeys], min_links: int) -> DataFrame:
+    is_weak = F.col("core_degree") < min_links
+    tallies = {"weak": F.count_if(is_weak), "nodes": F.count("*")}
+    with temporary_steps() as keep:
+        linked, hot = stored_links(events)
+        nodes = degrees(linked).withColumn("core_degree", F.col("degree"))
+        nodes, left = materialize_and_measure(nodes, **tallies)
+        linked_nodes = left["nodes"]
+        for step in count(1):
+            if not left["weak"]:
+                return keep(nodes)
+            takes_shortcut = step % _STEPS_PER_SHORTCUT == 0
+            if takes_shortcut or left["nodes"] <= linked_nodes / 2:
+                linked, linked_nodes = _links_among(nodes, linked, hot), left["nodes"]
+            weak = nodes.where(is_weak).select(*_NODE)
+            if takes_shortcut:
+                doomed = _doomed_repos(linked, nodes, hot, min_links)
+                weak = weak.union(doomed.select(F.lit("repo"), "repo_name")).distinct()
+
+            # Written down, they have a size by which Spark can choose to broadcast them.
+            weak = materialize(weak)
+            remaining = (
+                nodes.join(weak, _NODE, "anti")
+                .join(_lost_links(weak, linked, hot), _NODE, "left")
+                .withColumn("core_degree", F.expr("core_degree - coalesce(lost, 0)"))
+            )
+            remaining, left = materialize_and_measure(remaining.drop("lost"), **tallies)
+            discard(nodes, weak)
+            nodes = remaining
+
+
+def _of_kind(nodes: DataFrame, kind: str) -> DataFrame:
+    """The nodes of one kind, with their name in the column that the links have it in."""
+    return nodes.where(F.col("node_kind") == kind).withColumnRenamed("node_name", SIDES[kind])
+
+
+def _touching(nodes: DataFrame, kind: str, linked: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    side = SIDES[kind]
+    return salted_join(linked, _of_kind(nodes, kind).select(side), [side], hot[side], "semi")
+
+
+def _links_among(nodes: DataFrame, linked: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    remaining = materialize(_touching(nodes, "repo", _touching(nodes, "actor", linked, hot), hot))
+    discard(linked)
+    return remaining
+
+
+def _lost_links(weak: DataFrame, linked: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """How many links each neighbor of the weak nodes has `lost`."""
+    ends = (
+        _touching(weak, kind, linked, hot).select(F.lit(other), SIDES[other]).toDF(*_NODE)
+        for kind, other in permutations(SIDES)
+    )
+    return reduce(DataFrame.union, ends).groupBy(*_NODE).agg(F.count("*").alias("lost"))
+
+
+def _doomed_repos(
+    linked: DataFrame, nodes: DataFrame, hot: dict[str, HotKeys], min_links: int
+) -> DataFrame:
     """Repos that are bound to fall, found without following the cascade link by link.
 
     A node with no link to spare falls with any neighbor. So a connected group of such nodes falls
     whole if it holds a weak one, however long it is.
     """
+    none_to_spare = nodes.where(F.col("core_degree") <= min_links)
     fragile = linked
     for kind, side in SIDES.items():
-        counts = linked.groupBy(side).agg(F.count("*").alias(f"{kind}_links"))
-        none_to_spare = counts.where(F.col(f"{kind}_links") <= min_links)
-        fragile = salted_join(fragile, none_to_spare, [side], hot[side])
+        counts = _of_kind(none_to_spare, kind).select(side, "core_degree")
+        fragile = salted_join(fragile, counts.toDF(side, f"{kind}_links"), [side], hot[side])
     fragile = materialize(fragile)
     groups = materialize_with_hot_keys(connected_components(fragile), ["component"])
     breaking = fragile.where(F.least("actor_links", "repo_links") < min_links)

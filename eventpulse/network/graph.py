@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.operators.events import links
-from eventpulse.operators.lineage import materialize_and_measure
+from eventpulse.operators.lineage import discard, materialize_and_measure
 from eventpulse.operators.skew import (
     HotKeys,
     materialize_with_hot_columns,
@@ -91,4 +91,6 @@ def build_network(events: DataFrame) -> Network:
         numbers = nodes.where(F.col("node_kind") == kind).select("node_name", "node", "degree")
         numbers = numbers.toDF(column, end, f"{end}_volume")
         edges = salted_join(edges, numbers, [column], hot[column]).drop(column)
-    return Network(nodes, measured["nodes"], Graph.from_edges(edges))
+    graph = Graph.from_edges(edges)
+    discard(linked)
+    return Network(nodes, measured["nodes"], graph)

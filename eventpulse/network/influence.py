@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.network.graph import Graph, Network
-from eventpulse.operators.lineage import materialize
+from eventpulse.operators.lineage import discard, materialize
 from eventpulse.operators.skew import salted_join
 
 # Iterations between written copies of the scores: the most that a lost executor can cost.
@@ -19,10 +19,12 @@ def page_rank(network: Network, iterations: int = 10, damping: float = 0.85) ->
     """
     even_share = 1 / max(network.node_count, 1)
     neighbors = _neighbor_lists(network.graph)
-    scores = network.nodes.select("node", F.lit(even_share).alias("score"))
+    scores = copy = network.nodes.select("node", F.lit(even_share).alias("score"))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_COPY == 0:
             scores = materialize(scores)
+            discard(copy)
+            copy = scores
         scores = (
             salted_join(neighbors, scores, ["node"], network.graph.hubs)
             .select(F.explode("neighbors").alias("node"), F.expr("score / degree").alias("passed"))

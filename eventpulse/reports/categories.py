@@ -30,9 +30,6 @@ DEFAULT_TYPES = {
 }
 EVENT_TYPES = tuple(event_type for types in DEFAULT_TYPES.values() for event_type in types)
 
-# A category table with at most this many rows is applied as an expression instead of a join.
-MAX_INLINED_TYPES = 100
-
 # Event types that single jobs look for. The site reports a star as a "watch".
 PUSH, PULL_REQUEST, STAR, FORK = "PushEvent", "PullRequestEvent", "WatchEvent", "ForkEvent"
 
@@ -49,16 +46,11 @@ def default_categories(spark: SparkSession) -> DataFrame:
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the `category` of each row's `event_type`; unlisted and null types get "Other".
 
-    `rows` may be a stream. One type holds much of the feed, so a shuffle by type is left for a
-    category table that is too long to write into the plan and too large for Spark to broadcast.
+    `rows` may be a stream. Spark broadcasts the categories if their size allows; if not, adaptive
+    execution splits the partition of the busiest type.
     """
-    listed = categories.select("event_type", "category").take(MAX_INLINED_TYPES + 1)
-    if len(listed) > MAX_INLINED_TYPES:
-        joined = rows.join(categories, "event_type", "left").select(*rows.columns, "category")
-        return joined.fillna({"category": OTHER})
-    lookup = F.create_map(*(F.lit(text) for pair in listed for text in pair))
-    category = F.try_element_at(lookup.cast("map<string, string>"), "event_type")
-    return rows.withColumn("category", F.coalesce(category, F.lit(OTHER)))
+    joined = rows.join(categories.select("event_type", "category"), "event_type", "left")
+    return joined.select(*rows.columns, F.coalesce("category", F.lit(OTHER)).alias("category"))
 
 
 def activity_mix() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from eventpulse.reports import dashboard, history, panels
 from eventpulse.reports.categories import EVENT_TYPES, with_category
 from eventpulse.settings import DEFAULT_LIMIT, LONGEST_LOOKBACK_MINUTES, Lookback
 from eventpulse.sources.dataset import RECORDED_LOOKBACK, RECORDED_PRESENT, Dataset
-from eventpulse.stats.registry import extended_registry, sightings
+from eventpulse.stats.registry import extended_registry, newcomers, sightings
 from eventpulse.stats.write_log import latest_stats
 
 LONGEST_LOOKBACK = Lookback(RECORDED_PRESENT, LONGEST_LOOKBACK_MINUTES)
@@ -94,7 +94,9 @@ def new_repos(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The repos first seen most recently."""
-    return panels.newest_repos(_all_repos(Dataset(spark, data_dir)), lookback, limit)
+    data = Dataset(spark, data_dir)
+    recent = newcomers(data.registry, sightings(data.events), lookback.start)
+    return panels.newest_repos(recent, lookback, limit)
 
 
 def activity_by_category(
@@ -167,12 +169,9 @@ def category_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly seen repos per day, and the running size of the registry."""
-    return history.daily_registry_growth(_all_repos(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return history.daily_registry_growth(extended_registry(data.registry, sightings(data.events)))
 
 
 def _counts(spark: SparkSession, data_dir: str, lookback: Lookback) -> DataFrame:
     return panels.events_as_counts(Dataset(spark, data_dir).events, lookback)
-
-
-def _all_repos(data: Dataset) -> DataFrame:
-    return extended_registry(data.registry, sightings(data.events))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from eventpulse.catalog import recorded_queries
+from eventpulse.session import configured
+from eventpulse.sources.files import Folder
 
 QUERIES = recorded_queries()
 
@@ -18,6 +20,23 @@ def plan_of(spark, sample, capsys):
     return explain
 
 
+@pytest.fixture
+def steps_of(spark, sample, capsys, monkeypatch):
+    """The plans of all that a query writes, and last the plan of its result."""
+    write_parquet = Folder.write_parquet
+
+    def explain_and_write(folder, rows, *arguments, **options):
+        rows.explain("formatted")
+        write_parquet(folder, rows, *arguments, **options)
+
+    def explain(name: str, **arguments) -> list[str]:
+        monkeypatch.setattr(Folder, "write_parquet", explain_and_write)
+        QUERIES[name](spark, sample("sf0.001").folder, **arguments).explain("formatted")
+        return capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+    return explain
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_copes_with_empty_tables_and_leaves_the_session_as_it_was(spark, record, name):
     zero_totals = {"total_event_count": 1, "dashboard_refresh": 1, "watermark_loss_by_delay": 8}
@@ -50,3 +69,45 @@ def test_a_message_is_parsed_once(plan_of):
 @pytest.mark.parametrize("name", ["decode_messages", "normalize_pages", "categorize_events"])
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     assert not re.search(r"\) Exchange|Python|Arrow", plan_of(name))
+
+
+def test_new_repos_narrows_the_archive_to_recent_names_before_it_shuffles(steps_of):
+    candidates, result = steps_of("new_repos")
+    assert "GreaterThanOrEqual(received_at" in candidates
+    assert "GreaterThanOrEqual(first_seen_at" in candidates
+    assert result.count("BroadcastHashJoin LeftSemi") == 2
+    assert len(re.findall(r"\) Exchange", result)) == 1
+
+
+def test_the_rollups_scan_the_archive_once(steps_of):
+    plans = "".join(steps_of("hourly_daily_rollups"))
+    assert plans.count("activity_events.parquet") == 1 and "Expand" not in plans
+
+
+@pytest.mark.parametrize("name", ["repeated_delivery_report", "repo_renames"])
+def test_repeated_ids_are_found_without_shuffling_or_sorting_names(steps_of, name):
+    search = steps_of(name)[0]
+    [shuffled] = re.findall(r"\) Exchange\nInput.*", search)
+    assert "repo_name" not in shuffled and "Sort" not in search
+
+
+def test_sketches_are_merged_in_two_levels(plan_of):
+    plan = plan_of("approx_heavy_hitters")
+    assert len(re.findall(r"\) Exchange", plan)) == 2 and "SinglePartition" not in plan
+
+
+def test_a_saved_model_ranks_people_without_training_again(steps_of, tmp_path):
+    steps_of("bot_classifier", output_dir=str(tmp_path))
+    totals, result = steps_of("top_human_contributors", model_dir=str(tmp_path))
+    assert "GreaterThanOrEqual(event_time" in totals and "LeftSemi" in result
+
+
+@pytest.mark.parametrize(
+    ("name", "still_read"),
+    [("collaboration_core", 1), ("collaboration_components", 1), ("repo_recommendations", 0)],
+)
+def test_superseded_steps_do_not_stay_on_disk(spark, sample, tmp_path, name, still_read):
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert QUERIES[name](spark, sample("sf0.001").folder).count()
+    assert len(list(tmp_path.glob("*/*/step-*"))) == still_read

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpulse.reports import panels, queries, sql
-from eventpulse.reports.categories import MAX_INLINED_TYPES, default_categories, with_category
+from eventpulse.reports.categories import default_categories, with_category
 from eventpulse.reports.trend import with_change
 from eventpulse.settings import Lookback
 from eventpulse.stats.store import StatsStore
@@ -115,7 +115,7 @@ def test_the_built_in_categories_are_those_of_the_recordings(spark, sample):
 
 
 def test_a_category_table_may_be_long_or_empty(spark, odd):
-    padding = spark.range(MAX_INLINED_TYPES).selectExpr("string(id)", "'Unused'")
+    padding = spark.range(1_000).selectExpr("string(id)", "'Unused'")
     padded = with_category(odd.events, odd.categories.union(padding))
     assert plain_rows(padded) == plain_rows(with_category(odd.events, odd.categories))
     unlisted = with_category(odd.events, odd.categories.limit(0))
