@@ -20,13 +20,18 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 4, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Newton boosting on the logistic loss, with splits chosen from histograms."""
         edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
         binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
         width = 1 << depth
-        model = cls(np.zeros((trees, width), int), np.zeros((trees, width)), np.zeros((trees, width)))
+        model = cls(*(np.zeros((trees, width), kind) for kind in (int, float, float)))
         margins = np.zeros(len(rows))
         for tree in range(trees):
             fitted = sigmoid(margins)
@@ -37,8 +42,8 @@ class BoostedTrees:
                 model.features[tree, count : 2 * count] = features
                 model.thresholds[tree, count : 2 * count] = edges[features, bins]
                 nodes = 2 * nodes + (binned[np.arange(len(rows)), features[nodes]] > bins[nodes])
-            steps = np.bincount(nodes, residuals, width) / (np.bincount(nodes, weights, width) + _L2)
-            model.leaves[tree] = rate * steps
+            curvatures = np.bincount(nodes, weights, width) + _L2
+            model.leaves[tree] = rate * np.bincount(nodes, residuals, width) / curvatures
             margins += model.leaves[tree, nodes]
         return model
 

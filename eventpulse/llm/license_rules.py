@@ -22,7 +22,9 @@ _LICENSE = "licen[sc]e"
 # What stands between a name and the digits of its version.
 _V = "(?: version| ver| v)? v?"
 _TAG = "spdx license identifier"
-_UNDER = "(?:licen[sc]ed|released|distributed|published|available) under(?: the terms of)?(?: the| a)?"
+_UNDER = (
+    "(?:licen[sc]ed|released|distributed|published|available) under(?: the terms of)?(?: the| a)?"
+)
 _GPL = f"general public {_LICENSE}"
 _BY_FSF = "(?: as published by the free software foundation)?(?: either)?"
 _GNU_SITE = "gnu org licenses(?: old licenses)?"
@@ -35,7 +37,11 @@ _SA = "share ?alike"
 
 # Statements that name a license without granting it.
 _DENIALS = [
-    (None, "gpl lgpl agpl", f"(?:not|never|no longer) {_UNDER}(?: gnu)? [al]?gpl(?:{_V}[123](?: [01])?)?"),
+    (
+        None,
+        "gpl lgpl agpl",
+        f"(?:not|never|no longer) {_UNDER}(?: gnu)? [al]?gpl(?:{_V}[123](?: [01])?)?",
+    ),
     (None, "gnu", f"(?:not|never|no longer) {_UNDER} gnu {_GPL}(?:{_V}[123](?: 0)?)?"),
     (None, "mit bsd", f"(?:not|never|no longer) {_UNDER} (?:mit|bsd)(?: {_LICENSE})?"),
     (None, "apache", f"(?:not|never|no longer) {_UNDER} apache(?: {_LICENSE})?(?:{_V}2(?: 0)?)?"),
@@ -119,24 +125,56 @@ _WORDINGS = [
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("artistic", "semblance", "some semblance of artistic control over the development"),
-    ("artistic", "perl", "under the same terms as (?:perl|the perl 5 programming language system) itself"),
+    (
+        "artistic",
+        "perl",
+        "under the same terms as (?:perl|the perl 5 programming language system) itself",
+    ),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause", "endorse", "(?:may|shall)(?: not)? be used to endorse or promote products derived from"),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "(?:may|shall)(?: not)? be used to endorse or promote products derived from",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization"),
+    (
+        "bsl-1.0",
+        "hereby",
+        "permission is hereby granted free of charge to any person or organization",
+    ),
     ("cc0-1.0", "waived", "ha(?:s|ve) waived all copyright and related or neighbou?ring rights"),
     ("cecill", "cecill", f"governed by the cecill(?: [bc])? {_LICENSE} under french law"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("gfdl", "invariant", "with no invariant sections(?: with)? no front cover texts"),
-    ("gpl-3.0", "copyleft", "is a free copyleft license for software and other kinds of works the licenses"),
+    (
+        "gpl-3.0",
+        "copyleft",
+        "is a free copyleft license for software and other kinds of works the licenses",
+    ),
     ("hpnd", "supporting", "and this permission notice appear in supporting documentation"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
     ("isc", "hereby", "for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "hereby", "for any purpose with or without fee is hereby granted the software is"),
     ("json", "evil", "the software shall be used for good not evil"),
-    ("ofl-1.1", "hereby", "hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("mit", "hereby", "hereby granted free of charge to any person obtaining a copy of this software"),
+    (
+        "ofl-1.1",
+        "hereby",
+        "hereby granted free of charge to any person obtaining a copy of the font software",
+    ),
+    (
+        "mit",
+        "hereby",
+        "hereby granted free of charge to any person obtaining a copy of this software",
+    ),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
@@ -199,15 +237,27 @@ _EXACT_NAMES = [
     ("cc-by-nc", "commons", f"{_CC} pas d(?: |’)utilisation commerciale"),
     ("cc-by-sa", "commons", f"{_CC} partage dans les mêmes conditions"),
     ("cc-by", "commons", _CC),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    (
+        "cc-by-nc",
+        "namensnennung",
+        "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)",
+    ),
     ("cc-by-nd", "namensnennung", "namensnennung keine bearbeitung(?:en)?"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
     ("cc-by-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
     ("cc-by", "commons", "creative commons (?:namensnennung|atribución|reconocimiento|paternité)"),
     ("cc0-1.0", "cc0 commons", "cc0(?: 1 0)?|creative commons zero"),
-    ("cddl-1.0", "distribution cddl", f"(?:common development and distribution {_LICENSE}|cddl){_V}1 0"),
-    ("cddl-1.1", "distribution cddl", f"(?:common development and distribution {_LICENSE}|cddl){_V}1 1"),
+    (
+        "cddl-1.0",
+        "distribution cddl",
+        f"(?:common development and distribution {_LICENSE}|cddl){_V}1 0",
+    ),
+    (
+        "cddl-1.1",
+        "distribution cddl",
+        f"(?:common development and distribution {_LICENSE}|cddl){_V}1 1",
+    ),
     ("cdla-permissive", "permissive", "(?:community data license agreement|cdla) permissive"),
     ("cdla-sharing", "sharing", "(?:community data license agreement|cdla) sharing"),
     ("cecill-2.1", "cecill", f"cecill(?: {_LICENSE})?{_V}2 1"),
@@ -221,7 +271,11 @@ _EXACT_NAMES = [
     ("etalab-2.0", "ouverte etalab", f"(?:licence ouverte|etalab){_V}2 0"),
     ("eupl-1.1", "european eupl", f"(?:european union public {_LICENSE}|eupl){_V}1 1"),
     ("eupl-1.2", "european eupl", f"(?:european union public {_LICENSE}|eupl){_V}1 2"),
-    ("lppl-1.3", "latex lppl", f"(?:latex project public {_LICENSE}|lppl)(?: either)?{_V}1 3[abc]?"),
+    (
+        "lppl-1.3",
+        "latex lppl",
+        f"(?:latex project public {_LICENSE}|lppl)(?: either)?{_V}1 3[abc]?",
+    ),
     ("mit-0", "mit", f"mit no attribution|mit 0 {_LICENSE}"),
     ("mit", "mit", f"{_UNDER} mit(?: {_LICENSE})?"),
     ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl){_V}1 1"),
@@ -319,15 +373,31 @@ _NOTICES = [
     ("proprietary", "license licence", f"end user {_LICENSE} agreement"),
     ("no-redistribution", "reproduced", "no part of this [a-z]+ may be reproduced"),
     ("no-redistribution", "redistributed", "may not be(?: [a-z]+){0,5} redistributed"),
-    ("no-redistribution", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [a-z]+){0,9} prohibited"),
+    (
+        "no-redistribution",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: [a-z]+){0,9} prohibited",
+    ),
     ("no-redistribution", "nachdruck", "nachdruck(?: [a-z]+){0,4} verboten"),
     ("no-redistribution", "interdite", "reproduction(?: [a-z]+){0,4} interdite"),
     ("no-redistribution", "prohibida", "prohibida (?:la|su) reproducción"),
-    ("non-commercial", "commercial noncommercial", f"for(?: personal)?(?: and)? {_NC} (?:use|purposes) only"),
+    (
+        "non-commercial",
+        "commercial noncommercial",
+        f"for(?: personal)?(?: and)? {_NC} (?:use|purposes) only",
+    ),
     ("non-commercial", "commercial", "not(?: be used)? for(?: any)? commercial (?:use|purposes?)"),
-    ("non-commercial", "academic educational", "for (?:academic|educational)(?: research)? (?:use|purposes) only"),
+    (
+        "non-commercial",
+        "academic educational",
+        "for (?:academic|educational)(?: research)? (?:use|purposes) only",
+    ),
     ("no-mining", "mining", "text and data mining(?: [a-z]+){0,6} (?:reserved|prohibited)"),
-    ("no-mining", "train training", "not be used (?:to train|for training)(?: [a-z]+){0,3} models?"),
+    (
+        "no-mining",
+        "train training",
+        "not be used (?:to train|for training)(?: [a-z]+){0,3} models?",
+    ),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this [a-z]+ is in the public domain"),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),

@@ -35,8 +35,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """`docs` with `n_words`, the `mentions` of base rules, `detections`, `labels` and a `score`.
 
     A mention or detection has a `start` and an exclusive `end` in plain words, a `label` and a
-    `confidence`. Mentions are all matches of base rules. Detections are the matches of any rule that
-    `suppress` leaves. `labels` are those of both, each once and sorted. `score` is the highest
+    `confidence`. Mentions are all matches of base rules. Detections are the matches of any rule
+    that `suppress` leaves. `labels` are those of both, each once and sorted. `score` is the highest
     confidence of a detection, or 0.
 
     Only `text` is looked at, all of it, and every row gives one row. A null or empty text has no

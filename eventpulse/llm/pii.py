@@ -88,8 +88,8 @@ def train_pii_model(
 ) -> PiiModel:
     """A model trained on `text` and its true `spans` (`kind`, `start`, `end`; null is none).
 
-    At most `max_candidates` candidates are used, picked by hash. Each kind's threshold is the lowest
-    at which `precision` of its accepted held-out candidates are true spans.
+    At most `max_candidates` candidates are used, picked by hash. Each kind's threshold is the
+    lowest at which `precision` of its accepted held-out candidates are true spans.
     """
 
     def label(chunk: pa.RecordBatch) -> dict:

@@ -81,7 +81,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of personal data in each document, with counts of those that their format proves."""
+    """The spans of personal data in each document, with counts of those of a sure format."""
 
     def listed(spans: Column) -> Column:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -117,7 +117,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, and whether it is close enough to ordinary prose to keep."""
+    """Each document's quality measures, and whether it is close enough to prose to keep."""
     docs = corpus.documents(spark, data_dir).select("doc_id", "text", "lang")
     return judge_quality(docs, fit_references(docs)).select(
         "doc_id",

@@ -66,9 +66,10 @@ def write_archives(
     response and the others are revisits of it. Each task writes one file under a hidden name and
     then renames it, so a task that is run again replaces its own file.
 
-    Null html is an empty payload, and a null url is left out; spaces and control characters in a url
-    are percent-encoded. A null id counts as the smallest. Repeated rows are each written, and all
-    that have the largest id are responses. No pages give an empty folder. Other columns are ignored.
+    Null html is an empty payload, and a null url is left out; spaces and control characters in a
+    url are percent-encoded. A null id counts as the smallest. Repeated rows are each written, and
+    all that have the largest id are responses. No pages give an empty folder. Other columns are
+    ignored.
     """
     target = Folder(pages.sparkSession, folder)
     if target.exists():
@@ -175,21 +176,25 @@ def candidate_links(ranges: DataFrame, range_bytes: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start in (row.values() for row in _rows(batches)):
             exits, links = {}, []
-            with open_archive(path) as archive:
-                archive.seek(start)
-                data = archive.read(range_bytes + len(PLAIN_MAGIC))
-                for magic in _MAGIC.finditer(data):
-                    offset = start + magic.start()
-                    if magic.start() < range_bytes:
-                        if record := read_record(archive, offset, with_block=False):
-                            links.append({"path": path, "offset": offset, "successor": record.end})
-            for link in reversed(links):
-                link["exit"] = exits[link["offset"]] = exits.get(link["successor"], link["successor"])
+            for offset, successor in sorted(_candidates(path, start, range_bytes), reverse=True):
+                exits[offset] = exits.get(successor, successor)
+                links.append(dict(zip(_LINKS.names, (path, offset, successor, exits[offset]))))
             yield pa.RecordBatch.from_pylist(links, _LINKS)
 
     return ranges.select("path", "start").mapInArrow(scan, from_arrow_schema(_LINKS))
 
 
+def _candidates(path: str, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Where each well-formed record that starts in the range starts and ends."""
+    with open_archive(path) as archive:
+        archive.seek(start)
+        for magic in _MAGIC.finditer(archive.read(length + len(PLAIN_MAGIC))):
+            if magic.start() >= length:
+                break
+            if record := read_record(archive, start + magic.start(), with_block=False):
+                yield start + magic.start(), record.end
+
+
 def _reachable_hops(links: DataFrame, most_hops: int) -> DataFrame:
     """The stretches (`offset`, `exit`) of the chain from each file's start, one per range at most.
 

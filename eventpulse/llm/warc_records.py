@@ -17,7 +17,7 @@ _STEP_BYTES = 4_096
 
 
 class Record(NamedTuple):
-    """`headers` has its names in lower case. `end` is the offset at which the next record starts."""
+    """`headers` has its names in lower case. `end` is where the next record starts."""
 
     headers: dict[str, str]
     block: bytes

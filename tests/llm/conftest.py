@@ -27,7 +27,7 @@ def odd_corpus(tmp_path_factory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(7 * n - 20, text, ("en", "de")[n % 2]) for n, text in enumerate(texts)],
-        benchmark=[(9, question), (10, question[:120]), (11, "Two words!"), (12, None), (13, "...")],
+        benchmark=enumerate([question, question[:120], "Two words!", None, "..."], start=9),
         pages=[
             (number, None, html)
             for number, html in enumerate([*ODD_TEXTS, *[page, "é" * 500, "x" * 999, None] * 4])

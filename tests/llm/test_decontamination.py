@@ -38,14 +38,15 @@ def test_the_query_matches_its_sql(spark, folder):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 8, "block_bytes": 12}])
 def test_overlapping_hits_merge_into_spans_however_shards_and_blocks_are_cut(spark, sizes):
     items = [(10, "a b c d"), (9, "c d e"), (9, "Q"), (None, "x y")]
-    docs = [(1, "Keep: A, b c-d e! Keep q é"), (2, "a b"), (3, "c keep x"), (None, "x y"), (4, None)]
+    docs = [(1, "Keep: A, b c-d e! Keep q é"), (2, "a b"), (3, "c keep x"), (None, "x y"), (4,)]
     found = decontaminate(
         with_clashing_columns(frame(spark, [*docs, docs[1]])).coalesce(1),
         frame(spark, items, corpus.BENCHMARK),
         window=3,
         **sizes,
     )
-    assert plain_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "clean_text", "row")) == [
+    columns = ["doc_id", "n_words", "n_hit", "item_ids", "clean_text", "row"]
+    assert plain_rows(found.select(columns)) == [
         (None, 2, 2, [], "", "extra"),
         (1, 9, 6, ["10", "9"], "Keep: Keep é", "extra"),
         (2, 2, 0, [], "a b", "extra"),

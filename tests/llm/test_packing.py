@@ -33,7 +33,7 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
 
 
 def fills(places) -> list[int]:
-    """The lengths of the sequences, once (sequence, offset, length) have proved to leave no gaps."""
+    """The lengths of the sequences, once (sequence, offset, length) prove to leave no gaps."""
     filled = Counter()
     for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
@@ -80,7 +80,8 @@ def test_every_id_lies_in_one_piece_and_little_is_padded(spark, folder):
     for doc_id, *piece in plain_rows(queries.sequence_packing(spark, folder)):
         pieces[doc_id].append(piece)
     for doc_id, text in texts_by_id(folder).items():
-        ids, position = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4"), 0
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        position = 0
         for start, length, checksum, doc_tokens, *_ in pieces[doc_id]:
             assert (start, doc_tokens) == (position, len(ids))
             assert checksum == zlib.crc32(ids[start : start + length])

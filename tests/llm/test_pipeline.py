@@ -43,8 +43,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     docs = [(n, text, "en") for n, text in (clean | planted).items()]
     folder = write_corpus(tmp_path, documents=docs, benchmark=[(1, question)])
 
-    packed = {}
-    for doc_id, _, ids in plain_rows(corpus_pipeline.run(spark, folder).select("doc_id", "start", "ids")):
+    packed, pieces = {}, corpus_pipeline.run(spark, folder)
+    for doc_id, _, ids in plain_rows(pieces.select("doc_id", "start", "ids")):
         packed.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4"))
     tokenizer = Tokenizer.from_file(tokenizer_file())
     expected = clean | {24: f"{prose(100, 25)} Write to <EMAIL>"}

@@ -59,11 +59,13 @@ def test_shards_are_written_as_folders(spark, tmp_path):
     docs = frame(spark, [(number, f"text {number}") for number in range(40)])
     write_shards(docs, even_tree(3), f"{tmp_path}/shards")
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
-    assert plain_rows(spark.read.parquet(f"{tmp_path}/shards").select(docs.columns)) == plain_rows(docs)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert plain_rows(written.select(docs.columns)) == plain_rows(docs)
 
 
 @pytest.mark.parametrize(
-    "tree", [[], [Shard(0, "a", "a", spare=True)], [Shard(0, "a", "a", 0)], [Shard(0, "a", "a")] * 2]
+    "tree",
+    [[], [Shard(0, "a", "a", spare=True)], [Shard(0, "a", "a", 0)], [Shard(0, "a", "a")] * 2],
 )
 def test_an_unusable_tree_is_refused(spark, tree):
     with pytest.raises(ValueError):

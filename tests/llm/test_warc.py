@@ -24,7 +24,8 @@ def test_the_query_matches_its_sql(spark, folder):
 def test_an_archive_inside_a_payload_gives_no_records(spark, tmp_path, compress):
     # The nested archive and the stray magic numbers are made up for the test.
     nested = b"".join(record(f"inner {n}", b"x" * 40, compress) for n in range(6))
-    blocks = [b"", nested, b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n", b"\x1f\x8b\x08", nested] * 2
+    strays = [b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n", b"\x1f\x8b\x08"]
+    blocks = [b"", nested, *strays, nested] * 2
     path = tmp_path / "crawl 100%.warc"
     path.write_bytes(b"".join(record(f"outer {n}", b, compress) for n, b in enumerate(blocks)))
 
@@ -56,7 +57,8 @@ def test_odd_pages_come_back_with_their_payloads(spark, tmp_path):
         (3, "", huge),
     ]
     folder = tmp_path / "new folder"
-    assert write_archives(with_clashing_columns(frame(spark, pages, corpus.PAGES)), str(folder)) == 6
+    rows = with_clashing_columns(frame(spark, pages, corpus.PAGES))
+    assert write_archives(rows, str(folder)) == 6
     records = resolve_revisits(read_archives(spark, str(folder)), ["payload"])
     assert plain_rows(records.select("page_id", "url", "record_type", "original.payload")) == [
         (None, None, "response", b""),
@@ -65,7 +67,8 @@ def test_odd_pages_come_back_with_their_payloads(spark, tmp_path):
         *[(2, "http://example.org/c", "response", big.encode())] * 2,
         (3, "", "response", huge.encode()),
     ]
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.iterdir())
+    for file in folder.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
 def test_an_existing_folder_is_not_written_into(spark, tmp_path):

@@ -16,7 +16,7 @@ _SCHEMAS = {"documents": corpus.DOCUMENTS, "benchmark": corpus.BENCHMARK, "pages
 
 _LANGUAGES = {
     "en": ("the the the of of and to a in is".split(), "th er on an re he ing st ly wh".split()),
-    "de": ("der der der die die und den von zu das".split(), "sch ung ei ch ü ß ge ver ä tz".split()),
+    "de": ("der der der die die und den von zu das".split(), "sch ung ei ch ü ß ge ä tz".split()),
     "ru": ("и и и в в не на что он как".split(), "ст но то ен ов ни ра во ко ый".split()),
 }
 
@@ -35,7 +35,8 @@ ODD_TEXTS = [
 # Names that the operators use for their results or on the way to them.
 CLASHING_NAMES = (
     "row place tie shard slot first document spans item_ids ranges clean_text N_WORDS n_hit "
-    "fingerprint members labels score kept characters piece length offset content payload holder a.b"
+    "fingerprint members labels score kept characters piece length offset content payload holder "
+    "a.b"
 ).split()
 
 
