@@ -25,7 +25,7 @@ from eventpulse.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it. Repeated rows fare alike."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return judge_quality(docs, fit_references(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
