@@ -21,11 +21,12 @@ from eventpulse.operators.ranking import top_per_group
 
 # The insides of regex classes. Characters that none of them has form one more class.
 _SPACES = r"\x20\x09-\x0D"
+_BREAKS = r"\x09-\x0D"
 _SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _CAPITALS = r"\p{Lu}\p{Lt}"
 _DIGITS = r"\p{N}"
 _PUNCTUATION = r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，"
-_CLASS_COUNT = 6
+_CLASS_COUNT = 7
 
 # A word of marks alone. Looking behind only after the first mark spares that at most positions.
 _MARK = rf"[^a-z{_SPACES}\p{{L}}\p{{N}}]"
@@ -106,9 +107,9 @@ def judge_quality(
     """`docs` with base measures, distances to the nearest references, and whether they are `kept`.
 
     The base measures count spaced words (`n_words`), their characters (`word_chars`), the symbols
-    `#*$%&|<>` (`n_symbols`), lines with a word that equal an earlier line (`n_dup_lines`), and words
-    in runs of three that the text has more than once (`n_repeat_words`). `base_failed` marks texts
-    that are too short or too repetitive. Any other is kept unless `character_distance` or
+    `#*$%&|<>` (`n_symbols`), lines with a word that equal an earlier line (`n_dup_lines`), and
+    words in runs of three that the text has more than once (`n_repeat_words`). `base_failed` marks
+    texts that are too short or too repetitive. Any other is kept unless `character_distance` or
     `word_distance` is over its limit.
 
     The nearest reference counts, so a wrong or null `lang` does no harm. A `lang` that has no
@@ -244,9 +245,10 @@ def _counts(values: Column) -> Column:
 
 
 def _class_shares(text: Column) -> Column:
-    """The shares of small letters, spaces, capitals, digits, punctuation and all the rest.
+    """The shares of blanks, small letters, line breaks, capitals, digits, punctuation and the rest.
 
-    Classes are struck out one after the other, commonest first, so little text is read twice.
+    Classes are struck out one after the other. Without its blanks, a text's letters form long runs
+    that few matches remove, and little of it is left for the other classes.
     """
 
     def lengths(rest: Column, classes: list[str]) -> Column:
@@ -256,8 +258,10 @@ def _class_shares(text: Column) -> Column:
         struck = F.regexp_replace(rest, f"[{classes[0]}]+", "")
         return F.concat(own, _let(struck, lambda left: lengths(left, classes[1:])))
 
+    classes = [_SMALL_LETTERS, _BREAKS, _CAPITALS, _DIGITS, _PUNCTUATION]
+    without_blanks = _let(F.replace(text, F.lit(" ")), lambda rest: lengths(rest, classes))
     return _let(
-        lengths(text, [_SMALL_LETTERS, _SPACES, _CAPITALS, _DIGITS, _PUNCTUATION]),
+        F.array_prepend(without_blanks, F.length(text)),
         lambda left: F.array(
             *(F.try_divide(left[index] - left[index + 1], left[0]) for index in range(_CLASS_COUNT))
         ),
