@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventpulse.llm.arrays import bounds_of, expand_ranges
 from eventpulse.llm.chunks import broadcast_object, map_chunks, texts_of
 from eventpulse.llm.tokens import TextEncoder
-from eventpulse.operators.lineage import discard, materialize
+from eventpulse.operators.lineage import materialize
 from eventpulse.operators.ranking import rank_all
 
 SEQUENCE_LENGTH = 2048
@@ -96,34 +96,34 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
     """
     stored = materialize(
         pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"),
-            "length",
-            # Lets the sort split equal pieces, however many they are.
-            F.spark_partition_id().alias("tie"),
+            F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
         )
     )
+    # Only these are sorted. The ids stay where they are until the pieces have their places.
+    keys = stored.select("piece.length", "piece.doc_id", "piece.start", "number")
+
     # Lengths that do not fit count as null, so at most max_length + 1 rows come back.
     fitting = F.when(F.col("length").between(1, max_length), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
+    histogram = dict(keys.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"every piece needs a length from 1 to {max_length}")
-    ranked = rank_all(stored, [F.desc("length"), "piece.doc_id", "piece.start", "tie"])
-    discard(stored)
-
     placements = np.array(plan_packing(histogram, max_length), np.int64)
     columns = placements.reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+
     # The plan's size is bounded by max_length alone, hence safe to broadcast.
-    return (
-        ranked.join(F.broadcast(plan), "length")
+    places = (
+        rank_all(keys, [F.desc("length"), "doc_id", "start", "number"])
+        .join(F.broadcast(plan), "length")
         .withColumn("nth", F.col("place") - 1 - F.col("first_rank"))
         .where("nth >= 0 AND nth < pieces")
         .selectExpr(
-            "piece.*",
+            "number",
             "first_sequence + nth DIV per_sequence AS sequence_id",
             "first_offset + nth % per_sequence * length AS offset",
         )
     )
+    return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def plan_packing(histogram: Mapping[int, int], max_length: int) -> list[Placement]:
