@@ -107,22 +107,8 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
     histogram = dict(keys.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"every piece needs a length from 1 to {max_length}")
-    placements = np.array(plan_packing(histogram, max_length), np.int64)
-    columns = placements.reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-
-    # The plan's size is bounded by max_length alone, hence safe to broadcast.
-    places = (
-        rank_all(keys, [F.desc("length"), "doc_id", "start", "number"])
-        .join(F.broadcast(plan), "length")
-        .withColumn("nth", F.col("place") - 1 - F.col("first_rank"))
-        .where("nth >= 0 AND nth < pieces")
-        .selectExpr(
-            "number",
-            "first_sequence + nth DIV per_sequence AS sequence_id",
-            "first_offset + nth % per_sequence * length AS offset",
-        )
-    )
+    ranked = rank_all(keys, [F.desc("length"), "doc_id", "start", "number"])
+    places = _follow_plan(ranked, plan_packing(histogram, max_length))
     return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
@@ -176,3 +162,27 @@ def assemble_sequences(
         "n_tokens",
         F.col("pieces.length").alias("piece_lengths"),
     )
+
+
+def _follow_plan(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
+    """Each piece's `sequence_id` and `offset`, from the placement whose ranks include its own.
+
+    They meet in blocks of ranks, about as many as there are placements, so that on average a piece
+    is tried against two of them however many its length has.
+    """
+    block = sum(placement.pieces for placement in placements) // max(len(placements), 1) + 1
+    columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
+    plan = ranked.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+    blocks = f"sequence(first_rank DIV {block}, (first_rank + pieces - 1) DIV {block})"
+    # The plan's size is bounded by the sequence length alone, hence safe to broadcast.
+    return (
+        ranked.selectExpr("number", "place - 1 AS rank", f"(place - 1) DIV {block} AS block")
+        .join(F.broadcast(plan.withColumn("block", F.explode(F.expr(blocks)))), "block")
+        .withColumn("nth", F.col("rank") - F.col("first_rank"))
+        .where("nth >= 0 AND nth < pieces")
+        .selectExpr(
+            "number",
+            "first_sequence + nth DIV per_sequence AS sequence_id",
+            "first_offset + nth % per_sequence * length AS offset",
+        )
+    )
