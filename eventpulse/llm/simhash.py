@@ -22,7 +22,7 @@ from eventpulse.llm import golay
 from eventpulse.llm.chunks import annotate, texts_of
 from eventpulse.llm.corpus import document_key
 from eventpulse.operators.components import label_components
-from eventpulse.operators.lineage import discard, materialize, materialize_and_measure
+from eventpulse.operators.lineage import materialize, materialize_and_measure, temporary_steps
 from eventpulse.operators.ranking import top_per_group
 from eventpulse.operators.skew import join_groups
 
@@ -65,30 +65,8 @@ def near_duplicate_groups(
         lambda chunk: {"fingerprint": [fingerprint(t, shingle_words) for t in texts_of(chunk)]},
     )
     members = materialize(fingerprinted.drop("text"))
-    precedence = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    classes = materialize(
-        members.groupBy("fingerprint").agg(
-            F.count("*").alias("members"), F.min(precedence).alias("first")
-        )
-    )
-
-    links, measured = materialize_and_measure(
-        fingerprint_links(classes, max_distance, max_bucket), links=F.count("*")
-    )
-    linked = label_components(links, edge_count=measured["links"]).rows
-    clustered = materialize(classes.join(linked.toDF("fingerprint", "cluster"), "fingerprint"))
-    clusters = materialize(
-        clustered.groupBy("cluster").agg(
-            F.count("*").alias("members"), F.min("first").alias("first_linked")
-        )
-    )
-    firsts = join_groups(clustered.select("fingerprint", "cluster"), clusters, ["cluster"])
-    named = materialize(
-        classes.join(firsts.select("fingerprint", "first_linked"), "fingerprint", "left").select(
-            "fingerprint", "members", F.coalesce("first_linked", "first")["document"].alias("first")
-        )
-    )
-    discard(classes, links, linked, clustered, clusters)
+    with temporary_steps() as keep:
+        named = keep(materialize(_first_documents(members, max_distance, max_bucket)))
     return join_groups(members, named, ["fingerprint"]).select(
         "document",
         "fingerprint",
@@ -125,7 +103,6 @@ def fingerprint_links(rows: DataFrame, max_distance: int = 2, max_bucket: int =
         keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     )
     in_company = materialize(join_groups(keyed, buckets, ["key"]))
-    discard(buckets)
 
     is_crowded = F.col("members") > max_bucket
     few = in_company.where(~is_crowded).select("key", "fingerprint")
@@ -135,6 +112,25 @@ def fingerprint_links(rows: DataFrame, max_distance: int = 2, max_bucket: int =
     return candidates.where(_distance("src", "dst").between(1, max_distance)).distinct()
 
 
+def _first_documents(members: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Each different fingerprint with its `members`, and the `first` document of its component."""
+    precedence = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
+    size = F.count("*").alias("members")
+    classes = members.groupBy("fingerprint").agg(size, F.min(precedence).alias("first"))
+    classes = materialize(classes)
+
+    links, measured = materialize_and_measure(
+        fingerprint_links(classes, max_distance, max_bucket), links=F.count("*")
+    )
+    linked = label_components(links, edge_count=measured["links"]).rows
+    clustered = materialize(classes.join(linked.toDF("fingerprint", "cluster"), "fingerprint"))
+    clusters = materialize(clustered.groupBy("cluster").agg(size, F.min("first").alias("earliest")))
+    firsts = join_groups(clustered.select("fingerprint", "cluster"), clusters, ["cluster"])
+    return classes.join(firsts.select("fingerprint", "earliest"), "fingerprint", "left").select(
+        "fingerprint", "members", F.coalesce("earliest", "first")["document"].alias("first")
+    )
+
+
 def _golay_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()

@@ -26,13 +26,18 @@ from xxhash import xxh3_64_intdigest
 
 from eventpulse.llm.arrays import bounds_of, expand_ranges, part_of, scramble
 from eventpulse.llm.chunks import annotate, map_chunks, texts_of
-from eventpulse.llm.corpus import document_key
+from eventpulse.llm.corpus import DOCUMENT_KEY, document_key
 from eventpulse.llm.words import SPACED_WORD, SPANS, cut_spans, merge_spans
-from eventpulse.operators.lineage import discard, materialize, materialize_and_measure
+from eventpulse.operators.lineage import (
+    discard,
+    materialize,
+    materialize_and_measure,
+    temporary_steps,
+)
 from eventpulse.operators.ranking import rank_all
 from eventpulse.operators.skew import join_groups
 
-_DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
+_DOCUMENT = f"document {DOCUMENT_KEY}"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, hash_bits: int = 64) -> DataFrame:
@@ -50,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, hash_bits: int =
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("document"), "text")
-    repeats = _ranges_by(_repeated_windows(texts, window, hash_bits), "document")
+    repeats = _ranges_by_document(_repeated_windows(texts, window, hash_bits))
 
     def cut(chunk: pa.RecordBatch) -> dict:
         texts = texts_of(chunk)
@@ -98,7 +103,7 @@ def _repeated_windows(texts: DataFrame, window: int, hash_bits: int) -> DataFram
         repeats.append(judged.where(F.col("verified") & is_later))
         if not measured["collisions"]:
             break
-        doubtful = _ranges_by(judged.where(~F.col("verified")), "document")
+        doubtful = _ranges_by_document(judged.where(~F.col("verified")))
         unsettled = suspects.drop("ranges").join(doubtful, "document")
     discard(suspects)
     return reduce(DataFrame.unionByName, repeats)
@@ -109,24 +114,21 @@ def _suspects(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
 
     Also returns the stride, the distance from one origin to the next.
     """
-    runs = materialize(_minimizer_runs(texts, window))
-    is_shared = F.min("document.doc_id") < F.max("document.doc_id")
-    counted = runs.groupBy("minimizer").agg(
-        F.count("*").alias("members"), is_shared.alias("shared")
-    )
-    shared = materialize(counted.where("shared"))
-    ranges, measured = materialize_and_measure(
-        _ranges_by(join_groups(runs, shared, ["minimizer"]), "document"),
-        stride=F.max(F.array_max("ranges.end")),
-    )
-    discard(runs, shared)
-    stride = measured["stride"] or 1
-    placed = rank_all(ranges, ["document"]).select(
-        "document", "ranges", (F.col("place") * stride).alias("origin")
-    )
-    suspects = materialize(texts.join(placed, "document"))
-    discard(ranges)
-    return suspects, stride
+    is_shared = (F.min("document.doc_id") < F.max("document.doc_id")).alias("shared")
+    with temporary_steps() as keep:
+        runs = materialize(_minimizer_runs(texts, window))
+        counted = runs.groupBy("minimizer").agg(F.count("*").alias("members"), is_shared)
+        shared = materialize(counted.where("shared"))
+        ranges, measured = materialize_and_measure(
+            _ranges_by_document(join_groups(runs, shared, ["minimizer"])),
+            stride=F.max(F.array_max("ranges.end")),
+        )
+        discard(runs)
+        stride = measured["stride"] or 1
+        placed = rank_all(ranges, ["document"]).select(
+            "document", "ranges", (F.col("place") * stride).alias("origin")
+        )
+        return keep(materialize(texts.join(placed, "document"))), stride
 
 
 def _minimizer_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -253,9 +255,9 @@ def _spell_occurrences(
     return map_chunks(located, columns, spell)
 
 
-def _ranges_by(rows: DataFrame, key: str) -> DataFrame:
+def _ranges_by_document(rows: DataFrame) -> DataFrame:
     """The different ranges of each document, which are no more than its words."""
-    return rows.groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return rows.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def _origin(coordinate: str, stride: int) -> Column:
