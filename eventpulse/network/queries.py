@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.network import communities, components, core, influence
 from eventpulse.network.graph import build_network
+from eventpulse.operators.lineage import discard
 from eventpulse.sources.dataset import Dataset
 
 
@@ -14,12 +15,18 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of repos and contributors that mostly work with each other."""
-    return communities.find_communities(build_network(Dataset(spark, data_dir).events)).members
+    network = build_network(Dataset(spark, data_dir).events)
+    found = communities.find_communities(network)
+    discard(network.nodes, network.graph.arcs)
+    return found.members
 
 
 def repo_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repos and contributors ranked by their standing in the contribution network."""
-    return influence.page_rank(build_network(Dataset(spark, data_dir).events))
+    network = build_network(Dataset(spark, data_dir).events)
+    ranked = influence.page_rank(network)
+    discard(network.graph.arcs)
+    return ranked
 
 
 def collaboration_core(spark: SparkSession, data_dir: str, min_links: int = 3) -> DataFrame:

@@ -107,7 +107,12 @@ class FolderQueue:
     def _new_partition(self) -> int:
         """Take the next number, which a binary search finds without listing the queue."""
         taken = Folder(self.spark, self.path) / "_partitions"
-        number = bisect_left(range(2**31), True, key=lambda n: not (taken / str(n)).exists())
+
+        def is_free(number: int) -> bool:
+            return not (taken / str(number)).exists()
+
+        bound = next(filter(is_free, (2**power - 1 for power in range(32))))
+        number = bisect_left(range(bound), True, key=is_free)
         taken.write_text(str(number), "")
         return number
 

@@ -39,7 +39,12 @@ def steps_of(spark, sample, capsys, monkeypatch):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_copes_with_empty_tables_and_leaves_the_session_as_it_was(spark, record, name):
-    zero_totals = {"total_event_count": 1, "dashboard_refresh": 1, "watermark_loss_by_delay": 8}
+    zero_totals = {
+        "total_event_count": 1,
+        "dashboard_refresh": 1,
+        "watermark_loss_by_delay": 8,
+        "stream_write_ledger": 12,
+    }
     options = spark.conf.getAll
     assert len(QUERIES[name](spark, record().folder).collect()) == zero_totals.get(name, 0)
     assert spark.conf.getAll == options
