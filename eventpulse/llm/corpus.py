@@ -10,6 +10,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BENCHMARK = "item_id bigint, text string"
 PAGES = "page_id bigint, url string, html string"
 
+DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(Dataset(spark, data_dir).path("documents"))
@@ -24,5 +26,8 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What joins a finding back to its document, even where ids are null or given twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """What joins a finding back to its document, even where ids are null or given twice.
+
+    The cast gives it the very type that it has when read back, so joins keep their partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)

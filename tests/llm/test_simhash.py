@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from eventpulse.llm import golay, queries
 from eventpulse.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links
+from eventpulse.session import configured
 from tests.duck import plain_rows
 from tests.llm.texts import ascii_lower, frame, prose, texts_by_id, with_clashing_columns
 
@@ -69,13 +70,16 @@ def test_no_link_is_lost_in_small_or_crowded_buckets(spark, max_distance, max_bu
     assert smallest_reachable(prints, found) == smallest_reachable(prints, true)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     text, other, nameless = prose(3_000, 1), prose(80, 2), prose(80, 3)
     docs = [
         *[(5, text, "en"), (5, text, "de"), (5, text, "de"), (6, f"{text} more"), (None, text)],
         *[(5, other), (None, nameless), (None, nameless), (8, None), (9, " ")],
     ]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, docs)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*row#", capsys.readouterr().out)) == 1
     assert plain_rows(kept.select("doc_id", "lang", "text", "fingerprint")) == [
         (None, None, nameless, "extra"),
         (5, None, other, "extra"),
