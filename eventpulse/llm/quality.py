@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventpulse.llm.words import SPACED_WORD
 from eventpulse.operators.lineage import discard, materialize
-from eventpulse.operators.ranking import top_per_group
 
 # The insides of regex classes. Characters that none of them has form one more class.
 _SPACES = r"\x20\x09-\x0D"
@@ -39,6 +38,9 @@ _VERDICTS = ("base_failed", "character_distance", "word_distance", "kept")
 # Shares are summed as integers, so that the order of the rows cannot change a reference.
 _WHOLE = 10**7
 
+# A common word makes up at least this share of its language, so none has more than a thousand.
+_MIN_COMMON_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -90,12 +92,12 @@ def fit_references(
         .orderBy(F.desc("documents"), "lang")
         .take(max_languages + 1)
     )
-    weights = _common_word_weights(texts, [row.lang for row in languages], common_words)
+    common = _common_words(texts, {row.lang: row.documents for row in languages})
     return [
         Reference(
             row.lang,
             tuple(median / (sum(row.medians) or 1) for median in row.medians),
-            {word: weight / _WHOLE / row.documents for word, weight in weights[row.lang].items()},
+            dict(common[row.lang][:common_words]),
         )
         for row in languages
     ]
@@ -148,10 +150,10 @@ def judge_quality(
     return scored.withColumn("kept", kept).select("row.*", *_BASE_MEASURES, *_VERDICTS)
 
 
-def _common_word_weights(
-    texts: DataFrame, languages: list[str | None], common_words: int
-) -> dict[str | None, dict[str, int]]:
-    """The commonest words of small letters, with the sums of their shares of each document."""
+def _common_words(
+    texts: DataFrame, documents: dict[str | None, int]
+) -> dict[str | None, list[tuple[str, float]]]:
+    """Each language's common words of small letters with their mean shares, the commonest first."""
     words = texts.select("lang", _words(F.col("text")).alias("words"))
     share = F.try_divide(F.lit(_WHOLE), F.size("words")).cast("bigint")
     # The inner explode would add a filter that splits each text again.
@@ -159,16 +161,23 @@ def _common_word_weights(
     total = F.sum("weight").alias("weight")
     counted = materialize(weighted.groupBy("lang", "word").agg(total))
 
-    plain = counted.where(F.col("word").rlike(rf"\A[{_SMALL_LETTERS}]{{1,32}}\z"))
-    pooled = plain.groupBy("word").agg(total)
-    both = plain.where(F.col("lang").isin(languages)).unionByName(pooled, allowMissingColumns=True)
-    commonest = top_per_group(both, ["lang"], [F.desc("weight"), "word"], common_words).collect()
+    by_language = counted.where(F.col("lang").isNotNull())
+    both = by_language.unionByName(counted.groupBy("word").agg(total), allowMissingColumns=True)
+    size = F.when(F.lit(False), 0)
+    for lang, count in documents.items():
+        size = size.when(F.col("lang").eqNullSafe(lang), count)
+    rows = (
+        both.withColumn("share", F.col("weight") / _WHOLE / size)
+        .where(F.col("share") >= _MIN_COMMON_SHARE)
+        .where(F.col("word").rlike(rf"\A[{_SMALL_LETTERS}]{{1,32}}\z"))
+        .collect()
+    )
     discard(counted)
 
-    weights: dict[str | None, dict[str, int]] = {lang: {} for lang in languages}
-    for row in sorted(commonest, key=lambda row: row.place):
-        weights[row.lang][row.word] = row.weight
-    return weights
+    common: dict[str | None, list[tuple[str, float]]] = {lang: [] for lang in documents}
+    for row in sorted(rows, key=lambda row: (-row.weight, row.word)):
+        common[row.lang].append((row.word, row.share))
+    return common
 
 
 def _measures(text: Column, vocabulary: list[str]) -> Column:
