@@ -16,7 +16,7 @@ from eventpulse.llm.simhash import near_duplicate_groups
 from eventpulse.llm.substrings import remove_repeated_passages
 from eventpulse.llm.warc import read_archives, resolve_revisits, write_archives
 from eventpulse.llm.words import SPACED_WORD
-from eventpulse.operators.lineage import new_work_folder
+from eventpulse.operators.lineage import materialize, new_work_folder
 
 # What a stored document takes besides its text.
 _RECORD_OVERHEAD = 8
@@ -31,8 +31,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         F.crc32(payload).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = shard_of("doc_id", even_tree(shards + 1))
-    return assign_shards(sized, even_tree(shards)).withColumn("grown_shard", grown)
+    # The sort behind the slots reads its input twice, so the texts are digested first.
+    placed = assign_shards(materialize(sized), even_tree(shards))
+    return placed.withColumn("grown_shard", shard_of("doc_id", even_tree(shards + 1)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
