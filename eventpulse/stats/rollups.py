@@ -2,43 +2,58 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.clock import HOUR, floor_time
+from eventpulse.functions.clock import DAY, HOUR, hour_of_day, period_index, period_start
 from eventpulse.operators.events import timed
 from eventpulse.operators.lineage import materialize, temporary_steps
 from eventpulse.session import concurrently
 from eventpulse.sources.table import PERIODS, save
-from eventpulse.stats.windows import ACTOR, REPO, kinds_and_keys
 
-_NAME_KEY = ["period_start", "event_type", "stat_kind", "stat_key"]
+_HOURS = DAY // HOUR
 
+# Each measure, and the column by whose values it is gathered within a day.
+_MEASURES = {"event_count": "hour", "distinct_repos": "repo_name", "distinct_actors": "actor_login"}
 
-def hourly_names(events: DataFrame) -> DataFrame:
-    """The events of each repo and of each actor per hour and event type, from one scan.
 
-    The name is part of the shuffle's key, so the busiest type is spread over all tasks.
+def period_stats(events: DataFrame) -> DataFrame:
+    """Events and exact numbers of different repos and actors, per hour or day and event type.
+
+    One scan serves both grains. A name is shuffled once per day and type, with a bit for each hour
+    in which it occurs. It is part of the key, so the busiest type is spread over all tasks.
     """
-    hour = floor_time("event_time", HOUR).alias("period_start")
-    named = timed(events).select(hour, "event_type", *kinds_and_keys([REPO, ACTOR]))
-    return named.groupBy(*_NAME_KEY).agg(F.count("*").alias("events"))
+    keys = (
+        F.struct(F.lit(measure).alias("measure"), F.col(column).cast("string").alias("key"))
+        for measure, column in _MEASURES.items()
+    )
+    daily_keys = (
+        timed(events)
+        .withColumns({"day": period_index("event_time", DAY), "hour": hour_of_day("event_time")})
+        .select("day", "hour", "event_type", F.inline(F.array(*keys)))
+        .where(F.col("key").isNotNull())
+        .groupBy("day", "event_type", "measure", "key")
+        .agg(F.expr("bit_or(shiftleft(1, int(hour)))").alias("hours"), F.count("*").alias("events"))
+    )
+
+    def period(grain: str, hour: Column) -> Column:
+        start = period_start(F.col("day") * _HOURS + hour, HOUR)
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
 
+    def total(measure: str) -> Column:
+        own = F.when(F.col("measure") == measure, F.col("amount")).otherwise(0)
+        return F.sum(own).alias(measure)
 
-def period_stats(names: DataFrame, grain: str) -> DataFrame:
-    """Events and exact numbers of repos and actors per hour or day, from `hourly_names`."""
-    if PERIODS[grain] != HOUR:
-        names = names.withColumn("period_start", floor_time("period_start", PERIODS[grain]))
-        names = names.groupBy(*_NAME_KEY).agg(F.sum("events").alias("events"))
-    is_repo, is_named = F.col("stat_kind") == REPO, F.col("stat_key").isNotNull()
+    amount = F.when(F.col("measure") == "event_count", F.sum("events")).otherwise(F.count("*"))
+    hours = F.filter(F.lit(list(range(_HOURS))), lambda hour: F.getbit("hours", hour) == 1)
+    hourly = F.transform(hours, lambda hour: period("hour", hour))
+    periods = F.array_append(hourly, period("day", F.lit(0)))
     return (
-        names.groupBy("period_start", "event_type")
-        .agg(
-            F.sum(F.when(is_repo, F.col("events"))).alias("event_count"),
-            F.count_if(is_repo & is_named).alias("distinct_repos"),
-            F.count_if(~is_repo & is_named).alias("distinct_actors"),
-        )
-        .select(F.lit(grain).alias("grain"), "*")
+        daily_keys.groupBy("day", "event_type", "measure", "hours")
+        .agg(amount.alias("amount"))
+        .select("event_type", "measure", "amount", F.inline(periods))
+        .groupBy("grain", "period_start", "event_type")
+        .agg(*map(total, _MEASURES))
     )
 
 
@@ -46,8 +61,8 @@ def write_rollups(events: DataFrame, output_dir: str) -> DataFrame:
     """Write the tables `by_hour` and `by_day`, and return both together."""
 
     def write(grain: str) -> DataFrame:
-        return save(period_stats(names, grain), f"{output_dir}/by_{grain}")
+        return save(stats.where(F.col("grain") == grain), f"{output_dir}/by_{grain}")
 
     with temporary_steps():
-        names = materialize(hourly_names(events))
+        stats = materialize(period_stats(events))
         return reduce(DataFrame.union, concurrently(events.sparkSession, write, PERIODS))
