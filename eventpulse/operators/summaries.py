@@ -32,13 +32,15 @@ def frequent_items(value: Column, most: int, counters: int) -> Summary:
     return Summary(F.call_function("approx_top_k_accumulate", value, F.lit(counters)), estimate)
 
 
-def summarize(rows: DataFrame, /, **summaries: Summary) -> DataFrame:
-    """The `summaries` as one row, merged in two levels. An empty table gives no row.
+def summarize(rows: DataFrame, /, *keys: str, **summaries: Summary) -> DataFrame:
+    """The `summaries` as one row, or one for each value of `keys`. An empty table gives no row.
 
-    A plain aggregate would send the partial result of every input split to a single task.
+    They are merged in two levels. A plain aggregate would send the partial result of every input
+    split to a single task.
     """
-    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    dealt = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+    groups = dealt.groupBy("_group", *keys)
     partials = groups.agg(*(summary.partial.alias(name) for name, summary in summaries.items()))
     finals = (summary.final(F.col(name)).alias(name) for name, summary in summaries.items())
     # Without a grouping key, tasks without rows would emit empty sketches, which Spark cannot send.
-    return partials.groupBy(F.col("_group") >= 0).agg(*finals).select(*summaries)
+    return partials.groupBy(F.col("_group") >= 0, *keys).agg(*finals).select(*keys, *summaries)
