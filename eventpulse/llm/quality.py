@@ -5,18 +5,19 @@ of its most common words against all others. The second also has an empty bin, f
 letter or digit. Shouting and runs of symbols move the first; menus, keyword lists and stuffing move
 the second. Distance is Jensen-Shannon distance, from 0 to 1.
 
-All of it is Spark's own functions, and scoring needs no shuffle.
+All of it is Spark's own functions. Learning shuffles only summaries, and scoring nothing at all.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.llm.words import SPACED_WORD
 from eventpulse.operators.lineage import discard, materialize
+from eventpulse.operators.summaries import frequent_items, summarize, value_count
 
 # The insides of regex classes. Characters that none of them has form one more class.
 _SPACES = r"\x20\x09-\x0D"
@@ -40,6 +41,11 @@ _WHOLE = 10**7
 
 # A common word makes up at least this share of its language, so none has more than a thousand.
 _MIN_COMMON_SHARE = 0.001
+_MAX_COMMON_LETTERS = 32
+
+# With so many counters a sketch errs by under a quarter of that share, so it misses no common word.
+_SKETCH_COUNTERS = 10_000
+_MAX_CANDIDATES = 2_000
 
 
 @dataclass(frozen=True)
@@ -153,26 +159,36 @@ def judge_quality(
 def _common_words(
     texts: DataFrame, documents: dict[str | None, int]
 ) -> dict[str | None, list[tuple[str, float]]]:
-    """Each language's common words of small letters with their mean shares, the commonest first."""
-    words = texts.select("lang", _words(F.col("text")).alias("words"))
+    """Each language's common words of small letters with their mean shares, the commonest first.
+
+    A word has to be common both among all words and in the average document. Only the candidates
+    of a sketch are counted one by one, so the vocabulary is never shuffled.
+    """
+    described = F.when(F.col("lang").isin(list(documents)), F.col("lang"))
+    split = texts.select(described.alias("lang"), _words(F.col("text")).alias("words"))
     share = F.try_divide(F.lit(_WHOLE), F.size("words")).cast("bigint")
     # The inner explode would add a filter that splits each text again.
-    weighted = words.withColumn("weight", share).withColumn("word", F.explode_outer("words"))
-    total = F.sum("weight").alias("weight")
-    counted = materialize(weighted.groupBy("lang", "word").agg(total))
+    words = split.withColumn("weight", share).withColumn("word", F.explode_outer("words"))
+    candidates = materialize(_candidate_words(words))
 
-    by_language = counted.where(F.col("lang").isNotNull())
-    both = by_language.unionByName(counted.groupBy("word").agg(total), allowMissingColumns=True)
     size = F.when(F.lit(False), 0)
     for lang, count in documents.items():
         size = size.when(F.col("lang").eqNullSafe(lang), count)
+    # At most _MAX_CANDIDATES short words per reference, hence safe to broadcast.
     rows = (
-        both.withColumn("share", F.col("weight") / _WHOLE / size)
-        .where(F.col("share") >= _MIN_COMMON_SHARE)
-        .where(F.col("word").rlike(rf"\A[{_SMALL_LETTERS}]{{1,32}}\z"))
+        words.join(F.broadcast(candidates), F.col("word") == F.col("candidate"), "left")
+        .groupBy("lang", "candidate")
+        .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        .groupBy("lang", F.col("candidate").alias("word"))
+        .agg(F.sum("count").alias("count"), F.sum("weight").alias("weight"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy("lang")))
+        .withColumn("share", F.col("weight") / _WHOLE / size)
+        .where(F.least("share", F.col("count") / F.col("total")) >= _MIN_COMMON_SHARE)
+        .where(F.col("word").isNotNull())
         .collect()
     )
-    discard(counted)
+    discard(candidates)
 
     common: dict[str | None, list[tuple[str, float]]] = {lang: [] for lang in documents}
     for row in sorted(rows, key=lambda row: (-row.weight, row.word)):
@@ -180,6 +196,21 @@ def _common_words(
     return common
 
 
+def _candidate_words(words: DataFrame) -> DataFrame:
+    """Each `candidate` that may be common in some `lang`, and so in the corpus as a whole."""
+    # A letter takes up to four bytes. Longer words would only bloat the sketches.
+    short = words.where(F.octet_length("word") <= 4 * _MAX_COMMON_LETTERS)
+    frequent = frequent_items(F.col("word"), _MAX_CANDIDATES, _SKETCH_COUNTERS)
+    return (
+        summarize(short, "lang", total=value_count(F.col("word")), frequent=frequent)
+        .select("total", F.inline("frequent"))
+        .where(F.col("count") / F.col("total") >= _MIN_COMMON_SHARE / 2)
+        .where(F.col("item").rlike(rf"\A[{_SMALL_LETTERS}]{{1,{_MAX_COMMON_LETTERS}}}\z"))
+        .select(F.col("item").alias("candidate"))
+        .distinct()
+    )
+
+
 def _measures(text: Column, vocabulary: list[str]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
     repeated_lines = _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
