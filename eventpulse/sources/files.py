@@ -40,6 +40,11 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def file_size(self) -> int | None:
+        """The number of bytes if a single file stands in the folder's place, else None."""
+        status = self._system.getFileStatus(self._location)
+        return status.getLen() if status.isFile() else None
+
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, as a disk or NFS is."""
         return self._system.getUri().getScheme() == "file"
