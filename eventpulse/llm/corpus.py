@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.sources.dataset import Dataset
+from eventpulse.sources.files import Folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -12,9 +13,12 @@ PAGES = "page_id bigint, url string, html string"
 
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
+_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 1 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(Dataset(spark, data_dir).path("documents"))
+    return _read_for_all_cores(spark, Dataset(spark, data_dir).path("documents"))
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,15 @@ def document_key() -> Column:
     The cast gives it the very type that it has when read back, so joins keep their partitioning.
     """
     return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)
+
+
+def _read_for_all_cores(spark: SparkSession, path: str) -> DataFrame:
+    """The table at `path`, dealt out to the cores if it is one small file.
+
+    Such a file is usually a single row group, so one task would do all the work on its texts.
+    Folders and larger files are read where they lie, without a shuffle.
+    """
+    rows = spark.read.parquet(path)
+    size = Folder(spark, path).file_size() or 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
