@@ -9,6 +9,7 @@ All of it is Spark's own functions. Learning shuffles only summaries, and scorin
 """
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -28,10 +29,6 @@ _DIGITS = r"\p{N}"
 _PUNCTUATION = r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，"
 _CLASS_COUNT = 7
 
-# A word of marks alone. Looking behind only after the first mark spares that at most positions.
-_MARK = rf"[^a-z{_SPACES}\p{{L}}\p{{N}}]"
-_BARE_MARKS = rf"{_MARK}(?<![^{_SPACES}]{_MARK}){_MARK}*+(?![^{_SPACES}])"
-
 _BASE_SYMBOLS = r"[#*$%&|<>]"
 _BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICTS = ("base_failed", "character_distance", "word_distance", "kept")
@@ -84,7 +81,8 @@ def fit_references(
     none, count for the corpus only. Repeated rows count each time; no texts give no references.
     """
     texts = docs.where(F.length("text") >= min_chars).select(F.col("lang").cast("string"), "text")
-    shares = texts.select("lang", _once(_class_shares(F.col("text"))).alias("shares"))
+    class_shares = _let(_class_counts(F.col("text")), _shares)
+    shares = texts.select("lang", _once(class_shares).alias("shares"))
     # Rounding bounds the different values that an exact median has to hold.
     medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(_CLASS_COUNT)]
     languages = (
@@ -136,6 +134,7 @@ def judge_quality(
     base_failed = (n_words < rules.min_words) | repetitive
     scored = measured.withColumns(
         {
+            "word_chars": _word_characters(F.col("class_counts")),
             "base_failed": base_failed,
             "character_distance": F.when(n_words > 0, _character_distance(references)),
             "word_distance": F.when(n_words > 0, _word_distance(references)),
@@ -144,7 +143,7 @@ def judge_quality(
 
     word_bins = max((len(reference.word_shares) for reference in references), default=0) + 1
     odd_characters = F.col("character_distance") > _limit(
-        rules.max_character_distance, rules.character_leeway, _CLASS_COUNT, F.col("characters")
+        rules.max_character_distance, rules.character_leeway, _CLASS_COUNT, _sum("class_counts")
     )
     odd_words = F.col("word_distance") > _limit(
         rules.max_word_distance, rules.word_leeway, word_bins, n_words
@@ -218,13 +217,11 @@ def _measures(text: Column, vocabulary: list[str]) -> Column:
         _words(text),
         lambda words: F.struct(
             F.size(words).cast("bigint").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             F.regexp_count(text, F.lit(_BASE_SYMBOLS)).cast("bigint").alias("n_symbols"),
             repeated_lines.cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            F.length(text).alias("characters"),
-            _class_shares(text).alias("class_shares"),
-            F.regexp_count(text, F.lit(_BARE_MARKS)).alias("bare_marks"),
+            _class_counts(text).alias("class_counts"),
+            F.size(F.filter(words, _is_bare_marks)).alias("bare_marks"),
             _counts(F.filter(words, lambda word: word.isin(vocabulary))).alias("word_counts"),
         ),
     )
@@ -234,6 +231,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
 
 
+def _is_bare_marks(word: Column) -> Column:
+    """Whether a word has no letter or digit. Most start with a to z, and so skip the regex."""
+    return ((word < "a") | (word >= "{")) & ~word.rlike(r"[\p{L}\p{N}]")
+
+
 def _repeated_words(words: Column) -> Column:
     """The words in runs of three that occur twice or more, found by sorting equal runs together.
 
@@ -244,8 +246,8 @@ def _repeated_words(words: Column) -> Column:
     def run_at(start: Column) -> list[Column]:
         return [F.get(words, start + shift) for shift in range(3)]
 
-    def hashed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*run_at(start)), 32) + start
+    def hashed(last: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(start)[:-1], last), 32) + start
 
     def spelled(key: Column) -> Column:
         start = key.bitwiseAND(2**32 - 1).cast("int")
@@ -262,12 +264,12 @@ def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Co
     """The values whose `key`, a prefix of their sort order, is not theirs alone."""
 
     def shared(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, index: key(value).isin(
-                key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1))
-            ),
+        ties = F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda index: key(F.get(ordered, index)) == key(F.get(ordered, index + 1)),
         )
+        places = F.array_union(ties, F.transform(ties, lambda index: index + 1))
+        return F.transform(places, lambda index: F.get(ordered, index))
 
     return _let(F.sort_array(values), shared)
 
@@ -284,35 +286,39 @@ def _counts(values: Column) -> Column:
     return F.map_from_entries(_let(values, entries))
 
 
-def _class_shares(text: Column) -> Column:
-    """The shares of blanks, small letters, line breaks, capitals, digits, punctuation and the rest.
+def _class_counts(text: Column) -> Column:
+    """The counts of blanks, small letters, line breaks, capitals, digits, punctuation and the rest.
 
-    Classes are struck out one after the other. Without its blanks, a text's letters form long runs
-    that few matches remove, and little of it is left for the other classes.
+    Classes are struck out one after the other. Blanks and a to z go first: they form long runs that
+    few matches remove, and leave little of a text for the slower Unicode classes.
     """
 
     def lengths(rest: Column, classes: list[str]) -> Column:
-        own = F.array(F.length(rest))
         if not classes:
-            return F.array_append(own, 0)
+            return F.array(F.lit(0))
         struck = F.regexp_replace(rest, f"[{classes[0]}]+", "")
-        return F.concat(own, _let(struck, lambda left: lengths(left, classes[1:])))
+        return _let(struck, lambda own: F.array_prepend(lengths(own, classes[1:]), F.length(own)))
 
+    # Java looks listed characters up in a table, which is faster than testing a range.
+    unusual = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
     classes = [_SMALL_LETTERS, _BREAKS, _CAPITALS, _DIGITS, _PUNCTUATION]
-    without_blanks = _let(F.replace(text, F.lit(" ")), lambda rest: lengths(rest, classes))
+    with_and_without_blanks = F.array(F.length(text), F.length(F.replace(text, F.lit(" "))))
     return _let(
-        F.array_prepend(without_blanks, F.length(text)),
-        lambda left: F.array(
-            *(F.try_divide(left[index] - left[index + 1], left[0]) for index in range(_CLASS_COUNT))
-        ),
+        F.concat(with_and_without_blanks, lengths(unusual, classes)),
+        lambda left: F.array(*(left[index] - left[index + 1] for index in range(_CLASS_COUNT))),
     )
 
 
+def _word_characters(class_counts: Column) -> Column:
+    blanks, breaks = class_counts[0], class_counts[2]
+    return _sum(class_counts).cast("bigint") - blanks - breaks
+
+
 def _character_distance(references: Sequence[Reference]) -> Column:
     expected = F.lit([list(reference.class_shares) for reference in references])
     distances = F.transform(
         expected.cast("array<array<double>>"),
-        lambda shares: _jensen_shannon(F.col("class_shares"), shares),
+        lambda shares: _jensen_shannon(_shares(F.col("class_counts")), shares),
     )
     return F.array_min(distances)
 
@@ -352,7 +358,11 @@ def _limit(distance: float, leeway: float, bins: int, draws: Column) -> Column:
     return F.sqrt(distance**2 + leeway * by_chance)
 
 
-def _sum(values: Column) -> Column:
+def _shares(counts: Column) -> Column:
+    return _let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+
+
+def _sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 

@@ -53,6 +53,25 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
+def test_common_words_are_exact_where_the_vocabulary_overflows_the_sketch(spark):
+    def padded(number: int, lang: str) -> str:
+        return " ".join([prose(400, number, lang), *(f"x{number}y{n}" for n in range(1_500))])
+
+    docs = [(n, padded(n, lang), lang) for n, lang in enumerate(["en", "de"] * 20 + ["ru"])]
+    blank = (99, " " * 300, "blank")
+    fitted = fit_references(frame(spark, [*docs, blank]).repartition(3))
+    assert [reference.lang for reference in fitted] == [None, "de", "en"]
+    for reference in fitted:
+        texts = [text for _, text, lang in [*docs, blank] if reference.lang in (None, lang)]
+        shares = Counter()
+        for words in map(str.split, texts):
+            for word in filter(lambda word: word.isalpha() and word.islower(), words):
+                shares[word] += 1 / len(words) / len(texts)
+        commonest = [share for _, share in shares.most_common(16) if share >= 0.001]
+        assert list(reference.word_shares.values()) == pytest.approx(commonest, rel=1e-3)
+        assert [shares[word] for word in reference.word_shares] == pytest.approx(commonest)
+
+
 def test_distances_are_those_to_the_nearest_reference(spark):
     near = Reference("en", (0.2, 0.7, 0.0, 0.05, 0.0, 0.05, 0.0), {"the": 0.2, "of": 0.1})
     far = Reference("xx", (0.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0), {"zz": 0.9})
