@@ -16,6 +16,7 @@ from eventpulse.operators.quantiles import exact_median
 from eventpulse.operators.ranking import most, rank_all, top, top_per_group
 from eventpulse.operators.running import MAX, MIN, SUM, with_position, with_preceding
 from eventpulse.operators.skew import HotKeys, salted_join
+from eventpulse.operators.summaries import frequent_items, summarize, value_count
 from eventpulse.session import configured
 from eventpulse.sources.files import Folder
 from tests.duck import plain_rows
@@ -146,3 +147,11 @@ def test_a_cache_lasts_as_long_as_its_outermost_block(spark):
             pass
         assert numbers.is_cached
     assert not numbers.is_cached
+
+
+def test_summaries_per_key_merge_all_input_splits(spark):
+    rows = spark.range(0, 90, numPartitions=7).selectExpr("nullif(id % 3, 0) key", "id DIV 60 item")
+    item = F.col("item")
+    summaries = summarize(rows, "key", rows=value_count(item), top=frequent_items(item, 1, 10))
+    found = plain_rows(summaries.select("key", "rows", F.inline("top")))
+    assert found == [(key, 30, 0, 20) for key in (None, 1, 2)]
