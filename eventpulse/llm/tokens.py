@@ -1,9 +1,12 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
-from itertools import chain, repeat
+import re
+import string
+from itertools import chain, product, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from eventpulse.llm.arrays import bounds_of, expand_ranges
@@ -11,13 +14,17 @@ from eventpulse.llm.arrays import bounds_of, expand_ranges
 _PROBE = b"It's 12 o'clock,\tand  all\nis (nearly) well ."
 _WORDS_AT_ONCE = 2_000
 
+# The mark comes first in the pattern, as that lets the search skip over all other characters.
+_MARK_AFTER_LETTER = re.compile(f"[{re.escape(string.punctuation)}](?<=[a-z].)".encode())
+
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
     A tokenizer that drops white space encodes each spaced word on its own. Most words have been
     seen before, so the ids of up to about `cache_words` are remembered, which is several times
-    faster. Other tokenizers get the whole texts.
+    faster. If it also ignores case and parts punctuation from letters, "Word," is looked up as
+    "word" and ",", so that spellings share an entry. Other tokenizers get the whole texts.
     """
 
     def __init__(self, tokenizer_file: str, cache_words: int = 1_000_000):
@@ -26,6 +33,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         whole, by_word = self._encode_whole([_PROBE]), self._encode_whole(_PROBE.split())
         self._drops_spaces = np.array_equal(whole[0], by_word[0])
+        self._folds = self._drops_spaces and _is_blind_to_folding(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
         self._cache_words = cache_words
         self._forget()
 
@@ -42,8 +52,9 @@ class TextEncoder:
         # Few words have more than eight ids; the second limit is for text without spaces.
         if len(self._slots) > self._cache_words or len(self._ids) > 8 * self._cache_words:
             self._forget()
-        words = pa.array(map(bytes.split, texts), pa.large_list(pa.large_binary()), size=len(texts))
-        encoded = words.values.dictionary_encode()
+        folded = pa.array(map(self._folded, texts), pa.large_binary(), size=len(texts))
+        words = pc.ascii_split_whitespace(folded.view(pa.large_string()))
+        encoded = words.values.view(pa.large_binary()).dictionary_encode()
         different = encoded.dictionary.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, different, repeat(-1)), np.int64)
         unseen = np.flatnonzero(slots < 0)
@@ -56,6 +67,12 @@ class TextEncoder:
         ids = self._ids[expand_ranges(starts, lengths)]
         return ids, bounds_of(lengths)[words.offsets.to_numpy()]
 
+    def _folded(self, text: bytes) -> bytes:
+        """Folding could make or break an added token, so texts that spell one stay as they are."""
+        if self._folds and not any(map(text.lower().__contains__, self._added_tokens)):
+            return _fold(text)
+        return text
+
     def _learn(self, words: list[bytes]) -> None:
         ids, bounds = [self._ids], [self._bounds]
         for start in range(0, len(words), _WORDS_AT_ONCE):
@@ -71,3 +88,22 @@ class TextEncoder:
         self._slots: dict[bytes, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
+
+
+def _fold(text: bytes) -> bytes:
+    """`text` with A to Z in lower case, and a space between such a letter and a mark after it."""
+    return _MARK_AFTER_LETTER.sub(rb" \g<0>", text.lower())
+
+
+def _is_blind_to_folding(tokenizer: Tokenizer) -> bool:
+    """Whether its model gets the same pieces with `_fold`, for every letter before every mark."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    pairs = product(string.ascii_uppercase, string.punctuation)
+    probe = " ".join(f"{letter}{mark}{letter}{mark}" for letter, mark in pairs)
+    return pieces(probe) == pieces(_fold(probe.encode()).decode())

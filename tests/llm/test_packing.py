@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from eventpulse.llm import queries
 from eventpulse.llm.packing import (
@@ -21,6 +21,8 @@ from eventpulse.llm.tokens import TextEncoder
 from tests.duck import plain_rows
 from tests.llm.texts import ODD_TEXTS, frame, texts_by_id, with_clashing_columns
 
+FRAGMENTS = [*" ΣaSé\u0301\u03381.'_<=|!", "'LL", "<|ENDOFTEXT|>", "<|endoftext", *ODD_TEXTS[1:]]
+
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
@@ -42,8 +44,8 @@ def fills(places) -> list[int]:
     return list(filled.values())
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text() | st.sampled_from([" ", "Σ", *ODD_TEXTS[1:]])).map("".join)))
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.text() | st.sampled_from(FRAGMENTS)).map("".join)))
 def test_remembering_words_gives_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode([text.encode() for text in texts])
@@ -52,6 +54,16 @@ def test_remembering_words_gives_the_tokenizers_own_ids(encoders, texts):
     ]
 
 
+@pytest.mark.parametrize("normalizer", [None, normalizers.NFC(), normalizers.Lowercase()])
+@pytest.mark.parametrize("splitter", [pre_tokenizers.WhitespaceSplit, pre_tokenizers.Whitespace])
+def test_tokenizers_that_heed_case_or_keep_marks_on_words_get_them(tmp_path, normalizer, splitter):
+    text = "a A a. . a_b b"
+    tokenizer = Tokenizer(models.WordLevel({word: n for n, word in enumerate(text.split())}, "b"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizer, splitter()
+    tokenizer.save(path := str(tmp_path / "words.json"))
+    assert TextEncoder(path).encode([text.encode()])[0].tolist() == tokenizer.encode(text).ids
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 16), st.integers(1, 30)))
 def test_the_plan_fills_sequences_as_placing_piece_by_piece_would(histogram):
