@@ -3,10 +3,11 @@ from itertools import product
 
 import pytest
 
-from eventpulse.network import queries, sql
+from eventpulse.network import core, queries, sql
 from eventpulse.network.communities import find_communities
 from eventpulse.network.components import connected_components
 from eventpulse.network.graph import build_network
+from eventpulse.operators.lineage import materialize_and_measure
 from eventpulse.session import configured
 from tests.duck import assert_matches_sql, plain_rows
 from tests.rows import event
@@ -86,6 +87,22 @@ def test_a_long_tail_unravels_while_a_ring_holds(spark, record):
     assert found.count() == 6 + 4
 
 
+def test_a_peeling_step_shuffles_only_the_links_that_are_lost(spark, record, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows, **measures):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize_and_measure(rows, **measures)
+
+    monkeypatch.setattr(core, "materialize_and_measure", explained)
+    assert core.k_core(record(events=chain(8) + team("n")).events, min_links=2).count() == 6
+    assert len(plans) > 2
+    for plan in plans[1:]:
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.partition("Exchange hashpartitioning")[2].count("LeftSemi, BuildRight") == 2
+
+
 def test_influence_matches_its_sql(spark, data):
     ranked = queries.repo_influence_rank(spark, data.folder)
     assert_matches_sql(ranked, sql.INFLUENCE_RANK, data.folder)
