@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventpulse.functions.clock import DAY, HOUR, hour_of_day, utc_date
+from eventpulse.operators.grouping import deal_out, fits_one_task
 from eventpulse.operators.lineage import materialize, temporary_steps
 from eventpulse.operators.lookup import look_up, matching
 from eventpulse.settings import utc
@@ -71,18 +72,20 @@ class Table:
         Only the periods in that range are opened. Later writes do not show in the result, and a
         table that was never written has no rows.
         """
-        parts = self._versions.latest().parts
-        if since is not None:
-            parts = [part for part in parts if part.period >= self._period_of(since)]
-        if until is not None:
-            parts = [part for part in parts if part.period <= self._period_of(until)]
-        rows = self._resolve(parts)
+        rows = self._resolve(self._parts(since, until))
         if since is not None:
             rows = rows.where(F.col(self.time_column) >= utc(since))
         if until is not None:
             rows = rows.where(F.col(self.time_column) < utc(until))
         return rows
 
+    def written_rows(self, since: datetime | None = None) -> DataFrame:
+        """What the files hold from the period of `since` on, rows that upserts replaced included.
+
+        Counting them takes no shuffle, and gives an upper bound for `read`.
+        """
+        return self._scan(self._parts(since))
+
     def is_written(self) -> bool:
         return self._versions.latest().version > 0
 
@@ -145,6 +148,14 @@ class Table:
             base = self._versions.latest()
         return base._replace(parts=sorted(set(base.parts) - set(merged)))
 
+    def _parts(self, since: datetime | None, until: datetime | None = None) -> list[Part]:
+        parts = self._versions.latest().parts
+        if since is not None:
+            parts = [part for part in parts if part.period >= self._period_of(since)]
+        if until is not None:
+            parts = [part for part in parts if part.period <= self._period_of(until)]
+        return parts
+
     def _resolve(self, parts: list[Part]) -> DataFrame:
         """Each key's latest row. Only the periods in which upserts overlap are shuffled."""
         contested = {part.period for part in _scattered(parts) if part.mode == Mode.UPSERT}
@@ -152,8 +163,14 @@ class Table:
         if not contested:
             return settled
         values = [name for name in self.schema.names if name not in self.keys]
+        overlapping = [part for part in parts if part.period in contested]
+        rows = self._scan(overlapping, "version")
+        # The manifest counts whole versions; for a closer figure, the files' footers are read.
+        size = sum({part.version: part.rows for part in overlapping}.values())
+        if not fits_one_task(self.spark, size):
+            size = rows.count()
         return settled.unionByName(
-            self._scan([part for part in parts if part.period in contested], "version")
+            deal_out(rows, self.keys, size)
             .groupBy(*self.keys)
             .agg(*(F.max_by(name, "version").alias(name) for name in values))
         )

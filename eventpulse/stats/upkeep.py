@@ -19,13 +19,21 @@ from eventpulse.functions.clock import (
     period_index,
     period_start,
 )
+from eventpulse.operators.grouping import deal_out
 from eventpulse.operators.lineage import materialize, materialize_and_measure, temporary_steps
 from eventpulse.session import concurrently
 from eventpulse.settings import DEFAULT_WINDOW, utc
 from eventpulse.sources.table import PERIODS
 from eventpulse.sources.versions import Mode
 from eventpulse.stats.store import StatsStore
-from eventpulse.stats.windows import EVENT_TYPE, KINDS, STAT_KEY, window_bounds, window_counts
+from eventpulse.stats.windows import (
+    EVENT_TYPE,
+    KEY_COLUMNS,
+    KINDS,
+    STAT_KEY,
+    window_bounds,
+    window_counts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +69,10 @@ def backfill(
     if until is not None:
         overhang = F.expr(f"interval {window}")
         events = events.where(F.col("event_time") < F.lit(ceil_moment(until, period)) + overhang)
+    size = events.count()
 
     def rebuild(kind: str) -> int:
-        table, counts = store.tables[kind], window_counts(events, [kind], window)
+        table, counts = store.tables[kind], window_counts(events, [kind], window, size=size)
         if since is not None:
             counts = counts.where(F.col("window_start") >= floor_moment(since, period))
         if until is not None:
@@ -101,20 +110,31 @@ def catch_up(
         folded_hours = stored.where(_is_longer_than(window) & (F.col("stat_kind") == EVENT_TYPE))
         hour = floor_time("window_start", HOUR).alias("hour")
         touched = touched.select("*", hour).join(folded_hours.select(hour), "hour", "anti")
+        touched = materialize(touched.select("window_start"))
 
         events = received.where(_within(days, "event_time")).select("*", window_start)
-        recount = window_counts(events.join(touched, "window_start", "semi"), KINDS, window)
-        compared = compare_recount(stored.join(touched, "window_start", "semi"), recount)
+        on_file = store.written_rows().where(_within(days, "window_start"))
+        events, stored, on_file = (
+            rows.join(touched, "window_start", "semi") for rows in (events, stored, on_file)
+        )
+        size = events.count()
+        recount = window_counts(events, KINDS, window, size=size)
+        compared = compare_recount(stored, recount, on_file.count() + len(KINDS) * size)
         risen = compared.where("event_count > coalesce(old_count, 0)")
         written = store.write(risen, Mode.UPSERT, KINDS)
     log.info("catching up wrote %s", written)
     return written
 
 
-def compare_recount(stored: DataFrame, recount: DataFrame) -> DataFrame:
-    """One row per key of either side, with `old_count`, the count to keep, and an `outcome`."""
+def compare_recount(stored: DataFrame, recount: DataFrame, size: int | None = None) -> DataFrame:
+    """One row per key of either side, with `old_count`, the count to keep, and an `outcome`.
+
+    The rows of both sides are counted first, unless an upper bound is given as `size`.
+    """
     old = stored.select(*STAT_KEY, F.col("event_count").alias("old_count"))
     both = recount.unionByName(old, allowMissingColumns=True)
+    # By ranges, a task's rows lie in few periods, so that an upsert of them makes few files.
+    both = deal_out(both, STAT_KEY, both.count() if size is None else size, ranges=True)
     paired = both.groupBy(*STAT_KEY).agg(
         *(F.max(name).alias(name) for name in both.columns if name not in STAT_KEY)
     )
@@ -140,15 +160,21 @@ def merge_recount(
     With `since`, windows that start earlier are neither read nor repaired. That suits a queue
     whose retention has already cut into its oldest windows.
     """
-    recount = window_counts(events, KINDS, window)
-    if since is not None:
-        recount = recount.where(F.col("window_start") >= utc(since))
     outcome = F.col("outcome")
-    outcomes, counts = materialize_and_measure(
-        compare_recount(store.read_all(since), recount),
-        inserted=F.count_if(outcome == "inserted"),
-        changed=F.count_if(outcome == "changed"),
-    )
+    with temporary_steps() as keep:
+        # Each kind reads the events, and those of a queue should be decoded only once.
+        events = materialize(events.select("event_time", *KEY_COLUMNS.values()))
+        size = events.count()
+        recount = window_counts(events, KINDS, window, size=size)
+        if since is not None:
+            recount = recount.where(F.col("window_start") >= utc(since))
+        most_rows = store.written_rows(since).count() + len(KINDS) * size
+        outcomes, counts = materialize_and_measure(
+            compare_recount(store.read_all(since), recount, most_rows),
+            inserted=F.count_if(outcome == "inserted"),
+            changed=F.count_if(outcome == "changed"),
+        )
+        keep(outcomes)
     store.write(outcomes.where(outcome.isin("inserted", "changed")), Mode.UPSERT, KINDS)
     log.info("recount inserted %(inserted)d rows and changed %(changed)d", counts)
     return Repair(outcomes.select(*STAT_KEY, "old_count", "event_count", "outcome"), **counts)

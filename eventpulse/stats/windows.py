@@ -1,10 +1,12 @@
 """Event counts per tumbling window, by event type, by repo and by actor."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventpulse.operators.grouping import deal_out
 from eventpulse.settings import DEFAULT_WINDOW
 
 EVENT_TYPE, REPO, ACTOR = "event_type", "repo", "actor"
@@ -31,13 +33,19 @@ def window_counts(
     window: str = DEFAULT_WINDOW,
     *,
     estimate_repos: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Stats rows (`schemas.STATS`) from a table or a stream of events.
 
     Events without a time are left out, and null is a key like any other. Rows of the event type
     kind also count their different repos: exactly, or with `estimate_repos` in a sketch of fixed
-    size, which is what a stream needs.
+    size, which is what a stream needs. Exact counts of a table are spread over tasks by the number
+    of its events, which takes a pass over them unless it is given as `size`.
     """
+    if not (estimate_repos or events.isStreaming):
+        size = events.count() if size is None else size
+        per_kind = (_exact_counts(events, kind, window, size) for kind in kinds)
+        return reduce(DataFrame.union, per_kind)
     distinct_repos = F.lit(None).cast("bigint")
     if EVENT_TYPE in kinds:
         is_type_row = F.col("stat_kind") == EVENT_TYPE
@@ -65,3 +73,22 @@ def of_kind(stats: DataFrame, kind: str) -> DataFrame:
         "event_count",
         *(["distinct_repo_count"] if kind == EVENT_TYPE else []),
     )
+
+
+def _exact_counts(events: DataFrame, kind: str, window: str, size: int) -> DataFrame:
+    """The stats rows of one kind. An event type's repos are dealt out too, as they can be many."""
+    key = ["window_start", "stat_key"]
+    repos = ["repo_name"] if kind == EVENT_TYPE else []
+    distinct_repos = F.count_distinct(*repos) if repos else F.lit(None).cast("bigint")
+    keyed = events.select(
+        F.window("event_time", window)["start"].alias("window_start"),
+        F.col(KEY_COLUMNS[kind]).alias("stat_key"),
+        *repos,
+    )
+    return (
+        deal_out(keyed, [*key, *repos], size)
+        .groupBy(*key)
+        .agg(F.count("*").alias("event_count"), distinct_repos.alias("distinct_repo_count"))
+        .select("*", F.lit(kind).alias("stat_kind"), F.window("window_start", window))
+        .select("stat_kind", *window_bounds(), "stat_key", "event_count", "distinct_repo_count")
+    )
