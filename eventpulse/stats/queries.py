@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.clock import utc_date
 from eventpulse.ingest.messages import timed_events
-from eventpulse.operators.lineage import new_work_folder
+from eventpulse.operators.lineage import materialize, new_work_folder
 from eventpulse.reports.panels import most_active
 from eventpulse.settings import DEFAULT_WINDOW, LONGEST_LOOKBACK_MINUTES, Lookback, utc
 from eventpulse.sources.dataset import RECORDED_LOOKBACK, RECORDED_PRESENT, Dataset
@@ -69,24 +69,20 @@ def nightly_stats_catch_up(
 ) -> DataFrame:
     """Fold each night's arrivals into the stored stats, and show each day as every run left it."""
     store = StatsStore(spark, output_dir or new_work_folder(spark, "store"), period="day")
-    after_runs = []
+    after_runs, summed = [], None
     for run_no, (since, until) in enumerate(arrivals, start=1):
         upkeep.catch_up(store, Dataset(spark, data_dir).events, since, until)
-        after_runs.append(store.read_all().withColumn("run_no", F.lit(run_no)))
+        stored = store.read_all()
+        # Written files never change, so if the store lists the same ones, one scan of them will do.
+        if summed is None or not stored.sameSemantics(summed):
+            summed, days = stored, materialize(_stored_days(stored))
+        after_runs.append(days.withColumn("run_no", F.lit(run_no)))
 
     by_run = Window.partitionBy("stat_kind", "event_date").orderBy("run_no")
     added = F.col("stored_events") - F.lag("stored_events", default=0).over(by_run)
     key = ["run_no", "stat_kind", "event_date"]
-    return (
-        reduce(DataFrame.union, after_runs)
-        .withColumn("event_date", utc_date("window_start"))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.sum("event_count").alias("stored_events"),
-            F.sum("distinct_repo_count").alias("repo_minutes"),
-        )
-        .select(*key, "stored_rows", "stored_events", added.alias("added_events"), "repo_minutes")
+    return reduce(DataFrame.union, after_runs).select(
+        *key, "stored_rows", "stored_events", added.alias("added_events"), "repo_minutes"
     )
 
 
@@ -191,3 +187,11 @@ def hourly_daily_rollups(
     """Write hourly and daily stats per event type, with exact numbers of repos and actors."""
     output_dir = output_dir or new_work_folder(spark, "rollups")
     return rollups.write_rollups(Dataset(spark, data_dir).events, output_dir)
+
+
+def _stored_days(stats: DataFrame) -> DataFrame:
+    return stats.groupBy("stat_kind", utc_date("window_start").alias("event_date")).agg(
+        F.count("*").alias("stored_rows"),
+        F.sum("event_count").alias("stored_events"),
+        F.sum("distinct_repo_count").alias("repo_minutes"),
+    )

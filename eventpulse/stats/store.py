@@ -56,10 +56,11 @@ class StatsStore:
         """All stats tables together, as `schemas.STATS`."""
         return reduce(DataFrame.union, (table.read(since, until) for table in self.tables.values()))
 
-    def written_rows(self, since: datetime | None = None) -> DataFrame:
-        """`Table.written_rows` of all stats tables together."""
-        tables = self.tables.values()
-        return reduce(DataFrame.union, (table.written_rows(since) for table in tables))
+    def written_rows(
+        self, since: datetime | None = None, kinds: Sequence[str] = _ALL_TABLES
+    ) -> DataFrame:
+        """`Table.written_rows` of the tables of `kinds`, by default all, together."""
+        return reduce(DataFrame.union, (self.tables[kind].written_rows(since) for kind in kinds))
 
     def history(self, kind: str, names: Sequence[str | None]) -> DataFrame:
         """All stored rows of some event types, repos or logins, as `schemas.STATS`."""

@@ -104,22 +104,33 @@ def catch_up(
     arrivals = received if since is None else received.where(F.col("received_at") >= utc(since))
     window_start = F.window("event_time", window)["start"].alias("window_start")
     with temporary_steps():
-        touched = materialize(arrivals.select(window_start).distinct())
+        touched, measured = materialize_and_measure(
+            arrivals.select(window_start).groupBy("window_start").count(), events=F.sum("count")
+        )
         days = _day_ranges(touched, window)
-        stored = store.read_all().where(_within(days, "window_start"))
-        folded_hours = stored.where(_is_longer_than(window) & (F.col("stat_kind") == EVENT_TYPE))
+        on_days = _within(days, "window_start")
+        folded_hours = store.read(EVENT_TYPE).where(on_days & _is_longer_than(window))
         hour = floor_time("window_start", HOUR).alias("hour")
         touched = touched.select("*", hour).join(folded_hours.select(hour), "hour", "anti")
         touched = materialize(touched.select("window_start"))
 
         events = received.where(_within(days, "event_time")).select("*", window_start)
-        on_file = store.written_rows().where(_within(days, "window_start"))
-        events, stored, on_file = (
-            rows.join(touched, "window_start", "semi") for rows in (events, stored, on_file)
+        stored = store.read_all().where(on_days)
+        by_type = store.written_rows(kinds=[EVENT_TYPE]).where(on_days)
+        events, stored, by_type = (
+            rows.join(touched, "window_start", "semi") for rows in (events, stored, by_type)
         )
-        size = events.count()
+        # Whole days are searched for the windows of a few late events, so all kinds share a copy.
+        # Without `since` it would save nothing: all events are arrivals, and were counted above.
+        if since is not None:
+            events, measured = materialize_and_measure(
+                events.select("event_time", *KEY_COLUMNS.values()), events=F.count("*")
+            )
+        size = measured["events"] or 0
         recount = window_counts(events, KINDS, window, size=size)
-        compared = compare_recount(stored, recount, on_file.count() + len(KINDS) * size)
+        # No kind has more rows than events, and the smallest table tells how many are stored.
+        stored_events = by_type.agg(F.sum("event_count")).first()[0] or 0
+        compared = compare_recount(stored, recount, len(KINDS) * (size + stored_events))
         risen = compared.where("event_count > coalesce(old_count, 0)")
         written = store.write(risen, Mode.UPSERT, KINDS)
     log.info("catching up wrote %s", written)

@@ -6,6 +6,7 @@ import pytest
 
 from eventpulse.catalog import recorded_queries
 from eventpulse.session import configured
+from eventpulse.settings import utc
 from eventpulse.sources.files import Folder
 
 QUERIES = recorded_queries()
@@ -89,6 +90,16 @@ def test_the_rollups_scan_the_archive_once(steps_of):
     assert plans.count("activity_events.parquet") == 1 and "Expand" not in plans
 
 
+def test_a_night_scans_the_archive_once_for_its_arrivals_and_once_for_their_windows(steps_of):
+    plans = "".join(steps_of("nightly_stats_catch_up", arrivals=[(utc("2025-03-20"), None)]))
+    assert plans.count("activity_events.parquet") == 2
+
+
+def test_a_store_that_a_repeated_night_left_alike_is_summed_once(steps_of):
+    steps = steps_of("nightly_stats_catch_up", arrivals=[(None, None)] * 2)
+    assert sum(plan.count("/repo_stats/") for plan in steps if "stored_rows" in plan) == 1
+
+
 @pytest.mark.parametrize("name", ["repeated_delivery_report", "repo_renames"])
 def test_repeated_ids_are_found_without_shuffling_or_sorting_names(steps_of, name):
     search = steps_of(name)[0]

@@ -88,6 +88,24 @@ def test_catching_up_adds_late_events_once_and_spares_downsampled_hours(record,
     ]
 
 
+def test_catching_up_counts_null_names_and_repeats_and_what_a_missed_night_left(record, store):
+    late = event(at("10:00", 19), None, None, None, received_at=at("09:00"))
+    missed = [event(at("10:00:30", 19), None, "", "acme/api"), event(at("10:01", 19))]
+    archive = record(events=[*missed, late, late, event(None)]).events
+    nothing = {EVENT_TYPE: 0, REPO: 0, ACTOR: 0}
+    assert upkeep.catch_up(store, archive, until=at("00:00", 19)) == nothing
+    assert upkeep.catch_up(store, archive, since=at("11:00")) == nothing
+    assert upkeep.catch_up(store, archive, since=at("00:00")) == {EVENT_TYPE: 1, REPO: 2, ACTOR: 2}
+    assert upkeep.catch_up(store, archive, since=at("00:00")) == nothing
+    assert plain_rows(store.read_all().drop("window_start", "window_end")) == [
+        (ACTOR, None, 2, None),
+        (ACTOR, "", 1, None),
+        (EVENT_TYPE, None, 3, 1),
+        (REPO, None, 2, None),
+        (REPO, "acme/api", 1, None),
+    ]
+
+
 def test_a_names_history_includes_later_upserts_and_null_is_a_name(record, store):
     first = [stat_write(REPO, "10:00", name, 1) for name in (None, "a", "b")]
     store.write(record(writes=first).stat_writes, Mode.REPLACE)
