Shuffle only a count per minute in repo_profiles

Symptom: repo_profiles shuffled 205 MB for 59 MB of input.
Evidence: Seven aggregates travelled with each of 2.06 million repo minutes (90 MB), which scattered a repo over all tasks and made 966,000 wide partial rows (75 MB).
Fix: Sum volumes per repo within the scan, count minutes only to find the peak, and pass on only minutes with several events; a repo without one peaks in its first minute.
Effect: at 1 GB of input CPU 462 -> 536 s, shuffle 2.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.89 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1804 -> 1454 s, shuffle 15.82 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 5.32 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 474 -> 527 s, shuffle 2.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.83 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -1,7 +1,7 @@
 """Summaries of repos and their owners.
 
-One repo can hold a large part of all events, so each job first counts per repo and minute, hour
-or login, and only then per repo.
+One repo can hold a large part of all events, so each job first counts per repo and minute, hour,
+login or input split, and only then per repo.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,28 +22,36 @@ from eventpulse.reports.categories import CODE, activity_mix, with_category
 
 
 def profiles(events: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per repo: volume, audience, activity mix and busiest minute."""
+    """One row per repo: volume, audience, activity mix and busiest minute.
+
+    Repos have nearly as many minutes as events, so minutes are counted only to find the peak, and
+    only those with several events go on. In a repo without any, all tie and the first one wins.
+    """
     named = timed(events).where(is_named("repo_name"))
     mix = {f"{name}_events": test for name, test in activity_mix().items()}
-    minutes = (
+    busy_minutes = (
+        named.groupBy("repo_name", period_index("event_time", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("events"))
+        .where(F.col("events") > 1)
+    )
+    busiest_minute = period_start(most("minute", "events"), MINUTE)
+    first_minute = floor_time(F.min("event_time"), MINUTE)
+    # Events and minutes are null in each other's columns, so each aggregate sees only its own rows.
+    volumes = (
         with_category(named, categories)
-        .groupBy("repo_name", floor_time("event_time", MINUTE).alias("minute"))
+        .select("repo_name", "event_time", "category")
+        .unionByName(busy_minutes, allowMissingColumns=True)
+        .groupBy("repo_name")
         .agg(
-            F.count("*").alias("events"),
+            F.count("event_time").alias("total_events"),
+            F.size(F.collect_set(utc_date("event_time"))).cast("bigint").alias("active_days"),
             F.min("event_time").alias("first_event_at"),
             F.max("event_time").alias("last_event_at"),
             *(F.count_if(test).alias(name) for name, test in mix.items()),
+            F.coalesce(busiest_minute, first_minute).alias("peak_minute"),
+            F.coalesce(F.max("events"), F.lit(1)).alias("peak_events"),
         )
     )
-    volumes = minutes.groupBy("repo_name").agg(
-        F.sum("events").alias("total_events"),
-        F.size(F.collect_set(utc_date("minute"))).cast("bigint").alias("active_days"),
-        F.min("first_event_at").alias("first_event_at"),
-        F.max("last_event_at").alias("last_event_at"),
-        *(F.sum(name).alias(name) for name in mix),
-        most("minute", "events").alias("peak_minute"),
-        F.max("events").alias("peak_events"),
-    )
     audiences = named.groupBy("repo_name").agg(_actors())
     leading = ["repo_name", "total_events", "actors"]
     return volumes.join(audiences, "repo_name").select(*leading, *volumes.drop(*leading).columns)

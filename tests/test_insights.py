@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 from eventpulse.insights import overlap, queries, sql
@@ -24,6 +25,30 @@ def test_query_matches_its_sql(spark, data, query, sql):
     assert_matches_sql(query(spark, data.folder), sql, data.folder)
 
 
+def test_a_repos_minutes_are_shuffled_with_their_count_alone(spark, odd, capsys):
+    queries.repo_profiles(spark, odd.folder).explain("formatted")
+    by_minute = r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\(repo_name#\d+, _group"
+    assert re.findall(by_minute, capsys.readouterr().out) == ["3"]
+
+
+def test_profiles_count_repeats_and_null_types_and_take_the_first_of_tied_minutes(spark, record):
+    repeated = event("10:05:10", None, None, "busy")
+    before_1970 = at("10:00:59.5").replace(year=1969)
+    events = [
+        *(event(time, repo="busy") for time in ("10:00", "10:07", "10:07:59", None)),
+        repeated,
+        repeated,
+        event("09:00", STAR, "unknown", ""),
+        event(before_1970, STAR, None, ""),
+        *(event("10:00", repo=repo) for repo in (None, "unknown") * 2),
+        event(None, repo="untimed"),
+    ]
+    assert plain_rows(queries.repo_profiles(spark, record(events=events).folder)) == [
+        ("", 2, 0, 2, before_1970, at("09:00"), 0, 0, 2, 0, at("10:00").replace(year=1969), 1),
+        ("busy", 5, 1, 1, at("10:00"), at("10:07:59"), 3, 0, 0, 2, at("10:05"), 2),
+    ]
+
+
 def test_a_score_exactly_on_the_threshold_is_a_spike(spark, record):
     # Hours of 6 and 0 events in turn have a mean of 3 and a standard deviation of 3.
     baseline = [at(f"{hour:02d}:00", 19) for hour in range(0, 24, 2)] * 6
