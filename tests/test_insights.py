@@ -88,6 +88,33 @@ def test_automation_belongs_to_no_audience(record):
     assert plain_rows(related) == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
 
 
+def test_pairs_are_formed_of_numbers_and_only_of_repos_that_can_qualify(record, monkeypatch):
+    ordered_pairs, formed = overlap._ordered_pairs, []
+
+    def pair_and_keep(groups):
+        formed.append(ordered_pairs(groups))
+        return formed[-1]
+
+    monkeypatch.setattr(overlap, "_ordered_pairs", pair_and_keep)
+    repos = {"ann": "abcd", "bob": "abef"}
+    events = [event(None, actor=actor, repo=repo) for actor in repos for repo in repos[actor]]
+    related = overlap.related_repos(record(events=events).events)
+    assert plain_rows(related) == [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0)]
+    [pairs] = formed
+    assert pairs.dtypes == [("low", "bigint"), ("high", "bigint")] and pairs.count() == 2
+
+
+def test_partners_tie_by_name_and_repeats_and_missing_names_add_nothing(record, split_small_keys):
+    shared = ["z", "", "Z", "z", None, "unknown"]
+    repos = {"ann": shared, "": shared, None: shared, "unknown": shared, "cy": ["z"]}
+    events = [event(None, actor=actor, repo=repo) for actor in repos for repo in repos[actor]]
+    assert plain_rows(overlap.related_repos(record(events=events * 2).events, limit=1)) == [
+        ("", 1, "Z", 2, 1.0),
+        ("Z", 1, "", 2, 1.0),
+        ("z", 1, "", 2, 2 / 3),
+    ]
+
+
 def test_a_crowd_gives_no_meetings(record):
     stars = [event("10:00", STAR, actor, repo) for actor in ("ann", "bob") for repo in "abc"]
     events = record(events=[*stars, event("10:00:59", STAR, "cy", "c")]).events
